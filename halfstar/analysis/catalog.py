@@ -14,13 +14,14 @@ def describe_movies(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", release_year().alias("release_year"), genre_list().alias("genre_list"))
 
 
-def with_catalog(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add `title`, `genres` and `release_year`, all null for an unlisted movie.
+def dated_catalog(movies: DataFrame) -> DataFrame:
+    """The catalog with `release_year`. Parsing before a join does it once per movie, not once per row."""
+    return movies.select("movie_id", "title", "genres", release_year().alias("release_year"))
 
-    The title is parsed before the join, so once per movie and not once per row.
-    """
-    listed = movies.select("movie_id", "title", "genres", release_year().alias("release_year"))
-    return lookup(rows, listed, "movie_id")
+
+def with_catalog(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add `title`, `genres` and `release_year`, all null for an unlisted movie."""
+    return lookup(rows, dated_catalog(movies), "movie_id")
 
 
 def per_genre(rows: DataFrame) -> DataFrame:
@@ -33,5 +34,5 @@ def movie_totals(ratings: DataFrame, movies: DataFrame, *more: Column) -> DataFr
 
     Statistics by year or genre start from here, so the ratings themselves are neither joined nor exploded.
     """
-    totals = ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"), *more)
-    return with_catalog(totals, movies)
+    sums = [F.count("*").alias("n_ratings"), F.sum("rating").alias("total"), *more]
+    return ratings.groupBy("movie_id").agg(*sums).join(dated_catalog(movies), "movie_id", "left")

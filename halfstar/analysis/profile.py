@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from halfstar.analysis.catalog import with_catalog
+from halfstar.analysis.catalog import dated_catalog
 from halfstar.functions.catalog import release_year
 from halfstar.functions.metrics import nan_as_null
 from halfstar.functions.stars import SCALE
@@ -41,7 +41,8 @@ def totals(train: DataFrame, holdout: DataFrame) -> DataFrame:
 def preview(ratings: DataFrame, movies: DataFrame, n: int = 6) -> DataFrame:
     """The first `n` ratings by user, movie, time and value, with `row_no` and the catalog's fields."""
     first = top_rows(ratings, ["user_id", "movie_id", F.asc_nulls_last("ts"), "rating"], n, "row_no")
-    return with_catalog(first.select("row_no", *ratings.columns), movies)
+    listed = lookup(dated_catalog(movies), first.select("movie_id"), "movie_id", "semi")
+    return first.join(listed, "movie_id", "left").select("row_no", *ratings.columns, *listed.columns[1:])
 
 
 def summarize_columns(rows: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def summarize_columns(rows: DataFrame) -> DataFrame:
     n_rows, *figures = values.agg(F.count("*"), *described).first()
     by_column = dict(zip(rows.columns, figures, strict=True))
     extents = {name: Span(*by_column[name][1:3], by_column[name][0]) for name in numeric if by_column[name][0]}
-    quartiles = _quartiles(values, extents)
+    quartiles = exact_quantiles(values, extents, (0.25, 0.5, 0.75))
 
     summary = []
     for name, (n_present, *spread) in by_column.items():
@@ -106,14 +107,8 @@ def audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "no_year": F.when(F.col("lacks_year"), n),
         "no_genres": F.when(F.col("lacks_genres"), n),
     }
-    counted = lookup(rated, gaps, "movie_id").agg(
+    counted = rated.join(gaps, "movie_id", "left").agg(
         *(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in (failures | {"n_rows": n}).items())
     )
     checks = counted.unpivot("n_rows", list(failures), "check_name", "n_failed")
     return checks.select("check_name", "n_failed", "n_rows")
-
-
-def _quartiles(values: DataFrame, extents: dict[str, Span]) -> dict[str, list[float]]:
-    if not extents:
-        return {}
-    return exact_quantiles(values.unpivot([], list(extents), "series", "value"), extents, (0.25, 0.5, 0.75))

@@ -7,15 +7,18 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import flag_known, stack
+from halfstar.operators.joins import lookup, stack
 from halfstar.operators.sampling import stratified_holdout
 
 
 def mark_unseen(holdout: DataFrame, train: DataFrame) -> DataFrame:
     """Add `unseen`: what `train` lacks of the row, `user`, `movie` or `both`, or null if nothing."""
-    flagged = flag_known(flag_known(holdout, train, "movie_id", "_movie"), train, "user_id", "_user")
-    user, movie = F.col("_user"), F.col("_movie")
-    unseen = F.when(~user & ~movie, "both").when(~user, "user").when(~movie, "movie")
+    flagged = holdout
+    for key in ("user_id", "movie_id"):
+        known = train.select(key).distinct().withColumn(f"_known_{key}", F.lit(True))
+        flagged = lookup(flagged, known, key, keys_as_in=holdout)
+    user, movie = F.isnull("_known_user_id"), F.isnull("_known_movie_id")
+    unseen = F.when(user & movie, "both").when(user, "user").when(movie, "movie")
     return flagged.select(*holdout.columns, unseen.alias("unseen"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import strict_mean
 from halfstar.functions.stars import to_stars
-from halfstar.operators.joins import lookup, stack
+from halfstar.operators.joins import stack
 from halfstar.operators.linear import ridge
 from halfstar.storage.scratch import materialize
 
@@ -33,7 +33,8 @@ def grade(submissions: DataFrame, labels: DataFrame) -> DataFrame:
     n, error = F.col("n"), F.col("rating") - F.col("mean_guess")
     n_scored = F.coalesce(F.sum(F.when(error.isNotNull(), n)), F.lit(0))
     return (
-        lookup(mean_guesses(submissions), weighted, ["user_id", "movie_id"])
+        mean_guesses(submissions)
+        .join(weighted, ["user_id", "movie_id"], "left")
         .groupBy("predictor")
         .agg(
             n_scored.alias("n_scored"),
@@ -67,6 +68,6 @@ def blend(submissions: DataFrame, labels: DataFrame, penalty: float) -> DataFram
     # At the optimum the squared error has fallen by sum(weight * (sum(x * gap) + penalty * weight)).
     pulls = examples.select("total", F.inline("terms")).groupBy("feature").agg(F.expr("sum(x * total) AS pull"))
     weight = F.col("weight")
-    (saved,) = lookup(pulls, weights, "feature").agg(F.sum(weight * (F.col("pull") + penalty * weight))).first()
+    (saved,) = pulls.join(weights, "feature").agg(F.sum(weight * (F.col("pull") + penalty * weight))).first()
     error = max(variance - (saved or 0.0) / n_labels, 0.0) ** 0.5 if n_labels else None
     return weights.select(F.col("feature").alias("predictor"), weight, F.lit(error).cast("double").alias("blend_rmse"))

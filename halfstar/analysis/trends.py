@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.analysis.catalog import movie_totals, per_genre, with_catalog
+from halfstar.analysis.catalog import dated_catalog, movie_totals, per_genre
 from halfstar.functions.dates import rating_year
 from halfstar.operators.smoothing import loess
 from halfstar.storage.scratch import materialize_and_measure
@@ -69,7 +69,7 @@ def age_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     same_movie = Window.partitionBy("movie_id")
     expected = by_movie_and_year.withColumn("expected", F.col("n") * total.over(same_movie) / n.over(same_movie))
     return (
-        with_catalog(expected, movies)
+        expected.join(dated_catalog(movies), "movie_id")
         .withColumn("age_years", F.col("rated_in") - F.col("release_year"))
         .where(F.col("age_years").isNotNull())
         .groupBy("age_years")

@@ -64,7 +64,7 @@ def fit_jointly(
             .groupBy(F.col("movie_id").alias("key"))
             .agg(F.expr("count(*) AS n"), F.expr("sum(effect) AS echo"))
         )
-        return lookup(echoes, vector, "key").selectExpr("key", f"(n + {lam}) * value - echo AS product")
+        return echoes.join(vector, "key").selectExpr("key", f"(n + {lam}) * value - echo AS product")
 
     solution = conjugate_gradient(system, multiply, tolerance)
     release(*spent)

@@ -34,34 +34,48 @@ def best_per_genre(model: EffectModel, movies: DataFrame, k: int = 10) -> DataFr
     return ranked.select("genre", "place", "movie_id", "title", "n_ratings", "score")
 
 
-def top_unrated(ratings: DataFrame, scores: DataFrame, k: int = 10) -> DataFrame:
-    """`user_id`, `place` and `movie_id` of each user's `k` unrated movies with the highest `score`.
+def recommend(model: EffectModel, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """Each user's `k` unrated movies with the highest `pred` of a movie and user model.
+
+    A user's effect shifts all their predictions alike, so everyone shares the order of the movie effects.
+    """
+    scores = model.effects["movie"].selectExpr("movie_id", "effect AS score")
+    lists = top_unrated(ratings, scores, k, user_columns=model.effects["user"].drop("n"))
+    pred = F.lit(model.mu) + F.col("score") + F.col("effect")
+    return lists.select("user_id", "place", "movie_id", pred.alias("pred"))
+
+
+def top_unrated(ratings: DataFrame, scores: DataFrame, k: int = 10, user_columns: DataFrame | None = None) -> DataFrame:
+    """`user_id`, `place`, `movie_id` and `score` of each user's `k` highest-scoring unrated movies.
 
     Users are never paired with the catalog. One aggregate notes, as bits, which movies of the chart's head
     each user has rated, and that settles nearly everyone. The few who have used up the head are looked up
     in the full chart, as deep as their own number of ratings requires.
+
+    `user_columns` is a table by `user_id` to include, joined while there is still one row per user.
     """
-    head = scores.orderBy(*_chart_order()).select("movie_id").take(HEAD_SIZE)
-    slots = local_table(ratings.sparkSession, enumerate(row.movie_id for row in head), "slot int, movie_id bigint")
+    head = scores.select("movie_id", "score").orderBy(*_chart_order()).take(HEAD_SIZE)
+    slot_rows = ((slot, movie_id, float(score)) for slot, (movie_id, score) in enumerate(head))
+    slots = F.broadcast(local_table(ratings.sparkSession, slot_rows, "slot int, movie_id bigint, score double"))
     needs_more = F.lit(len(head) == HEAD_SIZE) & (F.bit_count("rated") + k > HEAD_SIZE)
-    users, seen = materialize_and_measure(
-        ratings.join(F.broadcast(slots), "movie_id", "left")
+    users = (
+        ratings.join(slots, "movie_id", "left")
         .groupBy("user_id")
-        .agg(F.expr("coalesce(bit_or(shiftleft(1L, slot)), 0L) AS rated"), F.expr("count(*) AS n_ratings")),
-        n_deep=F.count_if(needs_more),
+        .agg(F.expr("coalesce(bit_or(shiftleft(1L, slot)), 0L) AS rated"), F.expr("count(*) AS n_ratings"))
     )
-    from_head = (
+    if user_columns is not None:
+        users = users.join(user_columns, "user_id", "left")
+    users, seen = materialize_and_measure(users, n_deep=F.count_if(needs_more))
+    lists = (
         users.where(~needs_more)
-        .selectExpr("user_id", "rated", f"explode(sequence(0, bit_count(rated) + {k - 1})) AS slot")
-        .where("getbit(rated, slot) = 0")
-        .selectExpr("user_id", "slot", "slot + 1 - bit_count(rated & (shiftleft(1L, slot) - 1)) AS place")
-        .where(F.col("place") <= k)
-        .join(F.broadcast(slots), "slot")
-        .select("user_id", "place", "movie_id")
+        .selectExpr("*", f"explode(sequence(0, least(bit_count(rated) + {k}, {HEAD_SIZE}) - 1)) AS slot")
+        .selectExpr("*", "slot + 1 - bit_count(rated & (shiftleft(1L, slot) - 1)) AS place")
+        .where(f"getbit(rated, slot) = 0 AND place <= {k}")
+        .join(slots, "slot")
     )
-    if not seen["n_deep"]:
-        return from_head
-    return from_head.unionByName(_search_full_chart(with_known_size(users.where(needs_more)), ratings, scores, k))
+    if seen["n_deep"]:
+        lists = stack(lists, _search_full_chart(with_known_size(users.where(needs_more)), ratings, scores, k))
+    return lists.select(*users.drop("rated", "n_ratings").columns, "place", "movie_id", "score")
 
 
 def compare_rankers(ratings: DataFrame, holdout: DataFrame, rankers: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
@@ -71,10 +85,12 @@ def compare_rankers(ratings: DataFrame, holdout: DataFrame, rankers: Mapping[str
     of `ratings` who like something are judged, so lists are made for just those.
     """
     pair = ["user_id", "movie_id"]
-    praised = holdout.where(F.col("rating") >= LIKED_FROM).select(*pair)
-    history = materialize(lookup(ratings.select(*pair), praised.select("user_id").distinct(), "user_id", "semi"))
-    known = lookup(praised, history.select("user_id").distinct(), "user_id", "semi")
-    liked = materialize(lookup(known.distinct(), history.distinct(), pair, "anti"))
+    praised = holdout.where(F.col("rating") >= LIKED_FROM).select(*pair, F.lit(False).alias("is_rated"))
+    rated = lookup(ratings.select(*pair), praised.select("user_id").distinct(), "user_id", "semi")
+    pooled = stack(praised, rated.withColumn("is_rated", F.lit(True)))
+    pairs = materialize(pooled.groupBy(*pair).agg(F.max("is_rated").alias("is_rated")))
+    history = pairs.where("is_rated")
+    liked = lookup(pairs.where("NOT is_rated"), history.select("user_id").distinct(), "user_id", "semi")
 
     def judge(name: str) -> DataFrame:
         return list_quality(top_unrated(history, rankers[name], k), liked, k).select(F.lit(name).alias("ranker"), "*")
@@ -85,7 +101,7 @@ def compare_rankers(ratings: DataFrame, holdout: DataFrame, rankers: Mapping[str
 def list_quality(lists: DataFrame, liked: DataFrame, k: int = 10) -> DataFrame:
     """One row of means over the users in `liked`: how many of their liked movies their top-`k` list finds."""
     by_user = (
-        lookup(liked, lists, ["user_id", "movie_id"])
+        liked.join(lists, ["user_id", "movie_id"], "left")
         .groupBy("user_id")
         .agg(F.expr("count(*) AS n_liked"), F.expr("count(place) AS hits"), F.expr("min(place) AS first_hit"))
     )
@@ -104,13 +120,13 @@ def _chart_order() -> list[Column]:
 
 def _search_full_chart(users: DataFrame, ratings: DataFrame, scores: DataFrame, k: int) -> DataFrame:
     """A user with n ratings finds `k` unrated movies in the first n + k ranks, so the work is linear."""
-    chart = number_rows(scores, _chart_order(), "rank").select("rank", "movie_id")
+    chart = number_rows(scores.select("movie_id", "score"), _chart_order(), "rank")
     ranks = (
-        users.selectExpr("user_id", f"least(n_ratings + {k}, {chart.count()}) AS depth")
+        users.selectExpr("*", f"least(n_ratings + {k}, {chart.count()}) AS depth")
         .selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_ROW})) AS start")
         .repartition(shuffle_partitions(users.sparkSession), "user_id", "start")
-        .selectExpr("user_id", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank")
+        .selectExpr("*", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank")
     )
     rated = lookup(ratings.select("user_id", "movie_id"), users, "user_id", "semi").distinct()
-    unrated = lookup(lookup(ranks, chart, "rank"), rated, ["user_id", "movie_id"], "anti")
-    return top_per_group(unrated, ["user_id"], ["rank"], k).select("user_id", "place", "movie_id")
+    unrated = lookup(ranks, chart, "rank").join(rated, ["user_id", "movie_id"], "anti")
+    return top_per_group(unrated, ["user_id"], ["rank"], k)

@@ -10,13 +10,13 @@ weight and explodes only per-movie sums, so the ratings are never multiplied.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.analysis.catalog import per_genre, with_catalog
+from halfstar.analysis.catalog import dated_catalog, per_genre
 from halfstar.functions.catalog import genre_pieces
 from halfstar.operators.joins import lookup, stack
 from halfstar.session import local_table
@@ -47,7 +47,8 @@ class Training:
         """Sum up the ratings in one pass. The catalog is needed for year and genre effects only."""
         sums = ratings.groupBy("movie_id").agg(F.expr("count(*) AS n_movie"), F.expr("sum(rating) AS total"))
         if movies is not None:
-            sums = with_catalog(sums, movies).drop("title").withColumn("weight", F.size(genre_pieces()))
+            sums = sums.join(dated_catalog(movies).drop("title"), "movie_id", "left")
+            sums = sums.withColumn("weight", F.size(genre_pieces()))
         stored, seen = materialize_and_measure(sums, n=F.sum("n_movie"), total=F.sum("total"))
         mu = seen["total"] / seen["n"] if seen["n"] else None
         gap = F.col("total") - F.col("n_movie") * _number(mu)
@@ -68,22 +69,26 @@ class EffectModel:
     penalty: float
     effects: dict[str, DataFrame]
 
-    def explain(self, rows: DataFrame, fall_back: bool = False) -> DataFrame:
-        """Add `n_<kind>` and `b_<kind>` for every kind of effect, and their sum with `mu` as `pred`.
+    def attach(self, rows: DataFrame, keys_as_in: DataFrame | None = None) -> DataFrame:
+        """Add `n_<kind>` and `b_<kind>` for every kind of effect; both are null for a key that the fit lacks.
 
-        The rows need each kind's key column. An effect that the fit lacks makes `pred` null, or with
-        `fall_back` counts as zero. A null year or genre is a key like any other; a null user is unknown.
+        The rows need each kind's key column. A null year or genre is a key like any other, while a null
+        user is unknown. `keys_as_in` is passed on to `lookup`.
         """
-        pred = _number(self.mu)
+        source = rows if keys_as_in is None else keys_as_in
         for kind, table in self.effects.items():
             named = table.withColumnsRenamed({"n": f"n_{kind}", "effect": f"b_{kind}"})
-            rows = lookup(rows, named, KEY_COLUMNS[kind], null_safe=kind in ("year", "genre"))
-            pred += F.coalesce(f"b_{kind}", F.lit(0.0)) if fall_back else F.col(f"b_{kind}")
-        return rows.withColumn("pred", pred)
+            rows = lookup(rows, named, KEY_COLUMNS[kind], null_safe=kind in ("year", "genre"), keys_as_in=source)
+        return rows
 
-    def predict(self, rows: DataFrame, fall_back: bool = False) -> DataFrame:
-        """Like `explain`, but add only `pred`."""
-        return self.explain(rows, fall_back).select(*rows.columns, "pred")
+    def prediction(self, fall_back: bool = False) -> Column:
+        """`mu` plus the attached effects. An unknown one makes it null, or with `fall_back` counts as zero."""
+        terms = (f"coalesce(b_{kind}, 0)" if fall_back else f"b_{kind}" for kind in self.effects)
+        return _number(self.mu) + F.expr(" + ".join(terms))
+
+    def predict(self, rows: DataFrame, fall_back: bool = False, keys_as_in: DataFrame | None = None) -> DataFrame:
+        """Add the `prediction` to the rows, as `pred`."""
+        return self.attach(rows, keys_as_in).select(*rows.columns, self.prediction(fall_back).alias("pred"))
 
     def only(self, *kinds: str) -> EffectModel:
         """The model reduced to some of its effects."""
@@ -98,10 +103,10 @@ class EffectModel:
         """
         covered = self.effects["movie"]
         if also_for is not None:
-            unseen = lookup(also_for.select("movie_id").distinct(), covered, "movie_id", "anti")
+            unseen = also_for.select("movie_id").distinct().join(covered, "movie_id", "left").where("n IS NULL")
             covered = stack(covered, unseen)
-        pieces = self.only("year", "genre").explain(per_genre(with_catalog(covered, movies)))
-        folded = pieces.groupBy("movie_id", "n").agg(
+        pieces = per_genre(covered.join(dated_catalog(movies), "movie_id", "left"))
+        folded = self.only("year", "genre").attach(pieces).groupBy("movie_id", "n").agg(
             F.expr("avg(coalesce(effect, 0) + coalesce(b_year, 0) + coalesce(b_genre, 0)) AS effect")
         )
         return replace(self, effects={"movie": materialize(folded), "user": self.effects["user"]})
@@ -144,7 +149,7 @@ def fit_movie_user(training: Training, penalty: float = 0.0) -> EffectModel:
     """The model with movie effects and then user effects."""
     model = fit_movie(training, penalty)
     user = (
-        model.explain(training.centered())
+        model.attach(training.centered())
         .groupBy("user_id")
         .agg(F.expr("count(*) AS n"), F.expr(f"sum(gap - b_movie) / (count(*) + {penalty}D) AS effect"))
     )
@@ -153,36 +158,45 @@ def fit_movie_user(training: Training, penalty: float = 0.0) -> EffectModel:
 
 def fit_four_effects(training: Training, penalty: float = FINAL_PENALTY) -> EffectModel:
     """The model with movie, user, year and genre effects. `training` must be built with the catalog."""
-    by_movie = training.by_movie.selectExpr("*", f"weight * movie_gap / (weight * n_movie + {penalty}D) AS b_movie")
+    lam = f"{penalty}D"
+    by_movie = training.by_movie.selectExpr("*", f"weight * movie_gap / (weight * n_movie + {lam}) AS b_movie")
     user = materialize(
         lookup(training.centered(), by_movie.select("movie_id", "weight", "b_movie"), "movie_id")
-        .selectExpr("user_id", "weight AS n", "weight * (gap - b_movie) AS leftover")
-        .transform(_shrunk_means, "user_id", penalty)
+        .groupBy("user_id")
+        .agg(F.expr("sum(weight) AS n"), F.expr(f"sum(weight * (gap - b_movie)) / (sum(weight) + {lam}) AS effect"))
     )
-    rater_effects = (
+    cells = (
         lookup(training.ratings.select("user_id", "movie_id"), user.drop("n"), "user_id")
         .groupBy("movie_id")
         .agg(F.expr("sum(effect) AS of_raters"))
-    )
-    cells = materialize(
-        per_genre(lookup(rater_effects, by_movie, "movie_id"))
+        .join(by_movie, "movie_id", "left")
+        .transform(per_genre)
         .groupBy("release_year", "genre")
         .agg(F.expr("sum(n_movie) AS n"), F.expr("sum(movie_gap - n_movie * b_movie - of_raters) AS leftover"))
     )
-    year = _shrunk_means(cells, "release_year", penalty)
-    after_year = lookup(cells, year.drop("n"), "release_year", null_safe=True)
-    effects = {
-        "movie": by_movie.selectExpr("movie_id", "weight * n_movie AS n", "b_movie AS effect"),
-        "user": user,
-        "year": year,
-        "genre": _shrunk_means(after_year.selectExpr("genre", "n", "leftover - n * effect AS leftover"), "genre", penalty),
-    }
+    fitted = materialize(fit_year_and_genre(cells, lam))
+    effects = {"movie": by_movie.selectExpr("movie_id", "weight * n_movie AS n", "b_movie AS effect"), "user": user}
+    for kind in ("year", "genre"):
+        once_per_key = fitted.where(f"first_of_{kind}")
+        effects[kind] = once_per_key.selectExpr(KEY_COLUMNS[kind], f"n_{kind} AS n", f"b_{kind} AS effect")
     return EffectModel(training.mu, training.n_ratings, penalty, effects)
 
 
-def _shrunk_means(sums: DataFrame, key: str, penalty: float) -> DataFrame:
-    """An effect table from rows that each stand for `n` ratings whose residuals add up to `leftover`."""
-    return sums.groupBy(key).agg(F.expr("sum(n) AS n"), F.expr(f"sum(leftover) / (sum(n) + {penalty}D) AS effect"))
+def fit_year_and_genre(cells: DataFrame, penalty: str, per: Sequence[str] = ()) -> DataFrame:
+    """Fit year and then genre effects to one row per `release_year` and `genre`, with its `n` and `leftover`.
+
+    Adds `n_<kind>`, `b_<kind>`, and `first_of_<kind>`, which marks one cell per key. `penalty` is an SQL
+    expression, and columns named in `per` tell independent fits apart.
+    """
+    for kind, leftover in (("year", "leftover"), ("genre", "leftover - n * b_year")):
+        in_key = f"PARTITION BY {', '.join([*per, KEY_COLUMNS[kind]])}"
+        cells = cells.selectExpr(
+            "*",
+            f"sum(n) OVER ({in_key}) AS n_{kind}",
+            f"sum({leftover}) OVER ({in_key}) / (sum(n) OVER ({in_key}) + {penalty}) AS b_{kind}",
+            f"row_number() OVER ({in_key} ORDER BY release_year, genre) = 1 AS first_of_{kind}",
+        )
+    return cells
 
 
 def _number(value: float | None) -> Column:

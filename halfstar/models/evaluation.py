@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.functions import metrics
 from halfstar.functions.dates import rating_year
 from halfstar.models.effects import FINAL_PENALTY, EffectModel, Training
-from halfstar.models.sweeps import TWO_EFFECT_GRID, error_curve, grid_errors, holdout_errors, shared
+from halfstar.models.sweeps import TWO_EFFECT_GRID, GridFit, shared
 from halfstar.operators.bootstrap import resampled_totals
 from halfstar.operators.histogram import histogram
 from halfstar.operators.joins import lookup, stack
@@ -51,7 +51,7 @@ def score_stepwise(model: EffectModel, holdout: DataFrame) -> DataFrame:
         )
         for n_effects, pred in enumerate(predicted)
     ]
-    return model.explain(holdout).agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    return model.attach(holdout).agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
 def effect_spread(model: EffectModel) -> DataFrame:
@@ -71,14 +71,13 @@ def errors_by_support(training: Training, holdout: DataFrame, penalty: float = F
     def magnitude(count: str) -> Column:
         return F.pow(10, F.length(F.col(count).cast("string")) - 1).cast("bigint")
 
-    return (
-        holdout_errors(training, holdout, shared([0.0, penalty]))
-        .groupBy(magnitude("n_user").alias("user_support"), magnitude("n_movie").alias("movie_support"))
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("sqrt(avg(error_0 * error_0)) AS rmse_plain"),
-            F.expr("sqrt(avg(error_1 * error_1)) AS rmse_shrunk"),
-        )
+    fit = GridFit.on_holdout(training, holdout, shared([0.0, penalty]))
+    plain, shrunk = fit.squared_errors
+    groups = fit.rows.groupBy(magnitude("n_user").alias("user_support"), magnitude("n_movie").alias("movie_support"))
+    return groups.agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"sqrt(avg({plain})) AS rmse_plain"),
+        F.expr(f"sqrt(avg({shrunk})) AS rmse_shrunk"),
     )
 
 
@@ -91,10 +90,10 @@ def penalty_gain(
     """
     sums = ["n", "plain", "shrunk"]
     gain = "sqrt(plain / n) - sqrt(shrunk / n)"
+    fit = GridFit.on_holdout(training, holdout, shared([0.0, penalty]))
     by_user, seen = materialize_and_measure(
-        holdout_errors(training, holdout, shared([0.0, penalty]))
-        .groupBy("user_id")
-        .agg(F.count("*"), F.expr("sum(error_0 * error_0)"), F.expr("sum(error_1 * error_1)"))
+        fit.rows.groupBy("user_id")
+        .agg(F.count("*"), *(F.expr(f"sum({squared_error})") for squared_error in fit.squared_errors))
         .toDF("user_id", *sums),
         n_users=F.count("*"),
         gain=F.expr("sqrt(sum(plain) / sum(n)) - sqrt(sum(shrunk) / sum(n))"),
@@ -113,27 +112,34 @@ def cross_validate(ratings: DataFrame, penalties: Sequence[float] = TWO_EFFECT_G
     The fold is `(user_id + movie_id) % folds`, which keeps the rows of a pair together.
     """
     fold = F.pmod(F.pmod("user_id", folds) + F.pmod("movie_id", folds), folds).cast("int")
-    errors, _ = _errors_by_part(ratings.withColumn("part", fold), lambda part, tested: part != tested, penalties)
-    return error_curve(errors, penalties)
+    fit, _ = _fit_per_part(ratings.withColumn("part", fold), lambda part, tested: part != tested, penalties)
+    return fit.curve()
 
 
 def backtest(ratings: DataFrame, penalty: float = FINAL_PENALTY) -> DataFrame:
     """The movie and user model's error in each calendar year, fitted on all earlier years only."""
     dated = ratings.withColumn("part", rating_year(F.col("ts"))).dropna(subset="part")
-    errors, fits = _errors_by_part(dated, lambda year, tested: year < tested, [penalty])
-    scores = errors.groupBy("tested").agg(F.expr("count(*) AS n_scored"), F.expr("sqrt(avg(error_0 * error_0)) AS rmse"))
-    return lookup(fits, scores, "tested").selectExpr(
+    # A rating only has to enter the user sums of years in which its user is scored. One bit per year finds
+    # those; that years 64 apart share a bit merely lets some needless rows through.
+    active_years = dated.groupBy("user_id").agg(F.expr("bit_or(shiftleft(1L, pmod(part, 64))) AS active"))
+    rows = materialize(lookup(dated.drop("ts"), active_years, "user_id"))
+    needed = F.expr("getbit(active, pmod(tested, 64)) = 1")
+    fit, sizes = _fit_per_part(rows, lambda year, tested: year < tested, [penalty], needed)
+    scores = fit.rows.groupBy("tested").agg(
+        F.expr("count(*) AS n_scored"), F.expr(f"sqrt(avg({fit.squared_errors[0]})) AS rmse")
+    )
+    return sizes.join(scores, "tested", "left").selectExpr(
         "tested AS test_year", "n_train", "n_test", "coalesce(n_scored, 0) AS n_scored", "rmse"
     )
 
 
-def _errors_by_part(
-    rows: DataFrame, trains: Callable[[int, int], bool], penalties: Sequence[float]
-) -> tuple[DataFrame, DataFrame]:
+def _fit_per_part(
+    rows: DataFrame, trains: Callable[[int, int], bool], penalties: Sequence[float], needed: Column | None = None
+) -> tuple[GridFit, DataFrame]:
     """Predict each of a few parts from a fit on the parts for which `trains(part, tested)` holds.
 
-    All fits run in one plan, told apart by `tested`. Returns their `grid_errors`, and one row per fit
-    with `n_train` and `n_test`.
+    All fits run in one plan, told apart by `tested`. `needed` may rule out rows of users whom a fit will
+    never score. Also returns one row per fit with `n_train` and `n_test`.
     """
     spark = rows.sparkSession
     sums = materialize(rows.groupBy("part", "movie_id").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total")))
@@ -154,6 +160,7 @@ def _errors_by_part(
         .agg(F.expr("sum(n) AS n_movie"), F.expr("sum(total - n * mu) AS movie_gap"))
     )
     centered = ["tested", "user_id", "movie_id", "rating - mu AS gap"]
-    train = lookup(rows, uses, "part", "inner").selectExpr(*centered)
-    test = lookup(rows.withColumnRenamed("part", "tested"), fits, "tested", "inner").selectExpr(*centered)
-    return grid_errors(train, test, by_movie, shared(penalties), per=["tested"]), fits
+    train = lookup(rows, uses, "part", "inner").where(F.lit(True) if needed is None else needed)
+    test = lookup(rows.withColumnRenamed("part", "tested"), fits, "tested", "inner")
+    fit = GridFit.of(train.selectExpr(*centered), test.selectExpr(*centered), by_movie, shared(penalties), ["tested"])
+    return fit, fits

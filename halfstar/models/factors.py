@@ -71,7 +71,7 @@ class FactorModel:
         match = " + ".join(f"user.{name} * movie.{name}" for name in _vector_columns(self.rank))
         users = self.users.selectExpr("user_id", "struct(*) AS user")
         movies = self.movies.selectExpr("movie_id", "struct(*) AS movie")
-        known = lookup(lookup(rows, movies, "movie_id"), users, "user_id")
+        known = lookup(lookup(rows, users, "user_id"), movies, "movie_id", keys_as_in=rows)
         pred = self.mu + F.expr(f"coalesce(user.bias, 0) + coalesce(movie.bias, 0) + coalesce({match}, 0)")
         return known.select(*rows.columns, clamp_rating(pred).alias("pred"))
 

@@ -8,13 +8,14 @@ size of a shuffled rating, are the same for any grid.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.analysis.catalog import per_genre
 from halfstar.functions.metrics import rank_key
-from halfstar.models.effects import Training
+from halfstar.models.effects import Training, fit_year_and_genre
 from halfstar.operators.joins import lookup, stack
 from halfstar.operators.skew import cluster_by
 from halfstar.storage.scratch import materialize
@@ -29,49 +30,58 @@ _NARROW_SUMS = 4
 PenaltyPairs = Sequence[tuple[float, float]]
 
 
-def grid_errors(
-    train: DataFrame, test: DataFrame, by_movie: DataFrame, grid: PenaltyPairs, per: Sequence[str] = ()
-) -> DataFrame:
-    """The errors of the movie and user model on the `test` rows whose user and movie `train` knows.
+@dataclass(frozen=True)
+class GridFit:
+    """The movie and user model at every pair of a movie and a user penalty in `grid`.
 
-    The inputs are shaped as in `Training`. The result adds `n_movie`, `n_user`, and `error_<i>` for the
-    i-th pair of a movie and a user penalty. Columns named in `per` tell independent fits apart.
+    `rows` are the test rows whose user and movie the fit knows, with their counts `n_user` and `n_movie`.
+    `squared_errors` holds an SQL expression over those rows for each pair, to be used inside an aggregate.
     """
-    movie_keys, user_keys = [*per, "movie_id"], [*per, "user_id"]
-    movie_sums = by_movie.select(*movie_keys, "n_movie", "movie_gap")
-    leftovers = {lam: f"gap - movie_gap / (n_movie + {lam}D)" for lam, _ in grid}
-    sum_names = {lam: f"user_gap_{index}" for index, lam in enumerate(leftovers)}
-
-    rows = lookup(train, movie_sums, movie_keys).drop("movie_id")
-    if len(leftovers) > _NARROW_SUMS:
-        rows = cluster_by(rows, user_keys)
-    by_user = rows.groupBy(*user_keys).agg(
-        F.expr("count(*) AS n_user"), *(F.expr(f"sum({leftovers[lam]}) AS {sum_names[lam]}") for lam in leftovers)
-    )
-    errors = (
-        f"{leftovers[lam_movie]} - {sum_names[lam_movie]} / (n_user + {lam_user}D) AS error_{index}"
-        for index, (lam_movie, lam_user) in enumerate(grid)
-    )
-    known = lookup(lookup(test, movie_sums, movie_keys, "inner"), by_user, user_keys, "inner")
-    return known.selectExpr(*test.columns, "n_movie", "n_user", *errors)
-
-
-def holdout_errors(training: Training, holdout: DataFrame, grid: PenaltyPairs) -> DataFrame:
-    """`grid_errors` for one training set and its holdout."""
-    return grid_errors(training.centered(), training.centered(holdout), training.by_movie, grid)
 
+    grid: PenaltyPairs
+    rows: DataFrame
+    squared_errors: list[str]
+
+    @classmethod
+    def on_holdout(cls, training: Training, holdout: DataFrame, grid: PenaltyPairs) -> GridFit:
+        """Fit on one training set, to be scored on its holdout."""
+        return cls.of(training.centered(), training.centered(holdout), training.by_movie, grid)
+
+    @classmethod
+    def of(
+        cls, train: DataFrame, test: DataFrame, by_movie: DataFrame, grid: PenaltyPairs, per: Sequence[str] = ()
+    ) -> GridFit:
+        """Fit on inputs shaped as in `Training`. Columns named in `per` tell independent fits apart."""
+        movie_keys, user_keys = [*per, "movie_id"], [*per, "user_id"]
+        movie_sums = by_movie.select(*movie_keys, "n_movie", "movie_gap")
+        leftovers = {lam: f"gap - movie_gap / (n_movie + {lam}D)" for lam, _ in grid}
+        names = {lam: f"user_gap_{index}" for index, lam in enumerate(leftovers)}
+
+        rows = lookup(train, movie_sums, movie_keys, "inner").drop("movie_id")
+        if len(leftovers) > _NARROW_SUMS:
+            rows = cluster_by(rows, user_keys, keys_as_in=train)
+        sums = (F.expr(f"sum({leftover}) AS {names[lam]}") for lam, leftover in leftovers.items())
+        by_user = _never_null(rows).groupBy(*user_keys).agg(F.expr("count(*) AS n_user"), *sums)
+
+        known = lookup(lookup(test, movie_sums, movie_keys, "inner"), by_user, user_keys, "inner", keys_as_in=test)
+        errors = [f"pow({leftovers[movie]} - {names[movie]} / (n_user + {user}D), 2)" for movie, user in grid]
+        return cls(grid, known, errors)
+
+    def surface(self) -> DataFrame:
+        """One row per pair of penalties: `lam_movie`, `lam_user`, `rmse` and `n_scored`."""
+        points = ", ".join(
+            f"struct({movie}D AS lam_movie, {user}D AS lam_user, sum({squared_error}) AS squares)"
+            for (movie, user), squared_error in zip(self.grid, self.squared_errors, strict=True)
+        )
+        return (
+            self.rows.selectExpr("count(*) AS n_scored", f"array({points}) AS points")
+            .selectExpr("inline(points)", "n_scored")
+            .selectExpr("lam_movie", "lam_user", "sqrt(squares / n_scored) AS rmse", "n_scored")
+        )
 
-def error_surface(errors: DataFrame, grid: PenaltyPairs) -> DataFrame:
-    """Sum `grid_errors` up into one row per pair: `lam_movie`, `lam_user`, `rmse` and `n_scored`."""
-    points = ", ".join(
-        f"struct({lam_movie}D AS lam_movie, {lam_user}D AS lam_user, sum(error_{i} * error_{i}) AS squares)"
-        for i, (lam_movie, lam_user) in enumerate(grid)
-    )
-    return (
-        errors.selectExpr("count(*) AS n_scored", f"array({points}) AS points")
-        .selectExpr("inline(points)", "n_scored")
-        .selectExpr("lam_movie", "lam_user", "sqrt(squares / n_scored) AS rmse", "n_scored")
-    )
+    def curve(self) -> DataFrame:
+        """The `surface` of a `shared` grid: `lam`, `rmse` and `n_scored`."""
+        return self.surface().selectExpr("lam_movie AS lam", "rmse", "n_scored")
 
 
 def shared(penalties: Sequence[float]) -> PenaltyPairs:
@@ -79,16 +89,9 @@ def shared(penalties: Sequence[float]) -> PenaltyPairs:
     return [(penalty, penalty) for penalty in penalties]
 
 
-def error_curve(errors: DataFrame, penalties: Sequence[float]) -> DataFrame:
-    """`error_surface` for a `shared` grid: `lam`, `rmse` and `n_scored`."""
-    return error_surface(errors, shared(penalties)).selectExpr("lam_movie AS lam", "rmse", "n_scored")
-
-
-def sweep_movie_user(
-    training: Training, holdout: DataFrame, penalties: Sequence[float] = TWO_EFFECT_GRID
-) -> DataFrame:
+def sweep_movie_user(training: Training, holdout: DataFrame, penalties: Sequence[float] = TWO_EFFECT_GRID) -> DataFrame:
     """The holdout error curve of the movie and user model."""
-    return error_curve(holdout_errors(training, holdout, shared(penalties)), penalties)
+    return GridFit.on_holdout(training, holdout, shared(penalties)).curve()
 
 
 def four_effect_cells(
@@ -99,29 +102,31 @@ def four_effect_cells(
     Year and genre effects are constant within such a cell. So this small table is all that
     `four_effect_curve` needs to fit and score them, at any penalty of their own.
     """
-    steps = range(len(penalties))
-    after_movie = [f"gap - weight * movie_gap / (weight * n_movie + {lam}D)" for lam in penalties]
     train, test = training.centered(), training.centered(holdout)
+    after_movie = [f"gap - weight * movie_gap / (weight * n_movie + {lam}D)" for lam in penalties]
+    user_sums = (F.expr(f"sum(weight * ({left})) AS user_gap_{index}") for index, left in enumerate(after_movie))
     rows = lookup(train, training.by_movie.drop("release_year", "genres"), "movie_id").drop("movie_id")
-    by_user = cluster_by(rows, ["user_id"]).groupBy("user_id").agg(
-        F.expr("sum(weight) AS n_user"), *(F.expr(f"sum(weight * ({after_movie[i]})) AS user_gap_{i}") for i in steps)
-    )
+    rows = _never_null(cluster_by(rows, ["user_id"], keys_as_in=train))
+    by_user = rows.groupBy("user_id").agg(F.expr("sum(weight) AS n_user"), *user_sums)
 
     both = stack(train.withColumn("held_out", F.lit(False)), test.withColumn("held_out", F.lit(True)))
-    known = lookup(lookup(both, training.by_movie, "movie_id", "inner"), by_user, "user_id", "inner")
-    profile = ["held_out", "release_year", "genres"]
-    by_profile = (
-        known.selectExpr(*profile, *(f"{after_movie[i]} - user_gap_{i} / (n_user + {penalties[i]}D) AS e{i}" for i in steps))
-        .groupBy(*profile)
-        .agg(F.expr("count(*) AS n"), _per_penalty(penalties, "sum(e{i}) AS total, sum(e{i} * e{i}) AS squares"))
+    known = lookup(lookup(both, training.by_movie, "movie_id", "inner"), by_user, "user_id", "inner", keys_as_in=both)
+    errors = [f"{after_movie[index]} - user_gap_{index} / (n_user + {lam}D)" for index, lam in enumerate(penalties)]
+    sums = ", ".join(
+        f"struct({lam}D AS lam, sum(e{index}) AS total, sum(e{index} * e{index}) AS squares)"
+        for index, lam in enumerate(penalties)
     )
     return materialize(
-        per_genre(by_profile)
+        _never_null(known)
+        .selectExpr("held_out", "release_year", "genres", *(f"{error} AS e{i}" for i, error in enumerate(errors)))
+        .groupBy("held_out", "release_year", "genres")
+        .agg(F.expr("count(*) AS n"), F.expr(f"array({sums}) AS sums"))
+        .transform(per_genre)
         .selectExpr("held_out", "release_year", "genre", "n", "inline(sums)")
         .groupBy("lam", "release_year", "genre")
         .agg(
-            F.expr("sum(n) FILTER (WHERE NOT held_out) AS n_train"),
-            F.expr("sum(total) FILTER (WHERE NOT held_out) AS train_total"),
+            F.expr("sum(n) FILTER (WHERE NOT held_out) AS n"),
+            F.expr("sum(total) FILTER (WHERE NOT held_out) AS leftover"),
             F.expr("sum(n) FILTER (WHERE held_out) AS n_test"),
             F.expr("sum(total) FILTER (WHERE held_out) AS test_total"),
             F.expr("sum(squares) FILTER (WHERE held_out) AS test_squares"),
@@ -134,15 +139,9 @@ def four_effect_curve(cells: DataFrame, pinned: float | None = None) -> DataFram
 
     Year and genre effects use the penalty `pinned`, or by default `lam` like the other two.
     """
-    penalty = "lam" if pinned is None else f"{pinned}D"
-
-    def effect(leftover: str, key: str) -> str:
-        same_key = f"OVER (PARTITION BY lam, {key})"
-        return f"sum({leftover}) {same_key} / (sum(n_train) {same_key} + {penalty})"
-
     return (
-        cells.selectExpr("*", f"{effect('train_total', 'release_year')} AS b_year")
-        .selectExpr("*", f"b_year + {effect('train_total - n_train * b_year', 'genre')} AS shift")
+        fit_year_and_genre(cells, "lam" if pinned is None else f"{pinned}D", per=["lam"])
+        .selectExpr("*", "b_year + b_genre AS shift")
         .groupBy("lam")
         .agg(
             F.expr("sum(test_squares - 2 * shift * test_total + n_test * shift * shift) AS squares"),
@@ -168,6 +167,6 @@ def _best_first(penalty_columns: Sequence[str]) -> list[Column | str]:
     return [rank_key("rmse", 13).asc_nulls_last(), *penalty_columns]
 
 
-def _per_penalty(penalties: Sequence[float], fields: str) -> Column:
-    structs = ", ".join(f"struct({lam}D AS lam, {fields.format(i=i)})" for i, lam in enumerate(penalties))
-    return F.expr(f"array({structs}) AS sums")
+def _never_null(rows: DataFrame) -> DataFrame:
+    """Let Spark know that the inputs of the wide sums aren't null, which saves it a check per penalty."""
+    return rows.fillna(0, [name for name in ("gap", "movie_gap", "n_movie", "weight") if name in rows.columns])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,4 +52,4 @@ class ForestModel:
 
 
 def _assemble(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform(rows)
+    return rows.withColumn("features", array_to_vector(F.array(*INPUTS)))

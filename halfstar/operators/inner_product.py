@@ -12,7 +12,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup, stack
@@ -27,8 +27,10 @@ ITEMS_PER_PAGE = 2_048
 QUERIES_PER_SHARD = 50_000
 MAX_PAGES_PER_WAVE = 1_024
 
-_QUERIES_PER_PRODUCT = 256
-_HITS_SCHEMA = "query bigint, hits array<struct<cost: double, item: bigint>>"
+_QUERIES_PER_PRODUCT = 64
+# A hit's cost is its negated score, so that sorting puts the best first, and then the lower id.
+_HITS = "array<struct<cost: double, item: bigint>>"
+_LENGTH = "sqrt(aggregate(vector, 0D, (total, value) -> total + value * value))"
 
 
 def top_inner_products(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
@@ -36,85 +38,81 @@ def top_inner_products(queries: DataFrame, items: DataFrame, excluded: DataFrame
 
     The inputs are (`query`, `vector`), (`item`, `vector`) and (`query`, `item`), with bigint ids.
     """
-    paged = number_rows(items.withColumn("length", _length()), [F.desc("length"), "item"], "rank").selectExpr(
+    paged = number_rows(items.withColumn("length", F.expr(_LENGTH)), [F.desc("length"), "item"], "rank").selectExpr(
         "*", f"(rank - 1) div {ITEMS_PER_PAGE} AS page", f"int((rank - 1) % {ITEMS_PER_PAGE}) AS slot"
     )
-    waiting = queries.withColumn("hits", F.array().cast("array<struct<cost: double, item: bigint>>"))
-    n_waiting, first_page, finished = queries.count(), 0, [waiting.limit(0)]
-    while n_waiting:
-        end_page = first_page + min(3 * first_page + 1, MAX_PAGES_PER_WAVE)
-        longest_left, last_page = paged.agg(F.max(F.when(F.col("page") >= end_page, F.col("length"))), F.max("page")).first()
-        pages = range(first_page, min(end_page, (last_page or 0) + 1))
+    n_pages = math.ceil(paged.count() / ITEMS_PER_PAGE)
+    waiting = queries.withColumn("hits", F.array().cast(_HITS))
+    n_waiting, start, finished = queries.count(), 0, [waiting.limit(0)]
+    while n_waiting and start < n_pages:
+        pages = range(start, min(4 * start + 1, start + MAX_PAGES_PER_WAVE, n_pages))
+        (longest_left,) = paged.where(F.col("page") == pages.stop).agg(F.max("length")).first()
+        settled = F.lit(True) if longest_left is None else -_cost_to_beat(k) >= F.expr(_LENGTH) * longest_left
+        found = _search_pages(waiting, n_waiting, paged, pages, excluded, k)
         merged = (
-            stack(waiting, _search_pages(waiting, n_waiting, paged, pages, excluded, k))
-            .groupBy("query")
-            .agg(
-                F.expr("any_value(vector, true) AS vector"),
-                F.expr(f"slice(sort_array(flatten(collect_list(hits))), 1, {k}) AS hits"),
-            )
+            waiting.join(found.groupBy("query").agg(F.expr("flatten(collect_list(hits)) AS more")), "query", "left")
+            .selectExpr("query", "vector", f"coalesce(slice(sort_array(hits || more), 1, {k}), hits) AS hits")
+            .withColumn("settled", settled)
         )
-        settled = F.lit(True)
-        if longest_left is not None:
-            settled = F.coalesce(-F.get("hits", k - 1)["cost"] >= _length() * longest_left, F.lit(False))
-        state, seen = materialize_and_measure(merged.withColumn("settled", settled), left=F.count_if(~F.col("settled")))
+        state, seen = materialize_and_measure(merged, n_waiting=F.count_if(~F.col("settled")))
         finished.append(state.where("settled"))
-        waiting, n_waiting, first_page = state.where("NOT settled").drop("settled"), seen["left"], end_page
+        waiting, n_waiting, start = state.where("NOT settled"), seen["n_waiting"], pages.stop
     listed = stack(*finished).select("query", F.posexplode("hits").alias("at", "hit"))
     return listed.selectExpr("query", "at + 1 AS place", "hit.item", "-hit.cost AS score")
 
 
-def _length() -> Column:
-    return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+def _cost_to_beat(k: int) -> Column:
+    return F.coalesce(F.get("hits", k - 1)["cost"], F.lit(math.inf))
 
 
 def _search_pages(
     queries: DataFrame, n_queries: int, paged: DataFrame, pages: range, excluded: DataFrame, k: int
 ) -> DataFrame:
-    """The `k` best hits per query and page. A task holds one page and one bounded shard of the queries."""
-    spark = queries.sparkSession
-    n_shards = math.ceil(max(n_queries / QUERIES_PER_SHARD, 2 * spark.sparkContext.defaultParallelism / len(pages)))
+    """The new `hits` per query and page. A task holds one page and one bounded shard of the queries."""
+    n_tasks = shuffle_partitions(queries.sparkSession)
+    n_shards = math.ceil(max(n_queries / QUERIES_PER_SHARD, n_tasks / len(pages)))
     items = with_known_size(paged.where(F.col("page").between(pages[0], pages[-1])))
     blocked = (
         lookup(excluded, items.select("item", "page", "slot"), "item", "inner")
         .groupBy("query", "page")
         .agg(F.collect_set("slot").alias("blocked"))
     )
-    visits = queries.selectExpr(
-        "query", "vector", f"pmod(xxhash64(query), {n_shards}) AS shard", f"explode(sequence({pages[0]}L, {pages[-1]}L)) AS page"
-    )
-    copies = items.selectExpr(
-        "page AS item_page", f"explode(sequence(0L, {n_shards - 1}L)) AS item_shard", "slot", "item", "vector AS item_vector"
+    visits = queries.select(
+        "query",
+        "vector",
+        _cost_to_beat(k).alias("to_beat"),
+        F.expr(f"pmod(xxhash64(query), {n_shards}) AS shard"),
+        F.expr(f"explode(sequence({pages[0]}L, {pages[-1]}L)) AS page"),
     )
+    copies = items.selectExpr("page", "slot", "item", "vector", f"explode(sequence(0L, {n_shards - 1}L)) AS shard")
+
+    def dealt_out(rows: DataFrame) -> GroupedData:
+        cell = F.col("page") * n_shards + F.col("shard")
+        placed = rows.withColumns({"cell": cell, "task": (cell % n_tasks).cast("int")}).drop("page", "shard")
+        return placed.repartitionById(n_tasks, "task").groupBy("cell", "task")
 
     def search(visitors: pa.Table, page: pa.Table) -> pa.Table:
-        return _best_on_page(visitors, page.sort_by("slot"), k)
-
-    n_tasks = shuffle_partitions(spark)
-    return (
-        visits.join(blocked, ["query", "page"], "left")
-        .repartition(n_tasks, "page", "shard")
-        .groupBy("page", "shard")
-        .cogroup(copies.repartition(n_tasks, "item_page", "item_shard").groupBy("item_page", "item_shard"))
-        .applyInArrow(search, _HITS_SCHEMA)
-    )
+        return _best_on_page(visitors, page.sort_by("slot"), k) if len(visitors) else pa.table({})
+
+    grouped = dealt_out(visits.join(blocked, ["query", "page"], "left")).cogroup(dealt_out(copies))
+    return grouped.applyInArrow(search, f"query bigint, hits {_HITS}")
 
 
 def _best_on_page(visitors: pa.Table, page: pa.Table, k: int) -> pa.Table:
-    """Hits carry the negated score as `cost`, so that sorting puts the best first, then the lower id."""
-    if not len(visitors) or not len(page):
-        return pa.table({})
+    """For the visitors that have any, up to `k` items that cost less than their `to_beat`."""
     vectors = pc.list_flatten(visitors["vector"]).to_numpy().reshape(len(visitors), -1)
-    against = -pc.list_flatten(page["item_vector"]).to_numpy().reshape(len(page), -1).T
-    blocked = visitors["blocked"].combine_chunks()
+    against = -pc.list_flatten(page["vector"]).to_numpy().reshape(len(page), -1).T
+    blocked, to_beat = visitors["blocked"].combine_chunks(), visitors["to_beat"].to_numpy()
     depth = min(k, len(page))
-    slots, costs = np.empty((len(visitors), depth), int), np.empty((len(visitors), depth))
+    slots, costs = np.zeros((len(visitors), depth), int), np.full((len(visitors), depth), np.inf)
     for start in range(0, len(visitors), _QUERIES_PER_PRODUCT):
         part = slice(start, start + _QUERIES_PER_PRODUCT)
         cost = vectors[part] @ against
         cost[pc.list_parent_indices(blocked[part]).to_numpy(), pc.list_flatten(blocked[part]).to_numpy()] = np.inf
-        slots[part] = np.argpartition(cost, depth - 1, axis=1)[:, :depth]
-        costs[part] = np.take_along_axis(cost, slots[part], axis=1)
-    allowed = np.isfinite(costs)
-    hits = pa.StructArray.from_arrays([costs[allowed], page["item"].to_numpy()[slots[allowed]]], ["cost", "item"])
-    offsets = np.r_[0, np.cumsum(allowed.sum(axis=1))]
-    return pa.table({"query": visitors["query"], "hits": pa.ListArray.from_arrays(offsets, hits)})
+        improved = np.flatnonzero(cost.min(axis=1) < to_beat[part])
+        best = np.argpartition(cost[improved], depth - 1, axis=1)[:, :depth]
+        slots[start + improved], costs[start + improved] = best, cost[improved[:, None], best]
+    is_hit = costs < to_beat[:, None]
+    hits = pa.StructArray.from_arrays([costs[is_hit], page["item"].to_numpy()[slots[is_hit]]], ["cost", "item"])
+    by_visitor = pa.ListArray.from_arrays(np.r_[0, np.cumsum(is_hit.sum(axis=1))], hits)
+    return pa.table({"query": visitors["query"], "hits": by_visitor}).filter(is_hit.any(axis=1))

@@ -14,12 +14,19 @@ from halfstar.operators.skew import SLICE, assign_slices, copy_to_slices, find_h
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", null_safe: bool = False
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+    keys_as_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join `table` to `facts` without letting a frequent key of `facts` land in a single task.
 
     A table within the session's broadcast bound is broadcast. A larger one is joined by shuffle, with
-    the facts of each hot key cut into slices and the table's rows for that key repeated per slice.
+    the facts of each hot key cut into slices and the table's rows for that key repeated per slice. Hot
+    keys are looked for in `facts`; if those are costly to compute, name a cheaper frame in `keys_as_in`.
 
     `how` is `left`, `inner`, `semi` or `anti`. With `null_safe`, null is a key like any other. The
     result has the columns of `facts`, then the other columns of `table`.
@@ -29,19 +36,13 @@ def lookup(
         raise ValueError(f"A lookup can't be a {how} join")
     if fits_broadcast(table):
         return _join(facts, F.broadcast(table), keys, how, null_safe)
-    hot_keys = find_hot_keys(facts, keys)
+    hot_keys = find_hot_keys(facts if keys_as_in is None else keys_as_in, keys)
     if hot_keys is None:
         return _join(facts, table, keys, how, null_safe)
     sliced, copied = assign_slices(facts, keys, hot_keys), copy_to_slices(table, keys, hot_keys)
     return _join(sliced, copied, [*keys, SLICE], how, null_safe).drop(SLICE)
 
 
-def flag_known(facts: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add the boolean column `flag`, which says whether the row's `key` occurs in `other`."""
-    known = other.select(key).distinct().withColumn(flag, F.lit(True))
-    return lookup(facts, known, key).withColumn(flag, F.col(flag).isNotNull())
-
-
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, with columns matched by name and null where a frame lacks one."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -8,15 +8,14 @@ times, so a handful of scans settle any column, however many copies one value ha
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.session import local_table
-
 BUCKETS = 1 << 14
 
 
@@ -30,69 +29,68 @@ class Span:
     below: int = 0
 
 
+def measure_extents(rows: DataFrame) -> dict[str, Span]:
+    """The range and number of the non-null values of each column that has any."""
+    found = rows.agg(*(F.struct(F.min(name), F.max(name), F.count(name)) for name in rows.columns)).first()
+    return {name: Span(*extent) for name, extent in zip(rows.columns, found, strict=True) if extent[-1]}
+
+
 def select_ranks(
-    values: DataFrame, extents: Mapping[Hashable, Span], ranks: Callable[[int], Iterable[int]]
-) -> dict[tuple[Hashable, int], Span]:
-    """Find the values at given places of each series' sorted values, counted from 0.
+    rows: DataFrame, extents: Mapping[str, Span], ranks: Callable[[int], Iterable[int]]
+) -> dict[tuple[str, int], Span]:
+    """Find the values at given places, counted from 0, of the sorted values of several columns at once.
 
-    `values` has the columns `series` and `value`, a double that is not NaN. `extents` covers all values
-    of a few series, and `ranks` says which places are wanted of a series with that many values. Returns,
-    per series and rank, the span of the values equal to the one at that rank.
+    `extents` names the numeric columns, which must be free of NaN, and covers all their non-null values.
+    `ranks` says which places are wanted of a column with that many. Returns, per column and rank, the
+    span of the values equal to the one at that rank.
     """
-    spans = {(series, rank): extent for series, extent in extents.items() for rank in ranks(extent.count)}
+    spans = {(name, rank): extent for name, extent in extents.items() for rank in ranks(extent.count)}
     while unsettled := {target: span for target, span in spans.items() if span.low < span.high}:
-        searched = list(dict.fromkeys((series, span) for (series, _), span in unsettled.items()))
-        buckets = _count_buckets(values, searched)
-        for (series, rank), span in unsettled.items():
-            spans[series, rank] = _bucket_holding(rank, span, *buckets[searched.index((series, span))])
+        searched = list(dict.fromkeys((name, span) for (name, _), span in unsettled.items()))
+        buckets = _count_buckets(rows, searched)
+        for (name, rank), span in unsettled.items():
+            spans[name, rank] = _bucket_holding(rank, span, *buckets[searched.index((name, span))])
     return spans
 
 
-def exact_quantiles(
-    values: DataFrame, extents: Mapping[Hashable, Span], shares: Sequence[float]
-) -> dict[Hashable, list[float]]:
-    """Each series' quantiles, interpolated linearly at position `share * (count - 1)`."""
+def exact_quantiles(rows: DataFrame, extents: Mapping[str, Span], shares: Sequence[float]) -> dict[str, list[float]]:
+    """The quantiles of each column in `extents`, interpolated linearly at position `share * (count - 1)`."""
 
     def neighbors(count: int) -> set[int]:
         return {side(share * (count - 1)) for share in shares for side in (math.floor, math.ceil)}
 
-    found = select_ranks(values, extents, neighbors)
+    found = select_ranks(rows, extents, neighbors)
 
-    def interpolate(series: Hashable, position: float) -> float:
-        lower, upper = found[series, math.floor(position)].low, found[series, math.ceil(position)].low
-        return lower + (upper - lower) * (position % 1)
+    def interpolate(name: str, position: float) -> float:
+        lower, upper = found[name, math.floor(position)].low, found[name, math.ceil(position)].low
+        return lower if lower == upper else lower + (upper - lower) * (position % 1)
 
-    return {
-        series: [interpolate(series, share * (extent.count - 1)) for share in shares]
-        for series, extent in extents.items()
-    }
+    return {name: [interpolate(name, share * (span.count - 1)) for share in shares] for name, span in extents.items()}
 
 
-def measure_extents(values: DataFrame) -> dict[Hashable, Span]:
-    """The range and number of non-null values of each series that has any."""
-    extents = values.groupBy("series").agg(F.min("value"), F.max("value"), F.count("value"))
-    return {series: Span(low, high, count) for series, low, high, count in extents.collect() if count}
+def _count_buckets(rows: DataFrame, searched: list[tuple[str, Span]]) -> list[list[np.ndarray]]:
+    """Per searched span, the lowest value, highest value and size of its filled buckets, in order.
 
-
-def _count_buckets(values: DataFrame, searched: list[tuple[Hashable, Span]]) -> list[list[np.ndarray]]:
-    """Per searched span, the lowest value, highest value and size of its filled buckets, in order."""
-    spans = local_table(
-        values.sparkSession,
-        [(index, series, span.low, span.high) for index, (series, span) in enumerate(searched)],
-        f"span int, series {values.schema['series'].dataType.simpleString()}, low double, high double",
-    )
-    # Both ends get a bucket of their own, so that every pass makes progress, even on an infinite range.
-    bucket = f"""CASE value WHEN low THEN -1 WHEN high THEN {BUCKETS + 1}
-                 ELSE floor((value - low) / (high - low) * {BUCKETS}) END AS bucket"""
+    The buckets of all spans are numbered in one sequence. Both ends of a span get a bucket of their own,
+    so that every pass makes progress, even on an infinite range.
+    """
+    stride, cases = BUCKETS + 3, defaultdict(str)
+    for index, (name, span) in enumerate(searched):
+        value, low, high = f"double(`{name}`)", f"double('{span.low}')", f"double('{span.high}')"
+        cases[value] += f"""
+            WHEN {value} >= {low} AND {value} <= {high} THEN {index * stride} + CASE {value}
+                WHEN {low} THEN 0 WHEN {high} THEN {stride - 1}
+                ELSE 1 + floor(({value} - {low}) / ({high} - {low}) * {BUCKETS}) END"""
+    pairs = ", ".join(f"CASE {branches} END, {value}" for value, branches in cases.items())
     counted = (
-        values.join(F.broadcast(spans), "series")
-        .where("value BETWEEN low AND high")
-        .groupBy("span", F.expr(bucket))
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("count"))
+        rows.selectExpr(f"stack({len(cases)}, {pairs}) AS (bucket, value)")
+        .where("bucket IS NOT NULL")
+        .groupBy("bucket")
+        .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS count"))
         .toArrow()
         .sort_by("bucket")
     )
-    owners = counted["span"].to_numpy()
+    owners = counted["bucket"].to_numpy() // stride
     columns = [counted[name].to_numpy() for name in ("low", "high", "count")]
     return [[column[owners == index] for column in columns] for index in range(len(searched))]
 

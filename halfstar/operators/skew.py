@@ -68,13 +68,13 @@ def copy_to_slices(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) ->
     return sliced.withColumn(SLICE, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))).drop("_slices")
 
 
-def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def cluster_by(rows: DataFrame, keys: Sequence[str], keys_as_in: DataFrame) -> DataFrame:
     """Bring each key's rows together, those of a hot key in several slices.
 
     Use it before an aggregate with many more columns than its input: the narrow rows cross the network
-    instead of the wide partial sums.
+    instead of the wide partial sums. Hot keys are looked for in `keys_as_in`, usually the rows' source.
     """
-    hot_keys = find_hot_keys(rows, keys)
+    hot_keys = find_hot_keys(keys_as_in, keys)
     if hot_keys is None:
         return rows.repartition(*keys)
     return assign_slices(rows, keys, hot_keys).repartition(*keys, SLICE).drop(SLICE)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
 from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.publish import OutputFolder
 
@@ -44,7 +43,8 @@ class RatingLedger:
         """The events that override what is stored, each with the `replaced_rating`, if there was one."""
         stored = self.table.read(matching=events.select(*PAIR).distinct()).select(*PAIR, precedence().alias("stored"))
         return (
-            lookup(latest_per_pair(events), stored, PAIR)
+            latest_per_pair(events)
+            .join(stored, list(PAIR), "left")
             .where(F.col("stored").isNull() | (precedence() > F.col("stored")))
             .select(*PAIR, "event_id", "rating", "ts", F.col("stored.rating").alias("replaced_rating"))
         )

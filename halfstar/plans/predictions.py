@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.stars import SCALE
 from halfstar.models.effects import EffectModel
-from halfstar.models.serving import distinct_pairs, predict_stars
+from halfstar.models.serving import predict_pairs, predict_stars
 from halfstar.storage.publish import OutputFolder, Version
 
 
@@ -16,7 +18,7 @@ def write_predictions(model: EffectModel, holdout: DataFrame, movies: DataFrame,
 
     Nothing is published if a prediction is off the scale.
     """
-    predictions = predict_stars(model.averaged_over_genres(movies), distinct_pairs(holdout))
+    predictions = predict_pairs(partial(predict_stars, model.averaged_over_genres(movies)), holdout)
     return folder.publish({"predictions": predictions}, {"penalty": model.penalty}, _check_scale)
 
 

@@ -55,7 +55,7 @@ def lambda_grid_movie_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search separate penalties for the movie and the user effects, each from 0 to 10 in steps of 2."""
     ratings, holdout = read_tables(spark, data_dir, "ratings", "holdout_ratings")
     grid = list(product(range(0, 11, 2), repeat=2))
-    surface = sweeps.error_surface(sweeps.holdout_errors(Training.of(ratings), holdout, grid), grid)
+    surface = sweeps.GridFit.on_holdout(Training.of(ratings), holdout, grid).surface()
     return sweeps.mark_best(surface.drop("n_scored"), ["lam_movie", "lam_user"])
 
 
