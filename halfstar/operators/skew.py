@@ -55,11 +55,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 def assign_slices(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
     """Put each row into one slice of its key.
 
-    The slice follows from the input partition. That also separates identical rows, and a task that is
-    run again after a lost executor makes the same choice.
+    The slice follows from the row's ids and its input partition. The latter also separates identical rows.
+    Neither depends on row order, so a task that is run again after a lost executor makes the same choice.
     """
-    sliced = _with_slice_count(rows, keys, hot_keys)
-    return sliced.withColumn(SLICE, F.spark_partition_id() % F.col("_slices")).drop("_slices")
+    spread = F.hash(F.spark_partition_id(), *(name for name in rows.columns if name.endswith("_id")))
+    return _with_slice_count(rows, keys, hot_keys).withColumn(SLICE, F.pmod(spread, "_slices")).drop("_slices")
 
 
 def copy_to_slices(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:

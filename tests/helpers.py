@@ -9,17 +9,20 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.sources.tables import SCHEMAS
+from halfstar.storage import files
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -71,6 +74,20 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_before_commit(folder_name: str) -> Iterator[None]:
+    """Expect the block to die when it has written, but not yet committed, a version of the named folder."""
+    write_json = files.write_json
+
+    def write_or_stop(spark: SparkSession, path: str, document: dict) -> None:
+        if Path(path).parent.parent.name == folder_name:
+            raise RuntimeError("stopped by the test")
+        write_json(spark, path, document)
+
+    with mock.patch.object(files, "write_json", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark would start from."""
     return frame._jdf.queryExecution().executedPlan().toString()
