@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from halfstar.analysis.catalog import dated_catalog
-from halfstar.functions.catalog import release_year
+from halfstar.functions.catalog import genre_pieces, release_year
 from halfstar.functions.metrics import nan_as_null
 from halfstar.functions.stars import SCALE
 from halfstar.operators.joins import lookup, stack
@@ -45,6 +45,14 @@ def preview(ratings: DataFrame, movies: DataFrame, n: int = 6) -> DataFrame:
     return first.join(listed, "movie_id", "left").select("row_no", *ratings.columns, *listed.columns[1:])
 
 
+def preview_by_genre(ratings: DataFrame, movies: DataFrame, n: int = 6) -> DataFrame:
+    """The first `n` rows of the one-row-per-genre form, with each movie's genres in their listed order."""
+    first = preview(ratings, movies, n).withColumnRenamed("row_no", "rating_no")
+    pieces = first.select("*", F.posexplode(genre_pieces()).alias("piece_no", "genre"))
+    numbered = top_rows(pieces, ["rating_no", "piece_no"], n, "row_no")
+    return numbered.select("row_no", *ratings.columns, "title", "release_year", "genre")
+
+
 def summarize_columns(rows: DataFrame) -> DataFrame:
     """One row per column, shaped as `SUMMARY_SCHEMA`. Numeric columns get exact, interpolated quartiles."""
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
@@ -83,7 +91,7 @@ def audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     The rows shrink step by step to distinct rows, pairs and movies, and only the last meet the catalog.
     """
 
-    def sums(names: Sequence[str]) -> list:
+    def sums(names: Sequence[str]) -> list[Column]:
         return [F.sum(name).alias(name) for name in names]
 
     n = F.col("n")

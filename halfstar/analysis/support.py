@@ -31,7 +31,7 @@ def dense_core(ratings: DataFrame, min_links: int = 5) -> DataFrame:
     other off in long chains, and the later passes follow many steps of them at once.
     """
     links = materialize(ratings.select("user_id", "movie_id").distinct())
-    counts = stack(*(links.groupBy(f"{kind}_id").count().selectExpr(f"'{kind}' AS kind", f"{kind}_id AS id", "count AS n_links") for kind, _ in _SIDES))
+    counts = stack(*(_count_links(links, kind) for kind, _ in _SIDES))
     is_weak, fringe_limit, spent = F.col("n_links") < min_links, 2 * min_links, []
     for finished_passes in itertools.count():
         members, seen = materialize_and_measure(counts, n_weak=F.count_if(is_weak))
@@ -49,17 +49,28 @@ def dense_core(ratings: DataFrame, min_links: int = 5) -> DataFrame:
         counts, spent = _lower_counts(staying, leaving, links), [members, leaving]
 
 
+def _count_links(links: DataFrame, kind: str) -> DataFrame:
+    counted = links.groupBy(f"{kind}_id").count()
+    return counted.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS id", "count AS n_links")
+
+
 def _side(members: DataFrame, kind: str) -> DataFrame:
-    return members.where(F.col("kind") == kind).drop("kind").withColumnsRenamed({"id": f"{kind}_id", "n_links": f"{kind}_links"})
+    """The members of one kind, with their columns named after it."""
+    names = {"id": f"{kind}_id", "n_links": f"{kind}_links"}
+    return members.where(F.col("kind") == kind).drop("kind").withColumnsRenamed(names)
 
 
 def _lower_counts(staying: DataFrame, leaving: DataFrame, links: DataFrame) -> DataFrame:
-    losses = (
-        lookup(links, _side(leaving, kind), f"{kind}_id", "semi").selectExpr(f"'{other}' AS kind", f"{other}_id AS id")
-        for kind, other in _SIDES
+    """Everyone leaves only once, so each link is taken off its other end exactly once."""
+    losses = stack(
+        *(_count_links(lookup(links, _side(leaving, kind), f"{kind}_id", "semi"), other) for kind, other in _SIDES)
+    )
+    return (
+        stack(staying, losses.withColumnRenamed("n_links", "n_lost"))
+        .groupBy("kind", "id")
+        .agg(F.expr("sum(n_links) - coalesce(sum(n_lost), 0) AS n_links"))
+        .dropna(subset="n_links")
     )
-    lowered = stack(staying, *losses).groupBy("kind", "id").agg(F.expr("max(n_links) - count(*) + 1 AS n_links"))
-    return lowered.dropna(subset="n_links")
 
 
 def _follow_chains(links: DataFrame, members: DataFrame, min_links: int, fringe_limit: int) -> tuple[DataFrame, int]:
@@ -69,9 +80,10 @@ def _follow_chains(links: DataFrame, members: DataFrame, min_links: int, fringe_
     takes all links outside it to be safe, so whoever falls short even then can't be in the core.
     """
     near_limit = members.where(F.col("n_links") < fringe_limit)
+    fringe = links
     for kind, _ in _SIDES:
-        links = lookup(links, _side(near_limit, kind), f"{kind}_id", "inner")
-    fringe, seen = materialize_and_measure(links, size=F.count("*"))
+        fringe = lookup(fringe, _side(near_limit, kind), f"{kind}_id", "inner", keys_as_in=links)
+    fringe, seen = materialize_and_measure(fringe, size=F.count("*"))
 
     def unravel(shard: pa.Table) -> pa.Table:
         return _unravel(shard, min_links)

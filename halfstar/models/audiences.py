@@ -49,7 +49,11 @@ def find_audiences(ratings: DataFrame, movies: DataFrame, k: int = 8, seed: int
     vectors = tastes.select(array_to_vector("features").alias("features"))
     start = np.array(KMeans(k=k, seed=seed, maxIter=15).fit(vectors).clusterCenters())
     anchors, means = _settle(tastes, start, k)
-    centers = [(number, *entry) for number, mean in enumerate(means[:, :-1].tolist()) for entry in zip(genres, mean, strict=True)]
+    centers = [
+        (cluster_no, genre, mean[index])
+        for cluster_no, mean in enumerate(means.tolist())
+        for index, genre in enumerate(genres)
+    ]
     return Audiences(
         tastes.select("user_id", "n_ratings", _nearest(anchors)["cluster_no"].alias("cluster_no")),
         local_table(ratings.sparkSession, centers, "cluster_no int, genre string, affinity double"),

@@ -15,6 +15,7 @@ from halfstar.operators.joins import lookup, stack
 from halfstar.operators.ranking import number_rows, top_per_group
 from halfstar.operators.sizing import shuffle_partitions, with_known_size
 from halfstar.session import local_table, run_together
+from halfstar.sources.tables import PAIR
 from halfstar.storage.scratch import materialize, materialize_and_measure
 
 # The head of the chart whose movies fit the bits of one bigint.
@@ -84,11 +85,10 @@ def compare_rankers(ratings: DataFrame, holdout: DataFrame, rankers: Mapping[str
     A user likes the movies that they rate highly in the holdout and haven't rated in `ratings`. Only users
     of `ratings` who like something are judged, so lists are made for just those.
     """
-    pair = ["user_id", "movie_id"]
-    praised = holdout.where(F.col("rating") >= LIKED_FROM).select(*pair, F.lit(False).alias("is_rated"))
-    rated = lookup(ratings.select(*pair), praised.select("user_id").distinct(), "user_id", "semi")
+    praised = holdout.where(F.col("rating") >= LIKED_FROM).select(*PAIR, F.lit(False).alias("is_rated"))
+    rated = lookup(ratings.select(*PAIR), praised.select("user_id").distinct(), "user_id", "semi")
     pooled = stack(praised, rated.withColumn("is_rated", F.lit(True)))
-    pairs = materialize(pooled.groupBy(*pair).agg(F.max("is_rated").alias("is_rated")))
+    pairs = materialize(pooled.groupBy(*PAIR).agg(F.max("is_rated").alias("is_rated")))
     history = pairs.where("is_rated")
     liked = lookup(pairs.where("NOT is_rated"), history.select("user_id").distinct(), "user_id", "semi")
 

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.catalog import genre_set, release_year
+from halfstar.analysis.catalog import dated_catalog
+from halfstar.functions.catalog import genre_set
 from halfstar.models.effects import FINAL_PENALTY, Training
 from halfstar.operators.joins import lookup
 from halfstar.operators.linear import ridge
@@ -33,7 +34,7 @@ class ContentModel:
 
     def predict(self, movies: DataFrame) -> DataFrame:
         """`pred` per movie of a catalog. Years and genres without a rating weigh nothing."""
-        features = movies.withColumn("release_year", release_year()).select("movie_id", F.explode(_features()).alias("feature"))
+        features = dated_catalog(movies).select("movie_id", F.explode(_features()).alias("feature"))
         pred = F.lit(self.mu).cast("double") + F.coalesce(F.sum("weight"), F.lit(0.0))
         return lookup(features, self.weights, "feature").groupBy("movie_id").agg(pred.alias("pred"))
 

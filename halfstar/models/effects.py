@@ -111,6 +111,11 @@ class EffectModel:
         )
         return replace(self, effects={"movie": materialize(folded), "user": self.effects["user"]})
 
+    def by_id(self) -> DataFrame:
+        """The movie and the user effects in one table: `kind`, `id`, `n` and `effect`."""
+        columns = {kind: [f"'{kind}' AS kind", f"{kind}_id AS id", "n", "effect"] for kind in ("movie", "user")}
+        return stack(*(self.effects[kind].selectExpr(*columns[kind]) for kind in columns))
+
     def as_rows(self) -> DataFrame:
         """The whole model as `kind`, `key_value`, `n` and `effect`, with one row of the kind `mu`."""
         tables = [

@@ -29,7 +29,12 @@ class ForestModel:
         features = FeatureTables.fit(ratings, movies)
         examples = materialize(features.for_training(use_all_cores(ratings)))
         learner = RandomForestRegressor(
-            labelCol="gap", numTrees=trees, maxDepth=depth, minInstancesPerNode=50, featureSubsetStrategy="0.8", seed=seed
+            labelCol="gap",
+            numTrees=trees,
+            maxDepth=depth,
+            minInstancesPerNode=50,
+            featureSubsetStrategy="0.8",
+            seed=seed,
         )
         forest = learner.fit(_assemble(examples))
         release(examples)

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from halfstar.operators.joins import lookup, stack
 
 
+def stretch_of_time(horizon: int) -> Column:
+    """The number of the stretch that `ts` lies in. A probe's event lies in the same stretch or the next."""
+    return F.expr(f"ts div {max(horizon, 1)}")
+
+
 def next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
     """Add the struct `event`: the key's earliest event from the probe's `ts` to `horizon` seconds later.
 
@@ -19,17 +24,13 @@ def next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], horizo
     Both sides are reduced to one row per key and second, and time is cut into stretches of one horizon.
     A window therefore sees at most two horizons' worth of rows, however busy its key is.
     """
-    payload = [name for name in events.columns if name not in (*keys, "ts")]
-    stretch = F.expr(f"ts div {max(horizon, 1)}")
+    event = F.struct("ts", *(name for name in events.columns if name not in (*keys, "ts")))
+    stretch = stretch_of_time(horizon)
     timeline = stack(
         probes.select(*keys, "ts", stretch.alias("stretch"), F.lit(True).alias("probed")),
-        events.select(
-            *keys, "ts", F.explode(F.array(stretch - 1, stretch)).alias("stretch"), F.struct("ts", *payload).alias("event")
-        ),
-    )
-    from_here_on = (
-        Window.partitionBy(*keys, "stretch").orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, 0)
+        events.select(*keys, "ts", F.explode(F.array(stretch - 1, stretch)).alias("stretch"), event.alias("event")),
     )
+    from_here_on = Window.partitionBy(*keys, "stretch").orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, 0)
     found = (
         timeline.dropna(subset=[*keys, "ts"])
         .groupBy(*keys, "stretch", "ts")

@@ -52,7 +52,8 @@ class DailyEffects:
         if loaded and dates and dates[0] < loaded[-1]:
             raise ValueError(f"{dates[0]} can't be loaded after {loaded[-1]}")
         if dates:
-            self.days.publish({"effects": self._effects(additions, new_days)}, {"dates": loaded + dates, "load_no": load_no})
+            notes = {"dates": loaded + dates, "load_no": load_no}
+            self.days.publish({"effects": self._effects(additions, new_days)}, notes)
         release(additions)
 
     def read(self) -> DataFrame:
@@ -63,7 +64,8 @@ class DailyEffects:
     def _carry_into_totals(self, load: Version) -> None:
         """A load counts once it is published. The totals follow it just before they are next needed."""
         if not self.totals.has_batch(load.notes["load_no"]):
-            last = load.table("effects").groupBy("movie_id").agg(F.expr("max(n) AS n"), F.expr("max_by(total, n) AS total"))
+            by_movie = load.table("effects").groupBy("movie_id")
+            last = by_movie.agg(F.max("n").alias("n"), F.max_by("total", "load_date").alias("total"))
             self.totals.upsert(last, load.notes["load_no"])
 
     def _effects(self, additions: DataFrame, new_days: list[Row]) -> DataFrame:
@@ -78,4 +80,5 @@ class DailyEffects:
             {name: F.coalesce(name, F.lit(0)) + F.sum(f"{name}_new").over(so_far) for name in ("n", "total")}
         )
         dated = lookup(running, local_table(self.spark, means, "load_date date, mu double"), "load_date")
-        return dated.selectExpr("load_date", "movie_id", "mu", "n", f"(total - n * mu) / (n + {self.penalty}D) AS effect", "total")
+        effect = f"(total - n * mu) / (n + {self.penalty}D) AS effect"
+        return dated.selectExpr("load_date", "movie_id", "mu", "n", effect, "total")

@@ -34,6 +34,10 @@ class Export:
         """One row per movie, from its first line by archive and position."""
         return first_listings(self.table("movie_lines"), ["archive_id", "line_no"])
 
+    def quarantine(self) -> DataFrame:
+        """Everything that was not loaded, with its origin and `problem`: single lines, and whole archives."""
+        return stack(self.table("rejected_lines"), self.table("unreadable_archives"))
+
     def load_names(self) -> list[str]:
         """What a result made from this export has to record in order to know later that it is current."""
         return [load.name for load in self.loads]
@@ -81,9 +85,10 @@ def load_archives(archives: DataFrame, folder: OutputFolder, members: Members =
     blocks = materialize(unpack(fresh, members))
     rating_blocks, movie_blocks = (blocks.where(F.col("member_name") == member) for member in members)
     ratings = materialize(_parse_compactly(block_lines(use_all_cores(rating_blocks))))
-    movies = parse_movie_lines(block_lines(movie_blocks))
+    movie_lines = block_lines(movie_blocks)
+    movies = parse_movie_lines(movie_lines)
     is_listing = F.col("movie_id").isNotNull()
-    rejected_movies = movies.where(~is_listing).drop("movie_id", "title", "genres").withColumn("problem", F.lit("bad_id"))
+    rejected_movies = movies.where(~is_listing).select(*movie_lines.columns, F.lit("bad_id").alias("problem"))
     load = folder.publish(
         {
             "archives": fresh.select("archive_id", "file_name"),
@@ -107,7 +112,8 @@ def ingest(archives: DataFrame, folder: OutputFolder, members: Members = EXPORT_
     notes = {"loads": export.load_names()}
     joined = (folder / "joined").latest()
     if joined is None or joined.notes != notes:
-        joined = (folder / "joined").publish({"ratings": lookup(export.table("ratings"), export.catalog(), "movie_id")}, notes)
+        rows = lookup(export.table("ratings"), export.catalog(), "movie_id")
+        joined = (folder / "joined").publish({"ratings": rows}, notes)
     return joined.table("ratings")
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.sources.tables import PAIR
 from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.publish import OutputFolder
 
-PAIR = ("user_id", "movie_id")
+_SCHEMA = "user_id bigint, movie_id bigint, event_id bigint, rating double, ts bigint"
 
 
 def precedence() -> Column:
@@ -32,7 +33,7 @@ class RatingLedger:
     """
 
     def __init__(self, folder: OutputFolder) -> None:
-        self.table = KeyedTable(folder, PAIR, "user_id bigint, movie_id bigint, event_id bigint, rating double, ts bigint")
+        self.table = KeyedTable(folder, PAIR, _SCHEMA)
 
     def start_from(self, history: DataFrame) -> None:
         """Fill a new ledger with the rating history. A ledger that exists is left as it is."""
@@ -56,7 +57,7 @@ class RatingLedger:
     def ratings(self) -> DataFrame:
         """The ratings in force, with their `origin`: `history` or `feed`."""
         origin = F.when(F.col("event_id").isNull(), "history").otherwise("feed")
-        return self.table.read().where(F.col("rating").isNotNull()).select(*PAIR, "rating", "ts", origin.alias("origin"))
+        return self.table.read().dropna(subset="rating").select(*PAIR, "rating", "ts", origin.alias("origin"))
 
     def latest_events(self) -> DataFrame:
         """Every pair's last word, with `withdrawn` where that was a withdrawal."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.analysis import activity, genres, profile, trends
-from halfstar.analysis.catalog import movie_totals, per_genre, with_catalog
+from halfstar.analysis.catalog import movie_totals, with_catalog
 from halfstar.models.effects import Training, fit_movie_user
 from halfstar.models.evaluation import effect_spread
 from halfstar.operators.joins import stack
@@ -34,7 +34,7 @@ def write_report(
     builders = {
         "totals": lambda: _totals(ratings, by_movie),
         "preview": lambda: profile.preview(ratings, movies),
-        "preview_by_genre": lambda: per_genre(profile.preview(ratings, movies)),
+        "preview_by_genre": lambda: profile.preview_by_genre(ratings, movies),
         "columns": lambda: profile.summarize_columns(with_catalog(ratings, movies)),
         "top_movies": lambda: activity.rank_movies(by_movie, 10),
         "stars": lambda: profile.star_counts(ratings).where(F.col("rating") != 0),
@@ -54,12 +54,11 @@ def write_report(
 
 def headline_figures(report: Version) -> DataFrame:
     """The headline sections of a published report in one table: `section`, `item` and `figure`."""
-    return stack(
-        *(
-            report.table(section).selectExpr(f"'{section}' AS section", f"string({item}) AS item", f"double({figure}) AS figure")
-            for section, (item, figure) in HEADLINES.items()
-        )
-    )
+    sections = []
+    for name, (item, figure) in HEADLINES.items():
+        columns = [f"'{name}' AS section", f"string({item}) AS item", f"double({figure}) AS figure"]
+        sections.append(report.table(name).selectExpr(*columns))
+    return stack(*sections)
 
 
 def _totals(ratings: DataFrame, by_movie: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,7 @@ from halfstar.plans.report import write_report
 from halfstar.session import run_together
 from halfstar.sources.archives import EXPORT_MEMBERS, Members
 from halfstar.sources.lines import RATING_FIELDS
+from halfstar.sources.tables import PAIR
 from halfstar.storage.publish import OutputFolder
 
 log = logging.getLogger(__name__)
@@ -92,27 +93,40 @@ class Study:
 
     def explore(self) -> None:
         """Write the full exploratory report on the train set."""
-        self.stages.run("report", lambda into: write_report(self.train, self.movies, into))
+        self.stages.run("report", partial(write_report, self.train, self.movies))
 
     def tune(self) -> DataFrame:
         """Search the penalties, store both tuned models, and return the leaderboard."""
-        training = cache(lambda: Training.of(self.train, self.movies))
-        search = cache(lambda: tuning.ChainedSearch.run(training(), self.validation))
-        steps = {
-            "leaderboard": lambda into: tuning.write_leaderboard(training(), self.validation, search(), into),
-            "two_effect_model": lambda into: tuning.refit_two_effects(training(), self.validation, search().two_effects, into),
-            "four_effect_model": lambda into: tuning.refit_four_effects(training(), self.validation, self.movies, search(), into),
-        }
-        outputs = {name: self.stages.run(name, work) for name, work in steps.items()}
-        return outputs["leaderboard"].current().table("leaderboard")
+        board = self.stages.run("leaderboard", self._write_leaderboard)
+        self.stages.run("two_effect_model", self._refit_two_effects)
+        self.stages.run("four_effect_model", self._refit_four_effects)
+        return board.current().table("leaderboard")
 
     def predict(self) -> DataFrame:
         """Fit and store the final model. Returns every rating with `in_validation` and, if so, its `pred`."""
-        fitted = self.stages.run("final_model", lambda into: fit_four_effects(Training.of(self.train, self.movies)).save(into))
+        fitted = self.stages.run("final_model", lambda into: fit_four_effects(self._training).save(into))
         model = EffectModel.load(fitted.current())
-        delivered = self.stages.run("predictions", lambda into: write_predictions(model, self.validation, self.movies, into))
+        delivered = self.stages.run("predictions", partial(write_predictions, model, self.validation, self.movies))
         validation = self.validation.withColumn("in_validation", F.lit(True))
         return stack(
             self.train.withColumn("in_validation", F.lit(False)),
-            lookup(validation, delivered.current().table("predictions"), ["user_id", "movie_id"]),
+            lookup(validation, delivered.current().table("predictions"), PAIR),
         )
+
+    # These two are computed on first use, so a rerun pays for them only if an unfinished stage needs them.
+    @cached_property
+    def _training(self) -> Training:
+        return Training.of(self.train, self.movies)
+
+    @cached_property
+    def _search(self) -> tuning.ChainedSearch:
+        return tuning.ChainedSearch.run(self._training, self.validation)
+
+    def _write_leaderboard(self, into: OutputFolder) -> None:
+        tuning.write_leaderboard(self._training, self.validation, self._search, into)
+
+    def _refit_two_effects(self, into: OutputFolder) -> None:
+        tuning.refit_two_effects(self._training, self.validation, self._search.two_effects, into)
+
+    def _refit_four_effects(self, into: OutputFolder) -> None:
+        tuning.refit_four_effects(self._training, self.validation, self.movies, self._search, into)

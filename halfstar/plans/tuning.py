@@ -22,6 +22,8 @@ from halfstar.storage.publish import OutputFolder, Version
 
 log = logging.getLogger(__name__)
 
+LEADERBOARD_SCHEMA = "model_no int, method string, grain string, lam double, rmse double, n_scored bigint"
+
 
 @dataclass(frozen=True)
 class Search:
@@ -61,7 +63,7 @@ class ChainedSearch:
 
 
 def write_leaderboard(training: Training, holdout: DataFrame, search: ChainedSearch, folder: OutputFolder) -> Version:
-    """Publish both curves and the `leaderboard`: `model_no`, `method`, `grain`, `lam`, `rmse`, `n_scored`.
+    """Publish both curves and the `leaderboard`, with one row per model.
 
     The last model is scored per rating and genre, so its error isn't strictly comparable with the rest.
     """
@@ -85,8 +87,7 @@ def write_leaderboard(training: Training, holdout: DataFrame, search: ChainedSea
         ("rating and genre", second, *four_effects.get(second, (None, 0))),
     ]
     rows = [(index + 1, MODEL_NAMES[index], *result) for index, result in enumerate(results)]
-    board = local_table(spark, rows, "model_no int, method string, grain string, lam double, rmse double, n_scored bigint")
-    return folder.publish({"leaderboard": board} | search.curves())
+    return folder.publish({"leaderboard": local_table(spark, rows, LEADERBOARD_SCHEMA)} | search.curves())
 
 
 def refit_two_effects(training: Training, holdout: DataFrame, search: Search, folder: OutputFolder) -> DataFrame:
@@ -106,7 +107,9 @@ def refit_four_effects(
     return _publish_refit(model, predictions, search.curves(), folder)
 
 
-def _publish_refit(model: EffectModel, predictions: DataFrame, curves: dict[str, DataFrame], folder: OutputFolder) -> DataFrame:
+def _publish_refit(
+    model: EffectModel, predictions: DataFrame, curves: dict[str, DataFrame], folder: OutputFolder
+) -> DataFrame:
     with_penalty = predictions.select(*predictions.columns[:-1], F.lit(model.penalty).alias("lam"), "pred")
     stored = (folder / "predictions").publish({"predictions": with_penalty}).table("predictions")
     result = score(stored).first().asDict() | {"lam": model.penalty}

@@ -50,7 +50,7 @@ def backfit_effects(spark: SparkSession, data_dir: str, output_dir: str | None =
     model, solver = fit_jointly(read_table(spark, data_dir, "ratings"))
     progress = {"iterations": solver.iterations, "last_change": solver.last_change, "error_bound": solver.residual}
     OutputFolder.given_or_new(spark, output_dir, "backfit").publish({}, progress)
-    return model.as_rows().where("kind != 'mu'").selectExpr("kind", "bigint(key_value) AS id", "n", "effect")
+    return model.by_id()
 
 
 def four_effect_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

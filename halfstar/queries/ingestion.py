@@ -43,6 +43,12 @@ def ingest_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     return ingest.ingest(read_table(spark, data_dir, "export_archives"), folder)
 
 
+def archive_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List what loading the archives leaves out, lines and whole archives, with origin and reason."""
+    folder = OutputFolder.given_or_new(spark, output_dir, "ingest")
+    return ingest.load_archives(read_table(spark, data_dir, "export_archives"), folder / "loads").quarantine()
+
+
 def archives_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the archives to half-star predictions for a held-out tenth, in one resumable run."""
     folder = OutputFolder.given_or_new(spark, output_dir, "study")

@@ -38,6 +38,25 @@ FROM joined QUALIFY row_no <= 6
 """
 
 
+def head_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the first six rows of the table with one row per rating and genre."""
+    return profile.preview_by_genre(*read_tables(spark, data_dir, "ratings", "movies"))
+
+
+HEAD_GENRE_ROWS_SQL = f"""
+WITH {sql.JOINED},
+numbered AS (
+    SELECT *, row_number() OVER (ORDER BY user_id, movie_id, ts NULLS LAST, rating) AS rating_no,
+           coalesce(string_split(genres, '|'), [NULL]) AS pieces
+    FROM joined
+)
+SELECT row_number() OVER (ORDER BY rating_no, piece_no)::INT AS row_no,
+       user_id, movie_id, rating, ts, title, release_year, genre
+FROM (SELECT *, unnest(pieces) AS genre, generate_subscripts(pieces, 1) AS piece_no FROM numbered)
+QUALIFY row_no <= 6
+"""
+
+
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the enriched ratings: missing values, range, mean and exact quartiles."""
     return profile.summarize_columns(with_catalog(*read_tables(spark, data_dir, "ratings", "movies")))

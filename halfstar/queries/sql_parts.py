@@ -39,7 +39,9 @@ def two_effects(penalties: str = FINAL_PENALTY_ONLY) -> str:
     """`movie_fit` and `user_fit`: a separate fit for each row (`lam`, `lam_user`) of `penalties`."""
     return f"""
 penalties AS ({penalties}),
-copies AS (SELECT *, rating - {MU} AS gap, unnest((SELECT list(penalties) FROM penalties), recursive := true) FROM ratings),
+copies AS (
+    SELECT *, rating - {MU} AS gap, unnest((SELECT list(penalties) FROM penalties), recursive := true) FROM ratings
+),
 movie_fit AS (
     SELECT lam, lam_user, movie_id, count(*) AS n_movie, sum(gap) / (count(*) + lam) AS b_movie
     FROM copies GROUP BY lam, lam_user, movie_id

@@ -66,6 +66,23 @@ FROM curve
 """
 
 
+def regularized_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the shrunk movie and user effects, with their support, at the penalty that suits the holdout best."""
+    ratings, holdout = read_tables(spark, data_dir, "ratings", "holdout_ratings")
+    training = Training.of(ratings)
+    penalty = sweeps.best_penalty(sweeps.sweep_movie_user(training, holdout))
+    return fit_movie_user(training, penalty).by_id().withColumn("lam", F.lit(penalty))
+
+
+REGULARIZED_EFFECTS_SQL = f"""
+WITH {sql.two_effect_scores()}
+SELECT * FROM (
+    SELECT 'movie' AS kind, movie_id AS id, n_movie AS n, b_movie AS effect, lam FROM movie_fit
+    UNION ALL SELECT 'user', user_id, n_user, b_user, lam FROM user_fit
+) WHERE lam = (SELECT lam FROM curve WHERE wins)
+"""
+
+
 def tune_two_effect_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose the movie and user model's penalty on the holdout, refit with it and predict the holdout."""
     ratings, holdout = read_tables(spark, data_dir, "ratings", "holdout_ratings")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from halfstar.analysis.catalog import per_genre
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_date
 from halfstar.models.effects import EffectModel
-from halfstar.operators.joins import lookup, stack
+from halfstar.operators.joins import stack
 from halfstar.operators.ranking import top_per_group
 from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.publish import OutputFolder
@@ -34,20 +34,21 @@ class GenreActivity(StreamJob):
         self.days = KeyedTable(folder / "days", ["event_date", "genre"], schema)
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        return [self._in_batches(dated_ratings(feed), self._count)]
+        return [self._in_batches(dated_ratings(feed), self._count, self.days)]
 
     def read(self) -> DataFrame:
         return self.days.read().selectExpr("event_date", "genre", "n", "total / n AS mean_rating", "n_late")
 
     def _count(self, events: DataFrame, batch_id: int) -> None:
-        if self.days.has_batch(batch_id):
-            return
         delay = F.unix_micros("received_at").cast("decimal(19, 0)") / 1_000_000 - F.col("ts")
         by_movie = events.groupBy("event_date", "movie_id").agg(
-            F.count("*").alias("n"), F.sum("rating").alias("total"), F.count_if(delay > LATE_AFTER_SECONDS).alias("n_late")
+            F.count("*").alias("n"),
+            F.sum("rating").alias("total"),
+            F.count_if(delay > LATE_AFTER_SECONDS).alias("n_late"),
         )
+        pieces = per_genre(by_movie.join(self.genres, "movie_id", "left"))
         sums = (F.sum(name).alias(name) for name in ("n", "total", "n_late"))
-        self.days.add(per_genre(lookup(by_movie, self.genres, "movie_id")).groupBy(*self.days.keys).agg(*sums), batch_id)
+        self.days.add(pieces.groupBy(*self.days.keys).agg(*sums), batch_id)
 
 
 class DailyError(StreamJob):
@@ -60,7 +61,7 @@ class DailyError(StreamJob):
         self.days = KeyedTable(folder / "days", ["event_date"], schema)
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        return [self._in_batches(dated_ratings(feed), self._score)]
+        return [self._in_batches(dated_ratings(feed), self._score, self.days)]
 
     def read(self) -> DataFrame:
         return self.days.read().selectExpr(
@@ -68,8 +69,6 @@ class DailyError(StreamJob):
         )
 
     def _score(self, events: DataFrame, batch_id: int) -> None:
-        if self.days.has_batch(batch_id):
-            return
         error = F.col("rating") - F.col("pred")
         sums = self.model.predict(events).groupBy("event_date").agg(
             F.count("*").alias("n_events"),
@@ -95,16 +94,18 @@ class TrendingMovies(StreamJob):
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
         starts = F.array(*(F.date_sub("event_date", back) for back in range(self.days)))
-        windows = dated_ratings(feed.select("event_id", "movie_id", "rating", "ts")).withColumn("window_start", F.explode(starts))
-        counts = windows.groupBy("window_start", "movie_id").agg(F.count("*").alias("n"))
-        return [self._in_batches(counts, self._rechart, "update")]
+        counts = (
+            dated_ratings(feed.select("event_id", "movie_id", "rating", "ts"))
+            .withColumn("window_start", F.explode(starts))
+            .groupBy("window_start", "movie_id")
+            .agg(F.count("*").alias("n"))
+        )
+        return [self._in_batches(counts, self._rechart, self.charts, "update")]
 
     def read(self) -> DataFrame:
         return self.charts.read()
 
     def _rechart(self, counts: DataFrame, batch_id: int) -> None:
-        if self.charts.has_batch(batch_id):
-            return
         order = [F.desc("n"), "movie_id"]
         charted = self.charts.read(matching=counts.select("window_start").distinct())
         contenders = stack(charted, top_per_group(counts, ["window_start"], order, self.k))

@@ -22,15 +22,11 @@ class CurrentRatings(StreamJob):
         self.ledger = RatingLedger(folder / "ratings")
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        return [self._in_batches(latest_per_pair(feed), self._store, "update")]
+        return [self._in_batches(latest_per_pair(feed), self.ledger.table.upsert, self.ledger.table, "update")]
 
     def read(self) -> DataFrame:
         return self.ledger.latest_events()
 
-    def _store(self, winners: DataFrame, batch_id: int) -> None:
-        if not self.ledger.table.has_batch(batch_id):
-            self.ledger.table.upsert(winners, batch_id)
-
 
 class LiveMovieEffects(StreamJob):
     """Shrunk movie effects over the ratings in force.
@@ -46,7 +42,7 @@ class LiveMovieEffects(StreamJob):
         self.totals = KeyedTable(folder / "totals", ["movie_id"], "movie_id bigint, n bigint, total double")
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        return [self._in_batches(feed.drop("received_at"), self._apply)]
+        return [self._in_batches(feed.drop("received_at"), self._apply, self.ledger.table)]
 
     def read(self) -> DataFrame:
         rated = self.totals.read().where("n > 0")
@@ -54,8 +50,6 @@ class LiveMovieEffects(StreamJob):
         return rated.selectExpr("movie_id", "n", f"(total - n * {mu}D) / (n + {self.penalty}D) AS effect")
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
-        if self.ledger.table.has_batch(batch_id):
-            return
         changes = materialize(self.ledger.changes(events))
         # The totals go first: until the ledger has the batch, a replay finds the very same changes.
         if not self.totals.has_batch(batch_id):

@@ -9,14 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from halfstar.functions.dates import SECONDS_PER_DAY
 from halfstar.models.effects import EffectModel
 from halfstar.models.serving import predict_stars
-from halfstar.operators.asof import next_event
+from halfstar.operators.asof import next_event, stretch_of_time
 from halfstar.operators.joins import stack
-from halfstar.plans.ledger import PAIR
-from halfstar.sources.tables import SCHEMAS
+from halfstar.sources.tables import PAIR
 from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.publish import OutputFolder
 from halfstar.streaming.runner import StreamJob
 
+_PLACE = "user_id bigint, movie_id bigint, stretch bigint"
+_EVENT = "ts bigint, event_id bigint, rating double"
+
 
 class RequestScoring(StreamJob):
     """Appends a half-star answer per request to `answers`, from a stored model keyed by movie and user."""
@@ -36,31 +38,40 @@ class RequestOutcomes(StreamJob):
     """Pairs every request with the first rating that the user gave the movie within `horizon` seconds.
 
     Spark's outer join of two streams needs a watermark, which would drop late rows. So both sides are
-    stored, and each batch settles its new requests and reconsiders the old ones that its events concern.
+    stored, and each batch settles its new requests and reconsiders the old ones that its events concern:
+    those of the same user and movie that lie near in time.
     """
 
     def __init__(self, folder: OutputFolder, horizon: int = SECONDS_PER_DAY) -> None:
         super().__init__(folder)
         self.horizon = horizon
-        event = "ts bigint, event_id bigint, rating double"
-        self.events = KeyedTable(folder / "events", ["event_id"], f"user_id bigint, movie_id bigint, {event}")
-        self.outcomes = KeyedTable(folder / "outcomes", ["request_id"], f"{SCHEMAS['prediction_requests']}, event struct<{event}>")
+        self.events = KeyedTable(folder / "events", ["event_id"], f"{_PLACE}, {_EVENT}")
+        schema = f"{_PLACE}, request_id bigint, ts bigint, event struct<{_EVENT}>"
+        self.outcomes = KeyedTable(folder / "outcomes", ["request_id"], schema)
 
     def writers(self, requests: DataFrame, feed: DataFrame) -> list[DataStreamWriter]:
-        rated = feed.drop("received_at").where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
-        return [self._in_batches(stack(requests, rated), self._match)]
+        rated = feed.drop("received_at").dropna(subset=["rating", "ts"])
+        arrivals = stack(requests, rated).withColumn("stretch", stretch_of_time(self.horizon))
+        return [self._in_batches(arrivals, self._match, self.outcomes)]
 
     def read(self) -> DataFrame:
-        return self.outcomes.read().selectExpr("request_id", "event.event_id", "event.rating", "event.ts - ts AS wait_seconds")
+        wait = F.col("event.ts") - F.col("ts")
+        return self.outcomes.read().select("request_id", "event.event_id", "event.rating", wait.alias("wait_seconds"))
 
     def _match(self, arrivals: DataFrame, batch_id: int) -> None:
-        if self.outcomes.has_batch(batch_id):
-            return
-        new_requests = arrivals.where("request_id IS NOT NULL").select("request_id", *PAIR, "ts")
-        new_events = arrivals.where("event_id IS NOT NULL").select(*PAIR, "ts", "event_id", "rating")
-        earlier_events = self.events.read(matching=new_requests.select(*PAIR).distinct())
+        new_requests = arrivals.dropna(subset="request_id").drop("event_id", "rating")
+        new_events = arrivals.dropna(subset="event_id").drop("request_id")
+        earlier_events = self.events.read(matching=_places(new_requests, also=+1))
         if not self.events.has_batch(batch_id):
             self.events.upsert(new_events.distinct(), batch_id)
-        reopened = self.outcomes.read(matching=new_events.select(*PAIR).distinct())
+
+        reopened = self.outcomes.read(matching=_places(new_events, also=-1))
+        requests = stack(new_requests, reopened.drop("event"))
         candidates = stack(new_events, earlier_events, reopened.select(*PAIR, "event.*"))
-        self.outcomes.upsert(next_event(stack(new_requests, reopened.drop("event")), candidates, PAIR, self.horizon), batch_id)
+        matched = next_event(requests, candidates.select(*PAIR, "ts", "event_id", "rating"), PAIR, self.horizon)
+        self.outcomes.upsert(matched, batch_id)
+
+
+def _places(rows: DataFrame, also: int) -> DataFrame:
+    """The rows' pairs, each with its own stretch of time and with the one `also` stretches away."""
+    return rows.selectExpr(*PAIR, f"explode(array(stretch, stretch + {also})) AS stretch").distinct()

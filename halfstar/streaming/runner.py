@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.publish import OutputFolder
 from halfstar.storage.scratch import materialize, release
 
@@ -21,6 +22,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -55,15 +57,19 @@ class StreamJob(ABC):
                 query.stop()
         return self.read()
 
-    def _in_batches(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
-        """A sink that passes each batch and its number to `handle`, which must cope with a replay.
+    def _in_batches(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], target: KeyedTable, mode: str = "append"
+    ) -> DataStreamWriter:
+        """A sink that passes each batch and its number to `handle`, whose last write must go to `target`.
 
-        The batch is stored first. Its stateful steps thus run exactly once, and joins know its size.
+        A replayed batch that `target` already has is skipped. Every batch is stored first, so that its
+        stateful steps run exactly once and joins know its size.
         """
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             batch = materialize(rows, self.spark)
-            handle(batch, batch_id)
+            if not target.has_batch(batch_id):
+                handle(batch, batch_id)
             release(batch)
 
         return self._checkpointed(stream, "batches").outputMode(mode).foreachBatch(on_batch)

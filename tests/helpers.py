@@ -118,7 +118,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in left.column_names:
         if pa.types.is_floating(left[name].type):
             assert left[name].is_null().equals(right[name].is_null()), name
-            np.testing.assert_allclose(left[name].to_numpy(), right[name].to_numpy(), rtol=1e-11, atol=1e-9, err_msg=name)
+            np.testing.assert_allclose(left[name], right[name], rtol=1e-11, atol=1e-9, err_msg=name)
         else:
             assert left[name].equals(right[name]), name
 
@@ -131,9 +131,10 @@ def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    exact = {field.name: table[field.name] for field in table.schema if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)}
+    columns = dict(zip(table.column_names, table.columns, strict=True))
+    doubles = [name for name in columns if pa.types.is_floating(columns[name].type)]
+    keys = {name: column for name, column in columns.items() if name not in doubles and not column.type.num_fields}
     # The odd shift keeps simple fractions away from the points where rounding could go either way.
-    rounded = {field.name: np.round(table[field.name].to_numpy() + np.pi * 1e-8, 7) for field in table.schema if pa.types.is_floating(field.type)}
-    keys = exact | rounded
+    keys |= {name: np.round(columns[name].to_numpy() + np.pi * 1e-8, 7) for name in doubles}
     order = pa.table(keys | {"_row": np.arange(len(table))}).sort_by([(name, "ascending") for name in keys])
     return table.take(order["_row"])

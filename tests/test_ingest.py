@@ -50,6 +50,15 @@ def test_ingestion_matches_parsing_by_hand(spark, data, folder):
     assert counts["ratings"] + counts["movie_lines"] + counts["rejected_lines"] == len(lines)
 
 
+def test_the_quarantine_names_the_origin_of_everything_left_out(spark, odd):
+    def is_usable(member, line):
+        return WELL_FORMED.fullmatch(line) if member == RATINGS else re.match(r" *[0-9]{1,18} *(::|\Z)", line)
+
+    rejected = [found for found in lines_by_hand(odd) if not is_usable(found[1], found[3])]
+    quarantine = ingestion.archive_quarantine(spark, odd).dropna(subset="problem").drop("file_name", "problem")
+    assert Counter(rows(quarantine)) == Counter(rejected + [(broken, None, None, None) for broken in (11, 12, 14)])
+
+
 @pytest.mark.parametrize("block_bytes", [1, 3, 1 << 20])
 def test_line_endings_wherever_blocks_are_cut(table, monkeypatch, block_bytes):
     monkeypatch.setattr(archives, "BLOCK_BYTES", block_bytes)

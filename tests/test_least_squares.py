@@ -77,7 +77,12 @@ def test_a_blend_without_labels_or_without_guesses(table):
 def test_ridge_gives_the_same_weights_beyond_the_bound_for_a_direct_solution(table, monkeypatch):
     examples = table(
         "terms array<struct<feature: string, x: double>>, n bigint, total double",
-        [([("a", 1.0), ("b", 2.0)], 3, 4.0), ([("b", -1.0), ("c", 1.0)], 1, 2.0), ([("a", 0.5)], 9, -1.0), ([], 2, 1.0)],
+        [
+            ([("a", 1.0), ("b", 2.0)], 3, 4.0),
+            ([("b", -1.0), ("c", 1.0)], 1, 2.0),
+            ([("a", 0.5)], 9, -1.0),
+            ([], 2, 1.0),
+        ],
     )
     direct = dict(linear.ridge(examples, 2.0).collect())
     monkeypatch.setattr(linear, "MAX_DIRECT_FEATURES", 2)

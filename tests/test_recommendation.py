@@ -27,6 +27,7 @@ def test_users_who_have_rated_the_head_of_the_chart_get_what_lies_below(table):
 @pytest.mark.parametrize(("block_size", "min_common"), [(10**6, 5), (25, 5), (25, 1), (10**6, 12)])
 def test_tiled_similarities_match_dense_products(table, monkeypatch, block_size, min_common):
     monkeypatch.setattr(cosine, "ENTRIES_PER_BLOCK", block_size)
+    monkeypatch.setattr(cosine, "FULL_COLUMNS_PER_BLOCK", 2)
     monkeypatch.setattr(cosine, "PRODUCTS_PER_STEP", 50)
     rng = np.random.default_rng(1)
     present = rng.random((60, 30)) < 0.2
