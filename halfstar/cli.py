@@ -1,4 +1,4 @@
-"""The command line: `halfstar list`, `halfstar run`, `halfstar study` and `halfstar load-lines`."""
+"""The command line: `halfstar list`, `run`, `study`, `ingest` and `load-lines`."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.plans.ingest import load_rating_lines
+from halfstar.plans.ingest import ingest, load_rating_lines
 from halfstar.plans.study import Study
 from halfstar.queries import (
     effects,
@@ -79,8 +79,13 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    archives, members = read_zip_files(spark, options.archives), Members(options.ratings_member, options.movies_member)
-    return Study.open(archives, OutputFolder(spark, options.output), options.seed, members).run_all()
+    archives, folder = read_zip_files(spark, options.archives), OutputFolder(spark, options.output)
+    return Study.open(archives, folder, options.seed, Members(options.ratings_member, options.movies_member)).run_all()
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    archives, folder = read_zip_files(spark, options.archives), OutputFolder(spark, options.output)
+    return ingest(archives, folder, Members(options.ratings_member, options.movies_member))
 
 
 def _load_lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -94,6 +99,12 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--save", metavar="PATH", help="also write the result as Parquet to this new path")
     common.add_argument("--show", type=int, default=20, metavar="N", help="the number of rows to print")
 
+    zips = argparse.ArgumentParser(add_help=False)
+    zips.add_argument("--archives", required=True, help="the folder with the zip files")
+    zips.add_argument("--output", required=True, help="the job's folder; give it again to resume")
+    zips.add_argument("--ratings-member", default=EXPORT_MEMBERS.ratings, help="default: %(default)s")
+    zips.add_argument("--movies-member", default=EXPORT_MEMBERS.movies, help="default: %(default)s")
+
     parser = argparse.ArgumentParser(prog="halfstar", description="Rating analytics and prediction on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe all queries")
@@ -104,14 +115,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="where the job keeps its tables; give it again to resume")
     run.set_defaults(action=_run_query)
 
-    study = commands.add_parser("study", parents=[common], help="run the whole study on a folder of zip files")
-    study.add_argument("--archives", required=True, help="the folder with the zip files")
-    study.add_argument("--output", required=True, help="the study's folder; give it again to resume")
+    study = commands.add_parser("study", parents=[common, zips], help="run the whole study on a folder of zip files")
     study.add_argument("--seed", type=int, default=1, help="the seed of the validation draw")
-    study.add_argument("--ratings-member", default=EXPORT_MEMBERS.ratings, help="default: %(default)s")
-    study.add_argument("--movies-member", default=EXPORT_MEMBERS.movies, help="default: %(default)s")
     study.set_defaults(action=_run_study)
 
+    loader = commands.add_parser("ingest", parents=[common, zips], help="load new zip files into one joined table")
+    loader.set_defaults(action=_ingest)
+
     lines = commands.add_parser("load-lines", parents=[common], help="parse rating text files into a table")
     lines.add_argument("--files", required=True, help="a text file, a folder of them, or a pattern")
     lines.add_argument("--output", required=True, help="the folder for the accepted and rejected lines")

@@ -42,13 +42,13 @@ def find_audiences(ratings: DataFrame, movies: DataFrame, k: int = 8, seed: int
         genre_affinity(ratings, movies, FINAL_PENALTY)
         .groupBy("user_id")
         .agg(F.max("n").alias("n_ratings"), F.array(*entries, F.lit(0.0)).alias("features")),
-        n_users=F.count("*"),
+        n_tastes=F.approx_count_distinct(F.xxhash64("features")),
     )
-    if not seen["n_users"]:
-        raise ValueError("There are no users to group")
-    vectors = tastes.select(array_to_vector("features").alias("features"))
-    start = np.array(KMeans(k=k, seed=seed, maxIter=15).fit(vectors).clusterCenters())
-    anchors, means = _settle(tastes, start, k)
+    start = np.zeros((1, len(genres) + 1))
+    if seen["n_tastes"] > k:
+        vectors = tastes.select(array_to_vector("features").alias("features"))
+        start = np.array(KMeans(k=k, seed=seed, maxIter=15).fit(vectors).clusterCenters())
+    anchors, means = _settle(tastes, start, k) if seen["n_tastes"] else (start, start[:0])
     centers = [
         (cluster_no, genre, mean[index])
         for cluster_no, mean in enumerate(means.tolist())
@@ -68,7 +68,7 @@ def _genre_names(movies: DataFrame) -> list[str]:
 
 
 def _settle(tastes: DataFrame, anchors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Finish what MLlib leaves open: fill empty clusters, and go on until hardly anyone would move.
+    """Go on from given centers until no cluster is needlessly empty and hardly anyone would move.
 
     Returns the points that the users are assigned by, and the means of the members.
     """

@@ -69,8 +69,9 @@ def _search_pages(
     queries: DataFrame, n_queries: int, paged: DataFrame, pages: range, excluded: DataFrame, k: int
 ) -> DataFrame:
     """The new `hits` per query and page. A task holds one page and one bounded shard of the queries."""
-    n_tasks = shuffle_partitions(queries.sparkSession)
-    n_shards = math.ceil(max(n_queries / QUERIES_PER_SHARD, n_tasks / len(pages)))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_shards = math.ceil(max(n_queries / QUERIES_PER_SHARD, cores / len(pages)))
+    n_tasks = min(n_shards * len(pages), max(cores, shuffle_partitions(queries.sparkSession)))
     items = with_known_size(paged.where(F.col("page").between(pages[0], pages[-1])))
     blocked = (
         lookup(excluded, items.select("item", "page", "slot"), "item", "inner")

@@ -13,6 +13,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from halfstar.session import is_local
 from halfstar.storage.files import locate
 
 _written_here: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
     return context.getCheckpointDir()

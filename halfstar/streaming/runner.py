@@ -13,6 +13,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from halfstar.operators.sizing import shuffle_partitions
+from halfstar.session import is_local, settings
 from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.publish import OutputFolder
 from halfstar.storage.scratch import materialize, release
@@ -87,16 +89,10 @@ class StreamJob(ABC):
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just while a stream starts and copies them."""
-    defaults = dict(STATE_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        # On one machine, more state stores than cores only cost time.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
+    """Adjust the state settings just while a stream starts and copies them. The session's own choices win."""
+    changes = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    if is_local(spark):
+        # The exception: on one machine, more state stores than cores only cost time.
+        changes["spark.sql.shuffle.partitions"] = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    with settings(spark, changes):
         yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

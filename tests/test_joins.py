@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from halfstar.operators.asof import next_event
 from halfstar.operators.joins import lookup
 from halfstar.operators.skew import cluster_by, find_hot_keys
-from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, rows, settings
+from halfstar.session import settings
+from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, rows
 
 UNCOALESCED = NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

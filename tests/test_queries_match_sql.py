@@ -3,7 +3,8 @@
 import pytest
 
 from halfstar.cli import available_queries
-from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, plain_sql, run_sql, settings
+from halfstar.session import settings
+from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, plain_sql, run_sql
 
 STATED = {name: query for name, query in available_queries().items() if plain_sql(query)}
 

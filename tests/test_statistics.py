@@ -11,7 +11,8 @@ from halfstar.operators import bootstrap, quantiles, smoothing
 from halfstar.operators.histogram import histogram
 from halfstar.operators.ranking import number_rows, top_per_group
 from halfstar.queries import exploration
-from tests.helpers import physical_plan, rows, run_sql, settings
+from halfstar.session import settings
+from tests.helpers import physical_plan, rows, run_sql
 
 SHARES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
