@@ -57,19 +57,20 @@ def summarize_columns(rows: DataFrame) -> DataFrame:
     """One row per column, shaped as `SUMMARY_SCHEMA`. Numeric columns get exact, interpolated quartiles."""
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     values = rows.withColumns({name: nan_as_null(F.col(name).cast("double")) for name in numeric})
-    described = [
-        F.struct(F.count(name), *([F.min(name), F.max(name), F.avg(name)] if name in numeric else []))
-        for name in rows.columns
-    ]
-    n_rows, *figures = values.agg(F.count("*"), *described).first()
-    by_column = dict(zip(rows.columns, figures, strict=True))
-    extents = {name: Span(*by_column[name][1:3], by_column[name][0]) for name in numeric if by_column[name][0]}
-    quartiles = exact_quantiles(values, extents, (0.25, 0.5, 0.75))
-
+    n_rows, n_present, lows, highs, means = values.agg(
+        F.count("*"),
+        F.struct([F.count(name).alias(name) for name in rows.columns]),
+        *(F.struct([figure(name).alias(name) for name in numeric]) for figure in (F.min, F.max, F.avg)),
+    ).first()
+    extents = {name: Span(lows[name], highs[name], n_present[name]) for name in numeric if n_present[name]}
+    figures = {
+        name: [lows[name], *(quartile.value for quartile in quartiles), highs[name], means[name]]
+        for name, quartiles in exact_quantiles(values, extents, (0.25, 0.5, 0.75)).items()
+    }
     summary = []
-    for name, (n_present, *spread) in by_column.items():
-        figures = [spread[0], *quartiles[name], *spread[1:]] if name in quartiles else [None] * 6
-        summary.append((name, "numeric" if name in numeric else "text", n_rows, n_rows - n_present, *figures))
+    for name in rows.columns:
+        kind = "numeric" if name in numeric else "text"
+        summary.append((name, kind, n_rows, n_rows - n_present[name], *figures.get(name, [None] * 6)))
     return local_table(rows.sparkSession, summary, SUMMARY_SCHEMA)
 
 

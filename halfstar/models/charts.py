@@ -22,6 +22,7 @@ from halfstar.storage.scratch import materialize, materialize_and_measure
 HEAD_SIZE = 62
 _RANKS_PER_ROW = 10_000
 
+# The lowest rating that counts as liking a movie.
 LIKED_FROM = 4.0
 
 
@@ -30,7 +31,7 @@ def best_per_genre(model: EffectModel, movies: DataFrame, k: int = 10) -> DataFr
     scored = model.effects["movie"].select(
         "movie_id", F.col("n").alias("n_ratings"), (F.col("effect") + F.lit(model.mu)).alias("score")
     )
-    labeled = lookup(scored, movies, "movie_id", "inner").withColumn("genre", F.explode(genre_set()))
+    labeled = scored.join(movies, "movie_id").withColumn("genre", F.explode(genre_set()))
     ranked = top_per_group(labeled, ["genre"], _chart_order(), k)
     return ranked.select("genre", "place", "movie_id", "title", "n_ratings", "score")
 
@@ -101,7 +102,7 @@ def compare_rankers(ratings: DataFrame, holdout: DataFrame, rankers: Mapping[str
 def list_quality(lists: DataFrame, liked: DataFrame, k: int = 10) -> DataFrame:
     """One row of means over the users in `liked`: how many of their liked movies their top-`k` list finds."""
     by_user = (
-        liked.join(lists, ["user_id", "movie_id"], "left")
+        liked.join(lists, list(PAIR), "left")
         .groupBy("user_id")
         .agg(F.expr("count(*) AS n_liked"), F.expr("count(place) AS hits"), F.expr("min(place) AS first_hit"))
     )
@@ -128,5 +129,5 @@ def _search_full_chart(users: DataFrame, ratings: DataFrame, scores: DataFrame,
         .selectExpr("*", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank")
     )
     rated = lookup(ratings.select("user_id", "movie_id"), users, "user_id", "semi").distinct()
-    unrated = lookup(ranks, chart, "rank").join(rated, ["user_id", "movie_id"], "anti")
+    unrated = lookup(ranks, chart, "rank").join(rated, list(PAIR), "anti")
     return top_per_group(unrated, ["user_id"], ["rank"], k)

@@ -144,9 +144,7 @@ class EffectModel:
 
 def fit_movie(training: Training, penalty: float = 0.0) -> EffectModel:
     """The model with movie effects only."""
-    movie = training.by_movie.selectExpr(
-        "movie_id", "n_movie AS n", f"movie_gap / (n_movie + {penalty}D) AS effect"
-    )
+    movie = training.by_movie.selectExpr("movie_id", "n_movie AS n", f"movie_gap / (n_movie + {penalty}D) AS effect")
     return EffectModel(training.mu, training.n_ratings, penalty, {"movie": movie})
 
 

@@ -29,6 +29,9 @@ MODEL_NAMES = (
 
 EFFECT_BINS = {"movie": 20, "user": 30}
 
+# The most folds or years that are fitted side by side.
+MAX_PARTS = 1_000
+
 
 def score(predictions: DataFrame) -> DataFrame:
     """One row with the `rmse` of `pred` against `rating`, and the `n_scored` rows that have both."""
@@ -143,7 +146,9 @@ def _fit_per_part(
     """
     spark = rows.sparkSession
     sums = materialize(rows.groupBy("part", "movie_id").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total")))
-    parts = sums.groupBy("part").agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total")).collect()
+    parts = sums.groupBy("part").agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total")).take(MAX_PARTS + 1)
+    if len(parts) > MAX_PARTS:
+        raise ValueError(f"Over {MAX_PARTS} separate fits are needed; are the times really in seconds?")
     fit_rows, use_rows = [], []
     for tested in parts:
         if sources := [source for source in parts if trains(source.part, tested.part)]:

@@ -1,7 +1,7 @@
 """Exact order statistics without sorting, shuffling or collecting the values.
 
 Each pass counts the values in equal-width buckets of the range that is known to hold a wanted rank, and
-narrows the range to one bucket. A pass shuffles only bucket counts and shrinks a range several thousand
+narrows the range to one bucket. A pass shuffles only bucket counts and shrinks a range many thousand
 times, so a handful of scans settle any column, however many copies one value has.
 """
 
@@ -10,92 +10,103 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
 
+# A column's name, and a place among its sorted values, counted from 0.
+Target = tuple[str, int]
 
-@dataclass(frozen=True)
-class Span:
-    """The `count` values from `low` to `high`, which have `below` smaller ones before them."""
+
+class Span(NamedTuple):
+    """The `size` values from `low` to `high`, which have `below` smaller ones before them."""
 
     low: float
     high: float
-    count: int
+    size: int
     below: int = 0
 
 
-def measure_extents(rows: DataFrame) -> dict[str, Span]:
-    """The range and number of the non-null values of each column that has any."""
-    found = rows.agg(*(F.struct(F.min(name), F.max(name), F.count(name)) for name in rows.columns)).first()
-    return {name: Span(*extent) for name, extent in zip(rows.columns, found, strict=True) if extent[-1]}
+class Quantile(NamedTuple):
+    """A quantile's value, and the number of values that are not above it."""
+
+    value: float
+    n_up_to: int
 
 
 def select_ranks(
     rows: DataFrame, extents: Mapping[str, Span], ranks: Callable[[int], Iterable[int]]
-) -> dict[tuple[str, int], Span]:
-    """Find the values at given places, counted from 0, of the sorted values of several columns at once.
+) -> dict[Target, Span]:
+    """Find the values at given ranks of several columns at once, each as the span of the values equal to it.
 
     `extents` names the numeric columns, which must be free of NaN, and covers all their non-null values.
-    `ranks` says which places are wanted of a column with that many. Returns, per column and rank, the
-    span of the values equal to the one at that rank.
+    `ranks` says which ranks are wanted of a column with that many values.
     """
-    spans = {(name, rank): extent for name, extent in extents.items() for rank in ranks(extent.count)}
+    spans = {(name, rank): extent for name, extent in extents.items() for rank in ranks(extent.size)}
     while unsettled := {target: span for target, span in spans.items() if span.low < span.high}:
-        searched = list(dict.fromkeys((name, span) for (name, _), span in unsettled.items()))
-        buckets = _count_buckets(rows, searched)
-        for (name, rank), span in unsettled.items():
-            spans[name, rank] = _bucket_holding(rank, span, *buckets[searched.index((name, span))])
+        spans |= _narrow(rows, unsettled)
     return spans
 
 
-def exact_quantiles(rows: DataFrame, extents: Mapping[str, Span], shares: Sequence[float]) -> dict[str, list[float]]:
-    """The quantiles of each column in `extents`, interpolated linearly at position `share * (count - 1)`."""
+def exact_quantiles(rows: DataFrame, extents: Mapping[str, Span], shares: Sequence[float]) -> dict[str, list[Quantile]]:
+    """The quantiles of each column in `extents`, interpolated linearly at position `share * (size - 1)`."""
 
-    def neighbors(count: int) -> set[int]:
-        return {side(share * (count - 1)) for share in shares for side in (math.floor, math.ceil)}
+    def neighbors(size: int) -> set[int]:
+        return {side(share * (size - 1)) for share in shares for side in (math.floor, math.ceil)}
 
     found = select_ranks(rows, extents, neighbors)
 
-    def interpolate(name: str, position: float) -> float:
-        lower, upper = found[name, math.floor(position)].low, found[name, math.ceil(position)].low
-        return lower if lower == upper else lower + (upper - lower) * (position % 1)
-
-    return {name: [interpolate(name, share * (span.count - 1)) for share in shares] for name, span in extents.items()}
-
-
-def _count_buckets(rows: DataFrame, searched: list[tuple[str, Span]]) -> list[list[np.ndarray]]:
-    """Per searched span, the lowest value, highest value and size of its filled buckets, in order.
-
-    The buckets of all spans are numbered in one sequence. Both ends of a span get a bucket of their own,
-    so that every pass makes progress, even on an infinite range.
-    """
-    stride, cases = BUCKETS + 3, defaultdict(str)
-    for index, (name, span) in enumerate(searched):
-        value, low, high = f"double(`{name}`)", f"double('{span.low}')", f"double('{span.high}')"
-        cases[value] += f"""
-            WHEN {value} >= {low} AND {value} <= {high} THEN {index * stride} + CASE {value}
-                WHEN {low} THEN 0 WHEN {high} THEN {stride - 1}
-                ELSE 1 + floor(({value} - {low}) / ({high} - {low}) * {BUCKETS}) END"""
-    pairs = ", ".join(f"CASE {branches} END, {value}" for value, branches in cases.items())
-    counted = (
-        rows.selectExpr(f"stack({len(cases)}, {pairs}) AS (bucket, value)")
+    def interpolate(name: str, position: float) -> Quantile:
+        lower, upper = found[name, math.floor(position)], found[name, math.ceil(position)]
+        value = lower.low if lower == upper else lower.low + (upper.low - lower.low) * (position % 1)
+        reached = upper if value >= upper.low else lower
+        return Quantile(value, reached.below + reached.size)
+
+    return {name: [interpolate(name, share * (span.size - 1)) for share in shares] for name, span in extents.items()}
+
+
+def _narrow(rows: DataFrame, spans: Mapping[Target, Span]) -> dict[Target, Span]:
+    """One pass over the rows, which replaces each target's span by the bucket that holds its rank."""
+    searches = defaultdict(list)
+    for (name, rank), span in spans.items():
+        searches[name, span].append(rank)
+
+    stride, branches, wanted = BUCKETS + 3, defaultdict(str), []
+    for search, ((name, span), ranks) in enumerate(searches.items()):
+        value = f"double(`{name}`)"
+        branches[value] += _bucket_branch(value, span, first_bucket=search * stride)
+        wanted += [f"search = {search} AND {rank - span.below} BETWEEN end - size AND end - 1" for rank in ranks]
+    pairs = ", ".join(f"CASE {cases} END, {value}" for value, cases in branches.items())
+    hits = (
+        rows.selectExpr(f"stack({len(branches)}, {pairs}) AS (bucket, value)")
         .where("bucket IS NOT NULL")
         .groupBy("bucket")
-        .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS count"))
-        .toArrow()
-        .sort_by("bucket")
+        .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size"))
+        .selectExpr("*", f"bucket div {stride} AS search")
+        .selectExpr("*", "sum(size) OVER (PARTITION BY search ORDER BY bucket) AS end")
+        .where(" OR ".join(wanted))
+        .collect()
     )
-    owners = counted["bucket"].to_numpy() // stride
-    columns = [counted[name].to_numpy() for name in ("low", "high", "count")]
-    return [[column[owners == index] for column in columns] for index in range(len(searched))]
-
 
-def _bucket_holding(rank: int, span: Span, lows: np.ndarray, highs: np.ndarray, counts: np.ndarray) -> Span:
-    ends = span.below + np.cumsum(counts)
-    hit = np.searchsorted(ends, rank, side="right")
-    return Span(float(lows[hit]), float(highs[hit]), int(counts[hit]), int(ends[hit] - counts[hit]))
+    narrowed, searched = {}, list(searches)
+    for hit in hits:
+        name, span = searched[hit.search]
+        bucket = Span(hit.low, hit.high, hit.size, span.below + hit.end - hit.size)
+        narrowed |= {(name, rank): bucket for rank in searches[name, span] if 0 <= rank - bucket.below < bucket.size}
+    if narrowed.keys() != spans.keys():
+        raise ValueError("The rows don't have the stated extents; they may have changed between two passes")
+    return narrowed
+
+
+def _bucket_branch(value: str, span: Span, first_bucket: int) -> str:
+    """Both ends of a span get a bucket of their own, so that every pass makes progress."""
+    low, high = f"double('{span.low}')", f"double('{span.high}')"
+    return f"""
+        WHEN {value} >= {low} AND {value} <= {high} THEN {first_bucket} + CASE {value}
+            WHEN {low} THEN 0
+            WHEN {high} THEN {BUCKETS + 2}
+            ELSE 1 + floor(({value} - {low}) / ({high} - {low}) * {BUCKETS})
+        END"""

@@ -11,7 +11,7 @@ from halfstar.operators.joins import lookup
 from halfstar.session import local_table
 from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.publish import OutputFolder, Version
-from halfstar.storage.scratch import materialize, release
+from halfstar.storage.scratch import materialize, scratch_scope
 
 _DAY_SCHEMA = "load_date date, movie_id bigint, mu double, n bigint, effect double"
 
@@ -29,6 +29,7 @@ class DailyEffects:
         if not self.totals.exists():
             self.totals.upsert(history.groupBy("movie_id").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total")))
 
+    @scratch_scope()
     def load(self, events: DataFrame) -> None:
         """Add one or many complete days of feed events, by the UTC date on which they were received.
 
@@ -54,7 +55,6 @@ class DailyEffects:
         if dates:
             notes = {"dates": loaded + dates, "load_no": load_no}
             self.days.publish({"effects": self._effects(additions, new_days)}, notes)
-        release(additions)
 
     def read(self) -> DataFrame:
         """Per loaded date and movie rated on it: that date's `mu`, and the movie's `n` and `effect`."""

@@ -14,7 +14,7 @@ from halfstar.operators.sizing import use_all_cores, with_known_size
 from halfstar.sources.archives import EXPORT_MEMBERS, Members, block_lines, unpack, unreadable_archives
 from halfstar.sources.lines import RATING_FIELDS, first_listings, parse_movie_lines, parse_rating_lines
 from halfstar.storage.publish import OutputFolder, Version
-from halfstar.storage.scratch import materialize, release
+from halfstar.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -66,11 +66,12 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
 
 def extract_lines(archives: DataFrame, folder: OutputFolder, members: Members = EXPORT_MEMBERS) -> DataFrame:
     """The members' numbered lines. The archives that couldn't be read are published and logged."""
-    blocks = materialize(unpack(archives, members))
+    blocks = materialize(unpack(use_all_cores(archives), members))
     _warn_of_unreadable(folder.publish({"unreadable_archives": unreadable_archives(blocks)}))
     return block_lines(blocks)
 
 
+@scratch_scope()
 def load_archives(archives: DataFrame, folder: OutputFolder, members: Members = EXPORT_MEMBERS) -> Export:
     """Load the archives that the folder doesn't hold yet, all in one step or not at all.
 
@@ -82,7 +83,7 @@ def load_archives(archives: DataFrame, folder: OutputFolder, members: Members =
     if earlier.loads and fresh.select("archive_id").isEmpty():
         return earlier
 
-    blocks = materialize(unpack(fresh, members))
+    blocks = materialize(unpack(use_all_cores(fresh), members))
     rating_blocks, movie_blocks = (blocks.where(F.col("member_name") == member) for member in members)
     ratings = materialize(_parse_compactly(block_lines(use_all_cores(rating_blocks))))
     movie_lines = block_lines(movie_blocks)
@@ -98,7 +99,6 @@ def load_archives(archives: DataFrame, folder: OutputFolder, members: Members =
             "unreadable_archives": unreadable_archives(blocks),
         }
     )
-    release(blocks, ratings)
     _warn_of_unreadable(load)
     return Export([load, *earlier.loads])
 

@@ -11,8 +11,10 @@ from halfstar.functions.stars import SCALE
 from halfstar.models.effects import EffectModel
 from halfstar.models.serving import predict_pairs, predict_stars
 from halfstar.storage.publish import OutputFolder, Version
+from halfstar.storage.scratch import scratch_scope
 
 
+@scratch_scope()
 def write_predictions(model: EffectModel, holdout: DataFrame, movies: DataFrame, folder: OutputFolder) -> Version:
     """Publish `predictions`: one per user and movie of `holdout`, whose ratings the model never sees.
 

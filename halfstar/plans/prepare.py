@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from halfstar.analysis.catalog import per_genre, with_catalog
 from halfstar.analysis.splits import assign_subsets, draw_holdout, hide_labels, mark_unseen
 from halfstar.storage.publish import OutputFolder, Version
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import materialize, scratch_scope
 
 
+@scratch_scope()
 def write_split(ratings: DataFrame, folder: OutputFolder, share: Fraction = Fraction(1, 10), seed: int = 1) -> Version:
     """Publish `train` and `validation`: a stratified draw, less the rows with an unseen user or movie."""
     return _publish_checked(_divide(ratings, share, seed), ratings, folder)
 
 
+@scratch_scope()
 def write_modeling_sets(
     ratings: DataFrame, movies: DataFrame, folder: OutputFolder, share: Fraction = Fraction(1, 10), seed: int = 1
 ) -> Version:

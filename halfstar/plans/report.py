@@ -14,7 +14,7 @@ from halfstar.models.evaluation import effect_spread
 from halfstar.operators.joins import stack
 from halfstar.session import run_together
 from halfstar.storage.publish import OutputFolder, Version
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import materialize, scratch_scope
 
 # The headline sections, each with what names a row and what its figure is.
 HEADLINES = {
@@ -26,6 +26,7 @@ HEADLINES = {
 }
 
 
+@scratch_scope()
 def write_report(
     ratings: DataFrame, movies: DataFrame, folder: OutputFolder, sections: Sequence[str] | None = None
 ) -> Version:

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -17,6 +20,7 @@ from halfstar.session import is_local
 from halfstar.storage.files import locate
 
 _written_here: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_in_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,9 +41,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once into a scratch table, which lasts until `release` or the application's end.
+    """Compute `rows` once into a scratch table.
 
-    The table is read back through `reader`, by default the session of `rows`.
+    The table lasts until `release`, the end of the surrounding `scratch_scope`, or else the application's end.
+    It is read back through `reader`, by default the session of `rows`.
     """
     spark = reader or rows.sparkSession
     path = new_folder(spark, "scratch")
@@ -48,6 +53,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     file_system.deleteOnExit(target)
     table = spark.read.schema(rows.schema).parquet(path)
     _written_here[table] = path
+    _in_scope.get([]).append(table)
     return table
 
 
@@ -66,3 +72,18 @@ def release(*tables: DataFrame) -> None:
             file_system, target = locate(table.sparkSession, path)
             file_system.delete(target, True)
             file_system.cancelDeleteOnExit(target)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch tables made in a block, or in a decorated function, when it ends.
+
+    It suits work whose results are published, since nothing that still reads those tables may outlive it.
+    """
+    tables = []
+    token = _in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _in_scope.reset(token)
+        release(*tables)

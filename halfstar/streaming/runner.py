@@ -17,7 +17,7 @@ from halfstar.operators.sizing import shuffle_partitions
 from halfstar.session import is_local, settings
 from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.publish import OutputFolder
-from halfstar.storage.scratch import materialize, release
+from halfstar.storage.scratch import materialize, scratch_scope
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -68,11 +68,11 @@ class StreamJob(ABC):
         stateful steps run exactly once and joins know its size.
         """
 
+        @scratch_scope()
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             batch = materialize(rows, self.spark)
             if not target.has_batch(batch_id):
                 handle(batch, batch_id)
-            release(batch)
 
         return self._checkpointed(stream, "batches").outputMode(mode).foreachBatch(on_batch)
 

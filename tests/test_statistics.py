@@ -7,6 +7,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from halfstar.analysis.profile import summarize_columns
 from halfstar.operators import bootstrap, quantiles, smoothing
 from halfstar.operators.histogram import histogram
 from halfstar.operators.ranking import number_rows, top_per_group
@@ -36,17 +37,29 @@ def test_top_lists_are_cut_before_the_shuffle(spark):
 @given(st.lists(st.floats(-1e18, 1e18) | st.sampled_from([0.0, 1.0, 1.0 + 2**-52]), min_size=1, max_size=40))
 def test_exact_quantiles_match_sorting(table, values):
     frame = table("x double", zip([*values, None]))
-    found = quantiles.exact_quantiles(frame, quantiles.measure_extents(frame), SHARES)
-    np.testing.assert_allclose(found["x"], np.quantile(values, SHARES), rtol=1e-9, atol=1e-300)
+    extent = quantiles.Span(min(values), max(values), len(values))
+    found, n_up_to = zip(*quantiles.exact_quantiles(frame, {"x": extent}, SHARES)["x"], strict=True)
+    np.testing.assert_allclose(found, np.quantile(values, SHARES), rtol=1e-9, atol=1e-300)
+    assert list(n_up_to) == [sum(value <= quantile for value in values) for quantile in found]
 
 
 def test_quantiles_of_several_columns_over_many_passes(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "BUCKETS", 8)
     frame = spark.range(3_000).selectExpr("id % 4 AS few", "IF(id % 50 = 0, 5000000000 + id, id) AS gapped")
-    found = quantiles.exact_quantiles(frame, quantiles.measure_extents(frame), SHARES)
+    found = {row.column_name: list(row[4:9]) for row in summarize_columns(frame).collect()}
     assert found == frame.toPandas().quantile(SHARES).to_dict("list")
 
 
+def test_wrong_extents_are_noticed(spark):
+    with pytest.raises(ValueError, match="stated extents"):
+        quantiles.exact_quantiles(spark.range(5), {"id": quantiles.Span(0, 4, 50)}, SHARES)
+
+
+def test_summaries_of_columns_without_numbers(table):
+    assert rows(summarize_columns(table("words string", [("",), (None,)]))) == [("words", "text", 2, 1, *[None] * 6)]
+    assert rows(summarize_columns(table("x int", [(None,)]))) == [("x", "numeric", 1, 1, *[None] * 6)]
+
+
 def test_a_value_on_an_edge_belongs_to_the_lower_bin(table):
     bins = rows(histogram(table("n int", zip([1, 7, 8, 49, None])), F.log10("n"), 30))
     assert [number for number, *_ in bins] == list(range(30))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.session import run_together
 from halfstar.storage import keyed, scratch
 from tests.helpers import rows, stop_before_commit
 
@@ -19,6 +20,16 @@ def test_scratch_tables_live_in_the_shared_folder_until_released(spark):
     assert not path.exists()
 
 
+def test_a_scope_releases_its_own_tables_from_all_its_threads(spark):
+    outside = scratch.materialize(spark.range(5))
+    with scratch.scratch_scope():
+        (inside,) = run_together(spark, lambda: scratch.materialize(outside))
+        path = Path(inside.inputFiles()[0].removeprefix("file:"))
+        assert path.exists()
+    assert not path.exists()
+    assert outside.count() == 5
+
+
 def test_release_leaves_other_tables_alone(spark, folder):
     published = folder.publish({"numbers": spark.range(3)}).table("numbers")
     scratch.release(published)
