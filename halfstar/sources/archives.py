@@ -24,7 +24,9 @@ from halfstar.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_BYTES = 1 << 20
+# Spark reads Parquet 4,096 rows at a time, so that many blocks must fit in memory with ease.
+BLOCK_BYTES = 1 << 14
+_BATCH_BYTES = 1 << 22
 BLOCK_SCHEMA = (
     "archive_id bigint, file_name string, member_name string, first_line_no bigint, text string, problem string"
 )
@@ -78,7 +80,7 @@ def unpack(archives: DataFrame, members: Sequence[str] = EXPORT_MEMBERS) -> Data
                 for member, line_no, text, problem in _read_archive(content.as_py(), members, block_bytes):
                     pending.append((archive_id.as_py(), file_name.as_py(), member, line_no, text, problem))
                     size += len(text or "")
-                    if size >= 8 * block_bytes:
+                    if size >= _BATCH_BYTES:
                         yield to_batch(pending)
                         pending, size = [], 0
             yield to_batch(pending)

@@ -9,22 +9,17 @@ from pyspark.sql import functions as F
 
 DELIMITER = "::"
 
-# What the fields may look like once spaces are trimmed. Eighteen digits always fit a bigint.
-_ID = r"\A[0-9]{1,18}\z"
-_RATING = r"\A[0-9]+(\.[0-9]+)?\z"
-_TIME = r"\A[0-9]{0,18}\z"
+# What the fields may look like, padding included. Eighteen digits always fit a bigint.
+_ID = r" *[0-9]{1,18} *"
+_RATING = r" *[0-9]+(?:\.[0-9]+)? *"
+_TIME = r" *(?:[0-9]{1,18} *)?"
 
 RATING_FIELDS = {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "ts": "bigint"}
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as `file_name` and `raw_line`. Large files are split between tasks."""
-    return with_file_name(spark.read.text(path))
-
-
-def with_file_name(text: DataFrame) -> DataFrame:
-    """Turn the rows of Spark's batch or streaming text source into `file_name` and `raw_line`."""
-    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("raw_line"))
+    return spark.read.text(path).selectExpr("_metadata.file_name AS file_name", "value AS raw_line")
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -33,20 +28,25 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     The problem is the first of `blank`, `field_count`, `bad_id`, `bad_rating` and `bad_ts` that applies.
     A line with a problem has null fields. An empty time is allowed, and the rating's range isn't checked.
     """
-    user, movie, rating, time = fields = [F.trim(F.get("_fields", index)) for index in range(4)]
+    line = F.col("raw_line")
+
+    def begins_with(*fields: str) -> Column:
+        return line.rlike(r"\A" + DELIMITER.join(fields))
+
+    # Nearly all lines are settled by the first pattern, so only the bad ones pay for a diagnosis.
     problem = (
-        F.when(F.col("raw_line").isNull() | (F.trim("raw_line") == ""), "blank")
-        .when(F.size("_fields") != len(fields), "field_count")
-        .when(~(user.rlike(_ID) & movie.rlike(_ID)), "bad_id")
-        .when(~rating.rlike(_RATING), "bad_rating")
-        .when(~time.rlike(_TIME), "bad_ts")
+        F.when(begins_with(_ID, _ID, _RATING, _TIME + r"\z"), None)
+        .when(line.isNull() | (F.trim(line) == ""), "blank")
+        .when(F.size(F.split(line, DELIMITER)) != len(RATING_FIELDS), "field_count")
+        .when(~begins_with(_ID, _ID, ""), "bad_id")
+        .when(~begins_with(_ID, _ID, _RATING, ""), "bad_rating")
+        .otherwise("bad_ts")
     )
-    typed = [
-        F.when(F.col("problem").isNull() & (text != ""), text.cast(kind)).alias(name)
-        for text, (name, kind) in zip(fields, RATING_FIELDS.items(), strict=True)
-    ]
-    checked = lines.withColumn("_fields", _once(F.split("raw_line", DELIMITER))).withColumn("problem", problem)
-    return checked.select(*lines.columns, *typed, "problem")
+    typed = []
+    for place, (name, kind) in enumerate(RATING_FIELDS.items(), 1):
+        text = F.trim(F.substring_index(F.substring_index(line, DELIMITER, place), DELIMITER, -1))
+        typed.append(F.when(F.col("problem").isNull(), text.try_cast(kind)).alias(name))
+    return lines.withColumn("problem", problem).select(*lines.columns, *typed, "problem")
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
@@ -54,11 +54,10 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
 
     `movie_id` is null unless the first field is an id. Title and genres are verbatim, and empty if missing.
     """
-    movie, title, genres = (F.coalesce(F.get("_fields", index), F.lit("")) for index in range(3))
-    movie_id = F.when(F.trim(movie).rlike(_ID), F.trim(movie).cast("bigint"))
-    return lines.withColumn("_fields", _once(F.split("raw_line", DELIMITER, 3))).select(
-        *lines.columns, movie_id.alias("movie_id"), title.alias("title"), genres.alias("genres")
-    )
+    fields = F.split("raw_line", DELIMITER, 3)
+    movie, title, genres = (F.coalesce(F.get(fields, index), F.lit("")) for index in range(3))
+    movie_id = F.when(movie.rlike(rf"\A{_ID}\z"), F.trim(movie).try_cast("bigint"))
+    return lines.withColumns({"movie_id": movie_id, "title": title, "genres": genres})
 
 
 def first_listings(movie_lines: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -70,8 +69,3 @@ def first_listings(movie_lines: DataFrame, order: Sequence[str]) -> DataFrame:
         .agg(F.min(F.struct(*order, "title", "genres")).alias("first"))
         .select("movie_id", "first.title", "first.genres")
     )
-
-
-def _once(value: Column) -> Column:
-    """The value itself, behind a generator, so that a later filter doesn't recompute it for every use."""
-    return F.explode(F.array(value))

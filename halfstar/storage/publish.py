@@ -17,11 +17,12 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.session import run_together
 from halfstar.storage import files
+from halfstar.storage.parquet import write_and_measure
 from halfstar.storage.scratch import new_folder
 
 MANIFEST = "_manifest.json"
@@ -48,12 +49,12 @@ class Version:
         return self.spark.read.schema(self.schemas[name]).parquet(f"{self.path}/{name}")
 
 
-@dataclass(frozen=True)
 class OutputFolder:
     """A folder of numbered versions, of which the newest complete one is current."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self._last_seen = 0
 
     @classmethod
     def given_or_new(cls, spark: SparkSession, path: str | None, label: str) -> OutputFolder:
@@ -74,7 +75,7 @@ class OutputFolder:
         `before_commit` sees the written version while it is still hidden. It may add files to it, or
         raise to keep it from ever becoming current.
         """
-        path = self._version_path(max(self._numbers(), default=0) + 1)
+        path = self._version_path(self._last_number() + 1)
         writes = (partial(_write_counted, rows, f"{path}/{name}") for name, rows in tables.items())
         manifest = {
             "schemas": {name: rows.schema.toNullable().toDDL() for name, rows in tables.items()},
@@ -89,14 +90,11 @@ class OutputFolder:
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
-            path = self._version_path(number)
-            if files.is_file(self.spark, f"{path}/{MANIFEST}"):
-                yield Version(self.spark, path, **files.read_json(self.spark, f"{path}/{MANIFEST}"))
+        return filter(None, map(self._read_version, sorted(self._numbers(), reverse=True)))
 
     def latest(self) -> Version | None:
         """The current version, if there is one."""
-        return next(self.versions(), None)
+        return self._read_version(self._last_number()) or next(self.versions(), None)
 
     def current(self) -> Version:
         """The current version, which must exist."""
@@ -105,6 +103,19 @@ class OutputFolder:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
         return version
 
+    def _read_version(self, number: int) -> Version | None:
+        path = self._version_path(number)
+        if not files.exists(self.spark, f"{path}/{MANIFEST}"):
+            return None
+        return Version(self.spark, path, **files.read_json(self.spark, f"{path}/{MANIFEST}"))
+
+    def _last_number(self) -> int:
+        """Lists the folder once and then only looks ahead, as a long-lived stream leaves very many versions."""
+        self._last_seen = self._last_seen or max(self._numbers(), default=0)
+        while files.exists(self.spark, self._version_path(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
+
     def _numbers(self) -> list[int]:
         names = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.path))
         return [int(name[1]) for name in names if name]
@@ -114,6 +125,4 @@ class OutputFolder:
 
 
 def _write_counted(rows: DataFrame, path: str) -> int:
-    observation = Observation()
-    rows.observe(observation, F.count("*").alias("rows")).write.parquet(path)
-    return observation.get["rows"]
+    return write_and_measure(rows, path, {"n": F.count("*")})["n"]

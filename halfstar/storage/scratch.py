@@ -14,10 +14,12 @@ from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from halfstar.session import is_local
 from halfstar.storage.files import locate
+from halfstar.storage.parquet import write_and_measure
 
 _written_here: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _in_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_tables")
@@ -46,22 +48,16 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     The table lasts until `release`, the end of the surrounding `scratch_scope`, or else the application's end.
     It is read back through `reader`, by default the session of `rows`.
     """
-    spark = reader or rows.sparkSession
-    path = new_folder(spark, "scratch")
+    path = new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(path)
-    file_system, target = locate(spark, path)
-    file_system.deleteOnExit(target)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _written_here[table] = path
-    _in_scope.get([]).append(table)
-    return table
+    return _adopt(reader or rows.sparkSession, path, rows.schema)
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and also return the named aggregates, gathered during the same pass."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return table, observation.get
+    path = new_folder(rows.sparkSession, "scratch")
+    figures = write_and_measure(rows, path, measures)
+    return _adopt(rows.sparkSession, path, rows.schema), figures
 
 
 def release(*tables: DataFrame) -> None:
@@ -87,3 +83,13 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _in_scope.reset(token)
         release(*tables)
+
+
+def _adopt(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table that was just written here, and note it as one that may be removed again."""
+    file_system, target = locate(spark, path)
+    file_system.deleteOnExit(target)
+    table = spark.read.schema(schema).parquet(path)
+    _written_here[table] = path
+    _in_scope.get([]).append(table)
+    return table

@@ -1,13 +1,14 @@
 """Scratch tables, published versions and keyed tables."""
 
 import random
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.session import run_together
-from halfstar.storage import keyed, scratch
+from halfstar.storage import keyed, parquet, scratch
 from tests.helpers import rows, stop_before_commit
 
 
@@ -20,6 +21,12 @@ def test_scratch_tables_live_in_the_shared_folder_until_released(spark):
     assert not path.exists()
 
 
+def test_measures_are_recomputed_if_their_event_never_arrives(spark, monkeypatch):
+    monkeypatch.setattr(parquet, "OBSERVATION_WAIT_SECONDS", 0.01)
+    monkeypatch.setattr(parquet.Observation, "get", property(lambda _: time.sleep(1)))
+    assert scratch.materialize_and_measure(spark.range(5), total=F.sum("id"))[1] == {"total": 10}
+
+
 def test_a_scope_releases_its_own_tables_from_all_its_threads(spark):
     outside = scratch.materialize(spark.range(5))
     with scratch.scratch_scope():
