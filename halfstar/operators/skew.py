@@ -26,7 +26,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     There are fewer than two such keys per partition, whatever the size of the data. They are found in a
     sample, which affects only the balance of the work and never a result. Returns None if there are
-    none, or if the whole input is small enough for any one task.
+    none, or if the whole input is small enough for any one task. A stream can't be sampled; its batches
+    are bounded in size, and Spark's adaptive execution splits their skewed partitions.
     """
     spark = rows.sparkSession
     if rows.isStreaming or (size := input_bytes(rows)) <= max(broadcast_limit(spark), 0):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,6 +28,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its tables and checkpoints in one folder, and resumes from there."""
@@ -45,7 +48,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Process what has arrived and then end, or keep looking for more `every` so often ("1 minute")."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_defaults(self.spark):
+        with _starting, _state_defaults(self.spark):
             return [writer.trigger(**trigger).start() for writer in self.writers(*streams)]
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

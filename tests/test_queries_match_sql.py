@@ -1,5 +1,7 @@
 """Every query whose result plain SQL can state agrees with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from halfstar.cli import available_queries
@@ -9,15 +11,37 @@ from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, plain_s
 STATED = {name: query for name, query in available_queries().items() if plain_sql(query)}
 
 
+def run_all(spark, data_dir):
+    """Each query's plan and rows, or its error. The queries are small, so several run at a time."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return physical_plan(result), result.toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, query) for name, query in STATED.items()}
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, sample):
+    return run_all(spark, sample)
+
+
+@pytest.fixture(scope="module")
+def on_odd(spark, odd):
+    with settings(spark, NO_BROADCAST | {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+        return run_all(spark, odd)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample, name):
-    result = STATED[name](spark, sample)
+def test_on_sample_data(on_sample, sample, name):
+    plan, result = on_sample[name].result()
     for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert costly not in physical_plan(result)
+        assert costly not in plan
     assert_same_rows(result, run_sql(plain_sql(STATED[name]), sample))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_data_with_sliced_joins_in_a_far_time_zone(spark, odd, name):
-    with settings(spark, NO_BROADCAST | {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert_same_rows(STATED[name](spark, odd), run_sql(plain_sql(STATED[name]), odd))
+def test_on_odd_data_with_sliced_joins_in_a_far_time_zone(on_odd, odd, name):
+    _, result = on_odd[name].result()
+    assert_same_rows(result, run_sql(plain_sql(STATED[name]), odd))
