@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from halfstar.functions.catalog import genre_set, release_year
 from halfstar.operators.joins import lookup, stack
 from halfstar.session import local_table
+from halfstar.sources.tables import PAIR
 
 SHARES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
+_MERGE_LOTS = 512
+
 
 def sketch_quantiles(rows: DataFrame, shares: Sequence[float], rank_error: float) -> DataFrame:
     """Per column (`measure`) and share `p`: the number `n` of non-null values and an `estimate` among them."""
@@ -48,18 +51,22 @@ def genre_audience(ratings: DataFrame, movies: DataFrame, sketch_bits: int = 14)
     """Per genre and release decade: the exact `n_ratings`, and estimates of `n_users` and `n_movies`.
 
     A theta sketch keeps the `2 ** sketch_bits` smallest hashes, so it is exact up to that many values,
-    has a standard error of 0.8% beyond by default, and is moved by neither repeats nor row order.
+    has a standard error of 0.8% beyond by default, and is moved by neither repeats nor row order. The
+    tasks' sketches are merged in two steps, so that no single task has to merge all those of a group.
     """
     decade = release_year() - F.pmod(release_year(), 10)
     labels = movies.select("movie_id", decade.alias("release_decade"), genre_set().alias("labels"))
     return (
-        lookup(ratings.select("user_id", "movie_id"), labels, "movie_id", "inner")
+        lookup(ratings.select(*PAIR), labels, "movie_id", "inner")
         .withColumn("genre", F.explode("labels"))
+        .withColumn("lot", F.spark_partition_id() % _MERGE_LOTS)
+        .groupBy("genre", "release_decade", "lot")
+        .agg(F.count("*").alias("n"), *(F.theta_sketch_agg(key, sketch_bits).alias(key) for key in PAIR))
         .groupBy("genre", "release_decade")
         .agg(
-            F.count("*").alias("n_ratings"),
-            F.theta_sketch_estimate(F.theta_sketch_agg("user_id", sketch_bits)).alias("n_users"),
-            F.theta_sketch_estimate(F.theta_sketch_agg("movie_id", sketch_bits)).alias("n_movies"),
+            F.sum("n").alias("n_ratings"),
+            F.theta_sketch_estimate(F.theta_union_agg("user_id", sketch_bits)).alias("n_users"),
+            F.theta_sketch_estimate(F.theta_union_agg("movie_id", sketch_bits)).alias("n_movies"),
         )
     )
 

@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from halfstar.analysis.catalog import dated_catalog
+from halfstar.analysis.catalog import dated_catalog, movie_totals
 from halfstar.functions.catalog import genre_pieces, release_year
 from halfstar.functions.metrics import nan_as_null
 from halfstar.functions.stars import SCALE
 from halfstar.operators.joins import lookup, stack
-from halfstar.operators.quantiles import Span, exact_quantiles
+from halfstar.operators.quantiles import QUARTILES, Span, exact_quantiles
 from halfstar.operators.ranking import top_rows
-from halfstar.session import local_table
-from halfstar.storage.scratch import materialize_and_measure
+from halfstar.session import local_table, run_together
+from halfstar.storage.scratch import materialize, materialize_and_measure
 
 SUMMARY_SCHEMA = """column_name string, kind string, n_rows bigint, n_missing bigint,
     min_value double, q1 double, q2 double, q3 double, max_value double, mean_value double"""
@@ -40,7 +40,7 @@ def totals(train: DataFrame, holdout: DataFrame) -> DataFrame:
 
 def preview(ratings: DataFrame, movies: DataFrame, n: int = 6) -> DataFrame:
     """The first `n` ratings by user, movie, time and value, with `row_no` and the catalog's fields."""
-    first = top_rows(ratings, ["user_id", "movie_id", F.asc_nulls_last("ts"), "rating"], n, "row_no")
+    first = materialize(top_rows(ratings, ["user_id", "movie_id", F.asc_nulls_last("ts"), "rating"], n, "row_no"))
     listed = lookup(dated_catalog(movies), first.select("movie_id"), "movie_id", "semi")
     return first.join(listed, "movie_id", "left").select("row_no", *ratings.columns, *listed.columns[1:])
 
@@ -53,22 +53,45 @@ def preview_by_genre(ratings: DataFrame, movies: DataFrame, n: int = 6) -> DataF
     return numbered.select("row_no", *ratings.columns, "title", "release_year", "genre")
 
 
-def summarize_columns(rows: DataFrame) -> DataFrame:
-    """One row per column, shaped as `SUMMARY_SCHEMA`. Numeric columns get exact, interpolated quartiles."""
-    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+def summarize_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """`summarize_columns` of the ratings with the catalog's fields, without ever joining the ratings.
+
+    The catalog's fields are summarized per movie, each counting as often as it is rated.
+    """
+
+    def summarize_catalog() -> DataFrame:
+        return summarize_columns(materialize(movie_totals(ratings, movies).drop("movie_id", "total")), "n_ratings")
+
+    return stack(*run_together(ratings.sparkSession, lambda: summarize_columns(ratings), summarize_catalog))
+
+
+def summarize_columns(rows: DataFrame, weight: str = "1") -> DataFrame:
+    """One row per column, shaped as `SUMMARY_SCHEMA`. Numeric columns get exact, interpolated quartiles.
+
+    `weight` may name a column that says how many times each row counts.
+    """
+    names = [name for name in rows.columns if name != weight]
+    numeric = [name for name in names if isinstance(rows.schema[name].dataType, NumericType)]
     values = rows.withColumns({name: nan_as_null(F.col(name).cast("double")) for name in numeric})
+
+    def n_values(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.isnotnull(name), F.expr(weight))), F.lit(0))
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(F.col(name) * F.expr(weight)), n_values(name))
+
     n_rows, n_present, lows, highs, means = values.agg(
-        F.count("*"),
-        F.struct([F.count(name).alias(name) for name in rows.columns]),
-        *(F.struct([figure(name).alias(name) for name in numeric]) for figure in (F.min, F.max, F.avg)),
+        F.expr(f"coalesce(sum({weight}), 0)"),
+        F.struct([n_values(name).alias(name) for name in names]),
+        *(F.struct([figure(name).alias(name) for name in numeric]) for figure in (F.min, F.max, mean)),
     ).first()
     extents = {name: Span(lows[name], highs[name], n_present[name]) for name in numeric if n_present[name]}
     figures = {
         name: [lows[name], *(quartile.value for quartile in quartiles), highs[name], means[name]]
-        for name, quartiles in exact_quantiles(values, extents, (0.25, 0.5, 0.75)).items()
+        for name, quartiles in exact_quantiles(values, extents, QUARTILES, weight).items()
     }
     summary = []
-    for name in rows.columns:
+    for name in names:
         kind = "numeric" if name in numeric else "text"
         summary.append((name, kind, n_rows, n_rows - n_present[name], *figures.get(name, [None] * 6)))
     return local_table(rows.sparkSession, summary, SUMMARY_SCHEMA)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
+QUARTILES = (0.25, 0.5, 0.75)
 
 # A column's name, and a place among its sorted values, counted from 0.
 Target = tuple[str, int]
@@ -38,26 +39,29 @@ class Quantile(NamedTuple):
 
 
 def select_ranks(
-    rows: DataFrame, extents: Mapping[str, Span], ranks: Callable[[int], Iterable[int]]
+    rows: DataFrame, extents: Mapping[str, Span], ranks: Callable[[int], Iterable[int]], weight: str = "1"
 ) -> dict[Target, Span]:
     """Find the values at given ranks of several columns at once, each as the span of the values equal to it.
 
     `extents` names the numeric columns, which must be free of NaN, and covers all their non-null values.
-    `ranks` says which ranks are wanted of a column with that many values.
+    `ranks` says which ranks are wanted of a column with that many values. `weight` may name a column that
+    says how many times each row counts.
     """
     spans = {(name, rank): extent for name, extent in extents.items() for rank in ranks(extent.size)}
     while unsettled := {target: span for target, span in spans.items() if span.low < span.high}:
-        spans |= _narrow(rows, unsettled)
+        spans |= _narrow(rows, unsettled, weight)
     return spans
 
 
-def exact_quantiles(rows: DataFrame, extents: Mapping[str, Span], shares: Sequence[float]) -> dict[str, list[Quantile]]:
+def exact_quantiles(
+    rows: DataFrame, extents: Mapping[str, Span], shares: Sequence[float], weight: str = "1"
+) -> dict[str, list[Quantile]]:
     """The quantiles of each column in `extents`, interpolated linearly at position `share * (size - 1)`."""
 
     def neighbors(size: int) -> set[int]:
         return {side(share * (size - 1)) for share in shares for side in (math.floor, math.ceil)}
 
-    found = select_ranks(rows, extents, neighbors)
+    found = select_ranks(rows, extents, neighbors, weight)
 
     def interpolate(name: str, position: float) -> Quantile:
         lower, upper = found[name, math.floor(position)], found[name, math.ceil(position)]
@@ -68,7 +72,7 @@ def exact_quantiles(rows: DataFrame, extents: Mapping[str, Span], shares: Sequen
     return {name: [interpolate(name, share * (span.size - 1)) for share in shares] for name, span in extents.items()}
 
 
-def _narrow(rows: DataFrame, spans: Mapping[Target, Span]) -> dict[Target, Span]:
+def _narrow(rows: DataFrame, spans: Mapping[Target, Span], weight: str) -> dict[Target, Span]:
     """One pass over the rows, which replaces each target's span by the bucket that holds its rank."""
     searches = defaultdict(list)
     for (name, rank), span in spans.items():
@@ -81,10 +85,10 @@ def _narrow(rows: DataFrame, spans: Mapping[Target, Span]) -> dict[Target, Span]
         wanted += [f"search = {search} AND {rank - span.below} BETWEEN end - size AND end - 1" for rank in ranks]
     pairs = ", ".join(f"CASE {cases} END, {value}" for value, cases in branches.items())
     hits = (
-        rows.selectExpr(f"stack({len(branches)}, {pairs}) AS (bucket, value)")
+        rows.selectExpr(f"stack({len(branches)}, {pairs}) AS (bucket, value)", f"{weight} AS weight")
         .where("bucket IS NOT NULL")
         .groupBy("bucket")
-        .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size"))
+        .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("sum(weight) AS size"))
         .selectExpr("*", f"bucket div {stride} AS search")
         .selectExpr("*", "sum(size) OVER (PARTITION BY search ORDER BY bucket) AS end")
         .where(" OR ".join(wanted))

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.storage.scratch import materialize
 
+_MIN_BYTES_PER_TASK = 1 << 19
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's bound on broadcast tables in bytes; negative if broadcasts are turned off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _sql_settings(spark).autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its keys."""
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    return _sql_settings(spark).numShufflePartitions()
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -35,8 +39,14 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input of few file splits over all cores before costly work; leave a large one alone."""
+    """Spread an input of few file splits over the cores before costly work. Leave a tiny or large one alone."""
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows.repartition(cores) if input_bytes(rows) < cores * split_bytes // 2 else rows
+    cores, size = spark.sparkContext.defaultParallelism, input_bytes(rows)
+    n_tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    has_enough_splits = size >= cores * _sql_settings(spark).filesMaxPartitionBytes() // 2
+    return rows if n_tasks < 2 or has_enough_splits else rows.repartition(n_tasks)
+
+
+def _sql_settings(spark: SparkSession) -> Any:
+    """The session's settings as Spark parses them, so that `10m` is a number of bytes."""
+    return spark._jsparkSession.sessionState().conf()

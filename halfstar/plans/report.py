@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.analysis import activity, genres, profile, trends
-from halfstar.analysis.catalog import movie_totals, with_catalog
+from halfstar.analysis.catalog import movie_totals
 from halfstar.models.effects import Training, fit_movie_user
 from halfstar.models.evaluation import effect_spread
 from halfstar.operators.joins import stack
@@ -36,7 +36,7 @@ def write_report(
         "totals": lambda: _totals(ratings, by_movie),
         "preview": lambda: profile.preview(ratings, movies),
         "preview_by_genre": lambda: profile.preview_by_genre(ratings, movies),
-        "columns": lambda: profile.summarize_columns(with_catalog(ratings, movies)),
+        "columns": lambda: profile.summarize_ratings(ratings, movies),
         "top_movies": lambda: activity.rank_movies(by_movie, 10),
         "stars": lambda: profile.star_counts(ratings).where(F.col("rating") != 0),
         "movie_activity": lambda: activity.activity_histogram(ratings, "movie_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.analysis import activity, approximate, components, profile, support
-from halfstar.analysis.catalog import movie_totals, with_catalog
+from halfstar.analysis.catalog import movie_totals
 from halfstar.operators.joins import stack
 from halfstar.queries import sql_parts as sql
 from halfstar.sources.tables import read_table, read_tables
@@ -59,7 +59,7 @@ QUALIFY row_no <= 6
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the enriched ratings: missing values, range, mean and exact quartiles."""
-    return profile.summarize_columns(with_catalog(*read_tables(spark, data_dir, "ratings", "movies")))
+    return profile.summarize_ratings(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 COLUMN_SUMMARY_SQL = f"""

@@ -159,11 +159,12 @@ def cross_validated_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweeps.mark_best(evaluation.cross_validate(read_table(spark, data_dir, "ratings")))
 
 
-def _refits_sql(uses: str) -> str:
+def _refits_sql(uses: str, penalties: str) -> str:
     """`misses` of separate fits per `tested` and `lam`, whose rows `uses` lists with the flag `is_test`."""
     return f"""
 uses AS ({uses}),
-centered AS (SELECT *, rating - avg(rating) FILTER (NOT is_test) OVER (PARTITION BY tested, lam) AS gap FROM uses),
+fits AS (SELECT tested, avg(rating) AS mu, count(*) AS n_train FROM uses WHERE NOT is_test GROUP BY tested),
+centered AS NOT MATERIALIZED (SELECT *, rating - mu AS gap, {penalties} AS lam FROM uses LEFT JOIN fits USING (tested)),
 movie_fit AS (
     SELECT tested, lam, movie_id, sum(gap) / (count(*) + lam) AS b_movie
     FROM centered WHERE NOT is_test GROUP BY tested, lam, movie_id
@@ -173,18 +174,19 @@ user_fit AS (
     FROM centered JOIN movie_fit USING (tested, lam, movie_id) WHERE NOT is_test GROUP BY tested, lam, user_id
 ),
 misses AS (
-    SELECT tested, lam, is_test, CASE WHEN is_test THEN gap - b_movie - b_user END AS miss
+    SELECT tested, lam, n_train, gap - b_movie - b_user AS miss
     FROM centered LEFT JOIN movie_fit USING (tested, lam, movie_id) LEFT JOIN user_fit USING (tested, lam, user_id)
+    WHERE is_test
 )"""
 
 
 _FOLD_USES = """
-SELECT *, unnest(range(41)) / 4 AS lam, (user_id::HUGEINT + movie_id) % 5 = tested AS is_test
+SELECT *, (user_id::HUGEINT + movie_id) % 5 = tested AS is_test
 FROM (SELECT user_id, movie_id, rating, unnest(range(5)) AS tested FROM ratings)
 """
 
 CROSS_VALIDATED_LAMBDA_SQL = f"""
-WITH {_refits_sql(_FOLD_USES)}
+WITH {_refits_sql(_FOLD_USES, "unnest(range(41)) / 4")}
 SELECT lam, sqrt(avg(miss * miss)) AS rmse, count(miss) AS n_scored,
        row_number() OVER (ORDER BY round(rmse, 13) NULLS LAST, lam) = 1 AND rmse IS NOT NULL AS is_best
 FROM misses GROUP BY lam
@@ -198,16 +200,15 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _YEAR_USES = f"""
 WITH dated AS (SELECT *, year({sql.utc_date("ts")}) AS rated_in FROM ratings WHERE ts <> 0)
-SELECT *, 14 AS lam, rated_in = tested AS is_test
+SELECT *, rated_in = tested AS is_test
 FROM (SELECT *, unnest((SELECT list(DISTINCT rated_in) FROM dated)) AS tested FROM dated)
 WHERE rated_in <= tested
 """
 
 YEARLY_BACKTEST_SQL = f"""
-WITH {_refits_sql(_YEAR_USES)}
-SELECT tested::INT AS test_year, count(*) FILTER (NOT is_test) AS n_train, count(*) FILTER (is_test) AS n_test,
-       count(miss) AS n_scored, sqrt(avg(miss * miss)) AS rmse
-FROM misses GROUP BY tested HAVING n_train > 0
+WITH {_refits_sql(_YEAR_USES, "14")}
+SELECT tested::INT AS test_year, n_train, count(*) AS n_test, count(miss) AS n_scored, sqrt(avg(miss * miss)) AS rmse
+FROM misses WHERE n_train > 0 GROUP BY tested, n_train
 """
 
 

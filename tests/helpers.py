@@ -84,7 +84,7 @@ def plain_sql(query: Callable) -> str | None:
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "6GB"}) as database:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
