@@ -24,6 +24,9 @@ MAX_GENRES = 2_000
 # The share of users that may still be nearer to another audience's center when the clustering ends.
 UNSETTLED_SHARE = 0.02
 
+_SAME_TASTE = 1e-9
+_MAX_STEPS = 200
+
 
 @dataclass(frozen=True)
 class Audiences:
@@ -72,18 +75,19 @@ def _settle(tastes: DataFrame, anchors: np.ndarray, k: int) -> tuple[np.ndarray,
 
     Returns the points that the users are assigned by, and the means of the members.
     """
-    while True:
+    for _ in range(_MAX_STEPS):
         means = _member_means(tastes, anchors)
         if len(means) < k:
             farthest = tastes.select(_nearest(means)["distance"].alias("distance"), "features")
             distance, taste = farthest.orderBy(F.desc("distance")).first()
-            if distance > 1e-12:
+            if distance > _SAME_TASTE:
                 anchors = np.vstack([means, taste])
                 continue
         would_move = _nearest(anchors)["cluster_no"] != _nearest(means)["cluster_no"]
         if len(means) == len(anchors) and tastes.agg(F.avg(would_move.cast("int"))).first()[0] <= UNSETTLED_SHARE:
             return anchors, means
         anchors = means
+    raise ArithmeticError(f"The audiences have not settled after {_MAX_STEPS} steps")
 
 
 def _member_means(tastes: DataFrame, anchors: np.ndarray) -> np.ndarray:

@@ -76,9 +76,10 @@ def load_archives(archives: DataFrame, folder: OutputFolder, members: Members =
     """Load the archives that the folder doesn't hold yet, all in one step or not at all.
 
     `archives` is a table with `archive_id`, `file_name` and `zip_bytes`, or comes from `read_zip_files`.
-    A load lists its own archives, so no rerun can load one twice.
+    A load lists its own archives, so no rerun can load one twice. Loads that looked for other member
+    names don't count, so a run with mistyped names can simply be repeated.
     """
-    earlier = Export(list(folder.versions()))
+    earlier = Export([load for load in folder.versions() if load.notes == members._asdict()])
     fresh = _not_yet_loaded(archives, earlier)
     if earlier.loads and fresh.select("archive_id").isEmpty():
         return earlier
@@ -97,9 +98,12 @@ def load_archives(archives: DataFrame, folder: OutputFolder, members: Members =
             "movie_lines": movies.where(is_listing).select("archive_id", "line_no", "raw_line"),
             "rejected_lines": stack(rejected_rows(ratings), rejected_movies),
             "unreadable_archives": unreadable_archives(blocks),
-        }
+        },
+        members._asdict(),
     )
     _warn_of_unreadable(load)
+    if not load.row_counts["ratings"]:
+        log.warning("None of the new archives has ratings in a member named %s", members.ratings)
     return Export([load, *earlier.loads])
 
 

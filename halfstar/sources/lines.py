@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.sources.tables import bounded_stream
+
 DELIMITER = "::"
 
 # What the fields may look like, padding included. Eighteen digits always fit a bigint.
@@ -16,10 +18,17 @@ _TIME = r" *(?:[0-9]{1,18} *)?"
 
 RATING_FIELDS = {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "ts": "bigint"}
 
+_LINE_COLUMNS = ("_metadata.file_name AS file_name", "value AS raw_line")
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as `file_name` and `raw_line`. Large files are split between tasks."""
-    return spark.read.text(path).selectExpr("_metadata.file_name AS file_name", "value AS raw_line")
+    return spark.read.text(path).selectExpr(*_LINE_COLUMNS)
+
+
+def stream_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_text_lines`, for the files of a folder as they arrive."""
+    return bounded_stream(spark).text(folder).selectExpr(*_LINE_COLUMNS)
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.storage import files
 
@@ -34,11 +35,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def bounded_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in batches sized to the cluster."""
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table's files as they arrive. A backlog is worked off in batches sized to the cluster."""
+    """Read a table's files as they arrive."""
     path = f"{data_dir}/{name}.parquet"
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return bounded_stream(spark).schema(SCHEMAS[name]).parquet(path)

@@ -125,4 +125,5 @@ class OutputFolder:
 
 
 def _write_counted(rows: DataFrame, path: str) -> int:
-    return write_and_measure(rows, path, {"n": F.count("*")})["n"]
+    # A handful of local rows goes into one file, which keeps their order.
+    return write_and_measure(rows.coalesce(1) if rows.isLocal() else rows, path, {"n": F.count("*")})["n"]

@@ -15,7 +15,10 @@ from halfstar.streaming.runner import StreamJob
 
 
 class LineIngestion(StreamJob):
-    """Appends well-formed lines, with title and genres, to `ratings`, and the others to `rejected`."""
+    """Appends well-formed lines, with title and genres, to `ratings`, and the others to `rejected`.
+
+    The stream is the table of rating lines, or comes from `stream_text_lines`, whose lines have no id.
+    """
 
     def __init__(self, folder: OutputFolder, movie_lines: DataFrame) -> None:
         super().__init__(folder)

@@ -1,7 +1,7 @@
 """Starting streams so that they resume after a stop without losing or doubling anything.
 
 The feed promises no bound on lateness, and no event may be dropped. So there are no watermarks: state is
-kept for good, in RocksDB on the executors' disks or in stored tables.
+kept for good, in stored tables or in RocksDB, which spills to disk and is checkpointed to the job's folder.
 """
 
 from __future__ import annotations
@@ -48,8 +48,9 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Process what has arrived and then end, or keep looking for more `every` so often ("1 minute")."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        writers = [writer.trigger(**trigger) for writer in self.writers(*streams)]
         with _starting, _state_defaults(self.spark):
-            return [writer.trigger(**trigger).start() for writer in self.writers(*streams)]
+            return [writer.start() for writer in writers]
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process what has arrived, and return the result."""
@@ -73,6 +74,8 @@ class StreamJob(ABC):
 
         @scratch_scope()
         def on_batch(rows: DataFrame, batch_id: int) -> None:
+            if target.has_batch(batch_id + 1):
+                raise RuntimeError(f"{target.folder.path} is ahead of the stream; was its checkpoint lost?")
             batch = materialize(rows, self.spark)
             if not target.has_batch(batch_id):
                 handle(batch, batch_id)

@@ -89,6 +89,13 @@ def test_no_archive_is_loaded_twice_across_stops_and_reruns(spark, odd, folder):
     assert (folder / "joined").current().name == published
 
 
+def test_a_run_with_wrong_member_names_warns_and_can_be_repeated(table, folder, caplog):
+    zips = table("export_archives", [(1, "a.zip", zip_bytes({"data/stars.dat": "1::2::3::4"}))])
+    assert ingest.load_archives(zips, folder).table("ratings").count() == 0
+    assert f"named {RATINGS}" in caplog.text
+    assert ingest.load_archives(zips, folder, archives.Members("data/stars.dat")).table("ratings").count() == 1
+
+
 def test_zip_files_are_numbered_in_the_order_of_their_arrival(spark, tmp_path, folder):
     def save(name, second, members):
         (tmp_path / name).write_bytes(zip_bytes(members))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from halfstar.queries import feeds
+from halfstar.sources.lines import stream_text_lines
 from halfstar.sources.tables import read_table, stream_table
 from halfstar.streaming.ingest import LineIngestion
 from halfstar.streaming.ratings import LiveMovieEffects
@@ -75,3 +76,20 @@ def test_every_streamed_line_is_accepted_or_quarantined(spark, odd, folder):
     accepted = job.catch_up(stream_table(spark, odd, "rating_lines"))
     others = read_table(spark, odd, "rating_lines").join(accepted, "line_id", "anti")
     assert rows(job.rejected().dropna(subset="problem").drop("problem")) == rows(others)
+
+
+def test_plain_text_files_can_be_streamed(spark, table, tmp_path, folder):
+    (tmp_path / "inbox").mkdir()
+    job = LineIngestion(folder, table("movie_lines", [(1, "2::Two (2002)::War")]))
+    for name, text in {"a.dat": "1::2::3::4\nheader\n", "b.dat": "5::6::1::\n"}.items():
+        (tmp_path / "inbox" / name).write_text(text)
+        loaded = job.catch_up(stream_text_lines(spark, str(tmp_path / "inbox")))
+    assert rows(loaded.drop("line_id")) == [(1, 2, 3.0, 4, "Two (2002)", "War"), (5, 6, 1.0, None, None, None)]
+    assert rows(job.rejected().drop("line_id")) == [("a.dat", "header", "field_count")]
+
+
+def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, odd, folder):
+    job = LiveMovieEffects(folder)
+    job.ledger.table.upsert(job.ledger.table.read(), batch_id=5)
+    with pytest.raises(Exception, match="checkpoint lost"):
+        job.catch_up(stream_table(spark, odd, "rating_feed"))
