@@ -51,7 +51,7 @@ def genre_affinity(ratings: DataFrame, movies: DataFrame, penalty: float) -> Dat
     labeled = lookup(ratings.select("user_id", "movie_id", "rating"), movies.select("movie_id", "genres"), "movie_id")
     with_overall = F.array_append(genre_set(), F.lit(None).cast("string"))
     sums = (
-        cluster_by(labeled.drop("movie_id"), ["user_id"], keys_as_in=ratings)
+        cluster_by(labeled, ["user_id"], keys_as_in=ratings)
         .select("user_id", "rating", F.explode(with_overall).alias("genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))

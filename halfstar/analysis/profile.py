@@ -24,18 +24,14 @@ SUMMARY_SCHEMA = """column_name string, kind string, n_rows bigint, n_missing bi
 
 def totals(train: DataFrame, holdout: DataFrame) -> DataFrame:
     """One row: the sizes of both sets, and the train set's exact numbers of users and movies and its mean."""
-    rows = stack(
-        train.select("user_id", "movie_id", "rating", F.lit(True).alias("in_train")),
-        holdout.select(F.lit(False).alias("in_train")),
-    )
-    return rows.agg(
-        F.count_if("in_train").alias("n_train"),
-        F.count_if(~F.col("in_train")).alias("n_holdout"),
-        F.count("*").alias("n_total"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
-        F.avg("rating").alias("mu"),
+    by_movie = train.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    figures = stack(
+        by_movie.selectExpr("coalesce(sum(n), 0) AS n_train", "count(*) AS n_movies", "sum(total) / sum(n) AS mu"),
+        train.selectExpr("count(DISTINCT user_id) AS n_users"),
+        holdout.selectExpr("count(*) AS n_holdout"),
     )
+    in_one_row = figures.agg(*(F.max(name).alias(name) for name in figures.columns))
+    return in_one_row.selectExpr("n_train", "n_holdout", "n_train + n_holdout AS n_total", "n_users", "n_movies", "mu")
 
 
 def preview(ratings: DataFrame, movies: DataFrame, n: int = 6) -> DataFrame:

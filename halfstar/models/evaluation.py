@@ -1,22 +1,20 @@
-"""Ways of judging the additive models: on a holdout, across folds, over time, and by resampling."""
+"""Ways of judging the additive models: on a holdout, by support, and by resampling."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions import metrics
-from halfstar.functions.dates import rating_year
 from halfstar.models.effects import FINAL_PENALTY, EffectModel, Training
-from halfstar.models.sweeps import TWO_EFFECT_GRID, GridFit, shared
+from halfstar.models.sweeps import GridFit, shared
 from halfstar.operators.bootstrap import resampled_totals
 from halfstar.operators.histogram import histogram
-from halfstar.operators.joins import lookup, stack
-from halfstar.session import local_table, run_together
-from halfstar.storage.scratch import materialize, materialize_and_measure
+from halfstar.operators.joins import stack
+from halfstar.session import run_together
+from halfstar.storage.scratch import materialize_and_measure
 
 # The five models of the study, from the simplest to the richest.
 MODEL_NAMES = (
@@ -29,9 +27,6 @@ MODEL_NAMES = (
 
 EFFECT_BINS = {"movie": 20, "user": 30}
 
-# The most folds or years that are fitted side by side.
-MAX_PARTS = 1_000
-
 
 def score(predictions: DataFrame) -> DataFrame:
     """One row with the `rmse` of `pred` against `rating`, and the `n_scored` rows that have both."""
@@ -107,65 +102,3 @@ def penalty_gain(
         F.percentile(F.expr(gain), (1 - level) / 2).alias("lo"),
         F.percentile(F.expr(gain), (1 + level) / 2).alias("hi"),
     )
-
-
-def cross_validate(ratings: DataFrame, penalties: Sequence[float] = TWO_EFFECT_GRID, folds: int = 5) -> DataFrame:
-    """The movie and user model's error curve, pooled over folds that are each predicted from the others.
-
-    The fold is `(user_id + movie_id) % folds`, which keeps the rows of a pair together.
-    """
-    fold = F.pmod(F.pmod("user_id", folds) + F.pmod("movie_id", folds), folds).cast("int")
-    fit, _ = _fit_per_part(ratings.withColumn("part", fold), lambda part, tested: part != tested, penalties)
-    return fit.curve()
-
-
-def backtest(ratings: DataFrame, penalty: float = FINAL_PENALTY) -> DataFrame:
-    """The movie and user model's error in each calendar year, fitted on all earlier years only."""
-    dated = ratings.withColumn("part", rating_year(F.col("ts"))).dropna(subset="part")
-    # A rating only has to enter the user sums of years in which its user is scored. One bit per year finds
-    # those; that years 64 apart share a bit merely lets some needless rows through.
-    active_years = dated.groupBy("user_id").agg(F.expr("bit_or(shiftleft(1L, pmod(part, 64))) AS active"))
-    rows = materialize(lookup(dated.drop("ts"), active_years, "user_id"))
-    needed = F.expr("getbit(active, pmod(tested, 64)) = 1")
-    fit, sizes = _fit_per_part(rows, lambda year, tested: year < tested, [penalty], needed)
-    scores = fit.rows.groupBy("tested").agg(
-        F.expr("count(*) AS n_scored"), F.expr(f"sqrt(avg({fit.squared_errors[0]})) AS rmse")
-    )
-    return sizes.join(scores, "tested", "left").selectExpr(
-        "tested AS test_year", "n_train", "n_test", "coalesce(n_scored, 0) AS n_scored", "rmse"
-    )
-
-
-def _fit_per_part(
-    rows: DataFrame, trains: Callable[[int, int], bool], penalties: Sequence[float], needed: Column | None = None
-) -> tuple[GridFit, DataFrame]:
-    """Predict each of a few parts from a fit on the parts for which `trains(part, tested)` holds.
-
-    All fits run in one plan, told apart by `tested`. `needed` may rule out rows of users whom a fit will
-    never score. Also returns one row per fit with `n_train` and `n_test`.
-    """
-    spark = rows.sparkSession
-    sums = materialize(rows.groupBy("part", "movie_id").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total")))
-    parts = sums.groupBy("part").agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total")).take(MAX_PARTS + 1)
-    if len(parts) > MAX_PARTS:
-        raise ValueError(f"Over {MAX_PARTS} separate fits are needed; are the times really in seconds?")
-    fit_rows, use_rows = [], []
-    for tested in parts:
-        if sources := [source for source in parts if trains(source.part, tested.part)]:
-            n_train = sum(source.n for source in sources)
-            mu = sum(source.total for source in sources) / n_train
-            fit_rows.append((tested.part, mu, n_train, tested.n))
-            use_rows.extend((source.part, tested.part, mu) for source in sources)
-    fits = local_table(spark, fit_rows, "tested int, mu double, n_train bigint, n_test bigint")
-    uses = local_table(spark, use_rows, "part int, tested int, mu double")
-
-    by_movie = materialize(
-        lookup(sums, uses, "part", "inner")
-        .groupBy("tested", "movie_id")
-        .agg(F.expr("sum(n) AS n_movie"), F.expr("sum(total - n * mu) AS movie_gap"))
-    )
-    centered = ["tested", "user_id", "movie_id", "rating - mu AS gap"]
-    train = lookup(rows, uses, "part", "inner").where(F.lit(True) if needed is None else needed)
-    test = lookup(rows.withColumnRenamed("part", "tested"), fits, "tested", "inner")
-    fit = GridFit.of(train.selectExpr(*centered), test.selectExpr(*centered), by_movie, shared(penalties), ["tested"])
-    return fit, fits

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ _NARROW_SUMS = 4
 PenaltyPairs = Sequence[tuple[float, float]]
 
 
+class Side(NamedTuple):
+    """Centered ratings with their movie's sums attached, and a cheaper `source` to look for hot users in."""
+
+    rows: DataFrame
+    source: DataFrame
+
+
 @dataclass(frozen=True)
 class GridFit:
     """The movie and user model at every pair of a movie and a user penalty in `grid`.
@@ -45,25 +53,24 @@ class GridFit:
     @classmethod
     def on_holdout(cls, training: Training, holdout: DataFrame, grid: PenaltyPairs) -> GridFit:
         """Fit on one training set, to be scored on its holdout."""
-        return cls.of(training.centered(), training.centered(holdout), training.by_movie, grid)
+        movie_sums = training.by_movie.select("movie_id", "n_movie", "movie_gap")
+        train, test = (
+            lookup(training.centered(rows), movie_sums, "movie_id", "inner") for rows in (training.ratings, holdout)
+        )
+        return cls.of(Side(train, training.ratings), Side(test, holdout), grid)
 
     @classmethod
-    def of(
-        cls, train: DataFrame, test: DataFrame, by_movie: DataFrame, grid: PenaltyPairs, per: Sequence[str] = ()
-    ) -> GridFit:
-        """Fit on inputs shaped as in `Training`. Columns named in `per` tell independent fits apart."""
-        movie_keys, user_keys = [*per, "movie_id"], [*per, "user_id"]
-        movie_sums = by_movie.select(*movie_keys, "n_movie", "movie_gap")
+    def of(cls, train: Side, test: Side, grid: PenaltyPairs, per: Sequence[str] = ()) -> GridFit:
+        """Fit the user effects and attach them to the test rows. Columns in `per` tell independent fits apart."""
+        keys = [*per, "user_id"]
         leftovers = {lam: f"gap - movie_gap / (n_movie + {lam}D)" for lam, _ in grid}
         names = {lam: f"user_gap_{index}" for index, lam in enumerate(leftovers)}
 
-        rows = lookup(train, movie_sums, movie_keys, "inner").drop("movie_id")
-        if len(leftovers) > _NARROW_SUMS:
-            rows = cluster_by(rows, user_keys, keys_as_in=train)
+        rows = cluster_by(train.rows, keys, train.source) if len(leftovers) > _NARROW_SUMS else train.rows
         sums = (F.expr(f"sum({leftover}) AS {names[lam]}") for lam, leftover in leftovers.items())
-        by_user = _never_null(rows).groupBy(*user_keys).agg(F.expr("count(*) AS n_user"), *sums)
+        by_user = _never_null(rows).groupBy(*keys).agg(F.expr("count(*) AS n_user"), *sums)
 
-        known = lookup(lookup(test, movie_sums, movie_keys, "inner"), by_user, user_keys, "inner", keys_as_in=test)
+        known = lookup(test.rows, by_user, keys, "inner", keys_as_in=test.source)
         errors = [f"pow({leftovers[movie]} - {names[movie]} / (n_user + {user}D), 2)" for movie, user in grid]
         return cls(grid, known, errors)
 
@@ -105,7 +112,7 @@ def four_effect_cells(
     train, test = training.centered(), training.centered(holdout)
     after_movie = [f"gap - weight * movie_gap / (weight * n_movie + {lam}D)" for lam in penalties]
     user_sums = (F.expr(f"sum(weight * ({left})) AS user_gap_{index}") for index, left in enumerate(after_movie))
-    rows = lookup(train, training.by_movie.drop("release_year", "genres"), "movie_id").drop("movie_id")
+    rows = lookup(train, training.by_movie.drop("release_year", "genres"), "movie_id")
     rows = _never_null(cluster_by(rows, ["user_id"], keys_as_in=train))
     by_user = rows.groupBy("user_id").agg(F.expr("sum(weight) AS n_user"), *user_sums)
 

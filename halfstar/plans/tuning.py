@@ -1,7 +1,7 @@
 """Choosing penalties on a holdout, refitting with them, and comparing the five models.
 
 The holdout that picks a penalty also scores it, so those scores are slightly optimistic. For a choice that
-leaves the holdout untouched, see `halfstar.models.evaluation.cross_validate`.
+leaves the holdout untouched, see `halfstar.models.refits.cross_validate`.
 """
 
 from __future__ import annotations

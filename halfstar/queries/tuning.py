@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models import evaluation, sweeps
+from halfstar.models import evaluation, refits, sweeps
 from halfstar.models.effects import Training, fit_movie_user
 from halfstar.plans.tuning import ChainedSearch, Search, refit_four_effects, refit_two_effects, write_leaderboard
 from halfstar.queries import sql_parts as sql
@@ -156,7 +156,7 @@ UNION ALL SELECT 5, max(lam), sqrt(avg((rating - pred) ** 2)), count(pred) FROM
 
 def cross_validated_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the movie and user model's penalty by five-fold cross-validation, without the holdout."""
-    return sweeps.mark_best(evaluation.cross_validate(read_table(spark, data_dir, "ratings")))
+    return sweeps.mark_best(refits.cross_validate(read_table(spark, data_dir, "ratings")))
 
 
 def _refits_sql(uses: str, penalties: str) -> str:
@@ -195,7 +195,7 @@ FROM misses GROUP BY lam
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the movie and user model as it would be used: fit on the past, predict the next calendar year."""
-    return evaluation.backtest(read_table(spark, data_dir, "ratings"))
+    return refits.backtest(read_table(spark, data_dir, "ratings"))
 
 
 _YEAR_USES = f"""
