@@ -1,9 +1,11 @@
 """The additive models on fourteen ratings whose answers were worked out with exact fractions."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models import serving, sweeps
+from halfstar.models import refits, serving, sweeps
 from halfstar.models.effects import EffectModel, Training, fit_four_effects, fit_movie_user
 from halfstar.models.evaluation import score, score_stepwise
 from halfstar.plans import predictions
@@ -133,3 +135,17 @@ def test_a_longer_grid_adds_no_scan_join_or_shuffle(spark, sample):
     for step in ("FileScan", "Join", "Exchange"):
         assert short.count(step) == long.count(step)
     assert "ts:bigint" not in long
+
+
+def test_a_backtest_keeps_years_apart_that_share_a_bit(table):
+    def in_year(year):
+        return int(datetime(year, 6, 1, tzinfo=UTC).timestamp())
+
+    ratings = [(1, 1, 4.0, in_year(2000)), (2, 1, 2.0, in_year(2001)), (1, 1, 5.0, in_year(2065))]
+    assert rows(refits.backtest(table("ratings", ratings), 1)) == [(2001, 1, 1, 0, None), (2065, 2, 1, 1, 1.5)]
+
+
+def test_a_backtest_refuses_times_that_are_not_in_seconds(spark):
+    in_milliseconds = spark.range(2_000).selectExpr("id user_id", "id movie_id", "3D rating", "id * 86400000 ts")
+    with pytest.raises(ValueError, match="in seconds"):
+        refits.backtest(in_milliseconds)

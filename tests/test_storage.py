@@ -3,6 +3,7 @@
 import random
 import time
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ def test_scratch_tables_live_in_the_shared_folder_until_released(spark):
     assert not path.exists()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)
+
+
 def test_measures_are_recomputed_if_their_event_never_arrives(spark, monkeypatch):
     monkeypatch.setattr(parquet, "OBSERVATION_WAIT_SECONDS", 0.01)
     monkeypatch.setattr(parquet.Observation, "get", property(lambda _: time.sleep(1)))

@@ -6,7 +6,7 @@ from halfstar import cli
 from halfstar.plans.study import Stages
 from halfstar.queries import effects, exploration, ingestion, tuning
 from halfstar.storage.publish import OutputFolder
-from tests.helpers import assert_same_rows, load, run_sql, stop_before_commit
+from tests.helpers import assert_same_rows, load, run_sql, stop_before_commit, zip_bytes
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +97,13 @@ def test_running_and_saving_one_query(spark, odd, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
     with pytest.raises(SystemExit, match="--save"):
         cli.main(["run", "top_movies", "--data", odd, "--output", str(tmp_path)])
+
+
+def test_loading_files_from_the_command_line(tmp_path, capsys):
+    (tmp_path / "a.dat").write_text("11::22::3.5::44\n")
+    (tmp_path / "a.zip").write_bytes(zip_bytes({"r": "11::22::3.5::44", "m": "22::Zipped (1999)::War"}))
+    cli.main(["load-lines", "--files", str(tmp_path / "*.dat"), "--output", str(tmp_path / "lines")])
+    assert "3.5" in capsys.readouterr().out
+    members = ["--ratings-member", "r", "--movies-member", "m"]
+    cli.main(["ingest", "--archives", str(tmp_path), "--output", str(tmp_path / "zips"), *members])
+    assert "Zipped (1999)" in capsys.readouterr().out
