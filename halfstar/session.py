@@ -15,23 +15,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# No result depends on these settings; they only make the jobs cheaper.
-DEFAULT_SETTINGS = {
+# No result depends on any of these settings; they only make the jobs cheaper.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Keeps oversized shuffle blocks visible to the skew handling beyond 2,000 partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply only where the cluster's own configuration says nothing.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Lets a shuffled lookup skip sorting the facts when every partition of the table proves small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Keeps oversized shuffle blocks visible to the skew handling beyond 2,000 partitions.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the library's defaults and any `overrides` of them."""
-    builder = SparkSession.builder.appName("halfstar").config(map=DEFAULT_SETTINGS | (overrides or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session with the library's settings and any `overrides` of them."""
+    builder = SparkSession.builder.appName("halfstar").config(map=STARTUP_SETTINGS | (overrides or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in left_open(spark, SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def left_open(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the `defaults` for which the session has no setting of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -7,15 +7,14 @@ kept for good, in stored tables or in RocksDB, which spills to disk and is check
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.operators.sizing import shuffle_partitions
-from halfstar.session import is_local, settings
+from halfstar.session import is_local, left_open, settings
 from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.publish import OutputFolder
 from halfstar.storage.scratch import materialize, scratch_scope
@@ -49,7 +48,7 @@ class StreamJob(ABC):
         """Process what has arrived and then end, or keep looking for more `every` so often ("1 minute")."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writers = [writer.trigger(**trigger) for writer in self.writers(*streams)]
-        with _starting, _state_defaults(self.spark):
+        with _starting, settings(self.spark, _state_settings(self.spark)):
             return [writer.start() for writer in writers]
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -93,12 +92,11 @@ class StreamJob(ABC):
         return stream.writeStream.option("checkpointLocation", f"{self.folder.path}/_checkpoints/{name}")
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Adjust the state settings just while a stream starts and copies them. The session's own choices win."""
-    changes = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """What to change in the session just while a stream starts and copies its settings."""
+    changes = left_open(spark, STATE_SETTINGS)
     if is_local(spark):
-        # The exception: on one machine, more state stores than cores only cost time.
-        changes["spark.sql.shuffle.partitions"] = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    with settings(spark, changes):
-        yield
+        # On one machine, more state stores than cores only cost time.
+        n_stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        changes["spark.sql.shuffle.partitions"] = str(n_stores)
+    return changes

@@ -16,6 +16,8 @@ def spark():
     session = build_session(
         "local[*]",
         {
+            # On tables this small, the JVM's optimizing compiler costs far more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
