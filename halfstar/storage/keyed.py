@@ -21,12 +21,14 @@ class KeyedTable:
     """Every update publishes just its changed rows as a layer, and a key's newest layer wins on reading.
 
     Once `MAX_LAYERS` have piled up, the next update merges the recent, small ones. An update becomes
-    visible in one step, together with the number of the stream batch that it came from.
+    visible in one step, together with the number of the stream batch that it came from. Files are sorted
+    by the columns `sorted_by`, so that a read with a condition on those skips most of each.
     """
 
     folder: OutputFolder
     keys: Sequence[str]
     schema: str
+    sorted_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -37,12 +39,12 @@ class KeyedTable:
         version = self.folder.latest()
         return version is not None and version.notes["last_batch"] >= batch_id
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of `matching` in all its columns.
+    def read(self, matching: DataFrame | None = None, where: str = "true") -> DataFrame:
+        """The current rows, or only those that meet `where` and agree with a row of `matching` in all its columns.
 
-        Those columns must be ones that never change for a key.
+        Both may use only columns that never change for a key.
         """
-        layers = [self._read_layer(name) for name, _ in self._state()[0]]
+        layers = [self._read_layer(name).where(where) for name, _ in self._state()[0]]
         if matching is not None:
             layers = [lookup(layer, matching, matching.columns, "semi", null_safe=True) for layer in layers]
         return self._merge(layers) if layers else local_table(self.folder.spark, [], self.schema)
@@ -55,8 +57,9 @@ class KeyedTable:
             while layers and (len(merged) < 2 or layers[-1][1] <= 2 * sum(size for _, size in merged)):
                 merged.insert(0, layers.pop())
         rows = changes.select(*StructType.fromDDL(self.schema).names)
+        rows = self._merge([*(self._read_layer(name) for name, _ in merged), rows])
         self.folder.publish(
-            {"rows": self._merge([*(self._read_layer(name) for name, _ in merged), rows])},
+            {"rows": rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows},
             {"layers_below": layers, "last_batch": max(batch_id, last_batch)},
         )
 

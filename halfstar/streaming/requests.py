@@ -45,9 +45,9 @@ class RequestOutcomes(StreamJob):
     def __init__(self, folder: OutputFolder, horizon: int = SECONDS_PER_DAY) -> None:
         super().__init__(folder)
         self.horizon = horizon
-        self.events = KeyedTable(folder / "events", ["event_id"], f"{_PLACE}, {_EVENT}")
+        self.events = KeyedTable(folder / "events", ["event_id"], f"{_PLACE}, {_EVENT}", sorted_by=["stretch"])
         schema = f"{_PLACE}, request_id bigint, ts bigint, event struct<{_EVENT}>"
-        self.outcomes = KeyedTable(folder / "outcomes", ["request_id"], schema)
+        self.outcomes = KeyedTable(folder / "outcomes", ["request_id"], schema, sorted_by=["stretch"])
 
     def writers(self, requests: DataFrame, feed: DataFrame) -> list[DataStreamWriter]:
         rated = feed.drop("received_at").dropna(subset=["rating", "ts"])
@@ -61,11 +61,13 @@ class RequestOutcomes(StreamJob):
     def _match(self, arrivals: DataFrame, batch_id: int) -> None:
         new_requests = arrivals.dropna(subset="request_id").drop("event_id", "rating")
         new_events = arrivals.dropna(subset="event_id").drop("request_id")
-        earlier_events = self.events.read(matching=_places(new_requests, also=+1))
+        first, last = arrivals.selectExpr("coalesce(min(stretch), 0)", "coalesce(max(stretch), 0)").first()
+        near_in_time = f"stretch >= {first - 1} AND stretch <= {last + 1}"
+        earlier_events = self.events.read(_places(new_requests, also=+1), near_in_time)
         if not self.events.has_batch(batch_id):
             self.events.upsert(new_events.distinct(), batch_id)
 
-        reopened = self.outcomes.read(matching=_places(new_events, also=-1))
+        reopened = self.outcomes.read(_places(new_events, also=-1), near_in_time)
         requests = stack(new_requests, reopened.drop("event"))
         candidates = stack(new_events, earlier_events, reopened.select(*PAIR, "event.*"))
         matched = next_event(requests, candidates.select(*PAIR, "ts", "event_id", "rating"), PAIR, self.horizon)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.session import run_together
 from halfstar.storage import keyed, parquet, scratch
-from tests.helpers import rows, stop_before_commit
+from tests.helpers import physical_plan, rows, stop_before_commit
 
 
 def test_scratch_tables_live_in_the_shared_folder_until_released(spark):
@@ -94,3 +94,12 @@ def test_adding_rewrites_only_the_touched_keys(table, folder):
     stored.add(table(schema, [("b", 5), (None, -1)]))
     assert rows(stored.read()) == [(None, 1), ("a", 1), ("b", 5)]
     assert folder.current().row_counts == {"rows": 2}
+
+
+def test_a_condition_on_a_keyed_table_reaches_its_files(table, folder):
+    schema = "key int, day int"
+    stored = keyed.KeyedTable(folder, ["key"], schema, sorted_by=["day"])
+    stored.upsert(table(schema, [(1, 9), (2, 3)]))
+    recent = stored.read(where="day > 5")
+    assert "GreaterThan(day,5)" in physical_plan(recent)
+    assert rows(recent) == [(1, 9)]

@@ -12,7 +12,7 @@ from halfstar.streaming.ingest import LineIngestion
 from halfstar.streaming.ratings import LiveMovieEffects
 from halfstar.streaming.runner import STATE_SETTINGS
 from tests.helpers import assert_same_rows, plain_sql, rows, run_sql, stop_before_commit, write_rows
-from tests.odd_tables import build_odd_tables
+from tests.odd_tables import DAY, build_odd_tables
 
 # Per query: its streamed tables, and the stored table that a batch writes last, if it is one of ours.
 STREAMS = {
@@ -93,3 +93,23 @@ def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, odd, fo
     job.ledger.table.upsert(job.ledger.table.read(), batch_id=5)
     with pytest.raises(Exception, match="checkpoint lost"):
         job.catch_up(stream_table(spark, odd, "rating_feed"))
+
+
+def test_outcomes_cross_midnight_whichever_side_arrives_first(spark, tmp_path, folder):
+    def request(number, user):
+        return "prediction_requests", (number, user, 1, DAY - 10)
+
+    def event(number, user, ts):
+        return "rating_feed", (number, user, 1, 4.0, ts, None)
+
+    deliveries = [
+        [request(1, user=1), event(1, user=2, ts=DAY + 5)],
+        [event(2, user=1, ts=DAY + 50)],
+        [request(2, user=2)],
+        [event(3, user=1, ts=DAY + 20)],
+    ]
+    for number, delivery in enumerate(deliveries):
+        for name, row in delivery:
+            write_rows(tmp_path / f"{name}.parquet" / f"{number}.parquet", name, [row])
+        outcomes = feeds.stream_request_outcomes(spark, str(tmp_path), folder.path)
+    assert rows(outcomes) == [(1, 3, 4.0, 30), (2, 1, 4.0, 15)]
