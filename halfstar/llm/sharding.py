@@ -86,9 +86,10 @@ def shard_documents(
 ) -> Sharding:
     """Split until the leaves have `target_bytes`; given `n_shards`, the target is that share of all bytes.
 
-    `dimensions` are numbers, times or strings. Widths are compared as shares of the whole table's range, strings
-    are placed by their hash, and null, NaN and infinite values come first. A node with an odd number of shards is
-    split in proportion. Each split is exact to `TOLERANCE` of the target, or as far as whole documents allow.
+    `dimensions` are numbers, times or strings. Widths are compared as shares of the whole table's range, and ties
+    go to the earlier dimension. Strings are placed by their hash, and null, NaN and infinite values come first. A
+    node with an odd number of shards is split in proportion. Each split is exact to `TOLERANCE` of the target, or
+    as far as whole documents allow.
 
     Equal texts with equal metadata share a shard, unless that would move a split by over `GROUP_TOLERANCE` of the
     target. Rows that also share their id always do. `slot` numbers a shard's rows from 0 in a repeatable, hashed
@@ -151,8 +152,8 @@ def _descend(rows: DataFrame, levels: list[list[Split]]) -> DataFrame:
     rows = rows.withColumn("shard", F.expr("int(least(keys[0], 0))"))
     for splits in levels:
         table = local_table(rows.sparkSession, splits, "shard int, axis int, cut bigint, right int")
-        moved = lookup(rows, table, "shard").withColumn("shard", F.expr("IF(keys[axis] >= cut, right, shard)"))
-        rows = moved.drop("axis", "cut", "right")
+        below = F.expr("IF(keys[coalesce(axis, 0)] >= cut, right, shard)")
+        rows = lookup(rows, table, "shard").withColumn("shard", below).drop("axis", "cut", "right")
     return rows
 
 
@@ -172,9 +173,9 @@ def _grow(points: DataFrame, n_axes: int, n_shards: int, shard_bytes: float) ->
 
 
 def _start_search(node: Row, n_shards: int) -> _Search:
-    axis, (low, high) = max(enumerate(node.extents), key=lambda extent: extent[1][1] - extent[1][0])
-    n_left = n_shards // 2
-    return _Search(node.shard, axis, node.shard + n_left, low, high, node.size * n_left / n_shards)
+    widths = [(high >> _TEXT_BITS + _ID_BITS) - (low >> _TEXT_BITS + _ID_BITS) for low, high in node.extents]
+    axis, n_left = widths.index(max(widths)), n_shards // 2
+    return _Search(node.shard, axis, node.shard + n_left, *node.extents[axis], node.size * n_left / n_shards)
 
 
 def _find_medians(points: DataFrame, searches: list[_Search], shard_bytes: float) -> list[Split]:
