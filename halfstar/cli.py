@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import tempfile
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from halfstar.queries import (
     submissions,
     tuning,
 )
-from halfstar.session import build_session
+from halfstar.session import build_session, is_local
 from halfstar.sources.archives import EXPORT_MEMBERS, Members, read_zip_files
 from halfstar.sources.lines import read_text_lines
 from halfstar.storage.publish import OutputFolder
@@ -62,6 +63,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
     spark = build_session(options.master)
+    if is_local(spark) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
     result = options.action(spark, options)
     if options.save:
         result.write.parquet(options.save)

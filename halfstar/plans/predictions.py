@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.stars import SCALE
 from halfstar.models.effects import EffectModel
 from halfstar.models.serving import predict_pairs, predict_stars
-from halfstar.storage.publish import OutputFolder, Version
+from halfstar.storage.publish import OutputFolder, Table, Version
 from halfstar.storage.scratch import scratch_scope
 
 
@@ -21,9 +21,10 @@ def write_predictions(model: EffectModel, holdout: DataFrame, movies: DataFrame,
     Nothing is published if a prediction is off the scale.
     """
     predictions = predict_pairs(partial(predict_stars, model.averaged_over_genres(movies)), holdout)
-    return folder.publish({"predictions": predictions}, {"penalty": model.penalty}, _check_scale)
+    measured = Table(predictions, measures={"n_off_scale": F.count_if(~F.col("pred").isin(SCALE))})
+    return folder.publish({"predictions": measured}, {"penalty": model.penalty}, _check_scale)
 
 
 def _check_scale(version: Version) -> None:
-    if count := version.table("predictions").where(~F.col("pred").isin(SCALE)).count():
+    if count := version.notes["n_off_scale"]:
         raise RuntimeError(f"{count} predictions in {version.path} are not half stars from 0.5 to 5")

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Observation
 OBSERVATION_WAIT_SECONDS = 30
 
 
-def write_and_measure(rows: DataFrame, path: str, measures: Mapping[str, Column]) -> dict[str, Any]:
+def write_and_measure(
+    rows: DataFrame, path: str, measures: Mapping[str, Column], partition_by: str | None = None
+) -> dict[str, Any]:
     """Write `rows` to a new path, and return the named aggregates over them."""
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     observation, observed = Observation(), SimpleQueue()
-    rows.observe(observation, *aggregates).write.parquet(path)
+    rows.observe(observation, *aggregates).write.parquet(path, partitionBy=partition_by)
     # The figures arrive as an event, which a very busy application may drop. Don't wait for it forever.
     Thread(target=lambda: observed.put(observation.get), daemon=True).start()
     try:

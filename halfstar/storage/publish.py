@@ -6,18 +6,19 @@ Each write goes to a new numbered subfolder and counts only once its manifest ex
     report/v000002/top_movies/part-*.parquet
 
 A rerun replaces the result by adding a version, and a stopped run leaves a folder that readers ignore.
-Nothing is overwritten or deleted. A folder takes one writer at a time.
+Nothing is overwritten. A folder takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.session import run_together
@@ -25,10 +26,21 @@ from halfstar.storage import files
 from halfstar.storage.parquet import write_and_measure
 from halfstar.storage.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v([0-9]{6,})")
 
 
+@dataclass(frozen=True)
+class Table:
+    """Rows to publish in a folder per value of `partition_by`, or with `measures` that join the version's notes."""
+
+    rows: DataFrame
+    partition_by: str | None = None
+    measures: Mapping[str, Column] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Version:
     """A complete set of Parquet tables, with their schemas, row counts and the writer's notes."""
@@ -48,6 +60,15 @@ class Version:
         """Read one of the tables."""
         return self.spark.read.schema(self.schemas[name]).parquet(f"{self.path}/{name}")
 
+    def add(self, tables: Mapping[str, DataFrame | Table]) -> None:
+        """Write tables side by side into a version that isn't committed yet."""
+        tables = {name: table if isinstance(table, Table) else Table(table) for name, table in tables.items()}
+        writes = (partial(_write_counted, table, f"{self.path}/{name}") for name, table in tables.items())
+        for (name, table), figures in zip(tables.items(), run_together(self.spark, *writes), strict=True):
+            self.schemas[name] = table.rows.schema.toNullable().toDDL()
+            self.row_counts[name] = figures.pop("_rows")
+            self.notes.update(figures)
+
 
 class OutputFolder:
     """A folder of numbered versions, of which the newest complete one is current."""
@@ -59,33 +80,31 @@ class OutputFolder:
     @classmethod
     def given_or_new(cls, spark: SparkSession, path: str | None, label: str) -> OutputFolder:
         """The folder at `path`, or without one a new folder under `spark.checkpoint.dir`."""
-        return cls(spark, path or new_folder(spark, label))
+        if not path:
+            path = new_folder(spark, label)
+            log.warning("No output folder was given, so the job's tables go to %s", path)
+        return cls(spark, path)
 
     def __truediv__(self, name: str) -> OutputFolder:
         return OutputFolder(self.spark, f"{self.path}/{name}")
 
     def publish(
         self,
-        tables: Mapping[str, DataFrame],
+        tables: Mapping[str, DataFrame | Table],
         notes: Mapping[str, Any] | None = None,
         before_commit: Callable[[Version], None] | None = None,
     ) -> Version:
         """Write the tables as the new current version.
 
-        `before_commit` sees the written version while it is still hidden. It may add files to it, or
+        `before_commit` sees the written version while it is still hidden. It may add tables and files, or
         raise to keep it from ever becoming current.
         """
-        path = self._version_path(self._last_number() + 1)
-        writes = (partial(_write_counted, rows, f"{path}/{name}") for name, rows in tables.items())
-        manifest = {
-            "schemas": {name: rows.schema.toNullable().toDDL() for name, rows in tables.items()},
-            "row_counts": dict(zip(tables, run_together(self.spark, *writes), strict=True)),
-            "notes": dict(notes or {}),
-        }
-        version = Version(self.spark, path, **manifest)
+        version = Version(self.spark, self._version_path(self._last_number() + 1), {}, {}, dict(notes or {}))
+        version.add(tables)
         if before_commit:
             before_commit(version)
-        files.write_json(self.spark, f"{path}/{MANIFEST}", manifest)
+        manifest = {"schemas": version.schemas, "row_counts": version.row_counts, "notes": version.notes}
+        files.write_json(self.spark, f"{version.path}/{MANIFEST}", manifest)
         return version
 
     def versions(self) -> Iterator[Version]:
@@ -124,6 +143,9 @@ class OutputFolder:
         return f"{self.path}/v{number:06d}"
 
 
-def _write_counted(rows: DataFrame, path: str) -> int:
+def _write_counted(table: Table, path: str) -> dict[str, Any]:
     # A handful of local rows goes into one file, which keeps their order.
-    return write_and_measure(rows.coalesce(1) if rows.isLocal() else rows, path, {"n": F.count("*")})["n"]
+    rows = table.rows.coalesce(1) if table.rows.isLocal() else table.rows
+    if table.partition_by:
+        rows = rows.hint("rebalance", table.partition_by)
+    return write_and_measure(rows, path, {"_rows": F.count("*"), **table.measures}, table.partition_by)

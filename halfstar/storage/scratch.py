@@ -6,7 +6,6 @@ whether a later join may broadcast it.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,14 +25,20 @@ _in_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The cluster's checkpoint folder.
+
+    A cluster must name one. A local session without one gets a folder in its warehouse until the application ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
+    # Spark makes a new, uniquely named folder below the given one, and only that is removed again.
+    context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+    file_system, own_folder = locate(spark, context.getCheckpointDir())
+    file_system.deleteOnExit(own_folder)
     return context.getCheckpointDir()
 
 

@@ -7,7 +7,7 @@ import os
 import sys
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -17,7 +17,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,8 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at a scale such as `sf0.001`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -77,6 +80,28 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Gather the plans of all tables that a block writes or fetches, which a returned plan no longer shows."""
+    plans = []
+
+    def recording(owner: type, name: str, frame_of: Callable) -> AbstractContextManager:
+        action = getattr(owner, name)
+
+        def record_and_act(self, *arguments, **options):
+            plans.append(physical_plan(frame_of(self)))
+            return action(self, *arguments, **options)
+
+        return mock.patch.object(owner, name, record_and_act)
+
+    with (
+        recording(DataFrameWriter, "parquet", lambda writer: writer._df),
+        recording(ClassicDataFrame, "collect", lambda frame: frame),
+        recording(ClassicDataFrame, "toArrow", lambda frame: frame),
+    ):
+        yield plans
+
+
 def plain_sql(query: Callable) -> str | None:
     """The SQL constant that stands beside a query, if any."""
     return getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)
@@ -85,10 +110,9 @@ def plain_sql(query: Callable) -> str | None:
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect(config={"memory_limit": "6GB"}) as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(statement))
 
 
