@@ -1,9 +1,10 @@
-"""A Parquet table with one row per key that takes updates without being rewritten each time."""
+"""Parquet tables with one row per key that take updates without being rewritten each time."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import time
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from halfstar.operators.joins import lookup, stack
 from halfstar.session import local_table
-from halfstar.storage.publish import OutputFolder
+from halfstar.storage import files
+from halfstar.storage.publish import OutputFolder, Table
 
 MAX_LAYERS = 8
 
@@ -21,14 +23,19 @@ class KeyedTable:
     """Every update publishes just its changed rows as a layer, and a key's newest layer wins on reading.
 
     Once `MAX_LAYERS` have piled up, the next update merges the recent, small ones. An update becomes
-    visible in one step, together with the number of the stream batch that it came from. Files are sorted
-    by the columns `sorted_by`, so that a read with a condition on those skips most of each.
+    visible in one step, together with the number of the stream batch that it came from. Layers may be
+    `partitioned_by` an integer column that never changes for a key.
+
+    A merged layer stays for `grace_seconds`, so that reads in progress can finish. Then its rows are removed,
+    but only if this very object wrote them; what earlier runs left is never touched.
     """
 
     folder: OutputFolder
     keys: Sequence[str]
     schema: str
-    sorted_by: Sequence[str] = ()
+    partitioned_by: str | None = None
+    grace_seconds: float = 3_600
+    _last_in_use: dict[str, float] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -39,35 +46,36 @@ class KeyedTable:
         version = self.folder.latest()
         return version is not None and version.notes["last_batch"] >= batch_id
 
-    def read(self, matching: DataFrame | None = None, where: str = "true") -> DataFrame:
-        """The current rows, or only those that meet `where` and agree with a row of `matching` in all its columns.
+    def read(self, matching: DataFrame | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or only those in the given `partitions` that agree with a row of `matching`.
 
-        Both may use only columns that never change for a key.
+        All columns of `matching` are compared, and none of them may ever change for a key.
         """
-        layers = [self._read_layer(name).where(where) for name, _ in self._state()[0]]
+        layers = [self._read_layer(name, partitions) for name, _ in self._state()[0]]
         if matching is not None:
             layers = [lookup(layer, matching, matching.columns, "semi", null_safe=True) for layer in layers]
         return self._merge(layers) if layers else local_table(self.folder.spark, [], self.schema)
 
     def upsert(self, changes: DataFrame, batch_id: int = -1) -> None:
-        """Insert or replace rows. `changes` holds each key at most once."""
+        """Insert or update rows. `changes` holds each key at most once."""
         layers, last_batch = self._state()
         merged = []
         if len(layers) >= MAX_LAYERS:
             while layers and (len(merged) < 2 or layers[-1][1] <= 2 * sum(size for _, size in merged)):
                 merged.insert(0, layers.pop())
-        rows = changes.select(*StructType.fromDDL(self.schema).names)
-        rows = self._merge([*(self._read_layer(name) for name, _ in merged), rows])
-        self.folder.publish(
-            {"rows": rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows},
-            {"layers_below": layers, "last_batch": max(batch_id, last_batch)},
+        rows = self._merge([*(self._read_layer(name) for name, _ in merged), changes.select(self._columns())])
+        version = self.folder.publish(
+            {"rows": Table(rows, self.partitioned_by)}, {"layers_below": layers, "last_batch": max(batch_id, last_batch)}
         )
+        self._expire_own_layers(version.name, {name for name, _ in layers + merged})
 
-    def add(self, increments: DataFrame, batch_id: int = -1) -> None:
-        """Add `increments`, one row per key, to the stored numbers; an absent key starts from zero."""
-        stored = self.read(matching=increments.select(*self.keys))
-        sums = (F.sum(name).alias(name) for name in stored.columns if name not in self.keys)
-        self.upsert(stack(stored, increments).groupBy(*self.keys).agg(*sums), batch_id)
+    def _expire_own_layers(self, written: str, in_use_until_now: set[str]) -> None:
+        now = time.monotonic()
+        self._last_in_use.update(dict.fromkeys(in_use_until_now & self._last_in_use.keys() | {written}, now))
+        for name in [name for name, then in self._last_in_use.items() if now - then > self.grace_seconds]:
+            file_system, rows = files.locate(self.folder.spark, self._rows_path(name))
+            file_system.delete(rows, True)
+            del self._last_in_use[name]
 
     def _state(self) -> tuple[list[tuple[str, int]], int]:
         """The names and sizes of the layers in use, oldest first, and the last stream batch."""
@@ -77,8 +85,19 @@ class KeyedTable:
         layers = [*version.notes["layers_below"], (version.name, version.row_counts["rows"])]
         return [(name, size) for name, size in layers if size], version.notes["last_batch"]
 
-    def _read_layer(self, name: str) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(f"{self.folder.path}/{name}/rows")
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _rows_path(self, name: str) -> str:
+        return f"{self.folder.path}/{name}/rows"
+
+    def _read_layer(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        spark, root = self.folder.spark, self._rows_path(name)
+        paths = [root]
+        if partitions is not None:
+            wanted = {f"{self.partitioned_by}={value}" for value in partitions}
+            paths = [f"{root}/{child}" for child in sorted(wanted.intersection(files.list_names(spark, root)))]
+        return spark.read.schema(self.schema).option("basePath", root).parquet(*paths).select(self._columns())
 
     def _merge(self, layers: list[DataFrame]) -> DataFrame:
         base, *updates = layers
@@ -91,3 +110,11 @@ class KeyedTable:
             newest = newest.select("row.*")
         untouched = lookup(base, newest.select(*self.keys), self.keys, "anti", null_safe=True)
         return untouched.unionByName(newest)
+
+
+class SummedTable(KeyedTable):
+    """A keyed table whose updates are added to its numbers, so an update never has to look up the stored ones."""
+
+    def _merge(self, layers: list[DataFrame]) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self._columns() if name not in self.keys)
+        return layers[0] if len(layers) == 1 else stack(*layers).groupBy(*self.keys).agg(*sums)

@@ -11,7 +11,7 @@ from halfstar.functions.dates import SECONDS_PER_DAY, utc_date
 from halfstar.models.effects import EffectModel
 from halfstar.operators.joins import stack
 from halfstar.operators.ranking import top_per_group
-from halfstar.storage.keyed import KeyedTable
+from halfstar.storage.keyed import KeyedTable, SummedTable
 from halfstar.storage.publish import OutputFolder
 from halfstar.streaming.runner import StreamJob
 
@@ -31,7 +31,7 @@ class GenreActivity(StreamJob):
         super().__init__(folder)
         self.genres = movies.select("movie_id", "genres")
         schema = "event_date date, genre string, n bigint, total double, n_late bigint"
-        self.days = KeyedTable(folder / "days", ["event_date", "genre"], schema)
+        self.days = SummedTable(folder / "days", ["event_date", "genre"], schema)
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
         return [self._in_batches(dated_ratings(feed), self._count, self.days)]
@@ -48,7 +48,7 @@ class GenreActivity(StreamJob):
         )
         pieces = per_genre(by_movie.join(self.genres, "movie_id", "left"))
         sums = (F.sum(name).alias(name) for name in ("n", "total", "n_late"))
-        self.days.add(pieces.groupBy(*self.days.keys).agg(*sums), batch_id)
+        self.days.upsert(pieces.groupBy(*self.days.keys).agg(*sums), batch_id)
 
 
 class DailyError(StreamJob):
@@ -58,7 +58,7 @@ class DailyError(StreamJob):
         super().__init__(folder)
         self.model = model
         schema = "event_date date, n_events bigint, n_scored bigint, errors double, squares double"
-        self.days = KeyedTable(folder / "days", ["event_date"], schema)
+        self.days = SummedTable(folder / "days", ["event_date"], schema)
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
         return [self._in_batches(dated_ratings(feed), self._score, self.days)]
@@ -76,7 +76,7 @@ class DailyError(StreamJob):
             F.sum(error).alias("errors"),
             F.sum(error * error).alias("squares"),
         )
-        self.days.add(sums, batch_id)
+        self.days.upsert(sums, batch_id)
 
 
 class TrendingMovies(StreamJob):

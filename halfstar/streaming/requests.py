@@ -39,15 +39,16 @@ class RequestOutcomes(StreamJob):
 
     Spark's outer join of two streams needs a watermark, which would drop late rows. So both sides are
     stored, and each batch settles its new requests and reconsiders the old ones that its events concern:
-    those of the same user and movie that lie near in time.
+    those of the same user and movie that lie near in time. Both tables are partitioned by stretch of time, and a
+    batch reads only the stretches that it touches, however far apart they are.
     """
 
     def __init__(self, folder: OutputFolder, horizon: int = SECONDS_PER_DAY) -> None:
         super().__init__(folder)
         self.horizon = horizon
-        self.events = KeyedTable(folder / "events", ["event_id"], f"{_PLACE}, {_EVENT}", sorted_by=["stretch"])
+        self.events = KeyedTable(folder / "events", ["event_id"], f"{_PLACE}, {_EVENT}", partitioned_by="stretch")
         schema = f"{_PLACE}, request_id bigint, ts bigint, event struct<{_EVENT}>"
-        self.outcomes = KeyedTable(folder / "outcomes", ["request_id"], schema, sorted_by=["stretch"])
+        self.outcomes = KeyedTable(folder / "outcomes", ["request_id"], schema, partitioned_by="stretch")
 
     def writers(self, requests: DataFrame, feed: DataFrame) -> list[DataStreamWriter]:
         rated = feed.drop("received_at").dropna(subset=["rating", "ts"])
@@ -61,19 +62,18 @@ class RequestOutcomes(StreamJob):
     def _match(self, arrivals: DataFrame, batch_id: int) -> None:
         new_requests = arrivals.dropna(subset="request_id").drop("event_id", "rating")
         new_events = arrivals.dropna(subset="event_id").drop("request_id")
-        first, last = arrivals.selectExpr("coalesce(min(stretch), 0)", "coalesce(max(stretch), 0)").first()
-        near_in_time = f"stretch >= {first - 1} AND stretch <= {last + 1}"
-        earlier_events = self.events.read(_places(new_requests, also=+1), near_in_time)
+        earlier_events = _read_near(self.events, new_requests, also=+1)
         if not self.events.has_batch(batch_id):
             self.events.upsert(new_events.distinct(), batch_id)
 
-        reopened = self.outcomes.read(_places(new_events, also=-1), near_in_time)
+        reopened = _read_near(self.outcomes, new_events, also=-1)
         requests = stack(new_requests, reopened.drop("event"))
         candidates = stack(new_events, earlier_events, reopened.select(*PAIR, "event.*"))
         matched = next_event(requests, candidates.select(*PAIR, "ts", "event_id", "rating"), PAIR, self.horizon)
         self.outcomes.upsert(matched, batch_id)
 
 
-def _places(rows: DataFrame, also: int) -> DataFrame:
-    """The rows' pairs, each with its own stretch of time and with the one `also` stretches away."""
-    return rows.selectExpr(*PAIR, f"explode(array(stretch, stretch + {also})) AS stretch").distinct()
+def _read_near(table: KeyedTable, rows: DataFrame, also: int) -> DataFrame:
+    """What is stored for the rows' pairs, in each row's own stretch of time and in the one `also` stretches away."""
+    places = rows.selectExpr(*PAIR, f"explode(array(stretch, stretch + {also})) AS stretch")
+    return table.read(places.distinct(), [stretch for (stretch,) in places.select("stretch").distinct().collect()])

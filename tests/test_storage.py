@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from halfstar.session import run_together
 from halfstar.storage import keyed, parquet, scratch
-from tests.helpers import physical_plan, rows, stop_before_commit
+from halfstar.storage.publish import OutputFolder
+from tests.helpers import rows, stop_before_commit
 
 
 def test_scratch_tables_live_in_the_shared_folder_until_released(spark):
@@ -89,17 +90,34 @@ def test_a_keyed_table_behaves_like_a_dict_across_merges(table, folder, monkeypa
 
 def test_adding_rewrites_only_the_touched_keys(table, folder):
     schema = "key string, n bigint"
-    stored = keyed.KeyedTable(folder, ["key"], schema)
-    stored.add(table(schema, [("a", 1), (None, 2)]))
-    stored.add(table(schema, [("b", 5), (None, -1)]))
+    stored = keyed.SummedTable(folder, ["key"], schema)
+    stored.upsert(table(schema, [("a", 1), (None, 2)]))
+    stored.upsert(table(schema, [("b", 5), (None, -1)]))
     assert rows(stored.read()) == [(None, 1), ("a", 1), ("b", 5)]
     assert folder.current().row_counts == {"rows": 2}
 
 
-def test_a_condition_on_a_keyed_table_reaches_its_files(table, folder):
-    schema = "key int, day int"
-    stored = keyed.KeyedTable(folder, ["key"], schema, sorted_by=["day"])
-    stored.upsert(table(schema, [(1, 9), (2, 3)]))
-    recent = stored.read(where="day > 5")
-    assert "GreaterThan(day,5)" in physical_plan(recent)
-    assert rows(recent) == [(1, 9)]
+def test_only_the_wanted_partitions_of_a_keyed_table_are_opened(table, folder):
+    schema = "day int, key int"
+    stored = keyed.KeyedTable(folder, ["key"], schema, partitioned_by="day")
+    stored.upsert(table(schema, [(9, 1), (3, 2), (None, 3)]))
+    recent = stored.read(partitions=[9, 10])
+    assert [Path(file).parent.name for file in recent.inputFiles()] == ["day=9"]
+    assert rows(recent) == [(9, 1)]
+    assert rows(stored.read(partitions=[])) == []
+    assert rows(stored.read()) == [(None, 3), (3, 2), (9, 1)]
+
+
+@pytest.mark.parametrize(("grace_seconds", "remaining"), [(0, [1, 3, 4]), (3_600, [1, 2, 3, 4])])
+def test_a_table_expires_only_merged_layers_of_its_own_run(table, folder, monkeypatch, grace_seconds, remaining):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
+    schema = "key string, n bigint"
+    earlier_run, this_run = (keyed.SummedTable(folder, ["key"], schema, None, grace_seconds) for _ in range(2))
+    for stored in (earlier_run, this_run, this_run, this_run):
+        stored.upsert(table(schema, [("a", 1)]))
+    assert rows(this_run.read()) == [("a", 4)]
+    assert sorted(int(path.parent.name[1:]) for path in Path(folder.path).glob("*/rows")) == remaining
+
+
+def test_a_folder_that_nobody_named_is_logged(spark, caplog):
+    assert OutputFolder.given_or_new(spark, None, "report").path in caplog.text

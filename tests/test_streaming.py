@@ -1,15 +1,20 @@
 """Streams: batching, lateness, repeated deliveries, stops and replays must not show in the result."""
 
 import shutil
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from halfstar.queries import feeds
 from halfstar.sources.lines import stream_text_lines
 from halfstar.sources.tables import read_table, stream_table
+from halfstar.storage.keyed import KeyedTable
 from halfstar.streaming.ingest import LineIngestion
 from halfstar.streaming.ratings import LiveMovieEffects
+from halfstar.streaming.requests import RequestOutcomes
 from halfstar.streaming.runner import STATE_SETTINGS
 from tests.helpers import assert_same_rows, plain_sql, rows, run_sql, stop_before_commit, write_rows
 from tests.odd_tables import DAY, build_odd_tables
@@ -19,7 +24,7 @@ STREAMS = {
     feeds.stream_ingest_lines: (["rating_lines"], None),
     feeds.stream_score_requests: (["prediction_requests"], None),
     feeds.stream_current_ratings: (["rating_feed"], "ratings"),
-    feeds.stream_movie_effects: (["rating_feed"], "ratings"),
+    feeds.stream_movie_effects: (["rating_feed"], "totals"),
     feeds.stream_genre_activity: (["rating_feed"], "days"),
     feeds.stream_daily_rmse: (["rating_feed"], "days"),
     feeds.stream_top_movies: (["rating_feed"], "charts"),
@@ -90,7 +95,7 @@ def test_plain_text_files_can_be_streamed(spark, table, tmp_path, folder):
 
 def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, odd, folder):
     job = LiveMovieEffects(folder)
-    job.ledger.table.upsert(job.ledger.table.read(), batch_id=5)
+    job.totals.upsert(job.totals.read(), batch_id=5)
     with pytest.raises(Exception, match="checkpoint lost"):
         job.catch_up(stream_table(spark, odd, "rating_feed"))
 
@@ -113,3 +118,46 @@ def test_outcomes_cross_midnight_whichever_side_arrives_first(spark, tmp_path, f
             write_rows(tmp_path / f"{name}.parquet" / f"{number}.parquet", name, [row])
         outcomes = feeds.stream_request_outcomes(spark, str(tmp_path), folder.path)
     assert rows(outcomes) == [(1, 3, 4.0, 30), (2, 1, 4.0, 15)]
+
+
+@contextmanager
+def stored_rows_read():
+    """Gathers, for every read of a stored layer, the number of rows in the files that it opens."""
+    counts, read_layer = [], KeyedTable._read_layer
+
+    def count_and_read(*arguments):
+        layer = read_layer(*arguments)
+        counts.append(sum(pq.read_metadata(file).num_rows for file in layer.inputFiles()))
+        return layer
+
+    with mock.patch.object(KeyedTable, "_read_layer", count_and_read):
+        yield counts
+
+
+def process(spark, data, job, *names):
+    for query in job.start(*(stream_table(spark, str(data), name) for name in names)):
+        query.awaitTermination()
+
+
+def test_a_batch_of_changed_ratings_reads_no_stored_table(spark, tmp_path, folder):
+    job, feed = LiveMovieEffects(folder, penalty=0), tmp_path / "rating_feed.parquet"
+    write_rows(feed / "0.parquet", "rating_feed", [(n, n, n % 2, 3.0, 2**62, None) for n in range(200)])
+    process(spark, tmp_path, job, "rating_feed")
+    write_rows(feed / "1.parquet", "rating_feed", [(-1, 0, 0, None, 2**62 + 1, None), (999, 1, 1, 5.0, None, None)])
+    with stored_rows_read() as counts:
+        process(spark, tmp_path, job, "rating_feed")
+    assert counts == []
+    assert rows(job.read()) == [(0, 99, 0.0), (1, 100, 0.0)]
+
+
+def test_a_very_late_event_makes_a_batch_read_only_the_days_it_touches(spark, tmp_path, folder):
+    job, names = RequestOutcomes(folder), ("prediction_requests", "rating_feed")
+    requests, feed = (tmp_path / f"{name}.parquet" for name in names)
+    write_rows(requests / "0.parquet", names[0], [(n, n, 1, n // 10 * DAY) for n in range(300)])
+    write_rows(feed / "0.parquet", names[1], [(n, n, 2, 3.0, n // 10 * DAY, None) for n in range(300)])
+    process(spark, tmp_path, job, *names)
+    write_rows(feed / "1.parquet", names[1], [(300, 10, 1, 4.0, DAY + 7, None), (301, 290, 1, 2.0, 29 * DAY, None)])
+    with stored_rows_read() as counts:
+        process(spark, tmp_path, job, *names)
+    assert sum(counts) == 40
+    assert rows(job.read().dropna()) == [(10, 300, 4.0, 7), (290, 301, 2.0, 0)]
