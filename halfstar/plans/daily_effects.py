@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, Window
+from datetime import date
+from itertools import takewhile
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
 from halfstar.models.effects import FINAL_PENALTY
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, stack
 from halfstar.session import local_table
 from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.publish import OutputFolder, Version
-from halfstar.storage.scratch import materialize, scratch_scope
+from halfstar.storage.scratch import materialize, materialize_and_measure, scratch_scope
 
 _DAY_SCHEMA = "load_date date, movie_id bigint, mu double, n bigint, effect double"
+_EVENT_SCHEMA = "load_date date, event_id bigint, movie_id bigint, rating double"
 
 
 class DailyEffects:
-    """Keeps each movie's count and sum under `totals`, and the effects of every loaded day under `days`."""
+    """Keeps each movie's count and sum under `totals`, and the events and effects of every load under `days`.
+
+    The newest day stays open: more of its events may come, and each load computes it afresh. A day is closed for
+    good, and enters the totals, once a later one has been loaded.
+    """
 
     def __init__(self, folder: OutputFolder, penalty: float = FINAL_PENALTY) -> None:
         self.spark, self.penalty = folder.spark, penalty
@@ -31,48 +39,57 @@ class DailyEffects:
 
     @scratch_scope()
     def load(self, events: DataFrame) -> None:
-        """Add one or many complete days of feed events, by the UTC date on which they were received.
+        """Add feed events, by the UTC date on which they were received. Days may come whole or in parts.
 
-        Every event with a rating counts once, as one more rating. Days loaded before are skipped. A new
-        day that precedes a loaded one is refused, as it would change rows that are already delivered.
+        Every event with a rating counts once, as one more rating, however often it is given. An unknown event from
+        before the open day is refused, as it would change rows that are already final.
         """
         previous = self.days.latest()
-        loaded, load_no = (previous.notes["dates"], previous.notes["load_no"] + 1) if previous else ([], 0)
+        dated = events.dropna(subset="rating").withColumn("load_date", utc_date(F.unix_seconds("received_at")))
+        span = {"first": F.min("load_date"), "last": F.max("load_date")}
+        given, seen = materialize_and_measure(dated.select("load_date", "event_id", "movie_id", "rating"), **span)
+        unknown = given.dropDuplicates(["event_id"]).join(self._events(seen["first"] or date.max), "event_id", "anti")
+        fresh, seen = materialize_and_measure(unknown, **span)
+        if seen["first"] is None:
+            return
+        open_day = date.fromisoformat(previous.notes["open_day"]) if previous else seen["first"]
+        if seen["first"] < open_day:
+            raise ValueError(f"New events of {seen['first']} can't be loaded after {open_day}")
         if previous:
             self._carry_into_totals(previous)
-        additions = materialize(
-            events.where(F.col("rating").isNotNull())
-            .select("event_id", "movie_id", "rating", utc_date(F.unix_seconds("received_at")).alias("load_date"))
-            .where(~F.col("load_date").cast("string").isin(loaded))
-            .distinct()
-            .groupBy("load_date", "movie_id")
-            .agg(F.expr("count(*) AS n_new"), F.expr("sum(rating) AS total_new"))
+
+        effects = materialize(self._effects(stack(fresh, self._events(open_day))))
+        is_open = F.col("load_date") == seen["last"]
+        self.days.publish(
+            {"events": fresh, "effects": effects.where(~is_open), "open_effects": effects.where(is_open)},
+            {"open_day": seen["last"].isoformat(), "load_no": previous.notes["load_no"] + 1 if previous else 0},
         )
-        new_days = sorted(additions.groupBy("load_date").agg(F.sum("n_new"), F.sum("total_new")).collect())
-        dates = [day.load_date.isoformat() for day in new_days]
-        if loaded and dates and dates[0] < loaded[-1]:
-            raise ValueError(f"{dates[0]} can't be loaded after {loaded[-1]}")
-        if dates:
-            notes = {"dates": loaded + dates, "load_no": load_no}
-            self.days.publish({"effects": self._effects(additions, new_days)}, notes)
 
     def read(self) -> DataFrame:
         """Per loaded date and movie rated on it: that date's `mu`, and the movie's `n` and `effect`."""
-        paths = [f"{version.path}/effects" for version in self.days.versions()]
+        loads = list(self.days.versions())
+        paths = [f"{load.path}/effects" for load in loads] + [f"{load.path}/open_effects" for load in loads[:1]]
         return self.spark.read.schema(_DAY_SCHEMA).parquet(*paths)
 
+    def _events(self, since: date) -> DataFrame:
+        """The events loaded so far, from the day `since` on."""
+        recent = takewhile(lambda load: load.notes["open_day"] >= since.isoformat(), self.days.versions())
+        stored = self.spark.read.schema(_EVENT_SCHEMA).parquet(*(f"{load.path}/events" for load in recent))
+        return stored.where(F.col("load_date") >= since)
+
     def _carry_into_totals(self, load: Version) -> None:
-        """A load counts once it is published. The totals follow it just before they are next needed."""
+        """A load counts once it is published. The totals follow its closed days just before they are next needed."""
         if not self.totals.has_batch(load.notes["load_no"]):
             by_movie = load.table("effects").groupBy("movie_id")
             last = by_movie.agg(F.max("n").alias("n"), F.max_by("total", "load_date").alias("total"))
             self.totals.upsert(last, load.notes["load_no"])
 
-    def _effects(self, additions: DataFrame, new_days: list[Row]) -> DataFrame:
-        before = self.totals.read()
+    def _effects(self, events: DataFrame) -> DataFrame:
+        sums = [F.expr("count(*) AS n_new"), F.expr("sum(rating) AS total_new")]
+        additions, before = materialize(events.groupBy("load_date", "movie_id").agg(*sums)), self.totals.read()
         n, total = before.selectExpr("coalesce(sum(n), 0)", "coalesce(sum(total), 0)").first()
         means = []
-        for load_date, n_new, total_new in new_days:
+        for load_date, n_new, total_new in sorted(additions.groupBy("load_date").sum("n_new", "total_new").collect()):
             n, total = n + n_new, total + total_new
             means.append((load_date, total / n))
         so_far = Window.partitionBy("movie_id").orderBy("load_date")

@@ -46,6 +46,24 @@ def test_days_are_added_without_the_history_and_never_twice(spark, odd, folder):
     assert_same_rows(DailyEffects(folder).read(), run_sql(feeds.REFRESH_EFFECTS_DAILY_SQL, odd))
 
 
+@pytest.mark.parametrize("resumed_from", [-1, 2.5])
+def test_a_feed_cut_at_midday_is_completed_by_all_of_it_or_by_its_rest(spark, odd, folder, resumed_from):
+    history, feed = read_tables(spark, odd, "ratings", "rating_feed")
+    assert received(feed, 2, 2.5).dropna().count() * received(feed, 2.5, 3).dropna().count() > 0
+    daily = DailyEffects(folder)
+    daily.start_from(history)
+    daily.load(received(feed, -1, 2.5))
+    daily.load(received(feed, resumed_from, 999))
+    assert_same_rows(daily.read(), run_sql(feeds.REFRESH_EFFECTS_DAILY_SQL, odd))
+
+
+def test_a_closed_day_cannot_grow_unnoticed(spark, odd, folder):
+    (feed,) = read_tables(spark, odd, "rating_feed")
+    DailyEffects(folder).load(received(feed, 2.5, 4))
+    with pytest.raises(ValueError, match="2024-01-03 can't be loaded after 2024-01-04"):
+        DailyEffects(folder).load(received(feed, 2, 2.5).dropna().limit(1))
+
+
 def test_a_skipped_day_cannot_be_slipped_in_later(spark, odd, folder):
     (feed,) = read_tables(spark, odd, "rating_feed")
     DailyEffects(folder).load(received(feed, 2, 3))
