@@ -10,38 +10,59 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup, stack
 from halfstar.operators.ranking import number_rows
-from halfstar.operators.sizing import use_all_cores, with_known_size
-from halfstar.sources.archives import EXPORT_MEMBERS, Members, block_lines, unpack, unreadable_archives
-from halfstar.sources.lines import RATING_FIELDS, first_listings, parse_movie_lines, parse_rating_lines
-from halfstar.storage.publish import OutputFolder, Version
-from halfstar.storage.scratch import materialize, scratch_scope
+from halfstar.operators.sizing import use_all_cores
+from halfstar.sources.archives import EXPORT_MEMBERS, Members, block_lines, unpack
+from halfstar.sources.lines import MOVIE_FIELDS, RATING_FIELDS, first_listings, parse_movie_lines, parse_rating_lines
+from halfstar.storage.publish import OutputFolder, Table, Version
+from halfstar.storage.scratch import materialize, materialize_and_measure, scratch_scope
 
 log = logging.getLogger(__name__)
 
+# An archive's rows carry the load that read them, as a later load may read the same archive again.
+_READING = ["archive_id", "load_no"]
+_ARCHIVE = "archive_id: bigint, modified_at: timestamp, length: bigint, problem: string, load_no: int"
+
 
 @dataclass(frozen=True)
 class Export:
-    """Everything loaded into a folder so far. Each load holds the archives that were new at the time."""
+    """Everything loaded into a folder so far, newest load first.
+
+    Each load holds the archives that were new, changed or mended at the time, and lists the earlier readings of
+    them as `replaced`.
+    """
 
     loads: list[Version]
 
-    def table(self, name: str) -> DataFrame:
-        """`archives`, `ratings`, `movie_lines`, `rejected_lines` or `unreadable_archives` of all loads."""
-        first = self.loads[0]
-        return first.spark.read.schema(first.schemas[name]).parquet(*(f"{load.path}/{name}" for load in self.loads))
+    def ratings(self) -> DataFrame:
+        """The accepted rating lines as typed rows, with their `archive_id` and `load_no`."""
+        return self._current("rating_lines").where("problem IS NULL").select(*_READING, *RATING_FIELDS)
 
     def catalog(self) -> DataFrame:
         """One row per movie, from its first line by archive and position."""
-        return first_listings(self.table("movie_lines"), ["archive_id", "line_no"])
+        return first_listings(self._current("movie_lines"), ["archive_id", "line_no"])
 
     def quarantine(self) -> DataFrame:
         """Everything that was not loaded, with its origin and `problem`: single lines, and whole archives."""
-        return stack(self.table("rejected_lines"), self.table("unreadable_archives"))
+        lines = stack(self._current("rating_lines"), self._current("movie_lines"))
+        unreadable = self.archives().dropna(subset="problem").select("archive_id", "file_name", "problem")
+        return stack(rejected_rows(lines).drop("load_no"), unreadable)
+
+    def archives(self) -> DataFrame:
+        """One row per archive as it was last read, with its `problem` if it was unreadable."""
+        return self._current("archives")
 
     def load_names(self) -> list[str]:
         """What a result made from this export has to record in order to know later that it is current."""
         return [load.name for load in self.loads]
 
+    def without_replaced(self, rows: DataFrame) -> DataFrame:
+        """The rows that stem from the latest reading of their archive."""
+        replacing = [load for load in self.loads if load.row_counts["replaced"]]
+        return lookup(rows, _read_all(replacing, "replaced"), _READING, "anti") if replacing else rows
+
+    def _current(self, name: str) -> DataFrame:
+        return self.without_replaced(_read_all(self.loads, name))
+
 
 def load_rating_lines(lines: DataFrame, folder: OutputFolder) -> Version:
     """Publish the `accepted` lines as typed rows, and the `rejected` ones with their text and problem.
@@ -66,8 +87,9 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
 
 def extract_lines(archives: DataFrame, folder: OutputFolder, members: Members = EXPORT_MEMBERS) -> DataFrame:
     """The members' numbered lines. The archives that couldn't be read are published and logged."""
-    blocks = materialize(unpack(use_all_cores(archives), members))
-    _warn_of_unreadable(folder.publish({"unreadable_archives": unreadable_archives(blocks)}))
+    blocks, unreadable = unpack(use_all_cores(archives), members)
+    version = folder.publish({"unreadable_archives": unreadable})
+    _warn_of_unreadable(version.row_counts["unreadable_archives"], f"{version.path}/unreadable_archives")
     return block_lines(blocks)
 
 
@@ -76,49 +98,77 @@ def load_archives(archives: DataFrame, folder: OutputFolder, members: Members =
     """Load the archives that the folder doesn't hold yet, all in one step or not at all.
 
     `archives` is a table with `archive_id`, `file_name` and `zip_bytes`, or comes from `read_zip_files`.
-    A load lists its own archives, so no rerun can load one twice. Loads that looked for other member
-    names don't count, so a run with mistyped names can simply be repeated.
+    A load lists its own archives, so no rerun can load one twice. An archive that was unreadable is always tried
+    again, and a file whose length or time has changed keeps its id and replaces its earlier rows. Loads that
+    looked for other member names don't count, so a run with mistyped names can simply be repeated.
     """
-    earlier = Export([load for load in folder.versions() if load.notes == members._asdict()])
-    fresh = _not_yet_loaded(archives, earlier)
-    if earlier.loads and fresh.select("archive_id").isEmpty():
+    earlier = Export([load for load in folder.versions() if load.notes["members"] == list(members)])
+    due, seen = materialize_and_measure(_list_due(archives, earlier), n=F.count("*"), n_retries=F.count_if("is_retry"))
+    if earlier.loads and not seen["n"]:
+        return earlier
+    identity = _identity(archives)
+    fresh = lookup(archives.select(identity, "zip_bytes"), due, identity, "inner")
+    blocks, unreadable = unpack(use_all_cores(fresh), members)
+    if earlier.loads and seen["n"] == seen["n_retries"] == unreadable.count():
         return earlier
 
-    blocks = materialize(unpack(use_all_cores(fresh), members))
+    this_load = {"load_no": F.lit(len(earlier.loads))}
     rating_blocks, movie_blocks = (blocks.where(F.col("member_name") == member) for member in members)
-    ratings = materialize(_parse_compactly(block_lines(use_all_cores(rating_blocks))))
-    movie_lines = block_lines(movie_blocks)
-    movies = parse_movie_lines(movie_lines)
-    is_listing = F.col("movie_id").isNotNull()
-    rejected_movies = movies.where(~is_listing).select(*movie_lines.columns, F.lit("bad_id").alias("problem"))
-    load = folder.publish(
-        {
-            "archives": fresh.select("archive_id", "file_name"),
-            "ratings": accepted_rows(ratings).select("archive_id", *RATING_FIELDS),
-            "movie_lines": movies.where(is_listing).select("archive_id", "line_no", "raw_line"),
-            "rejected_lines": stack(rejected_rows(ratings), rejected_movies),
-            "unreadable_archives": unreadable_archives(blocks),
-        },
-        members._asdict(),
-    )
-    _warn_of_unreadable(load)
-    if not load.row_counts["ratings"]:
+    movie_lines = parse_movie_lines(block_lines(movie_blocks))
+    tables = {
+        "archives": due.drop("load_no", "is_retry").join(unreadable.drop("file_name"), "archive_id", "left"),
+        "rating_lines": _parse_compactly(block_lines(use_all_cores(rating_blocks))),
+        "movie_lines": movie_lines.withColumn("problem", F.when(F.isnull("movie_id"), "bad_id")).drop(*MOVIE_FIELDS),
+    }
+    measured = {
+        name: Table(rows.withColumns(this_load), measures={f"rejected_{name}": F.count("problem")})
+        for name, rows in tables.items()
+    }
+    load = folder.publish(measured | {"replaced": due.select(_READING).dropna()}, {"members": list(members)})
+    _warn_of_unreadable(load.notes["rejected_archives"], f"{load.path}/archives")
+    if load.row_counts["rating_lines"] == load.notes["rejected_rating_lines"]:
         log.warning("None of the new archives has ratings in a member named %s", members.ratings)
     return Export([load, *earlier.loads])
 
 
 def ingest(archives: DataFrame, folder: OutputFolder, members: Members = EXPORT_MEMBERS) -> DataFrame:
-    """Load new archives under `loads`, and publish all ratings with title and genres under `joined`.
+    """Load new archives under `loads`, and return all ratings with title and genres, as stored under `joined`.
 
-    The join is redone after every load, as a new archive may list movies that older ones rate.
+    Each run adds a version with just the new ratings, and the older ones of the movies whose listing has changed.
+    It names those movies as `relisted`, which voids their rows in the versions before it.
     """
     export = load_archives(archives, folder / "loads", members)
-    notes = {"loads": export.load_names()}
-    joined = (folder / "joined").latest()
-    if joined is None or joined.notes != notes:
-        rows = lookup(export.table("ratings"), export.catalog(), "movie_id")
-        joined = (folder / "joined").publish({"ratings": rows}, notes)
-    return joined.table("ratings")
+    steps = [step for step in (folder / "joined").versions() if step.notes["members"] == list(members)]
+    if (n_joined := steps[0].notes["n_loads"] if steps else 0) < len(export.loads):
+        steps.insert(0, _join_new_loads(export, n_joined, folder / "joined"))
+
+    rows = export.without_replaced(_read_all(steps, "ratings"))
+    if relisting := [step for step in steps if step.row_counts["relisted"]]:
+        changes = _read_all(relisting, "relisted").groupBy("movie_id").agg(F.max("as_of").alias("relisted_as_of"))
+        rows = lookup(rows, changes, "movie_id").where("as_of >= coalesce(relisted_as_of, 0)")
+    return rows.select("archive_id", *RATING_FIELDS, "title", "genres")
+
+
+@scratch_scope()
+def _join_new_loads(export: Export, n_joined: int, folder: OutputFolder) -> Version:
+    catalog, n_loads = materialize(export.catalog()), len(export.loads)
+    ratings, relisted = Export(export.loads[: n_loads - n_joined]).ratings(), catalog.select("movie_id").limit(0)
+    if n_joined:
+        before = Export(export.loads[-n_joined:])
+        listings = stack(catalog, before.catalog()).groupBy(*catalog.columns).count()
+        relisted, seen = materialize_and_measure(listings.where("count = 1").select("movie_id").distinct(), n=F.count("*"))
+        if seen["n"]:
+            ratings = stack(ratings, lookup(export.without_replaced(before.ratings()), relisted, "movie_id", "semi"))
+    tables = {"ratings": lookup(ratings, catalog, "movie_id"), "relisted": relisted}
+    return folder.publish(
+        {name: rows.withColumn("as_of", F.lit(n_loads)) for name, rows in tables.items()},
+        {"members": export.loads[0].notes["members"], "n_loads": n_loads},
+    )
+
+
+def _read_all(versions: list[Version], name: str) -> DataFrame:
+    reader = versions[0].spark.read.schema(versions[0].schemas[name])
+    return reader.parquet(*(f"{version.path}/{name}" for version in versions))
 
 
 def _parse_compactly(lines: DataFrame) -> DataFrame:
@@ -126,18 +176,35 @@ def _parse_compactly(lines: DataFrame) -> DataFrame:
     return parse_rating_lines(lines).withColumn("raw_line", F.when(F.col("problem").isNotNull(), F.col("raw_line")))
 
 
-def _not_yet_loaded(archives: DataFrame, earlier: Export) -> DataFrame:
-    """Loose files are known by their path, and get the next ids in the order in which they were saved."""
-    identity = "archive_id" if "archive_id" in archives.columns else "file_name"
-    fresh = lookup(archives, earlier.table("archives"), identity, "anti") if earlier.loads else archives
-    if identity == "archive_id":
-        return fresh
-    last_id = earlier.table("archives").agg(F.max("archive_id")).first()[0] if earlier.loads else None
-    places = number_rows(fresh.select("file_name", "modified_at"), ["modified_at", "file_name"])
-    ids = places.select("file_name", (F.col("place") + (last_id or 0)).alias("archive_id"))
-    return lookup(archives, with_known_size(ids), "file_name", "inner")
+def _identity(archives: DataFrame) -> str:
+    """A table's archives are known by their id, and loose files by their path."""
+    return "archive_id" if "archive_id" in archives.columns else "file_name"
+
+
+def _list_due(archives: DataFrame, earlier: Export) -> DataFrame:
+    """The archives to read, without their bytes. A known one has its last `load_no`, and `is_retry` if unchanged.
+
+    New files get the next ids in the order in which they were saved.
+    """
+    identity = _identity(archives)
+    stamp = ["modified_at", "length"] if identity == "file_name" else []
+    listed = archives.select(*dict.fromkeys([identity, "file_name"]), *stamp)
+    if earlier.loads:
+        known = earlier.archives().select(identity, F.struct("*").alias("known"))
+        listed = listed.join(known, identity, "left")
+    else:
+        listed = listed.withColumn("known", F.lit(None).cast(f"struct<{_ARCHIVE}>"))
+    is_unchanged = " AND ".join(["known IS NOT NULL", *(f"{name} <=> known.{name}" for name in stamp)])
+    due = listed.selectExpr("*", "known.load_no", f"{is_unchanged} AS is_retry").where(
+        "NOT is_retry OR known.problem IS NOT NULL"
+    )
+    if identity == "file_name":
+        last_id = earlier.archives().agg(F.max("archive_id")).first()[0] if earlier.loads else None
+        due = number_rows(due, [F.isnotnull("known"), "modified_at", "file_name"], "archive_id")
+        due = due.withColumn("archive_id", F.coalesce("known.archive_id", F.col("archive_id") + (last_id or 0)))
+    return due.drop("known")
 
 
-def _warn_of_unreadable(version: Version) -> None:
-    if count := version.row_counts["unreadable_archives"]:
-        log.warning("%d archives could not be read; see %s/unreadable_archives", count, version.path)
+def _warn_of_unreadable(count: int, path: str) -> None:
+    if count:
+        log.warning("%d archives could not be read; see %s", count, path)

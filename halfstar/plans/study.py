@@ -78,7 +78,7 @@ class Study:
         """Load any new archives, and bring the catalog and the split up to date."""
         export = load_archives(archives, folder / "loads", members)
         stages = Stages(folder, {"loads": export.load_names(), "seed": seed})
-        ratings = export.table("ratings").select(*RATING_FIELDS)
+        ratings = export.ratings().select(*RATING_FIELDS)
         catalog, split = run_together(
             folder.spark,
             lambda: stages.run("catalog", lambda into: into.publish({"movies": export.catalog()})).current(),

@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from typing import IO, NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.session import ship_with_tasks
+from halfstar.operators.joins import lookup, stack
+from halfstar.operators.sizing import with_known_size
+from halfstar.session import local_table, ship_with_tasks
+from halfstar.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -55,18 +59,29 @@ class Members(NamedTuple):
 EXPORT_MEMBERS = Members()
 
 
+class Unpacked(NamedTuple):
+    """The `blocks` of lines of the intact archives, and the `unreadable` archives with their `problem`."""
+
+    blocks: DataFrame
+    unreadable: DataFrame
+
+
 def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `*.zip` files under a folder as `file_name` (the full path), `modified_at` and `zip_bytes`."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.zip", recursiveFileLookup=True)
-    return reader.load(folder).selectExpr(
-        "path AS file_name", "modificationTime AS modified_at", "content AS zip_bytes"
-    )
+    """The `*.zip` files under a folder as `file_name` (the full path), `modified_at`, `length` and `zip_bytes`.
+
+    Spark's reader takes files of up to 2 GB. It skips empty ones, so those are added from its listing, without a time.
+    """
+    stored = spark.read.format("binaryFile").options(pathGlobFilter="*.zip", recursiveFileLookup=True).load(folder)
+    read = stored.selectExpr("path AS file_name", "modificationTime AS modified_at", "length", "content AS zip_bytes")
+    listed = [(unquote(uri).replace(":///", ":/", 1), 0, b"") for uri in stored.inputFiles()]
+    as_if_empty = local_table(spark, listed, "file_name string, length bigint, zip_bytes binary")
+    return stack(read, materialize(as_if_empty.join(read.select("file_name"), "file_name", "anti")))
 
 
-def unpack(archives: DataFrame, members: Sequence[str] = EXPORT_MEMBERS) -> DataFrame:
-    """Inflate the named members of each archive into blocks of lines, shaped as `BLOCK_SCHEMA`.
+def unpack(archives: DataFrame, members: Sequence[str] = EXPORT_MEMBERS) -> Unpacked:
+    """Inflate the named members of each archive, once, into stored blocks of lines.
 
-    An archive that is null or not an intact zip gives no text at all, but one row with its `problem`.
+    An archive that is null or not an intact zip gives no block at all, even if the damage shows only at its end.
     """
     schema, block_bytes = to_arrow_schema(StructType.fromDDL(BLOCK_SCHEMA)), BLOCK_BYTES
 
@@ -85,7 +100,9 @@ def unpack(archives: DataFrame, members: Sequence[str] = EXPORT_MEMBERS) -> Data
                         pending, size = [], 0
             yield to_batch(pending)
 
-    return archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(inflate, BLOCK_SCHEMA)
+    found = materialize(archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(inflate, BLOCK_SCHEMA))
+    unreadable = with_known_size(found.dropna(subset="problem").select("archive_id", "file_name", "problem"))
+    return Unpacked(lookup(found.drop("problem"), unreadable.select("archive_id"), "archive_id", "anti"), unreadable)
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:
@@ -95,32 +112,21 @@ def block_lines(blocks: DataFrame) -> DataFrame:
     return lines.select(*origin, (F.col("first_line_no") + F.col("at")).alias("line_no"), "raw_line")
 
 
-def unreadable_archives(blocks: DataFrame) -> DataFrame:
-    """The archives that could not be read, with the reason."""
-    return blocks.where(F.col("problem").isNotNull()).select("archive_id", "file_name", "problem")
-
-
 def _read_archive(content: bytes | None, members: Sequence[str], block_bytes: int) -> Iterator[tuple]:
-    if problem := _find_damage(content):
-        yield None, None, None, problem
+    """The blocks of the wanted members, and last any problem. Other members are read just for their checksums."""
+    if not content:
+        yield None, None, None, "no content"
         return
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for member in sorted(set(members).intersection(archive.namelist())):
-            with archive.open(member) as stream:
-                for line_no, text in _read_blocks(stream, block_bytes):
-                    yield member, line_no, text, None
-
-
-def _find_damage(content: bytes | None) -> str | None:
-    """Check every member against its checksum before any line is passed on."""
-    if content is None:
-        return "no content"
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            damaged = archive.testzip()
+            for member in dict.fromkeys(archive.namelist()):
+                with archive.open(member) as stream:
+                    if member in members:
+                        yield from ((member, *block, None) for block in _read_blocks(stream, block_bytes))
+                    while stream.read(_BATCH_BYTES):
+                        continue
     except _UNREADABLE as error:
-        return f"not a readable zip: {error}"
-    return None if damaged is None else f"damaged member: {damaged}"
+        yield None, None, None, f"not a readable zip: {error}"
 
 
 def _read_blocks(stream: IO[bytes], block_bytes: int) -> Iterator[tuple[int, str]]:

@@ -17,6 +17,7 @@ _RATING = r" *[0-9]+(?:\.[0-9]+)? *"
 _TIME = r" *(?:[0-9]{1,18} *)?"
 
 RATING_FIELDS = {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "ts": "bigint"}
+MOVIE_FIELDS = ("movie_id", "title", "genres")
 
 _LINE_COLUMNS = ("_metadata.file_name AS file_name", "value AS raw_line")
 

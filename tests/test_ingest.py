@@ -5,6 +5,7 @@ import os
 import re
 import zipfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -47,7 +48,7 @@ def test_ingestion_matches_parsing_by_hand(spark, data, folder):
 
     assert Counter(rows(ingestion.ingest_archives(spark, data, folder.path))) == expected
     counts = (folder / "loads").current().row_counts
-    assert counts["ratings"] + counts["movie_lines"] + counts["rejected_lines"] == len(lines)
+    assert counts["rating_lines"] + counts["movie_lines"] == len(lines)
 
 
 def test_the_quarantine_names_the_origin_of_everything_left_out(spark, odd):
@@ -64,7 +65,7 @@ def test_line_endings_wherever_blocks_are_cut(table, monkeypatch, block_bytes):
     monkeypatch.setattr(archives, "BLOCK_BYTES", block_bytes)
     cases = {"": [], "\n": [""], "é🎬\r\n\r\nb\rc\n\n": ["é🎬", "", "b\rc", ""], "a\r\r\n b\r": ["a\r", " b\r"]}
     zips = table("export_archives", [(index, "a.zip", zip_bytes({RATINGS: text})) for index, text in enumerate(cases)])
-    found = archives.block_lines(archives.unpack(zips)).select("archive_id", "line_no", "raw_line")
+    found = archives.block_lines(archives.unpack(zips).blocks).select("archive_id", "line_no", "raw_line")
     assert rows(found) == [(index, *line) for index, lines in enumerate(cases.values()) for line in enumerate(lines, 1)]
 
 
@@ -91,19 +92,29 @@ def test_no_archive_is_loaded_twice_across_stops_and_reruns(spark, odd, folder):
 
 def test_a_run_with_wrong_member_names_warns_and_can_be_repeated(table, folder, caplog):
     zips = table("export_archives", [(1, "a.zip", zip_bytes({"data/stars.dat": "1::2::3::4"}))])
-    assert ingest.load_archives(zips, folder).table("ratings").count() == 0
+    assert ingest.load_archives(zips, folder).ratings().count() == 0
     assert f"named {RATINGS}" in caplog.text
-    assert ingest.load_archives(zips, folder, archives.Members("data/stars.dat")).table("ratings").count() == 1
+    assert ingest.load_archives(zips, folder, archives.Members("data/stars.dat")).ratings().count() == 1
 
 
-def test_zip_files_are_numbered_in_the_order_of_their_arrival(spark, tmp_path, folder):
-    def save(name, second, members):
-        (tmp_path / name).write_bytes(zip_bytes(members))
+@pytest.fixture
+def save(tmp_path):
+    """Saves a zip file, given as its members or its bytes, as of some second."""
+
+    def write(name, second, content):
+        (tmp_path / name).write_bytes(content if isinstance(content, bytes) else zip_bytes(content))
         os.utime(tmp_path / name, (second, second))
 
-    def run():
-        return rows(ingest.ingest(archives.read_zip_files(spark, str(tmp_path)), folder))
+    return write
+
+
+@pytest.fixture
+def run(spark, tmp_path, folder):
+    """Ingests the saved zip files."""
+    return lambda: rows(ingest.ingest(archives.read_zip_files(spark, str(tmp_path)), folder))
+
 
+def test_zip_files_are_numbered_in_the_order_of_their_arrival(save, run):
     save("z.zip", 100, {RATINGS: "1::5::4::9"})
     save("y y.zip", 200, {RATINGS: "2::5::3::"})
     assert run() == [(1, 1, 5, 4.0, 9, None, None), (2, 2, 5, 3.0, None, None, None)]
@@ -111,6 +122,46 @@ def test_zip_files_are_numbered_in_the_order_of_their_arrival(spark, tmp_path, f
     assert [(row[0], row[1], row[-1]) for row in run()] == [(1, 1, "War"), (2, 2, "War"), (3, 3, "War")]
 
 
+def test_a_mended_or_changed_file_counts_exactly_once(spark, tmp_path, folder, save, run):
+    def quarantined():
+        export = ingest.load_archives(archives.read_zip_files(spark, str(tmp_path)), folder / "loads")
+        return sorted(Path(row.file_name).name for row in export.quarantine().collect()), len(export.loads)
+
+    whole = zip_bytes({RATINGS: "2::5::3::\n3::5::3::\nheader"})
+    save("a.zip", 100, {RATINGS: "1::5::4::9"})
+    save("b.zip", 200, whole[:40])
+    save("é 100%+.zip", 300, b"")
+    assert [row[1] for row in run()] == [1]
+    assert quarantined() == (["b.zip", "é 100%+.zip"], 1)
+
+    save("b.zip", 400, whole)
+    save("a.zip", 500, {RATINGS: "4::5::4::9"})
+    assert [row[1] for row in run()] == [4, 2, 3]
+    assert quarantined() == (["b.zip", "é 100%+.zip"], 2)
+
+
+def test_an_unreadable_row_of_a_table_is_tried_again(table, folder):
+    for content, n_ratings in ((None, 0), (zip_bytes({RATINGS: "1::2::3::4"}), 1)):
+        export = ingest.load_archives(table("export_archives", [(1, "a.zip", content)]), folder)
+        assert (export.ratings().count(), export.quarantine().count()) == (n_ratings, 1 - n_ratings)
+
+
+def test_a_new_archive_rejoins_only_the_movies_whose_listing_it_changes(folder, save, run):
+    def joined_files():
+        return {path: path.stat().st_mtime_ns for path in Path(folder.path).glob("joined/*/ratings/*.parquet")}
+
+    save("a.zip", 100, {RATINGS: "1::5::4::\n1::6::4::\n1::7::4::\n2::5::4::", MOVIES: "5::Five::War"})
+    run()
+    before = joined_files()
+    save("b.zip", 200, {RATINGS: "3::5::1::", MOVIES: "5::Too late::Noir\n6::Six::Drama"})
+    assert [row[-1] for row in run()] == ["War", "Drama", None, "War", "War"]
+    assert rows((folder / "joined").current().table("ratings").select("user_id", "movie_id")) == [(1, 6), (3, 5)]
+    assert before.items() < joined_files().items()
+
+    save("b.zip", 300, {MOVIES: "7::Seven::Crime"})
+    assert [row[-1] for row in run()] == ["War", None, "Crime", "War"]
+
+
 def test_the_first_problem_of_a_line_is_named(table):
     cases = {" ": "blank", "x::2": "field_count", "x::2::y::z": "bad_id", "1::2::y::z": "bad_rating"}
     cases |= {"1::2::3::4\n": "bad_ts", " 1 ::02::3.50:: ": None}

@@ -63,6 +63,11 @@ def test_archives_to_predictions_returns_every_rating_once(spark, sample, folder
     assert_same_rows(predicted, run_sql(effects.FINAL_PREDICTIONS_SQL, as_data_folder(folder, tmp_path)))
 
 
+def test_the_study_of_a_table_of_archives_returns_the_leaderboard_of_its_split(spark, odd, folder, tmp_path):
+    board = ingestion.archives_to_study_results(spark, odd, folder.path).drop("method", "grain")
+    assert_same_rows(board, run_sql(tuning.MODEL_LEADERBOARD_SQL, as_data_folder(folder, tmp_path)))
+
+
 def test_a_stage_runs_again_when_its_input_has_changed(folder):
     runs = []
 
