@@ -2,87 +2,32 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup, stack
-from halfstar.session import ship_with_tasks
-from halfstar.storage.scratch import materialize, materialize_and_measure, release
-
-ship_with_tasks(__name__)
-
-LAST_LINKS = 100_000
+from halfstar.operators.components import connected_components
+from halfstar.operators.joins import lookup
+from halfstar.storage.scratch import materialize
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
     """Per connected group: its smallest movie as `component_id`, `n_users`, `n_movies` and `n_ratings`.
 
-    The graph is contracted until no link is left. First every user merges into their most rated movie.
-    Then every node merges into the highest-ranking of itself and its neighbors, and takes its totals
-    along. Large nodes rank first, so a hub absorbs all its neighbors at once. A fresh hash ranks nodes of
-    like size, so even a long chain shrinks by a constant share per pass. Once at most `LAST_LINKS` links
-    remain, one task settles them, which saves the many passes of the tail.
+    Every user first merges into their most rated movie, which leaves a far smaller graph of movies to contract.
     """
     rows = ratings.selectExpr("user_id", "movie_id AS node")
     movies = materialize(rows.groupBy("node").agg(F.expr("count(*) AS n_ratings")))
     homes = materialize(lookup(rows, movies, "node").groupBy("user_id").agg(F.expr("max_by(node, n_ratings) AS home")))
-    nodes = _add_up(
-        stack(
-            movies.selectExpr("node", "node AS component_id", "0L AS n_users", "1L AS n_movies", "n_ratings"),
-            homes.selectExpr("home AS node", "1L AS n_users"),
+    components = connected_components(lookup(rows, homes, "user_id").selectExpr("node AS a", "home AS b"))
+    return (
+        movies.join(homes.groupBy(F.col("home").alias("node")).count(), "node", "left")
+        .join(components, "node", "left")
+        .groupBy(F.coalesce("component", "node").alias("component"))
+        .agg(
+            F.expr("min(node) AS component_id"),
+            F.expr("sum(count) AS n_users"),
+            F.expr("count(*) AS n_movies"),
+            F.expr("sum(n_ratings) AS n_ratings"),
         )
+        .drop("component")
     )
-    pending, spent = lookup(rows, homes, "user_id").selectExpr("node AS a", "home AS b"), [movies, homes]
-    for salt in itertools.count():
-        distinct = pending.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        links, seen = materialize_and_measure(distinct, n=F.count("*"))
-        if seen["n"] <= LAST_LINKS:
-            roots = links.repartition(1).mapInArrow(_find_roots, "node bigint, root bigint")
-            settled = nodes.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
-            return _add_up(settled).drop("node")
-        merges = materialize(_choose_targets(nodes, links, salt))
-        release(*spent)
-        nodes = _add_up(merges.withColumn("node", F.col("target")))
-        pending, spent = links, [links, merges]
-        for end in ("a", "b"):
-            moved = lookup(pending, merges.selectExpr(f"node AS {end}", "target"), end, keys_as_in=links)
-            pending = moved.drop(end).withColumnRenamed("target", end)
-
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("n_users", "n_movies", "n_ratings"))
-    return parts.groupBy("node").agg(F.min("component_id").alias("component_id"), *sums)
-
-
-def _choose_targets(nodes: DataFrame, links: DataFrame, salt: int) -> DataFrame:
-    rank = f"shiftleft(floor(log2(n_ratings)), 56) | shiftrightunsigned(xxhash64(node, {salt}), 8) AS rank"
-    ranked = nodes.selectExpr("*", rank)
-    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)")
-    best = (
-        lookup(both_ways, ranked.selectExpr("node AS neighbor", "rank"), "neighbor")
-        .groupBy("node")
-        .agg(F.expr("max_by(neighbor, rank) AS neighbor"), F.expr("max(rank) AS neighbor_rank"))
-    )
-    target = "IF(neighbor_rank > rank, neighbor, node) AS target"
-    return ranked.join(best, "node", "left").selectExpr(*nodes.columns, target)
-
-
-def _find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find with path halving."""
-    parents = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            parents[root(a)] = root(b)
-    nodes = list(parents)
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "root": pa.array(map(root, nodes), pa.int64())})

@@ -2,51 +2,41 @@
 
 from __future__ import annotations
 
-import itertools
-import math
-from collections import defaultdict
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.components import connected_components
 from halfstar.operators.joins import lookup, stack
-from halfstar.operators.sizing import with_known_size
 from halfstar.session import ship_with_tasks
 from halfstar.storage.scratch import materialize, materialize_and_measure, release
 
 ship_with_tasks(__name__)
 
-PLAIN_PASSES = 5
-LINKS_PER_SHARD = 500_000
+LINKS_PER_SHARD = 2_000_000
 
-_SIDES = (("user", "movie"), ("movie", "user"))
+_KINDS = ("user", "movie")
 
 
-def dense_core(ratings: DataFrame, min_links: int = 5) -> DataFrame:
+def dense_core(ratings: DataFrame, min_links: int = 5, links_per_shard: int = LINKS_PER_SHARD) -> DataFrame:
     """`kind`, `id` and `n_links` of the largest set in which everyone has `min_links` links inside it.
 
-    Each pass removes those with too few links and lowers their counterparts' counts. The links are only
-    scanned, never rewritten. Real data settles in a few passes. If it doesn't, removals are setting each
-    other off in long chains, and the later passes follow many steps of them at once.
+    Each pass removes those with too few links, and everyone whom that is sure to bring down, along with their
+    links. Such chains of removals are followed through the fringe, the members who are near the minimum. The
+    fringe widens from pass to pass, so that chains through better connected members are soon followed too.
     """
-    links = materialize(ratings.select("user_id", "movie_id").distinct())
-    counts = stack(*(_count_links(links, kind) for kind, _ in _SIDES))
-    is_weak, fringe_limit, spent = F.col("n_links") < min_links, 2 * min_links, []
-    for finished_passes in itertools.count():
-        members, seen = materialize_and_measure(counts, n_weak=F.count_if(is_weak))
-        release(*spent)
+    links, fringe_limit = materialize(ratings.select("user_id", "movie_id").distinct()), 2.0 * min_links
+    while True:
+        counts = stack(*(_count_links(links, kind) for kind in _KINDS))
+        members, seen = materialize_and_measure(counts, n_weak=F.count_if(F.col("n_links") < min_links))
         if not seen["n_weak"]:
             release(links)
             return members
-        if finished_passes < PLAIN_PASSES:
-            leaving, staying = with_known_size(members.where(is_weak)), members.where(~is_weak)
-        else:
-            leaving, fringe_size = _follow_chains(links, members, min_links, fringe_limit)
-            staying = lookup(members, leaving, ["kind", "id"], "anti")
-            if 4 * max(fringe_size, fringe_limit) < LINKS_PER_SHARD:
-                fringe_limit *= 2
-        counts, spent = _lower_counts(staying, leaving, links), [members, leaving]
+        leaving = _find_leaving(links, members.where(F.col("n_links") < fringe_limit), min_links, links_per_shard)
+        spent, links = [links, members, leaving], materialize(_join_both_ends(links, leaving, "anti"))
+        release(*spent)
+        fringe_limit *= 2
 
 
 def _count_links(links: DataFrame, kind: str) -> DataFrame:
@@ -54,60 +44,54 @@ def _count_links(links: DataFrame, kind: str) -> DataFrame:
     return counted.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS id", "count AS n_links")
 
 
-def _side(members: DataFrame, kind: str) -> DataFrame:
-    """The members of one kind, with their columns named after it."""
-    names = {"id": f"{kind}_id", "n_links": f"{kind}_links"}
-    return members.where(F.col("kind") == kind).drop("kind").withColumnsRenamed(names)
-
-
-def _lower_counts(staying: DataFrame, leaving: DataFrame, links: DataFrame) -> DataFrame:
-    """Everyone leaves only once, so each link is taken off its other end exactly once."""
-    losses = stack(
-        *(_count_links(lookup(links, _side(leaving, kind), f"{kind}_id", "semi"), other) for kind, other in _SIDES)
-    )
-    return (
-        stack(staying, losses.withColumnRenamed("n_links", "n_lost"))
-        .groupBy("kind", "id")
-        .agg(F.expr("sum(n_links) - coalesce(sum(n_lost), 0) AS n_links"))
-        .dropna(subset="n_links")
-    )
+def _join_both_ends(links: DataFrame, members: DataFrame, how: str) -> DataFrame:
+    joined = links
+    for kind in _KINDS:
+        names = {"id": f"{kind}_id", "n_links": f"{kind}_links"}
+        side = members.where(F.col("kind") == kind).drop("kind").withColumnsRenamed(names)
+        joined = lookup(joined, side, f"{kind}_id", how, keys_as_in=links)
+    return joined
 
 
-def _follow_chains(links: DataFrame, members: DataFrame, min_links: int, fringe_limit: int) -> tuple[DataFrame, int]:
-    """Everyone who is sure to leave, and the number of links that were examined for it.
+def _find_leaving(links: DataFrame, fringe: DataFrame, min_links: int, links_per_shard: int) -> DataFrame:
+    """`kind` and `id` of the members of the fringe who can't be in the core.
 
-    The links among members with under `fringe_limit` links are cut into shards of bounded size. A shard
-    takes all links outside it to be safe, so whoever falls short even then can't be in the core.
+    A connected piece of the fringe stays in one shard, so no chain is cut unless its piece overfills a shard. A
+    shard takes all links outside it to be safe, so whoever falls short even then has to leave.
     """
-    near_limit = members.where(F.col("n_links") < fringe_limit)
-    fringe = links
-    for kind, _ in _SIDES:
-        fringe = lookup(fringe, _side(near_limit, kind), f"{kind}_id", "inner", keys_as_in=links)
-    fringe, seen = materialize_and_measure(fringe, size=F.count("*"))
+    inside, seen = materialize_and_measure(_join_both_ends(links, fringe, "inner"), n=F.count("*"))
+    homes = materialize(inside.groupBy("user_id").agg(F.min("movie_id").alias("home")))
+    pieces = connected_components(lookup(inside, homes, "user_id").selectExpr("movie_id AS a", "home AS b"))
+    placed = lookup(inside, pieces.toDF("movie_id", "piece"), "movie_id")
+    placed = placed.withColumn("piece", F.coalesce("piece", "movie_id"))
+    cuts = placed.groupBy("piece").agg(F.ceil(F.count("*") / links_per_shard).alias("n_cuts")).where("n_cuts > 1")
+    part = F.xxhash64("piece", F.pmod(F.xxhash64("user_id"), "n_cuts"))
+    shards = lookup(placed, cuts, "piece").withColumn("shard", F.pmod(part, F.lit(1 + seen["n"] // links_per_shard)))
 
     def unravel(shard: pa.Table) -> pa.Table:
         return _unravel(shard, min_links)
 
-    n_shards = max(1, math.ceil(seen["size"] / LINKS_PER_SHARD))
-    shards = fringe.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(n_shards))).groupBy("shard")
-    weak = members.where(F.col("n_links") < min_links).select("kind", "id")
-    leaving = materialize(stack(weak, shards.applyInArrow(unravel, "kind string, id bigint")).distinct())
-    release(fringe)
-    return leaving, seen["size"]
+    weak = fringe.where(F.col("n_links") < min_links).select("kind", "id")
+    leaving = materialize(stack(weak, shards.groupBy("shard").applyInArrow(unravel, "kind string, id bigint")))
+    release(inside, homes, pieces)
+    return leaving
 
 
 def _unravel(shard: pa.Table, min_links: int) -> pa.Table:
-    n_links, counterparts = {}, defaultdict(list)
-    for link in shard.to_pylist():
-        for kind, other in _SIDES:
-            member = (kind, link[f"{kind}_id"])
-            n_links[member] = link[f"{kind}_links"]
-            counterparts[member].append((other, link[f"{other}_id"]))
-    leaving = [member for member, count in n_links.items() if count < min_links]
-    for member in leaving:
-        for counterpart in counterparts[member]:
-            n_links[counterpart] -= 1
-            if n_links[counterpart] == min_links - 1:
-                leaving.append(counterpart)
-    schema = pa.schema({"kind": pa.string(), "id": pa.int64()})
-    return pa.Table.from_pylist([{"kind": kind, "id": member_id} for kind, member_id in leaving], schema)
+    """Remove the shard's weak members wave by wave, and return all that went."""
+    (users, user_nos), (movies, movie_nos) = (np.unique(shard[f"{kind}_id"], return_inverse=True) for kind in _KINDS)
+    ends = np.concatenate([user_nos, len(users) + movie_nos])
+    n_links = np.empty(len(users) + len(movies), np.int64)
+    n_links[ends] = np.concatenate([shard[f"{kind}_links"] for kind in _KINDS])
+    counterparts, sizes = np.roll(ends, len(shard))[np.argsort(ends)], np.bincount(ends)
+    stops, has_left = np.cumsum(sizes), n_links < min_links
+    wave = np.flatnonzero(has_left)
+    while len(wave):
+        reached = np.cumsum(sizes[wave])
+        places = np.arange(reached[-1]) + np.repeat(stops[wave] - reached, sizes[wave])
+        touched, losses = np.unique(counterparts[places], return_counts=True)
+        n_links[touched] -= losses
+        wave = touched[(n_links[touched] < min_links) & ~has_left[touched]]
+        has_left[wave] = True
+    members = pa.table({"kind": np.repeat(_KINDS, [len(users), len(movies)]), "id": np.concatenate([users, movies])})
+    return members.filter(has_left)

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
+from halfstar.session import local_table
 from halfstar.storage.scratch import materialize, materialize_and_measure, release
 
 _PASSES_PER_ORDER = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """`node` and `component` for every node that `links` (columns `a` and `b`) tie to another one.
+    """`node` and `component` for every node that `links` (`a` and `b`, both bigint) tie to another one.
 
     A component is named after one of its nodes. In each pass every node merges into the first of itself and its
     neighbors in a hashed order, until no link is left. An order lasts a few passes, so that a hub gathers all its
@@ -27,17 +28,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         release(*spent)
         if not seen["n"]:
             break
-        first = f"min_by(neighbor, xxhash64({finished_passes // _PASSES_PER_ORDER}, neighbor)) AS target"
+        first = f"min_by(neighbor, xxhash64({finished_passes // _PASSES_PER_ORDER}, neighbor)) AS component"
         around = remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbor)")
         history.append(materialize(around.groupBy("node").agg(F.expr(first))))
         pending, spent = remaining, [remaining]
         for end in ("a", "b"):
             moved = lookup(pending, history[-1].withColumnRenamed("node", end), end, keys_as_in=remaining)
-            pending = moved.drop(end).withColumnRenamed("target", end)
+            pending = moved.drop(end).withColumnRenamed("component", end)
 
-    named = history.pop() if history else remaining
+    named = history.pop() if history else local_table(links.sparkSession, [], "node bigint, component bigint")
     for merges in reversed(history):
-        followed = lookup(merges, named.toDF("target", "component"), "target")
-        spent, named = [named, merges], materialize(followed.selectExpr("node", "coalesce(component, target) AS target"))
-        release(*spent)
-    return named.toDF("node", "component")
+        followed = lookup(merges, named.toDF("component", "final"), "component")
+        later, named = named, materialize(followed.selectExpr("node", "coalesce(final, component) AS component"))
+        release(later, merges)
+    release(remaining)
+    return named

@@ -1,6 +1,7 @@
 """The dense core and the connected groups against direct computation."""
 
 from collections import Counter
+from unittest import mock
 
 import pytest
 
@@ -53,11 +54,18 @@ def test_a_chain_of_a_thousand_removals_is_followed_to_its_end(as_ratings):
     assert rows(support.dense_core(as_ratings(links), 2)) == core_by_hand(links, 2) != []
 
 
-def test_following_chains_in_many_shards_removes_nobody_wrongly(as_ratings, odd, monkeypatch):
-    monkeypatch.setattr(support, "PLAIN_PASSES", 0)
-    monkeypatch.setattr(support, "LINKS_PER_SHARD", 40)
+def test_a_long_band_of_well_linked_members_unravels_in_one_pass(as_ratings):
+    """Everyone inside the band has eight links, and falls short of five only through the removals before them."""
+    band = [(step, step + side) for step in range(300) for side in range(8)]
+    clique = [(-user, -movie) for user in range(1, 6) for movie in range(1, 6)]
+    with mock.patch.object(support, "_find_leaving", wraps=support._find_leaving) as passes:
+        assert rows(support.dense_core(as_ratings(band + clique))) == core_by_hand(clique, 5)
+    assert passes.call_count == 1
+
+
+def test_following_chains_in_many_shards_removes_nobody_wrongly(as_ratings, odd):
     links = links_of(odd)
-    assert rows(support.dense_core(as_ratings(links), 7)) == core_by_hand(links, 7) != []
+    assert rows(support.dense_core(as_ratings(links), 7, links_per_shard=40)) == core_by_hand(links, 7) != []
 
 
 def test_the_core_may_be_empty(as_ratings):
@@ -68,8 +76,6 @@ def test_components(spark, data):
     assert rows(profiling.rating_components(spark, data)) == components_by_hand(links_of(data))
 
 
-@pytest.mark.parametrize("last_links", [0, 20])
-def test_contraction_alone_settles_long_chains(as_ratings, monkeypatch, last_links):
-    monkeypatch.setattr(components, "LAST_LINKS", last_links)
+def test_contraction_settles_long_chains(as_ratings):
     links = [*chain(0, 80), *chain(200, 30), (500, 600), (500, 600), (600, 500)]
     assert rows(components.rating_components(as_ratings(links))) == components_by_hand(links)
