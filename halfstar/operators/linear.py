@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
-from halfstar.session import local_table
+from halfstar.operators.ranking import number_rows
+from halfstar.session import ship_with_tasks
 from halfstar.storage.scratch import materialize, materialize_and_measure, release
 
-# Up to this many features the normal equations, at most 8 MB, are collected and solved directly.
-MAX_DIRECT_FEATURES = 1_000
+ship_with_tasks(__name__)
+
+FEATURES_PER_BLOCK = 512
 
 
 @dataclass(frozen=True)
@@ -28,21 +33,33 @@ class Solution:
 
 
 def conjugate_gradient(
-    system: DataFrame, multiply: Callable[[DataFrame], DataFrame], tolerance: float, max_iterations: int = 1_000
+    system: DataFrame,
+    multiply: Callable[[DataFrame], DataFrame],
+    tolerance: float,
+    max_iterations: int | None = 1_000,
+    precondition: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Solution:
-    """Solve a symmetric positive definite system by diagonally preconditioned conjugate gradients.
+    """Solve a symmetric positive definite system by preconditioned conjugate gradients.
 
     `system` has one row per unknown: `key`, `rhs`, the matrix's `diagonal`, and a positive `scale`.
-    `multiply` applies the matrix to a vector (`key`, `value`) and returns (`key`, `product`). The solver
-    stops once no residual exceeds `tolerance * scale`, and raises rather than return anything less exact.
+    `multiply` applies the matrix to a vector (`key`, `value`) and returns (`key`, `product`). `precondition`
+    does the same with an approximate inverse, by default that of the diagonal. The solver stops once no
+    residual exceeds `tolerance * scale`, and raises rather than return anything less exact.
     """
-    left, direction = F.col("_residual"), F.col("_direction")
+    left, direction, correction = F.col("_residual"), F.col("_direction"), F.col("_correction")
+
+    def with_correction(rows: DataFrame) -> DataFrame:
+        if precondition is None:
+            return rows.withColumn("_correction", left / F.col("diagonal"))
+        corrections = precondition(rows.select("key", left.alias("value"))).withColumnRenamed("product", "_correction")
+        return rows.drop("_correction").join(corrections, "key")
+
     progress = {
-        "energy": F.sum(left * left / F.col("diagonal")),
+        "energy": F.sum(left * correction),
         "residual": F.coalesce(F.max(F.abs(left) / F.col("scale")), F.lit(0.0)),
     }
-    start = {"value": F.lit(0.0), "_residual": F.col("rhs"), "_direction": F.col("rhs") / F.col("diagonal")}
-    stored, now = materialize_and_measure(system.withColumns(start), **progress)
+    start = with_correction(system.withColumns({"value": F.lit(0.0), "_residual": F.col("rhs")}))
+    stored, now = materialize_and_measure(start.withColumn("_direction", correction), **progress)
     state, iterations, last_change = stored, 0, 0.0
     while now["residual"] > tolerance:
         if iterations == max_iterations:
@@ -55,59 +72,56 @@ def conjugate_gradient(
         )
         release(previous)
         length = now["energy"] / step["curvature"]
-        moved = stored.withColumns(
-            {"value": F.col("value") + length * direction, "_residual": left - length * F.col("product")}
-        ).drop("product")
+        changes = {"value": F.col("value") + length * direction, "_residual": left - length * F.col("product")}
+        moved = with_correction(stored.withColumns(changes).drop("product"))
         after = moved.agg(*(measure.alias(name) for name, measure in progress.items())).first()
         carried = after["energy"] / now["energy"]
-        state = moved.withColumn("_direction", left / F.col("diagonal") + carried * direction)
+        state = moved.withColumn("_direction", correction + carried * direction)
         now, iterations, last_change = after, iterations + 1, length * step["longest"]
-    return Solution(state.drop("_residual", "_direction"), iterations, last_change, now["residual"])
+    return Solution(state.drop("_residual", "_direction", "_correction"), iterations, last_change, now["residual"])
 
 
-def ridge(examples: DataFrame, penalty: float) -> DataFrame:
+def ridge(examples: DataFrame, penalty: float, features_per_block: int = FEATURES_PER_BLOCK) -> DataFrame:
     """The `weight` per `feature` that minimizes squared error plus `penalty` times the squared weights.
 
     A row of `examples` stands for `n` observations whose targets add up to `total` and that share the
     sparse inputs `terms`, an array of (`feature` string, `x` double) without a repeated feature. It is
-    read several times, so pass a stored table.
+    read twice, so pass a stored table.
+
+    Spark sums the sparse normal equations once, and conjugate gradients solve them where they lie. The features
+    are cut into blocks, the weightiest first, and the exact inverse of each block is the preconditioner. So the
+    iterations only have to settle what ties different blocks together.
     """
-    entries = examples.select("*", F.inline("terms"))
-    system = entries.groupBy(F.col("feature").alias("key")).agg(
-        F.expr("sum(x * total) AS rhs"), (F.expr("sum(n * x * x)") + penalty).alias("diagonal")
-    )
-    unknowns = system.orderBy("key").take(MAX_DIRECT_FEATURES + 1)
-    if len(unknowns) <= MAX_DIRECT_FEATURES:
-        return _solve_directly(entries, unknowns)
-    return _solve_iteratively(examples, system, penalty)
-
-
-def _solve_directly(entries: DataFrame, unknowns: list[Row]) -> DataFrame:
-    above_diagonal = (
-        entries.select("n", "feature", "x", F.explode("terms").alias("other"))
-        .where("feature < other.feature")
-        .groupBy("feature", F.col("other.feature").alias("partner"))
-        .agg(F.expr("sum(n * x * other.x) AS moment"))
-        .toArrow()
+    if penalty <= 0:
+        raise ValueError("The weights are only unique with a positive penalty")
+    entries = examples.select("*", F.inline("terms")).withColumnRenamed("feature", "key")
+    sums = [F.expr("sum(x * total) AS rhs"), F.expr(f"sum(n * x * x) + {penalty}D AS diagonal")]
+    system = number_rows(entries.groupBy("key").agg(*sums), [F.desc("diagonal"), "key"])
+    matrix = materialize(
+        entries.select("n", "key", "x", F.explode("terms").alias("other"))
+        .groupBy("key", F.col("other.feature").alias("partner"))
+        .agg(F.expr("sum(n * x * other.x) AS entry"))
+        .withColumn("entry", F.expr(f"entry + IF(key = partner, {penalty}D, 0)"))
     )
-    place = {unknown["key"]: index for index, unknown in enumerate(unknowns)}
-    rows, columns = ([place[key] for key in above_diagonal[side].to_pylist()] for side in ("feature", "partner"))
-    matrix = np.diag([unknown["diagonal"] for unknown in unknowns])
-    matrix[rows, columns] = matrix[columns, rows] = above_diagonal["moment"].to_numpy()
-    weights = np.linalg.solve(matrix, [unknown["rhs"] for unknown in unknowns]).tolist()
-    return local_table(entries.sparkSession, zip(place, weights, strict=True), "feature string, weight double")
-
-
-def _solve_iteratively(examples: DataFrame, system: DataFrame, penalty: float) -> DataFrame:
-    numbered = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
-    entries = numbered.select("example", "n", F.inline("terms")).withColumnRenamed("feature", "key")
-
-    def multiply(weights: DataFrame) -> DataFrame:
-        fitted = lookup(entries, weights, "key").groupBy("example").agg(F.expr("sum(x * value) AS fitted"))
-        pulls = lookup(entries, fitted, "example").selectExpr("key", "n * x * fitted AS pull")
-        shrinkage = weights.select("key", (penalty * F.col("value")).alias("pull"))
-        return pulls.unionByName(shrinkage).groupBy("key").agg(F.sum("pull").alias("product"))
-
-    solution = conjugate_gradient(system.withColumn("scale", F.col("diagonal")), multiply, tolerance=1e-11)
-    release(numbered)
-    return solution.rows.selectExpr("key AS feature", "value AS weight")
+    blocks = system.selectExpr("key", f"(place - 1) div {features_per_block} AS block")
+    in_blocks = lookup(matrix, blocks, "key").join(blocks.toDF("partner", "block"), ["partner", "block"], "semi")
+    inverse = materialize(in_blocks.groupBy("block").applyInArrow(_invert, "key string, partner string, entry double"))
+
+    scaled = system.withColumn("scale", F.col("diagonal"))
+    solution = conjugate_gradient(scaled, partial(_product, matrix), 1e-11, None, partial(_product, inverse))
+    weights = materialize(solution.rows.selectExpr("key AS feature", "value AS weight"))
+    release(matrix, inverse)
+    return weights
+
+
+def _product(matrix: DataFrame, vector: DataFrame) -> DataFrame:
+    terms = lookup(matrix, vector.withColumnRenamed("key", "partner"), "partner", "inner")
+    return terms.groupBy("key").agg(F.expr("sum(entry * value) AS product"))
+
+
+def _invert(block: pa.Table) -> pa.Table:
+    keys = block["key"].unique()
+    matrix = np.zeros((len(keys), len(keys)))
+    matrix[pc.index_in(block["key"], keys), pc.index_in(block["partner"], keys)] = block["entry"]
+    rows, columns = np.indices(matrix.shape).reshape(2, -1)
+    return pa.table({"key": keys.take(rows), "partner": keys.take(columns), "entry": np.linalg.inv(matrix).ravel()})

@@ -74,7 +74,7 @@ def test_a_blend_without_labels_or_without_guesses(table):
     assert rows(blend(guesses.limit(0), labels, 14)) == []
 
 
-def test_ridge_gives_the_same_weights_beyond_the_bound_for_a_direct_solution(table, monkeypatch):
+def test_ridge_gives_the_same_weights_in_blocks_of_any_size(table):
     examples = table(
         "terms array<struct<feature: string, x: double>>, n bigint, total double",
         [
@@ -84,9 +84,20 @@ def test_ridge_gives_the_same_weights_beyond_the_bound_for_a_direct_solution(tab
             ([], 2, 1.0),
         ],
     )
-    direct = dict(linear.ridge(examples, 2.0).collect())
-    monkeypatch.setattr(linear, "MAX_DIRECT_FEATURES", 2)
-    assert dict(linear.ridge(examples, 2.0).collect()) == pytest.approx(direct, abs=1e-10)
+    design = pd.DataFrame([[1, 2, 0]] * 3 + [[0, -1, 1]] + [[0.5, 0, 0]] * 9, columns=list("abc"))
+    expected = dense_ridge(design, [4 / 3] * 3 + [2] + [-1 / 9] * 9, 2).to_dict()
+    for size in (2, 3):
+        assert dict(linear.ridge(examples, 2.0, size).collect()) == pytest.approx(expected, abs=1e-10)
+
+
+def test_ridge_solves_over_a_thousand_features(table):
+    rng = np.random.default_rng(0)
+    inputs = [{f"year {n % 7}": 1.0, f"rare {n}": 1.0} for n in range(1_200)]
+    targets = rng.normal(size=len(inputs))
+    records = [(list(terms.items()), 1, target) for terms, target in zip(inputs, targets, strict=True)]
+    weights = linear.ridge(table("terms array<struct<feature: string, x: double>>, n bigint, total double", records), 14)
+    expected = dense_ridge(pd.DataFrame(inputs).fillna(0), targets).to_dict()
+    assert dict(weights.collect()) == pytest.approx(expected, abs=1e-9)
 
 
 def test_a_solver_that_runs_out_of_iterations_says_so(table):
