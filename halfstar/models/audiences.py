@@ -1,26 +1,28 @@
-"""Audiences: users grouped by k-means over how much more or less than usual they like each genre."""
+"""Audiences: users grouped by k-means over how much more or less than usual they like each genre.
+
+A user's taste is a sparse vector, so its cost follows the genres that the user has rated and not the catalog's.
+"""
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.analysis.genres import genre_affinity
 from halfstar.functions.catalog import genre_set
 from halfstar.models.effects import FINAL_PENALTY
-from halfstar.session import local_table, ship_with_tasks
-from halfstar.storage.scratch import materialize_and_measure
-
-ship_with_tasks(__name__)
+from halfstar.operators.joins import lookup
+from halfstar.operators.ranking import number_rows
+from halfstar.storage.scratch import materialize, materialize_and_measure, release
 
-# Every task holds the centers, so their length must be bounded.
-MAX_GENRES = 2_000
 # The share of users that may still be nearer to another audience's center when the clustering ends.
 UNSETTLED_SHARE = 0.02
 
@@ -30,7 +32,7 @@ _MAX_STEPS = 200
 
 @dataclass(frozen=True)
 class Audiences:
-    """`members` has `user_id`, `n_ratings` and `cluster_no`; `centers` has each audience's mean by genre."""
+    """`members` has `user_id`, `n_ratings` and `cluster_no`; `centers` has each audience's mean by rated genre."""
 
     members: DataFrame
     centers: DataFrame
@@ -38,36 +40,37 @@ class Audiences:
 
 def find_audiences(ratings: DataFrame, movies: DataFrame, k: int = 8, seed: int = 1) -> Audiences:
     """Group all users into `k` audiences, or into fewer if there are fewer different tastes."""
-    genres = _genre_names(movies)
-    # The last entry is always 0. It gives the vectors a length even if no movie has a genre.
-    entries = [F.coalesce(F.max(F.when(F.col("genre") == genre, F.col("affinity"))), F.lit(0.0)) for genre in genres]
+    rated = movies.join(ratings.select("movie_id").distinct(), "movie_id", "semi")
+    genres = number_rows(rated.select(F.explode(genre_set()).alias("genre")).distinct(), ["genre"], "axis")
+    affinities = materialize(genre_affinity(ratings, movies, FINAL_PENALTY))
+    # A user's row without a genre becomes a zero on axis 0, so that no taste is empty.
+    entry = "struct(int(coalesce(axis, 0)) AS axis, IF(axis IS NULL, 0D, affinity) AS affinity)"
     tastes, seen = materialize_and_measure(
-        genre_affinity(ratings, movies, FINAL_PENALTY)
+        lookup(affinities, genres, "genre")
         .groupBy("user_id")
-        .agg(F.max("n").alias("n_ratings"), F.array(*entries, F.lit(0.0)).alias("features")),
-        n_tastes=F.approx_count_distinct(F.xxhash64("features")),
+        .agg(F.max("n").alias("n_ratings"), F.expr(f"sort_array(collect_list({entry})) AS taste")),
+        n_tastes=F.approx_count_distinct(F.xxhash64(F.expr("filter(taste, entry -> entry.affinity != 0)"))),
+        last_axis=F.max(F.array_max("taste.axis")),
     )
-    start = np.zeros((1, len(genres) + 1))
+    release(affinities)
+
+    start = np.zeros((1, (seen["last_axis"] or 0) + 1))
     if seen["n_tastes"] > k:
-        vectors = tastes.select(array_to_vector("features").alias("features"))
+        vectors = tastes.select(_sparse_vector(start.shape[1]).alias("features"))
         start = np.array(KMeans(k=k, seed=seed, maxIter=15).fit(vectors).clusterCenters())
     anchors, means = _settle(tastes, start, k) if seen["n_tastes"] else (start, start[:0])
-    centers = [
-        (cluster_no, genre, mean[index])
-        for cluster_no, mean in enumerate(means.tolist())
-        for index, genre in enumerate(genres)
-    ]
+    cluster_nos, axes = np.indices(means.shape, np.int32).reshape(2, -1)
+    cells = pa.table({"cluster_no": cluster_nos, "axis": axes, "affinity": means.ravel()})
     return Audiences(
         tastes.select("user_id", "n_ratings", _nearest(anchors)["cluster_no"].alias("cluster_no")),
-        local_table(ratings.sparkSession, centers, "cluster_no int, genre string, affinity double"),
+        ratings.sparkSession.createDataFrame(cells).join(genres, "axis").select("cluster_no", "genre", "affinity"),
     )
 
 
-def _genre_names(movies: DataFrame) -> list[str]:
-    names = movies.select(F.explode(genre_set()).alias("genre")).distinct().orderBy("genre").take(MAX_GENRES + 1)
-    if len(names) > MAX_GENRES:
-        raise ValueError(f"The catalog has over {MAX_GENRES} genres; clean up its labels first")
-    return [row.genre for row in names]
+def _sparse_vector(size: int) -> Column:
+    """`taste` as an MLlib vector. Spark has no constructor for a sparse one, but parses it from its stored form."""
+    stored = F.expr(f"struct(struct(0 AS type, {size} AS size, taste.axis AS indices, taste.affinity AS values) AS v)")
+    return F.from_json(F.to_json(stored), StructType().add("v", VectorUDT()))["v"]
 
 
 def _settle(tastes: DataFrame, anchors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,10 +81,10 @@ def _settle(tastes: DataFrame, anchors: np.ndarray, k: int) -> tuple[np.ndarray,
     for _ in range(_MAX_STEPS):
         means = _member_means(tastes, anchors)
         if len(means) < k:
-            farthest = tastes.select(_nearest(means)["distance"].alias("distance"), "features")
-            distance, taste = farthest.orderBy(F.desc("distance")).first()
-            if distance > _SAME_TASTE:
-                anchors = np.vstack([means, taste])
+            outlier = np.zeros(means.shape[1])
+            outlier.put(*zip(*tastes.agg(F.max_by("taste", _nearest(means)["distance"])).first()[0], strict=True))
+            if np.linalg.norm(means - outlier, axis=1).min() > _SAME_TASTE:
+                anchors = np.vstack([means, outlier])
                 continue
         would_move = _nearest(anchors)["cluster_no"] != _nearest(means)["cluster_no"]
         if len(means) == len(anchors) and tastes.agg(F.avg(would_move.cast("int"))).first()[0] <= UNSETTLED_SHARE:
@@ -91,17 +94,25 @@ def _settle(tastes: DataFrame, anchors: np.ndarray, k: int) -> tuple[np.ndarray,
 
 
 def _member_means(tastes: DataFrame, anchors: np.ndarray) -> np.ndarray:
-    means = (F.expr(f"avg(features[{index}])") for index in range(anchors.shape[1]))
-    clusters = tastes.withColumn("cluster_no", _nearest(anchors)["cluster_no"]).groupBy("cluster_no").agg(*means)
-    return np.array([row[1:] for row in sorted(clusters.collect())])
+    entries = tastes.withColumn("cluster_no", F.explode(F.array(_nearest(anchors)["cluster_no"])))
+    cells = entries.select("cluster_no", F.inline("taste")).groupBy("cluster_no", "axis")
+    cluster_nos, axes, totals, counts = map(np.asarray, cells.agg(F.sum("affinity"), F.count("*")).toArrow().columns)
+    sums = np.zeros_like(anchors)
+    sums[cluster_nos, axes] = totals
+    sizes = np.bincount(cluster_nos, counts * (axes == 0), len(anchors))
+    return sums[sizes > 0] / sizes[sizes > 0, None]
 
 
 def _nearest(points: np.ndarray) -> Column:
-    @F.arrow_udf("struct<cluster_no: int, distance: double>")
-    def nearest(features: pa.Array) -> pa.Array:
-        tastes = features.flatten().to_numpy().reshape(-1, points.shape[1])
-        distances = np.stack([np.linalg.norm(tastes - point, axis=1) for point in points])
-        found = [distances.argmin(axis=0).astype(np.int32), distances.min(axis=0)]
-        return pa.StructArray.from_arrays(found, ["cluster_no", "distance"])
-
-    return nearest("features")
+    """The squared `distance` from `taste` to the nearest point, and that point's `cluster_no`."""
+
+    def distance(point: np.ndarray) -> Column:
+        coordinates = F.from_json(F.lit(json.dumps(point.tolist())), "array<double>")
+
+        def add_entry(total: Column, entry: Column) -> Column:
+            return total + entry["affinity"] * (entry["affinity"] - 2 * coordinates[entry["axis"]])
+
+        return F.aggregate("taste", F.lit(float(point @ point)), add_entry)
+
+    options = (F.struct(distance(point).alias("distance"), F.lit(n).alias("cluster_no")) for n, point in enumerate(points))
+    return F.array_min(F.array(*options))

@@ -25,7 +25,7 @@ class ForestModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame, movies: DataFrame, trees: int = 4, depth: int = 7, seed: int = 1) -> ForestModel:
-        """Learn from all ratings."""
+        """Every tree learns from all ratings. They differ in the features that each split may choose from."""
         features = FeatureTables.fit(ratings, movies)
         examples = materialize(features.for_training(use_all_cores(ratings)))
         learner = RandomForestRegressor(
@@ -34,6 +34,7 @@ class ForestModel:
             maxDepth=depth,
             minInstancesPerNode=50,
             featureSubsetStrategy="0.8",
+            bootstrap=False,
             seed=seed,
         )
         forest = learner.fit(_assemble(examples))

@@ -11,9 +11,10 @@ from halfstar.models.factors import FactorModel, FactorSettings
 from halfstar.models.features import FeatureTables
 from halfstar.models.serving import predict_pairs
 from halfstar.models.trees import ForestModel
-from halfstar.queries import exploration, learning
+from halfstar.queries import exploration, learning, recommendation
+from halfstar.session import settings
 from halfstar.sources.tables import read_table, read_tables
-from tests.helpers import assert_same_rows, load, rows, run_sql
+from tests.helpers import assert_same_rows, load, rows, run_sql, sample_data
 
 
 @pytest.mark.parametrize(
@@ -46,6 +47,17 @@ def test_strangers_and_odd_movies_get_a_prediction(spark, odd, model_class):
     assert predicted.pred.between(0.5, 5).all()
 
 
+def test_the_network_is_the_same_on_any_cluster_and_input_order(spark, odd, monkeypatch):
+    ratings, movies = read_tables(spark, odd, "ratings", "movies")
+    predictions = []
+    for cores in (2, 32):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            model = network.NetworkModel.fit(ratings.repartition(cores), movies, network.NetworkSettings(rows_per_shard=99))
+            predictions.append(rows(model.predict(ratings.select("user_id", "movie_id"))))
+    np.testing.assert_allclose(*predictions, rtol=0, atol=1e-6)
+
+
 def test_a_rating_does_not_describe_itself(table):
     ratings = table("ratings", [(1, 1, 5.0, 0), (1, 1, 5.0, 1), (2, 2, 2.0, 0)])
     features = FeatureTables.fit(ratings, table("movies", [(1, "A (1999)", "War")]))
@@ -81,6 +93,18 @@ def test_latent_recommendations_are_the_best_unrated_movies(spark, odd):
     assert rows(model.recommend(ratings)) == expected
 
 
+def test_latent_recommendations_are_liked_in_held_out_ratings(spark):
+    data = sample_data("sf0.01")
+    offered = recommendation.latent_recommendations(spark, data).toPandas()
+    ratings, holdout = load(data, "ratings"), load(data, "holdout_ratings")
+    assert offered.user_id.value_counts().to_dict() == dict.fromkeys(ratings.user_id, 10)
+    assert offered.merge(ratings).empty
+    taken_up = offered.merge(holdout)
+    above_usual = taken_up.rating - taken_up.user_id.map(ratings.groupby("user_id").rating.mean())
+    assert len(taken_up) >= 30
+    assert above_usual.mean() > 0.4
+
+
 def test_audiences_are_settled_and_explain_the_tastes(spark, data, folder):
     members = learning.taste_clusters(spark, data, folder.path).toPandas().set_index("user_id").sort_index()
     assert members.n_ratings.to_dict() == load(data, "ratings").user_id.value_counts().to_dict()
@@ -97,6 +121,18 @@ def test_audiences_are_settled_and_explain_the_tastes(spark, data, folder):
     np.testing.assert_allclose(stored[centers.columns], centers, atol=1e-9)
 
 
+def test_audiences_over_five_thousand_labels(spark):
+    labels = "'Camp ' || id % 4 || '|Label ' || id AS genres"
+    movies = spark.range(5_000).selectExpr("id AS movie_id", "'A' AS title", labels)
+    ratings = spark.range(20_000).selectExpr(
+        "id div 40 AS user_id", "id % 5000 AS movie_id", "IF(user_id % 4 = movie_id % 4, 5D, 2D) AS rating"
+    )
+    audiences = find_audiences(ratings, movies, k=4)
+    camps = rows(audiences.members.selectExpr("cluster_no", "user_id % 4").distinct())
+    assert [sorted(side) for side in zip(*camps, strict=True)] == [[0, 1, 2, 3]] * 2
+    assert audiences.centers.count() == 4 * 5_004
+
+
 @pytest.mark.parametrize("n_tastes", [1, 3, 8])
 def test_rare_tastes_get_an_audience_of_their_own(table, n_tastes):
     indifferent = [(user, 1, 3.0, 0) for user in range(100, 400)]
