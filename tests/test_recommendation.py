@@ -1,11 +1,15 @@
 """Top lists and similarities against scoring every pair."""
 
+import re
+
 import numpy as np
 import pytest
 
 from halfstar.models import charts
 from halfstar.operators import cosine, inner_product
-from tests.helpers import rows
+from halfstar.queries import recommendation
+from halfstar.session import settings
+from tests.helpers import NO_BROADCAST, assert_same_rows, recorded_plans, rows, run_sql, write_rows
 
 
 def test_users_who_have_rated_the_head_of_the_chart_get_what_lies_below(table):
@@ -45,6 +49,27 @@ def test_tiled_similarities_match_dense_products(table, monkeypatch, block_size,
     assert rows(found.selectExpr("least(a, b)", "greatest(a, b)", "n_common", "similarity")) == expected
 
 
+def test_only_pairs_with_a_wanted_column_are_computed(spark, table):
+    entries = spark.range(200).selectExpr("id div 20 AS row", "id % 20 AS col", "1D AS x")
+    found = cosine.column_similarities(entries, 5, wanted=table("col bigint", [(3,), (99,)]))
+    assert rows(found.selectExpr("a + b - 3")) == [(col,) for col in range(20) if col != 3]
+
+
+def test_neighbors_when_one_user_has_a_third_of_the_ratings(spark, tmp_path):
+    rng = np.random.default_rng(3)
+
+    def drawn(count):
+        return rng.integers([0, 0, 1, 0], [60, 50, 6, 1], (count, 4)).tolist()
+
+    everything = [(0, movie, 1 + movie % 5, 0) for movie in range(600)]
+    write_rows(tmp_path / "ratings.parquet", "ratings", drawn(1_200) + everything)
+    write_rows(tmp_path / "holdout_ratings.parquet", "ratings", [row for row in drawn(300) + everything if row[1] % 2])
+    with settings(spark, NO_BROADCAST), recorded_plans() as plans:
+        predicted = recommendation.neighbor_predictions(spark, str(tmp_path))
+        assert_same_rows(predicted, run_sql(recommendation.NEIGHBOR_PREDICTIONS_SQL, tmp_path))
+    assert any("via_user" in plan and re.search(r"Join \[user_id#\d+L, _slice", plan) for plan in plans)
+
+
 def test_a_few_rows_with_every_column_cost_no_square(spark):
     """Pairing these four rows' 100,000 columns would take twenty billion products."""
     entries = spark.range(500_000).selectExpr("IF(id % 5 < 4, id % 5, 4 + id div 10) row", "id div 5 col", "1D x")
