@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalog import genre_set, release_year
 from halfstar.operators.joins import lookup, stack
-from halfstar.session import local_table
 from halfstar.sources.tables import PAIR
+from halfstar.storage.scratch import materialize_and_measure
 
 SHARES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
@@ -18,22 +18,26 @@ _MERGE_LOTS = 512
 
 
 def sketch_quantiles(rows: DataFrame, shares: Sequence[float], rank_error: float) -> DataFrame:
-    """Per column (`measure`) and share `p`: the number `n` of non-null values and an `estimate` among them."""
-    # Half the allowed error is kept in reserve for what merging many partial sketches adds.
-    accuracy = round(2 / rank_error)
-    sketches = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(name).alias("n"),
-            F.percentile_approx(F.col(name).cast("double"), list(shares), accuracy).alias("estimates"),
-        )
-        for name in rows.columns
-    ]
+    """Per column (`measure`) and share `p`: the number `n` of non-null values and an `estimate` among them.
+
+    A KLL sketch of size `k` has a standard rank error of about `1 / k`, so its size leaves a wide margin. The tasks'
+    sketches are merged in two steps, so that no single task has to merge them all.
+    """
+    size = max(8, round(8 / rank_error))
+    sketched, merged = [], []
+    for name in rows.columns:
+        sketched += [f"count(`{name}`) AS `n_{name}`", f"kll_sketch_agg_double(double(`{name}`), {size}) AS `{name}`"]
+        merged.append(f"('{name}' AS measure, sum(`n_{name}`) AS n, kll_merge_agg_double(`{name}`, {size}) AS sketch)")
+    all_shares = F.lit(list(shares))
     return (
-        rows.agg(F.array(*sketches).alias("sketches"))
+        rows.withColumn("lot", F.spark_partition_id() % _MERGE_LOTS)
+        .groupBy("lot")
+        .agg(*map(F.expr, sketched))
+        .agg(F.array(*map(F.expr, merged)).alias("sketches"))
         .select(F.inline("sketches"))
-        .select("*", F.posexplode(F.lit(list(shares))).alias("at", "p"))
-        .select("measure", "p", "n", F.get("estimates", F.col("at")).alias("estimate"))
+        .withColumn("estimates", F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", all_shares)))
+        .select("measure", "n", "estimates", F.posexplode(all_shares).alias("at", "p"))
+        .selectExpr("measure", "p", "coalesce(n, 0) AS n", "estimates[at] AS estimate")
     )
 
 
@@ -74,10 +78,7 @@ def genre_audience(ratings: DataFrame, movies: DataFrame, sketch_bits: int = 14)
 def popular_movies(ratings: DataFrame, share: float = 0.002) -> DataFrame:
     """The movies that hold at least `share` of all ratings, with their count in `n_estimate`.
 
-    A frequent-items sketch names at most `2 / share` candidates and misses none. A second scan counts
-    just those, so no table of all movies is ever shuffled.
+    The counts are exact. Each task sends one per movie, which costs less than any sketch's second scan.
     """
-    (candidates,) = ratings.stat.freqItems(["movie_id"], share / 2).first()
-    shortlist = local_table(ratings.sparkSession, zip(candidates), "movie_id bigint")
-    counts = ratings.join(F.broadcast(shortlist), "movie_id", "semi").groupBy("movie_id").count()
-    return counts.where(F.col("count") >= share * ratings.count() * (1 - 1e-12)).toDF("movie_id", "n_estimate")
+    counts, seen = materialize_and_measure(ratings.groupBy("movie_id").count(), total=F.sum("count"))
+    return counts.where(F.col("count") >= share * (seen["total"] or 0) * (1 - 1e-12)).toDF("movie_id", "n_estimate")

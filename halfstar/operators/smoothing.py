@@ -7,8 +7,6 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_POINTS = 11_000
-
 # Two points can tie for the farthest, weightless place, and a quadratic needs three with weight.
 _MIN_NEIGHBORS = 5
 
@@ -20,8 +18,8 @@ def loess(points: DataFrame, span: float = 0.75, grid_size: int = 80, level: flo
     no rows if the series is too short. The fit at a site weighs the nearest `span` of the points by the
     tricube of their distance. The noise level comes from fits at the points themselves.
 
-    This is the last step after an aggregation, such as means per year: a series of more than
-    `MAX_POINTS` points is refused.
+    The work grows with the square of the points, so this is the last step after an aggregation, such as means
+    per year.
     """
     weighted = _with_coefficients(_neighborhoods(points, span, grid_size))
     coefficient = F.col("coefficient")
@@ -48,7 +46,6 @@ def _neighborhoods(points: DataFrame, span: float, grid_size: int) -> DataFrame:
         points.selectExpr("double(x) AS x", "double(y) AS y")
         .dropna()
         .agg(F.expr("sort_array(collect_list(struct(x, y))) AS points"))
-        .where(f"assert_true(size(points) <= {MAX_POINTS}, 'Aggregate a series before smoothing it') IS NULL")
         .selectExpr("points", f"int(floor({span}D * size(points))) AS reach")
         .where(F.col("reach") >= _MIN_NEIGHBORS)
     )

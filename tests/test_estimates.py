@@ -5,7 +5,7 @@ import pytest
 
 from halfstar.analysis import approximate
 from halfstar.queries import profiling, sql_parts, tuning
-from tests.helpers import load, rows, run_sql, sample_data
+from tests.helpers import load, physical_plan, rows, run_sql, sample_data
 
 
 def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark):
@@ -23,9 +23,18 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark):
         assert (values <= estimate).sum() >= (p - 0.001) * n - 1
 
 
+def test_sketches_of_many_splits_are_merged_in_lots_and_keep_their_bound(spark):
+    values = spark.range(2_000_000, numPartitions=600).toDF("x")
+    estimates = approximate.sketch_quantiles(values, approximate.SHARES, 0.001)
+    plan = physical_plan(estimates)
+    assert plan.index("Exchange SinglePartition") < plan.index("Exchange hashpartitioning(lot")
+    assert rows(estimates) == [("x", p, 2_000_000, pytest.approx(p * 2e6, abs=2_000)) for p in approximate.SHARES]
+
+
 def test_a_measure_without_values_has_no_estimate(table):
     estimates = approximate.rating_quantiles(table("ratings", [(1, 1, 3.0, None)]))
     assert rows(estimates.where("measure = 'ts'").select("n", "estimate")) == [(0, None)] * 5
+    assert rows(approximate.rating_quantiles(table("ratings", [])).select("n", "estimate")) == [(0, None)] * 20
 
 
 def test_small_audiences_are_counted_exactly(spark, data):

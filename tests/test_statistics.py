@@ -94,13 +94,11 @@ def test_smoothing_reproduces_a_quadratic_across_a_wide_gap(table):
         assert point.fit == pytest.approx(3 + point.x / 500 - (point.x / 900) ** 2, abs=1e-7)
 
 
-def test_smoothing_needs_seven_points_and_refuses_raw_data(spark):
+def test_smoothing_needs_seven_points(spark):
     def smooth(n):
         return smoothing.loess(spark.range(n).selectExpr("id AS x", "id % 3 AS y")).dropna().collect()
 
     assert (len(smooth(6)), len(smooth(7))) == (0, 80)
-    with pytest.raises(Exception, match="Aggregate a series"):
-        smooth(smoothing.MAX_POINTS + 1)
 
 
 def test_sharded_resampling_has_the_bootstrap_spread_and_ignores_partitioning(spark):
