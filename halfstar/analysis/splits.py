@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup, stack
 from halfstar.operators.sampling import stratified_holdout
+from halfstar.storage.scratch import materialize
 
 
 def mark_unseen(holdout: DataFrame, train: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def draw_holdout(
 ) -> tuple[DataFrame, DataFrame]:
     """The undrawn and the drawn rows of a draw stratified by rating, both with the flag `drawn`."""
     marked = stratified_holdout(ratings, "rating", share, seed)
-    marked = marked.drop("stratum").withColumnRenamed("is_holdout", "drawn")
+    marked = materialize(marked.drop("stratum").withColumnRenamed("is_holdout", "drawn"))
     return marked.where(~F.col("drawn")), marked.where("drawn")
 
 

@@ -1,16 +1,14 @@
 """Judging the movie and user model inside its training data: across folds, and year by year.
 
-Both cut the ratings into a few parts and predict each part, `tested`, from a fit on some of the others.
-All the fits run in one plan.
+Both predict each part of the ratings, `tested`, from a fit on some of the others. What a movie contributes to all
+fits forms one row, so the ratings are multiplied only after they have met it, and all fits run in one plan.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import rating_year
@@ -18,12 +16,9 @@ from halfstar.models.effects import FINAL_PENALTY
 from halfstar.models.sweeps import TWO_EFFECT_GRID, GridFit, Side, shared
 from halfstar.operators.joins import lookup
 from halfstar.session import local_table
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import materialize, materialize_and_measure
 
-MAX_PARTS = 1_000
-
-# Says of a part and a tested part, both numbers or both columns, whether the first trains for the second.
-Trains = Callable[[Any, Any], Any]
+_SUMS = ("sum(n) AS n", "sum(total) AS total")
 
 
 def cross_validate(ratings: DataFrame, penalties: Sequence[float] = TWO_EFFECT_GRID, folds: int = 5) -> DataFrame:
@@ -31,39 +26,11 @@ def cross_validate(ratings: DataFrame, penalties: Sequence[float] = TWO_EFFECT_G
 
     The fold is `(user_id + movie_id) % folds`, which keeps the rows of a pair together.
     """
-    fold = F.pmod(F.pmod("user_id", folds) + F.pmod("movie_id", folds), folds).cast("int")
-    fit, _ = _fit_per_part(ratings.withColumn("part", fold), operator.ne, penalties)
-    return fit.curve()
-
-
-def backtest(ratings: DataFrame, penalty: float = FINAL_PENALTY) -> DataFrame:
-    """The error in each calendar year of a fit on all earlier years only."""
-    dated = ratings.withColumn("part", rating_year(F.col("ts"))).dropna(subset="part")
-    # A rating only has to enter the user sums of years in which its user is scored. One bit per year finds
-    # those; that years 64 apart share a bit merely lets some needless rows through.
-    active_years = dated.groupBy("user_id").agg(F.expr("bit_or(shiftleft(1L, pmod(part, 64))) AS active"))
-    rows = materialize(lookup(dated.drop("ts"), active_years, "user_id"))
-    fit, sizes = _fit_per_part(rows, operator.lt, [penalty], needed=F.expr("getbit(active, pmod(tested, 64)) = 1"))
-    scores = fit.rows.groupBy("tested").agg(
-        F.expr("count(*) AS n_scored"), F.expr(f"sqrt(avg({fit.squared_errors[0]})) AS rmse")
-    )
-    return sizes.join(scores, "tested", "left").selectExpr(
-        "tested AS test_year", "n_train", "n_test", "coalesce(n_scored, 0) AS n_scored", "rmse"
-    )
-
-
-def _fit_per_part(
-    rows: DataFrame, trains: Trains, penalties: Sequence[float], needed: Column | bool = True
-) -> tuple[GridFit, DataFrame]:
-    """The fits, told apart by `tested`, and one row for each with its `n_train` and `n_test`.
-
-    A movie's sums for all fits form one row, so the ratings are multiplied only after they have met it.
-    `needed` may rule out training rows of users whom a fit will never score.
-    """
-    sums = materialize(rows.groupBy("part", "movie_id").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total")))
-    sizes, uses = _list_fits(sums, trains)
+    rows = ratings.withColumn("fold", F.pmod(F.pmod("user_id", folds) + F.pmod("movie_id", folds), folds).cast("int"))
+    sums = _movie_sums(rows, "fold")
+    uses = _list_uses(sums)
     by_movie = materialize(
-        lookup(sums.repartition("movie_id"), uses, "part", "inner")
+        lookup(sums.repartition("movie_id"), uses, "fold", "inner")
         .groupBy("movie_id", "tested", "mu")
         .agg(F.expr("sum(n) AS n_movie"), F.expr("sum(total - n * mu) AS movie_gap"))
         .groupBy("movie_id")
@@ -74,24 +41,83 @@ def _fit_per_part(
         .select(*rows.columns, F.inline("fits"))
         .withColumn("gap", F.col("rating") - F.col("mu"))
     )
-    train = Side(per_fit.where(trains(F.col("part"), F.col("tested")) & needed), lookup(rows, uses, "part", "inner"))
-    test = Side(per_fit.where("part = tested"), rows.withColumnRenamed("part", "tested"))
-    return GridFit.of(train, test, shared(penalties), per=["tested"]), sizes
-
-
-def _list_fits(sums: DataFrame, trains: Trains) -> tuple[DataFrame, DataFrame]:
-    """The sizes of each fit that has anything to train on, and which parts it uses with which `mu`."""
-    parts = sums.groupBy("part").agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total")).take(MAX_PARTS + 1)
-    if len(parts) > MAX_PARTS:
-        raise ValueError(f"Over {MAX_PARTS} separate fits are needed; are the times really in seconds?")
-    sizes, uses = [], []
-    for tested in parts:
-        if sources := [source for source in parts if trains(source.part, tested.part)]:
-            n_train = sum(source.n for source in sources)
-            mu = sum(source.total for source in sources) / n_train
-            sizes.append((tested.part, n_train, tested.n))
-            uses.extend((source.part, tested.part, mu) for source in sources)
-    return (
-        local_table(sums.sparkSession, sizes, "tested int, n_train bigint, n_test bigint"),
-        local_table(sums.sparkSession, uses, "part int, tested int, mu double"),
+    train = Side(per_fit.where("fold != tested"), lookup(rows, uses, "fold", "inner"))
+    test = Side(per_fit.where("fold = tested"), rows.withColumnRenamed("fold", "tested"))
+    return GridFit.of(train, test, shared(penalties), per=["tested"]).curve()
+
+
+def backtest(ratings: DataFrame, penalty: float = FINAL_PENALTY) -> DataFrame:
+    """The error in each calendar year of a fit on all earlier years only.
+
+    `mu` and the movie effects of all fits are running sums over the years. A rating then enters only the fits of
+    the years in which its user is active.
+    """
+    dated = ratings.withColumn("year", rating_year(F.col("ts"))).dropna(subset="year").drop("ts")
+    sums = _movie_sums(dated, "year")
+    earlier = "OVER (ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    years, seen = materialize_and_measure(
+        sums.groupBy("year").agg(*map(F.expr, _SUMS)).selectExpr(
+            "year",
+            "row_number() OVER (ORDER BY year) AS tested",
+            f"sum(n) {earlier} AS n_train",
+            "n AS n_test",
+            f"sum(total) {earlier} / sum(n) {earlier} AS mu",
+        ),
+        n=F.count("*"),
+    )
+    year_numbers = years.selectExpr("year", "tested AS year_no")
+    by_movie = _yearly_levels(lookup(sums, year_numbers, "year"), years.select("tested", "mu"), seen["n"], penalty)
+    rows = lookup(dated, year_numbers, "year").drop("year")
+    active = rows.groupBy("user_id").agg(F.collect_set("year_no").alias("active"))
+
+    is_past, is_tested = "FILTER (WHERE year_no < tested)", "FILTER (WHERE year_no = tested)"
+    scores = (
+        lookup(lookup(rows, active, "user_id", keys_as_in=dated), by_movie, "movie_id", "inner", keys_as_in=dated)
+        .withColumn("tested", F.explode("active"))
+        .where("tested >= greatest(year_no, known_from)")
+        .selectExpr("user_id", "tested", "year_no", "rating - levels[tested - known_from] AS leftover")
+        .groupBy("user_id", "tested")
+        .agg(
+            F.expr(f"sum(leftover) {is_past} / (count(*) {is_past} + {penalty}D) AS b_user"),
+            F.expr(f"count(*) {is_tested} AS n"),
+            F.expr(f"avg(leftover) {is_tested} AS mean"),
+            F.expr(f"var_pop(leftover) {is_tested} AS variance"),
+        )
+        .dropna()
+        .groupBy("tested")
+        .agg(F.expr("sum(n) AS n_scored"), F.expr("sqrt(sum(n * (variance + pow(mean - b_user, 2))) / sum(n)) AS rmse"))
+    )
+    return years.where("tested > 1").join(scores, "tested", "left").selectExpr(
+        "year AS test_year", "n_train", "n_test", "coalesce(n_scored, 0) AS n_scored", "rmse"
+    )
+
+
+def _movie_sums(rows: DataFrame, part: str) -> DataFrame:
+    return materialize(rows.groupBy(part, "movie_id").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total")))
+
+
+def _list_uses(sums: DataFrame) -> DataFrame:
+    """Which folds train the fit for which `tested` one, and that fit's `mu`."""
+    folds, uses = sums.groupBy("fold").agg(*map(F.expr, _SUMS)).collect(), []
+    for tested in folds:
+        if others := [other for other in folds if other.fold != tested.fold]:
+            mu = sum(other.total for other in others) / sum(other.n for other in others)
+            uses.extend((other.fold, tested.fold, mu) for other in others)
+    return local_table(sums.sparkSession, uses, "fold int, tested int, mu double")
+
+
+def _yearly_levels(sums: DataFrame, means: DataFrame, n_years: int, penalty: float) -> DataFrame:
+    """Per movie, `mu` plus its effect in each fit from the first that knows it: `levels` and `known_from`."""
+    in_order = "OVER (PARTITION BY movie_id ORDER BY year_no)"
+    in_force = sums.where(F.col("year_no") < n_years).selectExpr(
+        "movie_id",
+        f"sum(n) {in_order} AS n",
+        f"sum(total) {in_order} AS total",
+        f"sequence(year_no + 1, lead(year_no, 1, {n_years}) {in_order}) AS fits",
+    )
+    return materialize(
+        lookup(in_force.withColumn("tested", F.explode("fits")).drop("fits"), means, "tested")
+        .selectExpr("movie_id", "tested", f"mu + (total - n * mu) / (n + {penalty}D) AS level")
+        .groupBy("movie_id")
+        .agg(F.expr("min(tested) AS known_from"), F.expr("sort_array(collect_list((tested, level))).level AS levels"))
     )

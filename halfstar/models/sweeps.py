@@ -18,6 +18,7 @@ from halfstar.analysis.catalog import per_genre
 from halfstar.functions.metrics import rank_key
 from halfstar.models.effects import Training, fit_year_and_genre
 from halfstar.operators.joins import lookup, stack
+from halfstar.operators.sizing import fits_broadcast
 from halfstar.operators.skew import cluster_by
 from halfstar.storage.scratch import materialize
 
@@ -38,6 +39,17 @@ class Side(NamedTuple):
     source: DataFrame
 
 
+def meet_movies(training: Training, holdout: DataFrame, reused: bool = False) -> tuple[Side, Side]:
+    """The training side and the test side. If they are `reused`, a join that takes a shuffle is done once and stored."""
+    movie_sums = training.by_movie.drop("release_year", "genres")
+
+    def side(ratings: DataFrame) -> Side:
+        rows = lookup(training.centered(ratings), movie_sums, "movie_id", "inner")
+        return Side(materialize(rows) if reused and not fits_broadcast(movie_sums) else rows, ratings)
+
+    return side(training.ratings), side(holdout)
+
+
 @dataclass(frozen=True)
 class GridFit:
     """The movie and user model at every pair of a movie and a user penalty in `grid`.
@@ -53,11 +65,7 @@ class GridFit:
     @classmethod
     def on_holdout(cls, training: Training, holdout: DataFrame, grid: PenaltyPairs) -> GridFit:
         """Fit on one training set, to be scored on its holdout."""
-        movie_sums = training.by_movie.select("movie_id", "n_movie", "movie_gap")
-        train, test = (
-            lookup(training.centered(rows), movie_sums, "movie_id", "inner") for rows in (training.ratings, holdout)
-        )
-        return cls.of(Side(train, training.ratings), Side(test, holdout), grid)
+        return cls.of(*meet_movies(training, holdout), grid)
 
     @classmethod
     def of(cls, train: Side, test: Side, grid: PenaltyPairs, per: Sequence[str] = ()) -> GridFit:
@@ -102,22 +110,20 @@ def sweep_movie_user(training: Training, holdout: DataFrame, penalties: Sequence
 
 
 def four_effect_cells(
-    training: Training, holdout: DataFrame, penalties: Sequence[float] = FOUR_EFFECT_GRID
+    training: Training, train: Side, test: Side, penalties: Sequence[float] = FOUR_EFFECT_GRID
 ) -> DataFrame:
     """What the movie and user effects at each `lam` leave over, summed per release year and genre.
 
     Year and genre effects are constant within such a cell. So this small table is all that
     `four_effect_curve` needs to fit and score them, at any penalty of their own.
     """
-    train, test = training.centered(), training.centered(holdout)
     after_movie = [f"gap - weight * movie_gap / (weight * n_movie + {lam}D)" for lam in penalties]
     user_sums = (F.expr(f"sum(weight * ({left})) AS user_gap_{index}") for index, left in enumerate(after_movie))
-    rows = lookup(train, training.by_movie.drop("release_year", "genres"), "movie_id")
-    rows = _never_null(cluster_by(rows, ["user_id"], keys_as_in=train))
+    rows = _never_null(cluster_by(train.rows, ["user_id"], train.source))
     by_user = rows.groupBy("user_id").agg(F.expr("sum(weight) AS n_user"), *user_sums)
 
-    both = stack(train.withColumn("held_out", F.lit(False)), test.withColumn("held_out", F.lit(True)))
-    known = lookup(lookup(both, training.by_movie, "movie_id", "inner"), by_user, "user_id", "inner", keys_as_in=both)
+    both = stack(train.rows.withColumn("held_out", F.lit(False)), test.rows.withColumn("held_out", F.lit(True)))
+    known = lookup(both, by_user, "user_id", "inner", keys_as_in=stack(train.source, test.source))
     errors = [f"{after_movie[index]} - user_gap_{index} / (n_user + {lam}D)" for index, lam in enumerate(penalties)]
     sums = ", ".join(
         f"struct({lam}D AS lam, sum(e{index}) AS total, sum(e{index} * e{index}) AS squares)"
@@ -125,9 +131,10 @@ def four_effect_cells(
     )
     return materialize(
         _never_null(known)
-        .selectExpr("held_out", "release_year", "genres", *(f"{error} AS e{i}" for i, error in enumerate(errors)))
-        .groupBy("held_out", "release_year", "genres")
+        .selectExpr("held_out", "movie_id", *(f"{error} AS e{index}" for index, error in enumerate(errors)))
+        .groupBy("held_out", "movie_id")
         .agg(F.expr("count(*) AS n"), F.expr(f"array({sums}) AS sums"))
+        .join(training.by_movie.select("movie_id", "release_year", "genres"), "movie_id")
         .transform(per_genre)
         .selectExpr("held_out", "release_year", "genre", "n", "inline(sums)")
         .groupBy("lam", "release_year", "genre")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import OrderedDict
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -19,6 +20,9 @@ SLICE = "_slice"
 _SAMPLED_ROWS_PER_PARTITION = 2_000
 _BYTES_PER_STORED_ROW = 8
 _MIN_SIGHTINGS = 20
+_REMEMBERED_SAMPLES = 64
+
+_known_hot_keys: OrderedDict[tuple, list[tuple]] = OrderedDict()
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -28,26 +32,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sample, which affects only the balance of the work and never a result. Returns None if there are
     none, or if the whole input is small enough for any one task. A stream can't be sampled; its batches
     are bounded in size, and Spark's adaptive execution splits their skewed partitions.
+
+    The same key columns of the same table are sampled only once, whatever else a caller selects from it.
     """
     spark = rows.sparkSession
     if rows.isStreaming or (size := input_bytes(rows)) <= max(broadcast_limit(spark), 0):
         return None
-    partitions = shuffle_partitions(spark)
-    fraction = min(1.0, partitions * _SAMPLED_ROWS_PER_PARTITION * _BYTES_PER_STORED_ROW / size)
-    counts = (
-        rows.select(*keys)
-        .sample(max(fraction, 1e-5), seed=0)
-        .groupingSets([list(keys), []], *keys)
-        .agg(F.count("*").alias("_seen"), F.grouping_id().alias("_is_total"))
-        .orderBy(F.desc("_is_total"), F.desc("_seen"))
-        .take(2 * partitions + 1)
-    )
-    hot = []
-    for row in counts[1:]:
-        slices = math.ceil(2 * partitions * row["_seen"] / counts[0]["_seen"])
-        if slices > 1 and row["_seen"] >= _MIN_SIGHTINGS:
-            # Slices are hashed to partitions, so more of them than needed even out the collisions.
-            hot.append((*row[: len(keys)], 4 * slices))
+    key_rows, partitions = rows.select(*keys), shuffle_partitions(spark)
+    plan = key_rows._jdf.queryExecution().optimizedPlan()
+    sample = (plan.semanticHash(), key_rows.schema.simpleString(), size, partitions)
+    if (hot := _known_hot_keys.get(sample)) is None:
+        hot = _known_hot_keys[sample] = _sample_hot_keys(key_rows, size, partitions)
+        if len(_known_hot_keys) > _REMEMBERED_SAMPLES:
+            _known_hot_keys.popitem(last=False)
     fields = [StructField(f"_hot_{key}", rows.schema[key].dataType) for key in keys]
     schema = StructType([*fields, StructField("_slices", IntegerType())])
     return local_table(spark, hot, schema) if hot else None
@@ -81,6 +78,26 @@ def cluster_by(rows: DataFrame, keys: Sequence[str], keys_as_in: DataFrame) -> D
     return assign_slices(rows, keys, hot_keys).repartition(*keys, SLICE).drop(SLICE)
 
 
+def _sample_hot_keys(key_rows: DataFrame, size: int, partitions: int) -> list[tuple]:
+    keys = key_rows.columns
+    fraction = min(1.0, partitions * _SAMPLED_ROWS_PER_PARTITION * _BYTES_PER_STORED_ROW / size)
+    counts = (
+        key_rows.sample(max(fraction, 1e-5), seed=0)
+        .groupingSets([keys, []], *keys)
+        .agg(F.count("*").alias("_seen"), F.grouping_id().alias("_is_total"))
+        .where(F.col("_seen") >= _MIN_SIGHTINGS)
+        .orderBy(F.desc("_is_total"), F.desc("_seen"))
+        .take(2 * partitions + 1)
+    )
+    hot = []
+    for row in counts[1:]:
+        slices = math.ceil(2 * partitions * row["_seen"] / counts[0]["_seen"])
+        if slices > 1:
+            # Slices are hashed to partitions, so more of them than needed even out the collisions.
+            hot.append((*row[: len(keys)], 4 * slices))
+    return hot
+
+
 def _with_slice_count(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys))
     joined = rows.join(F.broadcast(hot_keys), same_key, "left")

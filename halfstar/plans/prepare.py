@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from halfstar.storage.scratch import materialize, scratch_scope
 @scratch_scope()
 def write_split(ratings: DataFrame, folder: OutputFolder, share: Fraction = Fraction(1, 10), seed: int = 1) -> Version:
     """Publish `train` and `validation`: a stratified draw, less the rows with an unseen user or movie."""
-    return _publish_checked(_divide(ratings, share, seed), ratings, folder)
+    return folder.publish(_divide(ratings, share, seed), before_commit=partial(_check_nothing_lost, ratings))
 
 
 @scratch_scope()
@@ -27,10 +28,15 @@ def write_modeling_sets(
 
     The tables are `train`, `validation` and `validation_unlabeled`, and each again as `<name>_by_genre`.
     """
-    sets = {name: with_catalog(rows, movies) for name, rows in _divide(ratings, share, seed).items()}
-    sets["validation_unlabeled"] = hide_labels(sets["validation"])
-    by_genre = {f"{name}_by_genre": per_genre(rows) for name, rows in sets.items()}
-    return _publish_checked(sets | by_genre, ratings, folder)
+
+    def derive_other_forms(sets: Version) -> None:
+        _check_nothing_lost(ratings, sets)
+        written = {name: sets.table(name) for name in ("train", "validation")}
+        unlabeled = {"validation_unlabeled": hide_labels(written["validation"])}
+        sets.add(unlabeled | {f"{name}_by_genre": per_genre(rows) for name, rows in (written | unlabeled).items()})
+
+    enriched = {name: with_catalog(rows, movies) for name, rows in _divide(ratings, share, seed).items()}
+    return folder.publish(enriched, before_commit=derive_other_forms)
 
 
 def repair_split(train: DataFrame, holdout: DataFrame, folder: OutputFolder) -> DataFrame:
@@ -50,10 +56,7 @@ def _divide(ratings: DataFrame, share: Fraction, seed: int) -> dict[str, DataFra
     return {subset: rows.where(F.col("subset") == subset) for subset in ("train", "validation")}
 
 
-def _publish_checked(tables: dict[str, DataFrame], ratings: DataFrame, folder: OutputFolder) -> Version:
-    def check_nothing_lost(version: Version) -> None:
-        n_written, n_given = version.row_counts["train"] + version.row_counts["validation"], ratings.count()
-        if n_written != n_given:
-            raise RuntimeError(f"Train and validation have {n_written} rows, but the input has {n_given}")
-
-    return folder.publish(tables, before_commit=check_nothing_lost)
+def _check_nothing_lost(ratings: DataFrame, sets: Version) -> None:
+    n_written, n_given = sets.row_counts["train"] + sets.row_counts["validation"], ratings.count()
+    if n_written != n_given:
+        raise RuntimeError(f"Train and validation have {n_written} rows, but the input has {n_given}")

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from halfstar.models.effects import EffectModel, Training, fit_four_effects, fit_movie, fit_movie_user
 from halfstar.models.evaluation import MODEL_NAMES, score, score_stepwise
 from halfstar.models.serving import explain_per_genre
-from halfstar.models.sweeps import best_penalty, four_effect_cells, four_effect_curve, sweep_movie_user
+from halfstar.models.sweeps import (
+    TWO_EFFECT_GRID,
+    GridFit,
+    best_penalty,
+    four_effect_cells,
+    four_effect_curve,
+    meet_movies,
+    shared,
+)
 from halfstar.session import local_table, run_together
 from halfstar.storage.publish import OutputFolder, Version
 
@@ -50,10 +58,11 @@ class ChainedSearch:
     @classmethod
     def run(cls, training: Training, holdout: DataFrame) -> ChainedSearch:
         """Only the last, small step of the second search needs the first, so both scan side by side."""
+        train, test = meet_movies(training, holdout, reused=True)
         first, cells = run_together(
             holdout.sparkSession,
-            lambda: Search.over(sweep_movie_user(training, holdout)),
-            lambda: four_effect_cells(training, holdout),
+            lambda: Search.over(GridFit.of(train, test, shared(TWO_EFFECT_GRID)).curve()),
+            lambda: four_effect_cells(training, train, test),
         )
         return cls(first, Search.over(four_effect_curve(cells, first.penalty)), cells)
 

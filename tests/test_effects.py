@@ -1,17 +1,22 @@
 """The additive models on fourteen ratings whose answers were worked out with exact fractions."""
 
+import re
+from collections import OrderedDict
 from datetime import UTC, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.models import refits, serving, sweeps
 from halfstar.models.effects import EffectModel, Training, fit_four_effects, fit_movie_user
 from halfstar.models.evaluation import score, score_stepwise
+from halfstar.operators import skew
 from halfstar.plans import predictions
 from halfstar.plans.tuning import ChainedSearch, refit_four_effects, write_leaderboard
+from halfstar.session import settings
 from halfstar.sources.tables import read_tables
-from tests.helpers import assert_same_rows, physical_plan, rows
+from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, recorded_plans, rows
 
 MOVIES = [
     (10, "Alpha (1995)", "Action|War"),
@@ -137,7 +142,7 @@ def test_a_longer_grid_adds_no_scan_join_or_shuffle(spark, sample):
     assert "ts:bigint" not in long
 
 
-def test_a_backtest_keeps_years_apart_that_share_a_bit(table):
+def test_a_backtest_skips_the_years_without_ratings(table):
     def in_year(year):
         return int(datetime(year, 6, 1, tzinfo=UTC).timestamp())
 
@@ -145,7 +150,33 @@ def test_a_backtest_keeps_years_apart_that_share_a_bit(table):
     assert rows(refits.backtest(table("ratings", ratings), 1)) == [(2001, 1, 1, 0, None), (2065, 2, 1, 1, 1.5)]
 
 
-def test_a_backtest_refuses_times_that_are_not_in_seconds(spark):
-    in_milliseconds = spark.range(2_000).selectExpr("id user_id", "id movie_id", "3D rating", "id * 86400000 ts")
-    with pytest.raises(ValueError, match="in seconds"):
-        refits.backtest(in_milliseconds)
+def test_a_backtest_over_two_thousand_years(table):
+    rng = np.random.default_rng(0)
+    years, users, movies, stars = np.arange(4_000) // 2, *rng.integers([[300], [40], [10]], size=(3, 4_000))
+    ts = years.astype("datetime64[Y]").astype("datetime64[s]").astype(int) + 1
+    expected = []
+    for year in range(1, 2_000):
+        past = years < year
+        leftover, is_scored = stars / 2 - stars[past].mean() / 2, years == year
+        for keys in (movies, users):
+            counts = np.bincount(keys, past)
+            leftover -= (np.bincount(keys, leftover * past) / (counts + 14))[keys]
+            is_scored &= counts[keys] > 0
+        error = pytest.approx(np.sqrt(np.mean(leftover[is_scored] ** 2))) if is_scored.any() else None
+        expected.append((1970 + year, past.sum(), 2, is_scored.sum(), error))
+    assert rows(refits.backtest(table("ratings", zip(users, movies, stars / 2, ts, strict=True)))) == expected
+
+
+def test_both_searches_share_one_movie_join_and_sample_each_key_once(spark, sample, monkeypatch):
+    monkeypatch.setattr(skew, "_known_hot_keys", OrderedDict())
+    ratings, holdout, movies = read_tables(spark, sample, "ratings", "holdout_ratings", "movies")
+    training = Training.of(ratings, movies)
+    with settings(spark, NO_BROADCAST):
+        with recorded_plans() as searching:
+            ChainedSearch.run(training, holdout)
+        with recorded_plans() as refitting:
+            fit_four_effects(training)
+    joins_by_movie = [re.findall(r"Join \[movie_id#\d+L, _slice", plan) for plan in searching]
+    assert sum(map(len, joins_by_movie)) == 2
+    assert any("Sample" in plan for plan in searching)
+    assert not any("Sample" in plan for plan in refitting)
