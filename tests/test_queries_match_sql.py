@@ -6,8 +6,9 @@ import pytest
 
 from halfstar.cli import available_queries
 from halfstar.session import settings
-from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, plain_sql, run_sql
+from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, plain_sql, recorded_plans, run_sql
 
+COSTLY = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 STATED = {name: query for name, query in available_queries().items() if plain_sql(query)}
 
 
@@ -24,7 +25,8 @@ def run_all(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def on_sample(spark, sample):
-    return run_all(spark, sample)
+    with recorded_plans() as intermediate_plans:
+        return run_all(spark, sample), intermediate_plans
 
 
 @pytest.fixture(scope="module")
@@ -35,12 +37,18 @@ def on_odd(spark, odd):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_data(on_sample, sample, name):
-    plan, result = on_sample[name].result()
-    for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+    plan, result = on_sample[0][name].result()
+    for costly in COSTLY:
         assert costly not in plan
     assert_same_rows(result, run_sql(plain_sql(STATED[name]), sample))
 
 
+def test_no_intermediate_table_takes_a_costly_step(on_sample):
+    _, plans = on_sample
+    assert len(plans) > 2 * len(STATED)
+    assert [plan for plan in plans if any(costly in plan for costly in COSTLY)] == []
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_data_with_sliced_joins_in_a_far_time_zone(on_odd, odd, name):
     _, result = on_odd[name].result()
