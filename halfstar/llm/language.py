@@ -71,11 +71,9 @@ def fit_language_model(
     all texts. Each language and order gets an equal share `n` of `max_features`, and keeps the features with a
     relative frequency of at least `1 / n`. That bounds the model whatever the data.
     """
-    labelled = docs.where("lang IS NOT NULL").select("lang", F.xxhash64("doc_id").alias("draw"), whole_text().alias("text"))
+    labelled = docs.where("lang IS NOT NULL").select("doc_id", "lang", whole_text().alias("text"))
     if examples_per_language is not None:
-        drawn = top_per_group(labelled.select("lang", "draw"), ["lang"], ["draw"], examples_per_language)
-        last_drawn = materialize(drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")))
-        labelled = lookup(labelled, last_drawn, "lang", "inner").where("draw <= last_draw")
+        labelled = _draw_examples(labelled, examples_per_language)
 
     words = _sum_counts(map_batches(use_all_cores(labelled.select("lang", "text")), _count_words, _COUNTS))
     counts = stack(words, _sum_counts(map_batches(use_all_cores(words), _count_ngrams, _COUNTS)))
@@ -92,6 +90,19 @@ def fit_language_model(
     return LanguageModel(features.toArrow())
 
 
+def _draw_examples(labelled: DataFrame, count: int) -> DataFrame:
+    """The rows with each language's `count` smallest hashes of the id. Only ids are shuffled to find them.
+
+    A language's size tells how small those hashes must be, so only about twice as many are ever ranked.
+    """
+    rows = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63)
+    sizes = materialize(rows.groupBy("lang").count())
+    likely = lookup(rows.select("lang", "draw"), sizes, "lang").where(f"draw * count <= {2 * count + 100}")
+    drawn = top_per_group(likely, ["lang"], ["draw"], count)
+    last_drawn = materialize(drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")))
+    return lookup(rows, last_drawn, "lang", "inner").where("draw <= last_draw")
+
+
 def _sum_counts(counts: DataFrame) -> DataFrame:
     return materialize(counts.groupBy("lang", "order", "feature").agg(F.sum("count").alias("count")))
 
