@@ -21,9 +21,9 @@ def chunks(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_chunks(texts: pa.Array) -> Iterator[slice]:
+def text_chunks(texts: pa.Array, n_bytes: int = _CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts, small enough that work arrays of many times their size stay small too."""
-    return chunks(pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW, _CHUNK_BYTES)
+    return chunks(pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW, n_bytes)
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

@@ -124,9 +124,11 @@ class _ContextMixer:
     def learn(self, symbols: np.ndarray) -> None:
         """Take in the symbols that came. Of several lanes in one context, the last one's vote stands."""
         was_right = (self._guesses == symbols).astype(np.int32)
-        trusts = np.minimum(self._trusts + 2 * was_right - 1, _MAX_TRUST)
-        votes = np.where(trusts < 0, symbols << _TRUST_BITS, self._guesses << _TRUST_BITS | trusts)
-        self._votes.put(self._contexts, votes)
+        trusts = self._trusts + 2 * was_right - 1
+        # This is 1 where a trust has passed its maximum, and -1, all bits set, where a guess has lost its lead.
+        excess = trusts >> _TRUST_BITS
+        guesses = self._guesses ^ (self._guesses ^ symbols) & excess >> 1
+        self._votes[self._contexts.ravel()] = (guesses << _TRUST_BITS | trusts - excess).ravel()
         self._previous, self._before_previous = symbols.view(np.uint32), self._previous
         self._unlearned.append((symbols, self._situations << 2 | was_right[1] << 1 | was_right[0]))
         self._n_steps += 1

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 from pathlib import Path
 from struct import pack
 
@@ -24,16 +24,21 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 _MEMO_BYTES = 160 << 20
 _BYTES_PER_ENTRY = 130
-_WORDS_PER_CALL = 1024
+_CHUNK_BYTES = 4 << 20
 
+# Punctuation, less the apostrophe and what special tokens are usually spelled with.
+_PUNCTUATION = b'.,;:!?"#$%&()*+-=@'
 # Per byte, whether a word may begin with it, and whether it may end the word before: bit 1 stands for a cut
 # between a visible character and white space, bit 2 for one between a letter or digit and punctuation.
-_BEGINS = bytes(1 if byte in b" \n" else 2 if byte in b".,;:!?" else 0 for byte in range(256))
+_BEGINS = bytes(1 if byte in b" \n" else 2 if byte in _PUNCTUATION else 0 for byte in range(256))
 _ENDS = bytes(3 if bytes([byte]).isalnum() else 1 if 0x20 < byte < 0x7F else 0 for byte in range(256))
 # The first bytes of U+00C0 to U+07FF, none of which is white space.
 _LEADS_VISIBLE_PAIR = bytes(0xC3 <= byte <= 0xDF for byte in range(256))
 
-_EVERY_KIND_OF_CUT = "It's 3.14, no?  Yes: été\n\nOK; x1!\n (a) 'b'. .\n\tÜß end?.com,and \n"
+# Latin, Greek and Cyrillic letters, no two of which combine under Unicode normalization.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+# Every kind of cut, and words that change their case or script.
+_TRIAL_TEXT = "It's 3.14, no?  Yes: été\n\nOK; x1!\n (a) 'b'. .\n\tÜß iPhone McDonald aΣΣ яz x-ray end?.com,and \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,7 +58,8 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
     Texts are cut where the usual pre-tokenizers cut anyway, and the ids of each word are kept in a memo of bounded
-    size. A tokenizer whose ids change when a text is cut like that is given whole texts instead.
+    size. A new word of letters only goes straight to the tokenizer's model, spelled as the steps before the model
+    would spell it. A tokenizer whose ids on a trial text change by either shortcut is given whole texts instead.
     """
 
     def __init__(self, definition: str) -> None:
@@ -63,47 +69,67 @@ class Encoder:
         self.tokenizer.no_padding()
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
+        self._spellings = _learn_spellings(self.tokenizer)
+        self._is_plain = re.compile(f" ?[{''.join(map(chr, self._spellings)).strip()}]+").fullmatch
         self.cuts_words = True
-        uncut = self.tokenizer.encode(_EVERY_KIND_OF_CUT, add_special_tokens=False).ids
-        self.cuts_words = self.encode(pa.array([_EVERY_KIND_OF_CUT]))[0].tolist() == uncut
+        trial = " ".join([_TRIAL_TEXT, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())])
+        uncut = self.tokenizer.encode(trial, add_special_tokens=False).ids
+        self.cuts_words = self.encode(pa.array([trial]))[0].tolist() == uncut
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
         data, text_bounds = to_bytes(texts)
         word_bounds = _word_bounds(data, text_bounds) if self.cuts_words else np.unique(text_bounds)
         words = pc.dictionary_encode(from_bytes(data, word_bounds))
-        spelled = pa.array(self._spell(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, id_bounds = to_bytes(spelled.take(words.indices))
+        recalled = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        ids, id_bounds = to_bytes(recalled.take(words.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_TYPE.itemsize
 
     def encode_documents(self, batches: Iterable[pa.RecordBatch], end_id: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each row's `doc_id`, with the ids of its `text` followed by `end_id`."""
         for batch in batches:
-            for part in text_chunks(batch["text"]):
+            for part in text_chunks(batch["text"], _CHUNK_BYTES):
                 ids, bounds = self.encode(batch["text"][part])
                 ended = np.split(np.insert(ids, bounds[1:], end_id), (bounds + np.arange(len(bounds)))[1:-1])
                 yield from zip(batch["doc_id"][part].to_pylist(), ended, strict=True)
 
-    def _spell(self, words: list[str]) -> list[bytes]:
+    def _recall(self, words: list[str]) -> list[bytes]:
         """The ids of each word as bytes."""
         if self._memo_bytes > _MEMO_BYTES:
             # Frequent words are met early, so the newest entries are the ones to forget.
             while self._memo_bytes > _MEMO_BYTES * 3 // 4:
                 self._memo_bytes -= _BYTES_PER_ENTRY + sum(map(len, self._memo.popitem()))
-        spelled = list(map(self._memo.get, words))
-        for places in batched([place for place, ids in enumerate(spelled) if ids is None], _WORDS_PER_CALL):
-            new_words = [words[place] for place in places]
-            encodings = self.tokenizer.encode_batch_fast(new_words, add_special_tokens=False)
-            for place, word, encoding in zip(places, new_words, encodings, strict=True):
-                spelled[place] = self._memo[word] = ids = pack(f"<{len(encoding)}I", *encoding.ids)
-                self._memo_bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
-        return spelled
+        recalled, tokenize = list(map(self._memo.get, words)), self.tokenizer.model.tokenize
+        for place in [place for place, known in enumerate(recalled) if known is None]:
+            word = words[place]
+            if self.cuts_words and self._is_plain(word):
+                ids = [token.id for token in tokenize(word.translate(self._spellings))]
+            else:
+                ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+            recalled[place] = self._memo[word] = packed = pack(f"<{len(ids)}I", *ids)
+            self._memo_bytes += _BYTES_PER_ENTRY + len(word) + len(packed)
+        return recalled
+
+
+def _learn_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model is handed for a space before a word, and for each letter that doesn't split one."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def pieces(text: str) -> list[str]:
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+    spellings = {ord(letter): found[0][1:-1] for letter in _PLAIN_LETTERS if len(found := pieces(f"a{letter}a")) == 1}
+    return spellings | {ord(" "): pieces("a a")[-1][:-1]}
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    ends = translate(data, _ENDS).copy()
-    ends[1:] |= translate(data, _LEADS_VISIBLE_PAIR)[:-1]
+    ends, leads = translate(data, _ENDS).copy(), translate(data, _LEADS_VISIBLE_PAIR)
+    ends[1:] |= leads[:-1]
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[1:-1] = translate(data, _BEGINS)[1:] & ends[:-1]
+    # A lone line break between two visible characters is a word of its own.
+    breaks = np.flatnonzero(data[:-1] == ord("\n"))
+    is_bound[breaks + 1] |= is_bound[breaks] & (ends[breaks + 1] | leads[breaks + 1] > 0)
     is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)
