@@ -188,11 +188,12 @@ def _take_apart(
             ids = batch["input_ids"][some].flatten().to_numpy()
             row_bounds = bounds_of(list_sizes(batch["input_ids"][some]))
             opening, middle, closing = (np.flatnonzero(ids == marker_id) for marker_id in marker_ids)
-            turns = pa.record_batch({"role": decode(ids, opening + 1, middle), "text": decode(ids, middle + 1, closing)})
+            roles, texts = decode(ids, opening + 1, middle), decode(ids, middle + 1, closing)
+            turns = pa.StructArray.from_arrays([roles, texts], ["role", "text"])
 
             is_loss_text = batch["loss_mask"][some].flatten().to_numpy(zero_copy_only=False) & (ids < min(marker_ids))
             starts, ends = np.flatnonzero(np.diff(is_loss_text, prepend=False, append=False)).reshape(-1, 2).T
             yield {name: batch[name][some] for name in _PART_COLUMNS} | {
-                "turns": pa.ListArray.from_arrays(np.searchsorted(opening, row_bounds), turns.to_struct_array()),
+                "turns": pa.ListArray.from_arrays(np.searchsorted(opening, row_bounds), turns),
                 "loss_texts": pa.ListArray.from_arrays(np.searchsorted(starts, row_bounds), decode(ids, starts, ends)),
             }

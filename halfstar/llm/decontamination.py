@@ -139,8 +139,8 @@ class _Scanner:
         for text, window in set(zip(normal.text_of_word[last_words].tolist(), windows.tolist(), strict=True)):
             item_ids[text] |= self._items[window]
 
-        known_firsts, known_widths = (known_spans.flatten().field(name).to_numpy() for name in ("first_word", "n_words"))
-        known_firsts = known_firsts + np.repeat(normal.word_bounds[:-1], list_sizes(known_spans))
+        known, origins = known_spans.flatten(), np.repeat(normal.word_bounds[:-1], list_sizes(known_spans))
+        known_firsts, known_widths = origins + known.field("first_word").to_numpy(), known.field("n_words").to_numpy()
         firsts = np.concatenate([last_words + 1 - self._widths[windows], known_firsts])
         hit = _covered(firsts, np.concatenate([last_words + 1, known_firsts + known_widths]))
         return {
@@ -168,4 +168,5 @@ def _spans(hit: np.ndarray, normal: _Normalized) -> pa.Array:
         "first_word": firsts - normal.word_bounds[texts],
         "n_words": lasts - firsts + 1,
     }
-    return pa.ListArray.from_arrays(np.searchsorted(firsts, normal.word_bounds), pa.record_batch(runs).to_struct_array())
+    bounds = np.searchsorted(firsts, normal.word_bounds)
+    return pa.ListArray.from_arrays(bounds, pa.record_batch(runs).to_struct_array())

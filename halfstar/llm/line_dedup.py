@@ -24,11 +24,15 @@ from halfstar.storage.scratch import materialize, release
 MAX_EDITS = 1
 MIN_NEAR_CHARS = 10
 
+# A line is taken apart in runs of this length, as an array of all its characters might not fit in memory.
+_RUN_CHARS = 4096
 # Each step ends in a written table, after which its shuffle files only take up disk.
 _FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS
+) -> DataFrame:
     """Rewrite `text` without its repeated lines, and add `n_lines` (before) and `n_removed`.
 
     A line goes if an earlier one anywhere in `docs`, kept or not, equals it or is within `max_edits` inserted,
@@ -140,8 +144,10 @@ def _deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:
     ]
     gaps = (
         lines.repartition(shuffle_partitions(lines.sparkSession), "line_id")
-        .selectExpr("line_id", "length(line) AS length", "split(line || '\\n', '') AS characters")
-        .selectExpr("line_id", "length", "posexplode(characters) AS (position, character)")
+        .select("line_id", F.length("line").alias("length"), F.concat("line", F.lit("\n")).alias("line"))
+        .select("line_id", "length", F.posexplode(F.regexp_extract_all("line", F.lit(f"(?s).{{1,{_RUN_CHARS}}}"), 0)))
+        .selectExpr("line_id", "length", "pos", "posexplode(split(col, '')) AS (in_run, character)")
+        .selectExpr("line_id", "length", f"pos * {_RUN_CHARS} + in_run AS position", "character")
         .withColumns({"variant": F.bit_xor(placed(0)).over(whole_line), "changes": F.array(*changes)})
     )
     variants = gaps.selectExpr("*", "0 AS n_deleted", "position AS head", "length - position AS tail")

@@ -83,13 +83,14 @@ def pack_examples(examples: DataFrame, limits: Limits, id_column: str, pad_id: i
     loss. Repeated rows are each packed. Which examples share a sequence depends on how the input is partitioned.
     """
     ids = F.coalesce(F.col("input_ids").cast("array<bigint>"), F.array())
-    mask = F.transform(ids, lambda _, place: F.get("loss_mask", place).cast("boolean").eqNullSafe(True))
+    marks = F.coalesce(F.col("loss_mask").cast("array<boolean>"), F.array())
+    mask = F.slice(F.concat(marks, F.array_repeat(F.lit(False), F.size(ids) - F.size(marks))), 1, F.size(ids))
     rows = examples.select(F.col(id_column).cast("bigint").alias("id"), ids.alias("ids"), mask.alias("mask"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
             all_ids = batch["ids"].flatten().fill_null(pad_id).cast(pa.uint32()).to_numpy()
-            masks = batch["mask"].flatten().to_numpy(zero_copy_only=False)
+            masks = batch["mask"].flatten().fill_null(False).to_numpy(zero_copy_only=False)
             spans = pairwise(bounds_of(list_sizes(batch["ids"])).tolist())
             for example_id, (start, end) in zip(batch["id"].to_pylist(), spans, strict=True):
                 yield Piece(example_id, end - start, 0, all_ids[start:end], masks[start:end])

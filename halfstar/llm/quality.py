@@ -59,7 +59,7 @@ _KIND_OF_BYTE = bytes(_kind_of(bytes([byte])) for byte in range(256))
 
 @dataclass(frozen=True)
 class Gaussian:
-    """A class's mean, the inverse of its covariance's Cholesky factor, and its log prior less half the log determinant."""
+    """A class's mean, the inverse Cholesky factor of its covariance, and the log of its prior over its volume."""
 
     mean: np.ndarray
     inverse_factor: np.ndarray
@@ -88,7 +88,7 @@ class QualityModel:
         return np.exp(-np.logaddexp(0, self.bad.log_density(statistics) - self.good.log_density(statistics)))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `score`, the probability of label 1, and `predicted`, 1 from a score of 0.5, to rows with `statistics`."""
+        """To rows with `statistics`, add `score`, the probability of label 1, and `predicted`, 1 from 0.5 on."""
 
         def probability(statistics: pa.Array) -> pa.Array:
             return pa.array(self.probability(_as_matrix(statistics)))

@@ -103,7 +103,8 @@ class _ContextMixer:
         self._guesses, self._trusts = votes >> _TRUST_BITS, votes & _MAX_TRUST
         self._situations = (self._trusts[0] << _TRUST_BITS | self._trusts[1]) << 1 | np.equal(*self._guesses)
         weights = self._guess_weights.take(self._situations, axis=1)
-        self._spikes, self._order_0_weight = weights << self._order_0_bits, (1 << _WEIGHT_BITS) - weights[0] - weights[1]
+        self._spikes = weights << self._order_0_bits
+        self._order_0_weight = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
 
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each symbol's share of `2 ** total_bits`."""

@@ -35,7 +35,9 @@ def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments:
     return built
 
 
-def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
     """The rows that `work` makes from the batches of each partition."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_as_batch(columns, fields) for columns in work(batches)), schema)

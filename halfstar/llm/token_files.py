@@ -75,8 +75,8 @@ def write_token_files(
     blocks.write.options(**_CONTAINER_OPTIONS).parquet(f"{path}/blocks")
 
     sizes = dict(_read_blocks(spark, path).groupBy("part").sum("n_tokens").collect())
-    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
-    manifest = {"format": FORMAT_VERSION, "end_id": end_id, "n_tokens": sum(sizes.values()), "part_starts": list(starts)}
+    starts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0))
+    manifest = {"format": FORMAT_VERSION, "end_id": end_id, "n_tokens": starts[-1], "part_starts": starts[:-1]}
     files.write_json(spark, f"{path}/{MANIFEST}", manifest)
 
 

@@ -72,7 +72,8 @@ class Encoder:
         self._spellings = _learn_spellings(self.tokenizer)
         self._is_plain = re.compile(f" ?[{''.join(map(chr, self._spellings)).strip()}]+").fullmatch
         self.cuts_words = True
-        trial = " ".join([_TRIAL_TEXT, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())])
+        added_tokens = self.tokenizer.get_added_tokens_decoder().values()
+        trial = " ".join([_TRIAL_TEXT, *(token.content for token in added_tokens)])
         uncut = self.tokenizer.encode(trial, add_special_tokens=False).ids
         self.cuts_words = self.encode(pa.array([trial]))[0].tolist() == uncut
 

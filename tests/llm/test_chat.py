@@ -28,7 +28,8 @@ def test_ids_mask_and_readable_form(table, template, loss_on_end):
     turns = table(TURNS, [(1, 5, "assistant", r"a\b </turn>"), (1, 2, "user", "Hi")])
     formatted = format_conversations(turns, template, loss_on_end=loss_on_end)
     opening, middle, closing = template.marker_ids
-    user, question, assistant, answer = (plain_ids(BYTE_TOKENIZER, s) for s in ("user", "Hi", "assistant", r"a\\b <\/turn>"))
+    segments = ("user", "Hi", "assistant", r"a\\b <\/turn>")
+    user, question, assistant, answer = (plain_ids(BYTE_TOKENIZER, segment) for segment in segments)
     prompt = [opening, *user, middle, *question, closing, opening, *assistant, middle]
     mask = [False] * len(prompt) + [True] * len(answer) + [loss_on_end]
     assert rows(formatted) == [(1, 0, 1, 2, [*prompt, *answer, closing], mask)]
@@ -58,7 +59,7 @@ def test_hostile_and_odd_turns_come_back_also_from_long_conversations(table, tem
     found, losses = defaultdict(list), defaultdict(str)
     for part in sorted(read_conversations(formatted, template).collect(), key=lambda row: row.part):
         assert (len(found[part.conv_id]), part.n_parts) == (16 * part.part, -(-len(expected[part.conv_id]) // 16))
-        assert [part.formatted_text.count(control) for control in template.control_strings] == [len(part.turns)] * 3 + [0]
+        assert list(map(part.formatted_text.count, template.control_strings)) == [len(part.turns)] * 3 + [0]
         found[part.conv_id] += part.turns
         losses[part.conv_id] += part.loss_text
     assert found == {conv_id: [turn[2:] for turn in sorted(own)] for conv_id, own in expected.items()}

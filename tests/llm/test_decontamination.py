@@ -51,7 +51,8 @@ def test_odd_documents_and_items_with_one_automaton_or_several(docs, table, auto
 
 
 def test_questions_and_answers_are_located_in_the_original_text(table):
-    benchmark = table("item_id string, question string, answer string", [("q1", "What is six times seven?", "Forty-two")])
+    item = ("q1", "What is six times seven?", "Forty-two")
+    benchmark = table("item_id string, question string, answer string", [item])
     texts = ["Été 🎬 — WHAT is\n six...times seven? It's forty two!", "seven forty", "two forty twos"]
     found = find_contamination(table(DOCUMENTS, enumerate(texts)).coalesce(1), benchmark, ["question", "answer"])
     passages = [[row.text[span.start : span.end] for span in row.spans] for row in found.collect()]

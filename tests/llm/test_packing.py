@@ -15,7 +15,8 @@ from tests.llm.corpus import odd_documents, plain_ids
 
 def examples_of(demands):
     """Examples with the given numbers of tokens and of loss tokens, which come last."""
-    return [Piece(n, size, 0, np.arange(size), np.arange(size) >= size - loss) for n, (size, loss) in enumerate(demands)]
+    masks = (np.arange(size) >= size - loss for size, loss in demands)
+    return [Piece(number, len(mask), 0, np.arange(len(mask)), mask) for number, mask in enumerate(masks)]
 
 
 def tiles(pieces, position):
@@ -38,7 +39,9 @@ def test_sample_documents(spark):
     assert 0.99 * 2048 < sequences.length.sum().mean() <= sequences.length.sum().max() <= 2048
 
 
-@pytest.mark.parametrize("limits", [Limits(64, 4, 24), Limits(64, 4, 24, 0), Limits(100, 1, 100, 5), Limits(9, 3, 1, 0)])
+@pytest.mark.parametrize(
+    "limits", [Limits(64, 4, 24), Limits(64, 4, 24, 0), Limits(100, 1, 100, 5), Limits(9, 3, 1, 0)]
+)
 def test_all_limits_hold_and_nothing_is_lost(limits):
     rng = np.random.default_rng(0)
     examples = examples_of((size, rng.integers(size + 1)) for size in rng.geometric(0.04, 1_500) - 1)
@@ -54,7 +57,8 @@ def test_all_limits_hold_and_nothing_is_lost(limits):
         pieces = sorted(placed[example.example_id], key=lambda piece: piece.start)
         assert [value for piece in pieces for value in piece.ids] == list(example.ids)
         assert [value for piece in pieces for value in piece.mask] == list(example.mask)
-        if limits.max_padding is None and len(example.ids) <= limits.tokens and example.mask.sum() <= limits.loss_tokens:
+        fits_whole = len(example.ids) <= limits.tokens and example.mask.sum() <= limits.loss_tokens
+        if fits_whole and limits.max_padding is None:
             assert len(pieces) <= 1
 
 
@@ -65,7 +69,8 @@ def test_long_prompts_are_paired_with_long_answers():
 
 
 def test_examples_keep_their_masks_and_odd_ones_have_a_result(table):
-    records = [(1, [5, 6, 7], [False, True, True]), (None, [8, None], [True]), (3, None, None), (4, [], []), (5, [9], None)]
+    records = [(1, [5, 6, 7], [False, True, True]), (None, [8, None], [True])]
+    records += [(3, None, None), (4, [], []), (5, [9], None)]
     examples = table("conv_id int, input_ids array<int>, loss_mask array<boolean>", records).coalesce(1)
     (sequence,) = pack_examples(examples, Limits(8, 3, 3), "conv_id", pad_id=2).collect()
     assert np.frombuffer(sequence.input_ids, "<u4").tolist() == [5, 6, 7, 8, 2, 9, 2, 2]

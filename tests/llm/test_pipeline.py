@@ -10,12 +10,13 @@ from halfstar.storage.scratch import materialize
 from tests.helpers import rows
 from tests.llm.corpus import CLASHING, DOCUMENTS, plain_ids, prose
 
+RESULT_NAMES = ("n_lines", "fingerprint", "spans", "lang_pred")
 PASSAGE = prose(90, 30).replace("\n", " ")
 
 
 def with_metadata(docs):
-    lang = F.when(F.col("doc_id") % 7 != 0, "ka")
-    return docs.withColumns({"lang": lang, "source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("bigint")})
+    lang, source = F.when(F.col("doc_id") % 7 != 0, "ka"), F.lit(None).cast("string")
+    return docs.withColumns({"lang": lang, "source": source, "n_chars": F.length("text").cast("bigint")})
 
 
 @pytest.fixture
@@ -45,12 +46,12 @@ def test_planted_cases_go_and_clean_documents_are_packed(spark, table, data_dir)
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=lambda value: getattr(value, "__name__", ""))
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, docs, no_docs, data_dir, name, stage):
-    given = with_metadata(docs).withColumns({own: F.lit(own) for own in ("n_lines", "fingerprint", "spans", "lang_pred")})
+    given = with_metadata(docs).withColumns({own: F.lit(own) for own in RESULT_NAMES})
     result = materialize(stage(spark, given, data_dir))
     assert result.count() >= 30
     if name != "packing":
         assert result.dtypes == given.dtypes
         for row in result.collect():
             assert row.n_chars == (None if row.text is None else len(row.text))
-            assert all(row[own] == own for own in (*CLASHING, "n_lines", "fingerprint", "spans", "lang_pred"))
+            assert all(row[own] == own for own in (*CLASHING, *RESULT_NAMES))
     assert rows(stage(spark, with_metadata(no_docs), data_dir)) == []

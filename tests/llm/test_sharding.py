@@ -31,8 +31,8 @@ def test_sample_documents_are_written_whole_and_evenly(spark, sample, tmp_path):
 
 def test_splits_follow_the_widest_dimension_at_the_weighted_median(table):
     points = [(0, 0, 1), (1, 9, 3), (2, 1, 2), (3, 5, 1), (10, 4, 3), (4, 6, 2)]
-    docs = table(f"{DOCUMENTS}, x int, y int", [(n, str(n) * (100 * w - 1), x, y) for n, (x, y, w) in enumerate(points)])
-    sharding = shard_documents(docs, ["x", "y"], target_bytes=300)
+    records = [(n, str(n) * (100 * weight - 1), x, y) for n, (x, y, weight) in enumerate(points)]
+    sharding = shard_documents(table(f"{DOCUMENTS}, x int, y int", records), ["x", "y"], target_bytes=300)
     assert [[split.axis for split in level] for level in sharding.levels] == [[0], [1, 0]]
     assert rows(sharding.docs.select("doc_id", "shard")) == [(0, 0), (1, 1), (2, 0), (3, 2), (4, 3), (5, 2)]
 
