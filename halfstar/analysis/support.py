@@ -14,7 +14,7 @@ from halfstar.storage.scratch import materialize, materialize_and_measure, relea
 
 ship_with_tasks(__name__)
 
-LINKS_PER_SHARD = 2_000_000
+LINKS_PER_SHARD = 500_000
 
 _KINDS = ("user", "movie")
 
@@ -56,27 +56,36 @@ def _join_both_ends(links: DataFrame, members: DataFrame, how: str) -> DataFrame
 def _find_leaving(links: DataFrame, fringe: DataFrame, min_links: int, links_per_shard: int) -> DataFrame:
     """`kind` and `id` of the members of the fringe who can't be in the core.
 
-    A connected piece of the fringe stays in one shard, so no chain is cut unless its piece overfills a shard. A
-    shard takes all links outside it to be safe, so whoever falls short even then has to leave.
+    The links inside the fringe are dealt into shards. A shard takes all links outside it to be safe, so whoever
+    falls short even then has to leave.
     """
     inside, seen = materialize_and_measure(_join_both_ends(links, fringe, "inner"), n=F.count("*"))
-    homes = materialize(inside.groupBy("user_id").agg(F.min("movie_id").alias("home")))
-    pieces = connected_components(lookup(inside, homes, "user_id").selectExpr("movie_id AS a", "home AS b"))
-    placed = lookup(inside, pieces.toDF("movie_id", "piece"), "movie_id")
-    placed = placed.withColumn("piece", F.coalesce("piece", "movie_id"))
-    cuts = placed.groupBy("piece").agg(F.ceil(F.count("*") / links_per_shard).alias("n_cuts")).where("n_cuts > 1")
-    part = F.xxhash64("piece", F.pmod(F.xxhash64("user_id"), "n_cuts"))
-    shards = lookup(placed, cuts, "piece").withColumn("shard", F.pmod(part, F.lit(1 + seen["n"] // links_per_shard)))
+    shards = _deal_pieces(inside, 1 + seen["n"] // links_per_shard, links_per_shard)
 
     def unravel(shard: pa.Table) -> pa.Table:
         return _unravel(shard, min_links)
 
     weak = fringe.where(F.col("n_links") < min_links).select("kind", "id")
     leaving = materialize(stack(weak, shards.groupBy("shard").applyInArrow(unravel, "kind string, id bigint")))
-    release(inside, homes, pieces)
+    release(inside, shards)
     return leaving
 
 
+def _deal_pieces(links: DataFrame, n_shards: int, links_per_shard: int) -> DataFrame:
+    """Add `shard`. A connected piece stays together, so no chain is cut unless its piece overfills a shard."""
+    if n_shards == 1:
+        return links.withColumn("shard", F.lit(0))
+    homes = materialize(links.groupBy("user_id").agg(F.min("movie_id").alias("home")))
+    pieces = connected_components(lookup(links, homes, "user_id").selectExpr("movie_id AS a", "home AS b"))
+    placed = lookup(links, pieces.toDF("movie_id", "piece"), "movie_id")
+    placed = placed.withColumn("piece", F.coalesce("piece", "movie_id"))
+    cuts = placed.groupBy("piece").agg(F.ceil(F.count("*") / links_per_shard).alias("n_cuts")).where("n_cuts > 1")
+    part = F.xxhash64("piece", F.pmod(F.xxhash64("user_id"), "n_cuts"))
+    dealt = materialize(lookup(placed, cuts, "piece").select(*links.columns, F.pmod(part, n_shards).alias("shard")))
+    release(homes, pieces)
+    return dealt
+
+
 def _unravel(shard: pa.Table, min_links: int) -> pa.Table:
     """Remove the shard's weak members wave by wave, and return all that went."""
     (users, user_nos), (movies, movie_nos) = (np.unique(shard[f"{kind}_id"], return_inverse=True) for kind in _KINDS)

@@ -112,7 +112,7 @@ def _nearest(points: np.ndarray) -> Column:
         def add_entry(total: Column, entry: Column) -> Column:
             return total + entry["affinity"] * (entry["affinity"] - 2 * coordinates[entry["axis"]])
 
-        return F.aggregate("taste", F.lit(float(point @ point)), add_entry)
+        return F.aggregate("taste", F.lit(float(point @ point)), add_entry).alias("distance")
 
-    options = (F.struct(distance(point).alias("distance"), F.lit(n).alias("cluster_no")) for n, point in enumerate(points))
+    options = (F.struct(distance(point), F.lit(number).alias("cluster_no")) for number, point in enumerate(points))
     return F.array_min(F.array(*options))

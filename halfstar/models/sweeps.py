@@ -40,7 +40,7 @@ class Side(NamedTuple):
 
 
 def meet_movies(training: Training, holdout: DataFrame, reused: bool = False) -> tuple[Side, Side]:
-    """The training side and the test side. If they are `reused`, a join that takes a shuffle is done once and stored."""
+    """The training and the test side. If they are `reused`, a join that takes a shuffle is done once and stored."""
     movie_sums = training.by_movie.drop("release_year", "genres")
 
     def side(ratings: DataFrame) -> Side:

@@ -156,7 +156,8 @@ def _join_new_loads(export: Export, n_joined: int, folder: OutputFolder) -> Vers
     if n_joined:
         before = Export(export.loads[-n_joined:])
         listings = stack(catalog, before.catalog()).groupBy(*catalog.columns).count()
-        relisted, seen = materialize_and_measure(listings.where("count = 1").select("movie_id").distinct(), n=F.count("*"))
+        changed = listings.where("count = 1").select("movie_id").distinct()
+        relisted, seen = materialize_and_measure(changed, n=F.count("*"))
         if seen["n"]:
             ratings = stack(ratings, lookup(export.without_replaced(before.ratings()), relisted, "movie_id", "semi"))
     tables = {"ratings": lookup(ratings, catalog, "movie_id"), "relisted": relisted}

@@ -64,9 +64,8 @@ class KeyedTable:
             while layers and (len(merged) < 2 or layers[-1][1] <= 2 * sum(size for _, size in merged)):
                 merged.insert(0, layers.pop())
         rows = self._merge([*(self._read_layer(name) for name, _ in merged), changes.select(self._columns())])
-        version = self.folder.publish(
-            {"rows": Table(rows, self.partitioned_by)}, {"layers_below": layers, "last_batch": max(batch_id, last_batch)}
-        )
+        notes = {"layers_below": layers, "last_batch": max(batch_id, last_batch)}
+        version = self.folder.publish({"rows": Table(rows, self.partitioned_by)}, notes)
         self._expire_own_layers(version.name, {name for name, _ in layers + merged})
 
     def _expire_own_layers(self, written: str, in_use_until_now: set[str]) -> None:

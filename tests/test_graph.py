@@ -54,12 +54,12 @@ def test_a_chain_of_a_thousand_removals_is_followed_to_its_end(as_ratings):
     assert rows(support.dense_core(as_ratings(links), 2)) == core_by_hand(links, 2) != []
 
 
-def test_a_long_band_of_well_linked_members_unravels_in_one_pass(as_ratings):
-    """Everyone inside the band has eight links, and falls short of five only through the removals before them."""
-    band = [(step, step + side) for step in range(300) for side in range(8)]
+def test_long_bands_in_several_shards_unravel_in_one_pass(as_ratings):
+    """Everyone inside a band has eight links, and falls short of five only through the removals before them."""
+    bands = [(step, step + side) for step in range(600) for side in range(8) if step % 150 < 100]
     clique = [(-user, -movie) for user in range(1, 6) for movie in range(1, 6)]
     with mock.patch.object(support, "_find_leaving", wraps=support._find_leaving) as passes:
-        assert rows(support.dense_core(as_ratings(band + clique))) == core_by_hand(clique, 5)
+        assert rows(support.dense_core(as_ratings(bands + clique), links_per_shard=800)) == core_by_hand(clique, 5)
     assert passes.call_count == 1
 
 

@@ -49,11 +49,11 @@ def test_strangers_and_odd_movies_get_a_prediction(spark, odd, model_class):
 
 def test_the_network_is_the_same_on_any_cluster_and_input_order(spark, odd, monkeypatch):
     ratings, movies = read_tables(spark, odd, "ratings", "movies")
-    predictions = []
+    predictions, small_shards = [], network.NetworkSettings(rows_per_shard=99)
     for cores in (2, 32):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         with settings(spark, {"spark.sql.shuffle.partitions": cores}):
-            model = network.NetworkModel.fit(ratings.repartition(cores), movies, network.NetworkSettings(rows_per_shard=99))
+            model = network.NetworkModel.fit(ratings.repartition(cores), movies, small_shards)
             predictions.append(rows(model.predict(ratings.select("user_id", "movie_id"))))
     np.testing.assert_allclose(*predictions, rtol=0, atol=1e-6)
 

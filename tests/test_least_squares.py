@@ -10,6 +10,8 @@ from halfstar.operators import linear
 from halfstar.queries import effects, learning, preparation, submissions
 from tests.helpers import load, rows, run_sql
 
+EXAMPLES = "terms array<struct<feature: string, x: double>>, n bigint, total double"
+
 
 def dense_ridge(design, targets, penalty=14):
     matrix = np.asarray(design, dtype=float)
@@ -76,7 +78,7 @@ def test_a_blend_without_labels_or_without_guesses(table):
 
 def test_ridge_gives_the_same_weights_in_blocks_of_any_size(table):
     examples = table(
-        "terms array<struct<feature: string, x: double>>, n bigint, total double",
+        EXAMPLES,
         [
             ([("a", 1.0), ("b", 2.0)], 3, 4.0),
             ([("b", -1.0), ("c", 1.0)], 1, 2.0),
@@ -95,7 +97,7 @@ def test_ridge_solves_over_a_thousand_features(table):
     inputs = [{f"year {n % 7}": 1.0, f"rare {n}": 1.0} for n in range(1_200)]
     targets = rng.normal(size=len(inputs))
     records = [(list(terms.items()), 1, target) for terms, target in zip(inputs, targets, strict=True)]
-    weights = linear.ridge(table("terms array<struct<feature: string, x: double>>, n bigint, total double", records), 14)
+    weights = linear.ridge(table(EXAMPLES, records), 14)
     expected = dense_ridge(pd.DataFrame(inputs).fillna(0), targets).to_dict()
     assert dict(weights.collect()) == pytest.approx(expected, abs=1e-9)
 

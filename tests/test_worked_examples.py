@@ -26,7 +26,9 @@ def test_the_audit(ask):
     found = ask(profiling.rating_data_audit, movies=movies, ratings=ratings, holdout_ratings=[(1, 9, 3.25, 5)])
     checks = ["no_genres", "no_time", "no_year", "off_scale", "repeated_pair", "repeated_row", "unlisted_movie"]
     failed = {("holdout_ratings", 1): [0, 0, 0, 1, 0, 0, 1], ("ratings", 6): [1, 3, 2, 1, 2, 1, 0]}
-    assert found == [(name, *check, n) for (name, n), counts in failed.items() for check in zip(checks, counts, strict=True)]
+    assert found == [
+        (name, *check, n) for (name, n), counts in failed.items() for check in zip(checks, counts, strict=True)
+    ]
 
 
 def test_ratings_by_the_age_of_the_movie(ask):
