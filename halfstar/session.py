@@ -21,6 +21,8 @@ STARTUP_SETTINGS = {
     # Keeps oversized shuffle blocks visible to the skew handling beyond 2,000 partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs repeat their plans, whose compiled code the default cache is too small to keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 # These apply only where the cluster's own configuration says nothing.
 SQL_DEFAULTS = {
