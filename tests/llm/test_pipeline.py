@@ -44,7 +44,7 @@ def test_planted_cases_go_and_clean_documents_are_packed(spark, table, data_dir)
     assert packed == {doc_id: [*plain_ids(BYTE_TOKENIZER, text), 1] for doc_id, text in expected.items()}
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=list(dict(corpus_pipeline.STAGES)))
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, docs, no_docs, data_dir, name, stage):
     given = with_metadata(docs).withColumns({own: F.lit(own) for own in RESULT_NAMES})
     result = materialize(stage(spark, given, data_dir))

@@ -71,7 +71,8 @@ def test_other_shingle_lengths(docs, width):
 
 def test_exactly_one_row_of_each_group_stays(docs):
     kept = simhash.drop_near_duplicates(docs)
-    firsts = {first for _, _, first in components_by_hand(odd_documents())}
+    first_of = {value: first for _, value, first in components_by_hand(odd_documents())}
+    firsts = [first_of[group[0]] for group in groups_by_hand(first_of)]
     assert kept.columns == docs.columns
     assert Counter((row[0], row[2:]) for row in kept.collect()) == Counter((first, CLASHING) for first in firsts)
 
@@ -85,7 +86,7 @@ def test_crowded_buckets_and_chains_lose_no_link_without_broadcasts(spark, table
     center, chain = rng.getrandbits(64), [rng.getrandbits(64)]
     for step in range(40):
         chain.append(flip(rng, chain[-1], 5 if step % 10 == 9 else 4))
-    values = signed({*chain, *(flip(rng, center, 6, among=30) for _ in range(400))}).tolist()
+    values = signed({*chain, *(flip(rng, center, 6, among=36) for _ in range(400))}).tolist()
     with settings(spark, NO_BROADCAST):
         found = simhash.fingerprint_components(table("fingerprint bigint", zip(values)), len(values), tree_size=8)
     groups = found.toPandas().groupby("component").fingerprint.agg(frozenset)
