@@ -93,10 +93,10 @@ def compare_rankers(ratings: DataFrame, holdout: DataFrame, rankers: Mapping[str
     history = pairs.where("is_rated")
     liked = lookup(pairs.where("NOT is_rated"), history.select("user_id").distinct(), "user_id", "semi")
 
-    def judge(name: str) -> DataFrame:
+    def measure(name: str) -> DataFrame:
         return list_quality(top_unrated(history, rankers[name], k), liked, k).select(F.lit(name).alias("ranker"), "*")
 
-    return stack(*run_together(ratings.sparkSession, *(partial(judge, name) for name in rankers)))
+    return stack(*run_together(ratings.sparkSession, *(partial(measure, name) for name in rankers)))
 
 
 def list_quality(lists: DataFrame, liked: DataFrame, k: int = 10) -> DataFrame:

@@ -106,8 +106,10 @@ def load_archives(archives: DataFrame, folder: OutputFolder, members: Members =
     due, seen = materialize_and_measure(_list_due(archives, earlier), n=F.count("*"), n_retries=F.count_if("is_retry"))
     if earlier.loads and not seen["n"]:
         return earlier
-    identity = _identity(archives)
-    fresh = lookup(archives.select(identity, "zip_bytes"), due, identity, "inner")
+    if "archive_id" in archives.columns:
+        fresh = lookup(archives, due, "archive_id", "semi")
+    else:
+        fresh = lookup(archives, due.select("file_name", "archive_id"), "file_name", "inner")
     blocks, unreadable = unpack(use_all_cores(fresh), members)
     if earlier.loads and seen["n"] == seen["n_retries"] == unreadable.count():
         return earlier
@@ -177,17 +179,13 @@ def _parse_compactly(lines: DataFrame) -> DataFrame:
     return parse_rating_lines(lines).withColumn("raw_line", F.when(F.col("problem").isNotNull(), F.col("raw_line")))
 
 
-def _identity(archives: DataFrame) -> str:
-    """A table's archives are known by their id, and loose files by their path."""
-    return "archive_id" if "archive_id" in archives.columns else "file_name"
-
-
 def _list_due(archives: DataFrame, earlier: Export) -> DataFrame:
     """The archives to read, without their bytes. A known one has its last `load_no`, and `is_retry` if unchanged.
 
-    New files get the next ids in the order in which they were saved.
+    A table's archives are known by their id, and loose files by their path. New files get the next ids in the
+    order in which they were saved.
     """
-    identity = _identity(archives)
+    identity = "archive_id" if "archive_id" in archives.columns else "file_name"
     stamp = ["modified_at", "length"] if identity == "file_name" else []
     listed = archives.select(*dict.fromkeys([identity, "file_name"]), *stamp)
     if earlier.loads:
@@ -196,9 +194,8 @@ def _list_due(archives: DataFrame, earlier: Export) -> DataFrame:
     else:
         listed = listed.withColumn("known", F.lit(None).cast(f"struct<{_ARCHIVE}>"))
     is_unchanged = " AND ".join(["known IS NOT NULL", *(f"{name} <=> known.{name}" for name in stamp)])
-    due = listed.selectExpr("*", "known.load_no", f"{is_unchanged} AS is_retry").where(
-        "NOT is_retry OR known.problem IS NOT NULL"
-    )
+    listed = listed.selectExpr("*", "known.load_no", f"{is_unchanged} AS is_retry")
+    due = listed.where("NOT is_retry OR known.problem IS NOT NULL")
     if identity == "file_name":
         last_id = earlier.archives().agg(F.max("archive_id")).first()[0] if earlier.loads else None
         due = number_rows(due, [F.isnotnull("known"), "modified_at", "file_name"], "archive_id")
