@@ -40,7 +40,7 @@ def map_batches(
 ) -> DataFrame:
     """The rows that `work` makes from the batches of each partition."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_as_batch(columns, fields) for columns in work(batches)), schema)
+    return rows.mapInArrow(lambda batches: _as_batches(work(batches), fields), schema)
 
 
 def describe_texts(docs: DataFrame, describe: Callable[..., Columns], schema: str, *more: Column | str) -> DataFrame:
@@ -53,7 +53,7 @@ def describe_texts(docs: DataFrame, describe: Callable[..., Columns], schema: st
 
     def described(*columns: pa.Array) -> pa.Array:
         found = (describe(*(column[part] for column in columns)) for part in text_chunks(columns[0]))
-        return pa.concat_arrays([_as_batch(part, fields).to_struct_array() for part in found])
+        return pa.concat_arrays([batch.to_struct_array() for batch in _as_batches(found, fields)])
 
     # Without the mark, a later filter on one of the new columns would make Spark describe each text twice.
     result = F.arrow_udf(described, struct).asNondeterministic()(whole_text(), *more)
@@ -61,8 +61,11 @@ def describe_texts(docs: DataFrame, describe: Callable[..., Columns], schema: st
     return docs.withColumn(spare, result).withColumns({name: F.col(spare)[name] for name in struct.names}).drop(spare)
 
 
-def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
+def _as_batches(results: Iterable[Columns], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
     def typed(values: Any, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
-    return pa.record_batch([typed(columns[field.name], field.type) for field in fields], schema=fields)
+    for columns in results:
+        yield pa.record_batch([typed(columns[field.name], field.type) for field in fields], schema=fields)
+    # Workers outlive their tasks, and an idle one shouldn't sit on memory that the executor needs.
+    pa.default_memory_pool().release_unused()
