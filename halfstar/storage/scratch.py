@@ -36,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     # Spark makes a new, uniquely named folder below the given one, and only that is removed again.
-    context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+    context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
     file_system, own_folder = locate(spark, context.getCheckpointDir())
     file_system.deleteOnExit(own_folder)
     return context.getCheckpointDir()

@@ -30,6 +30,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.shared_folder(cluster)
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_in_its_warehouse(spark, tmp_path):
+    local = mock.Mock(wraps=spark, _jvm=spark._jvm, conf={"spark.sql.warehouse.dir": str(tmp_path)})
+    local.sparkContext.master = "local[2]"
+    local.sparkContext.getCheckpointDir.side_effect = [None, mock.DEFAULT, mock.DEFAULT]
+    assert Path(scratch.shared_folder(local).removeprefix("file:")).parent == tmp_path / "checkpoints"
+
+
 def test_measures_are_recomputed_if_their_event_never_arrives(spark, monkeypatch):
     monkeypatch.setattr(parquet, "OBSERVATION_WAIT_SECONDS", 0.01)
     monkeypatch.setattr(parquet.Observation, "get", property(lambda _: time.sleep(1)))
