@@ -12,6 +12,7 @@ from halfstar.session import local_table
 from halfstar.storage.scratch import materialize, materialize_and_measure, release
 
 _PASSES_PER_ORDER = 3
+_LINKS_PER_TASK = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,22 +20,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. In each pass every node merges into the first of itself and its
     neighbors in a hashed order, until no link is left. An order lasts a few passes, so that a hub gathers all its
-    neighbors, and then changes, so that even a long chain shrinks by a constant share.
+    neighbors, and then changes, so that even a long chain shrinks by a constant share. As the graph shrinks, so
+    does the number of tasks and files that a pass takes.
     """
-    pending, spent, history = links, [], []
+    pending, spent, history = _each_once(links), [], []
     for finished_passes in itertools.count():
-        distinct = pending.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        remaining, seen = materialize_and_measure(distinct, n=F.count("*"))
+        remaining, seen = materialize_and_measure(pending, n=F.count("*"))
         release(*spent)
         if not seen["n"]:
             break
+        n_tasks = 1 + seen["n"] // _LINKS_PER_TASK
         first = f"min_by(neighbor, xxhash64({finished_passes // _PASSES_PER_ORDER}, neighbor)) AS component"
         around = remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbor)")
-        history.append(materialize(around.groupBy("node").agg(F.expr(first))))
+        history.append(materialize(around.groupBy("node").agg(F.expr(first)).coalesce(n_tasks)))
         pending, spent = remaining, [remaining]
         for end in ("a", "b"):
             moved = lookup(pending, history[-1].withColumnRenamed("node", end), end, keys_as_in=remaining)
             pending = moved.drop(end).withColumnRenamed("component", end)
+        pending = _each_once(pending).coalesce(n_tasks)
 
     named = history.pop() if history else local_table(links.sparkSession, [], "node bigint, component bigint")
     for merges in reversed(history):
@@ -43,3 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         release(later, merges)
     release(remaining)
     return named
+
+
+def _each_once(links: DataFrame) -> DataFrame:
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
