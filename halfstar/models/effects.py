@@ -125,15 +125,19 @@ class EffectModel:
         mean = local_table(tables[0].sparkSession, [("mu", "all", self.n_ratings, self.mu)], tables[0].schema)
         return stack(mean, *tables)
 
+    def publish(self, folder: OutputFolder, **notes: object) -> Version:
+        """Store the model as one version, with any further `notes`."""
+        return folder.publish(self.effects, dict(notes, mu=self.mu, n_ratings=self.n_ratings, penalty=self.penalty))
+
     def save(self, folder: OutputFolder) -> EffectModel:
-        """Publish the model as one version, and return it as read back from there."""
-        notes = {"mu": self.mu, "n_ratings": self.n_ratings, "penalty": self.penalty}
-        return self.load(folder.publish(self.effects, notes))
+        """Publish the model, and return it as read back from there."""
+        return self.load(self.publish(folder))
 
     @classmethod
     def load(cls, version: Version) -> EffectModel:
-        """Read a model that `save` published."""
-        return cls(**version.notes, effects={kind: version.table(kind) for kind in version.schemas})
+        """Read a published model."""
+        effects = {kind: version.table(kind) for kind in version.schemas}
+        return cls(version.notes["mu"], version.notes["n_ratings"], version.notes["penalty"], effects)
 
     @classmethod
     def deploy(cls, folder: OutputFolder, fit: Callable[[], EffectModel]) -> EffectModel:

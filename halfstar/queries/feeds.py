@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models.effects import FINAL_PENALTY, EffectModel, Training, fit_four_effects, fit_movie_user
 from halfstar.plans.daily_effects import DailyEffects
 from halfstar.plans.ledger import RatingLedger
+from halfstar.plans.promotion import ModelRegistry
 from halfstar.queries import sql_parts as sql
 from halfstar.sources.tables import read_table, read_tables, stream_table
 from halfstar.storage.publish import OutputFolder
@@ -64,6 +65,40 @@ FROM training GROUP BY load_date, movie_id, mu HAVING bool_or(since = load_date)
 """
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refit the four-effect model with the feed's changes, and put it live only if it wins on the holdout."""
+    registry = ModelRegistry(OutputFolder.given_or_new(spark, output_dir, "model-registry"))
+    tables = read_tables(spark, data_dir, "ratings", "rating_feed", "holdout_ratings", "movies")
+    return registry.retrain(*tables).drop("version")
+
+
+def _holdout_predictions_sql(training_table: str) -> str:
+    return f"""
+    WITH ratings AS (FROM {training_table}), {sql.FINAL_MODEL}
+    SELECT user_id, movie_id, avg(pred) AS pred FROM {sql.looked_up("holdout_ratings")}
+    WHERE pred IS NOT NULL GROUP BY user_id, movie_id
+"""
+
+
+RETRAIN_AND_PROMOTE_SQL = f"""
+WITH history AS (FROM ratings),
+updated AS ({MERGE_RATING_FEED_SQL}),
+errors AS (
+    SELECT count(*) AS n_scored, sqrt(avg((h.rating - a.pred) ** 2)) AS of_current,
+           sqrt(avg((h.rating - b.pred) ** 2)) AS of_candidate,
+           coalesce(of_candidate < of_current - 1e-12, false) AS promoted
+    FROM holdout_ratings h
+    ANTI JOIN history USING (user_id, movie_id) ANTI JOIN updated USING (user_id, movie_id)
+    JOIN ({_holdout_predictions_sql("history")}) a USING (user_id, movie_id)
+    JOIN ({_holdout_predictions_sql("updated")}) b USING (user_id, movie_id)
+)
+SELECT 'current' AS model, n_train, mu, n_scored, of_current AS rmse, NOT promoted AS is_live
+FROM errors, (SELECT count(*) AS n_train, avg(rating) AS mu FROM history)
+UNION ALL SELECT 'candidate', n_train, mu, n_scored, of_candidate, promoted
+FROM errors, (SELECT count(*) AS n_train, avg(rating) AS mu FROM updated)
+"""
+
+
 def stream_ingest_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load rating lines as they arrive: parse, add title and genres, and append exactly once."""
     folder = OutputFolder.given_or_new(spark, output_dir, "line-stream")

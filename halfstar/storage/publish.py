@@ -122,6 +122,13 @@ class OutputFolder:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
         return version
 
+    def version(self, name: str) -> Version:
+        """The complete version with the given `Version.name`, which must exist."""
+        version = self._read_version(int(name.removeprefix("v")))
+        if version is None:
+            raise FileNotFoundError(f"{name} has not been published in {self.path}")
+        return version
+
     def _read_version(self, number: int) -> Version | None:
         path = self._version_path(number)
         if not files.exists(self.spark, f"{path}/{MANIFEST}"):
