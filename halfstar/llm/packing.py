@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import bounds_of, list_sizes
 from halfstar.llm.documents import whole_text
-from halfstar.llm.tasks import Columns, map_batches
+from halfstar.llm.tasks import Columns, in_repeatable_order, map_batches
 from halfstar.llm.tokens import END_ID, ID_TYPE, shared_encoder
 from halfstar.operators.sizing import use_all_cores
 
@@ -196,7 +196,8 @@ def _pack(
         for sequences in batched(fill_sequences(read(batches), limits), _SEQUENCES_PER_BATCH):
             yield _lay_out(sequences, limits.tokens, pad_id)
 
-    packed = map_batches(use_all_cores(rows), pack, _SEQUENCES)
+    # A task that is repeated after a lost executor must cut and number its pieces as the first attempt did.
+    packed = map_batches(in_repeatable_order(use_all_cores(rows)), pack, _SEQUENCES)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 

@@ -43,6 +43,15 @@ def map_batches(
     return rows.mapInArrow(lambda batches: _as_batches(work(batches), fields), schema)
 
 
+def in_repeatable_order(rows: DataFrame) -> DataFrame:
+    """The same partitions, each in an order that a repeated task sees again.
+
+    Files are always read in one order and are left alone. A shuffle delivers its rows in any order, so they are sorted.
+    """
+    is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+    return rows.sortWithinPartitions(F.xxhash64(*rows.columns)) if is_shuffled else rows
+
+
 def describe_texts(docs: DataFrame, describe: Callable[..., Columns], schema: str, *more: Column | str) -> DataFrame:
     """Add the columns of `schema`, which `describe` computes from a few whole texts at a time.
 

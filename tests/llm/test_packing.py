@@ -10,7 +10,7 @@ from halfstar.llm import queries
 from halfstar.llm.packing import Limits, Piece, fill_sequences, list_pieces, pack_documents, pack_examples
 from halfstar.llm.tokens import BYTE_TOKENIZER, tokenizer_file
 from tests.helpers import load, physical_plan, rows, sample_data
-from tests.llm.corpus import odd_documents, plain_ids
+from tests.llm.corpus import DOCUMENTS, odd_documents, plain_ids, prose
 
 
 def examples_of(demands):
@@ -88,6 +88,15 @@ def test_odd_documents_are_packed_without_a_shuffle(docs):
     assert Counter(found) == Counter((doc_id, *at) for doc_id, ids in encoded for at in enumerate(ids))
 
 
+def test_the_order_in_which_shuffled_rows_arrive_changes_no_sequence(table):
+    def packed(records):
+        shuffled = table(DOCUMENTS, records).repartition(2, "doc_id")
+        return pack_documents(shuffled, tokenizer_file(BYTE_TOKENIZER), Limits(256, 5, 256, 3)).collect()
+
+    records = [(doc_id, prose(doc_id % 5, 30)) for doc_id in range(60)]
+    assert packed(records) == packed(records[::-1])
+
+
 def test_no_documents(no_docs):
     assert rows(pack_documents(no_docs, tokenizer_file(BYTE_TOKENIZER), Limits())) == []
 
