@@ -2,8 +2,11 @@
 
 Equal fingerprints are merged first, so a group of copies is one point however large it is. The distinct ones are
 dealt into buckets such that any two within the distance share a bucket (Manku, Jain and Das Sarma, 2007). Buckets
-are cut into shards of bounded size, each shard becomes a BK-tree, and each tree is sent to the fingerprints of its
-bucket: by broadcast while all trees are within the session's broadcast bound, and by shuffle beyond it.
+are cut into shards of bounded size, each shard becomes a BK-tree, and each tree is sent to the fingerprints that
+probe it: by broadcast while all trees are within the session's broadcast bound, and by shuffle beyond it.
+
+Every fingerprint first probes its own tree. A bucket of several shards is crowded by near copies, and that step
+already joins nearly all of them. Only the rest go on to probe the other trees, which loses no link.
 """
 
 from __future__ import annotations
@@ -24,8 +27,9 @@ from halfstar.llm.bk_trees import BITS, Forest, grow_trees
 from halfstar.llm.documents import document_key
 from halfstar.llm.tasks import Columns, describe_texts, map_batches
 from halfstar.operators.components import connected_components
-from halfstar.operators.joins import lookup
-from halfstar.operators.sizing import use_all_cores
+from halfstar.operators.joins import lookup, stack
+from halfstar.operators.ranking import number_rows
+from halfstar.operators.sizing import shuffle_partitions, use_all_cores
 from halfstar.storage.scratch import materialize, materialize_and_measure, release
 
 SHINGLE_WORDS = 4
@@ -33,6 +37,8 @@ MAX_DISTANCE = 4
 TREE_SIZE = 2048
 HASH_SEED = 42
 
+# The shard number of a bucket that fits one tree.
+_WHOLE_BUCKET = -1
 _USUAL_BUCKET_SIZE = 256
 _BUCKETS_PER_FINGERPRINT = 128
 _VALUES_PER_FOREST = 1 << 18
@@ -83,26 +89,28 @@ def fingerprint_components(
 
     `count` and `tree_size` only shape the work. Every near pair is found whatever they are.
     """
-    masks = np.array(bucket_masks(count, max_distance), np.uint64).view(np.int64).tolist()
-    buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
-    members = fingerprints.select("fingerprint", F.explode(buckets).alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tree_size).alias("n_shards"))
-    crowded = materialize(sizes.where("n_shards > 1"))
-    shards = (
-        lookup(members, crowded, "bucket")
-        .fillna({"n_shards": 1})
-        .groupBy("bucket", "n_shards", F.expr("pmod(xxhash64(fingerprint), n_shards) AS shard"))
-        .agg(F.collect_set("fingerprint").alias("nodes"))
-        .where("n_shards > 1 OR size(nodes) > 1")
+    shards = _deal_into_shards(fingerprints, bucket_masks(count, max_distance), tree_size)
+    trees, seen = materialize_and_measure(
+        map_batches(shards, _grow, f"{shards.schema.toNullable().toDDL()}, parents array<int>"),
+        n_crowded=F.count_if(F.col("shard") != _WHOLE_BUCKET),
     )
-    trees = materialize(map_batches(shards, _grow, f"{shards.schema.toNullable().toDDL()}, parents array<int>"))
-
-    # A shard probes its own tree and those of the following half of its bucket, so every two shards meet.
-    probes = trees.selectExpr("bucket", "nodes AS probes", "n_shards", "shard", "explode(sequence(0, n_shards div 2))")
-    probes = probes.selectExpr("bucket", "(shard + col) % n_shards AS shard", "probes")
-    visits = lookup(probes, trees, ["bucket", "shard"], "inner").select("probes", "nodes", "parents")
-    components = connected_components(map_batches(visits, partial(_link, radius=max_distance), "a bigint, b bigint"))
-    release(crowded, trees)
+    own_members = trees.selectExpr("bucket", "shard", "nodes AS probes")
+    links = _search(own_members.where(f"shard = {_WHOLE_BUCKET}"), trees, max_distance)
+    spent = [trees]
+    if seen["n_crowded"]:
+        # These trees are small on disk but costly to search, so their bytes must not decide the number of tasks.
+        n_tasks = min(seen["n_crowded"], shuffle_partitions(trees.sparkSession))
+
+        def search_crowded(visits: DataFrame) -> DataFrame:
+            return _search(visits.repartition(n_tasks, "bucket", "shard"), trees, max_distance)
+
+        so_far = connected_components(stack(links, search_crowded(own_members.where(f"shard != {_WHOLE_BUCKET}"))))
+        outsiders = _outsiders(trees, so_far, tree_size)
+        visits = outsiders.selectExpr("bucket", "explode(sequence(first_shard, last_shard)) AS shard", "probes")
+        links = stack(so_far.toDF("a", "b"), search_crowded(visits))
+        spent += [so_far, outsiders]
+    components = connected_components(links)
+    release(*spent)
     return components.withColumnRenamed("node", "fingerprint")
 
 
@@ -132,6 +140,56 @@ def _group_documents(docs: DataFrame, shingle_words: int, max_distance: int) ->
     return prints, groups.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
+def _deal_into_shards(fingerprints: DataFrame, masks: list[int], shard_size: int) -> DataFrame:
+    """`bucket`, `shard` and up to `shard_size` fingerprints as `nodes`. A bucket of one fingerprint is left out."""
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed))
+    members = fingerprints.select("fingerprint", F.explode(buckets).alias("bucket"))
+    sizes = members.groupBy("bucket").count()
+    crowded, seen = materialize_and_measure(sizes.where(f"count > {shard_size}").select("bucket"), n=F.count("*"))
+    dealt = lookup(members, crowded, "bucket", "anti").withColumn("shard", F.lit(_WHOLE_BUCKET))
+    if seen["n"]:
+        # Sorted neighbors share their leading bits, so the more crowded a bucket, the closer a shard's members are.
+        ordered = number_rows(lookup(members, crowded, "bucket", "semi"), ["bucket", "fingerprint"])
+        dealt = stack(dealt, ordered.selectExpr("fingerprint", "bucket", f"place div {shard_size} AS shard"))
+    shards = dealt.groupBy("bucket", "shard").agg(F.collect_set("fingerprint").alias("nodes"))
+    return shards.where(f"shard != {_WHOLE_BUCKET} OR size(nodes) > 1")
+
+
+def _search(visits: DataFrame, trees: DataFrame, radius: int) -> DataFrame:
+    """Links `a` and `b` between each row's `probes` and what is near them in the tree of its `bucket` and `shard`."""
+    with_trees = lookup(visits, trees, ["bucket", "shard"], "inner").select("probes", "nodes", "parents")
+    return map_batches(with_trees, partial(_link, radius=radius), "a bigint, b bigint")
+
+
+def _outsiders(trees: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
+    """Blocks of `probes`: the members of crowded buckets that aren't in the bucket's largest component so far.
+
+    A near pair without an outsider is connected already, so only these have to visit the bucket's other trees.
+    """
+    members = trees.where(f"shard != {_WHOLE_BUCKET}").select("bucket", "shard", F.explode("nodes").alias("node"))
+    members = materialize(members.join(components, "node", "left").withColumn("component", F.nvl("component", "node")))
+    buckets = materialize(
+        members.groupBy("bucket", "component")
+        .agg(F.count("*").alias("n"), F.min("shard").alias("low"), F.max("shard").alias("high"))
+        .groupBy("bucket")
+        .agg(
+            F.expr("max_by(component, struct(n, component)) AS largest"),
+            F.expr(f"ceil((sum(n) - max(n)) / {block_size}) AS n_blocks"),
+            F.expr("min(low) AS first_shard"),
+            F.expr("max(high) AS last_shard"),
+        )
+    )
+    blocks = materialize(
+        lookup(members, buckets, "bucket")
+        .where("component != largest")
+        .groupBy("bucket", "first_shard", "last_shard", F.expr("pmod(xxhash64(node), n_blocks) AS block"))
+        .agg(F.collect_list("node").alias("probes"))
+    )
+    release(members, buckets)
+    return blocks
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
     hashes, n_shingles = _shingle_hashes(texts, shingle_words)
     first_cell = owners(n_shingles) * 256

@@ -94,6 +94,21 @@ def test_crowded_buckets_and_chains_lose_no_link_without_broadcasts(spark, table
     assert len(groups) > 20
 
 
+def test_few_members_of_a_large_group_visit_other_trees_than_their_own(table, monkeypatch):
+    rng, find_outsiders, n_outsiders = random.Random(5), simhash._outsiders, []
+
+    def counted(*arguments):
+        blocks = find_outsiders(*arguments)
+        n_outsiders.append(sum(len(block.probes) for block in blocks.collect()))
+        return blocks
+
+    monkeypatch.setattr(simhash, "_outsiders", counted)
+    values = signed({flip(rng, 2**64 - 1, rng.randrange(6), among=20) for _ in range(5_000)}).tolist()
+    found = simhash.fingerprint_components(table("fingerprint bigint", zip(values)), len(values), tree_size=64)
+    assert rows(found.groupBy("component").count().drop("component")) == [(len(values),)]
+    assert n_outsiders[0] < len(values) / 100
+
+
 @pytest.mark.parametrize("count", [0, 10**4, 10**8, 10**10, 10**13])
 @pytest.mark.parametrize("radius", [0, 4, 7])
 def test_near_values_share_a_bucket_at_every_corpus_size(count, radius):
