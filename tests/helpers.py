@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from threading import Event, Thread
 from unittest import mock
 
 import duckdb
@@ -22,6 +23,7 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from halfstar.session import settings
 from halfstar.sources.tables import SCHEMAS
 from halfstar.storage import files
 
@@ -75,6 +77,34 @@ def stop_before_commit(folder_name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_shuffles(spark):
+    """Forget all shuffle output once during every job. Yields the stages that Spark has had to repeat."""
+    status, environment = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env()
+    finished, disturbed, repeated = Event(), set(), set()
+
+    def disturb():
+        while not finished.wait(0.002):
+            if started := set(status.getActiveJobsIds()) - disturbed:
+                disturbed.update(started)
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            stages = filter(None, map(status.getStageInfo, status.getActiveStageIds()))
+            repeated.update(stage.stageId for stage in stages if stage.currentAttemptId)
+
+    more_tasks_than_cores = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": 3 * spark.sparkContext.defaultParallelism,
+    }
+    thread = Thread(target=disturb)
+    thread.start()
+    try:
+        with settings(spark, more_tasks_than_cores):
+            yield repeated
+    finally:
+        finished.set()
+        thread.join()
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark would start from."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,42 +1,12 @@
 """Results survive the loss of shuffle output, which is what a lost executor takes with it."""
 
-from contextlib import contextmanager
-from threading import Event, Thread
-
 from halfstar.queries import preparation, profiling
 from halfstar.session import settings
-from tests.helpers import NO_BROADCAST, assert_same_rows, plain_sql, run_sql
-
-
-@contextmanager
-def losing_shuffles(spark):
-    """Forget all shuffle output once during every job. Yields the stages that Spark has had to repeat."""
-    status, environment = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env()
-    finished, disturbed, repeated = Event(), set(), set()
-
-    def disturb():
-        while not finished.wait(0.002):
-            if started := set(status.getActiveJobsIds()) - disturbed:
-                disturbed.update(started)
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            stages = filter(None, map(status.getStageInfo, status.getActiveStageIds()))
-            repeated.update(stage.stageId for stage in stages if stage.currentAttemptId)
-
-    thread = Thread(target=disturb)
-    thread.start()
-    try:
-        yield repeated
-    finally:
-        finished.set()
-        thread.join()
+from tests.helpers import NO_BROADCAST, assert_same_rows, losing_shuffles, plain_sql, run_sql
 
 
 def test_sliced_joins_row_numbers_and_measures_stay_exact(spark, sample):
-    more_tasks_than_cores = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": 3 * spark.sparkContext.defaultParallelism,
-    }
-    with settings(spark, NO_BROADCAST | more_tasks_than_cores), losing_shuffles(spark) as repeated:
+    with settings(spark, NO_BROADCAST), losing_shuffles(spark) as repeated:
         for query in (preparation.enrich_ratings, profiling.movie_ranking, profiling.rating_distribution):
             assert_same_rows(query(spark, sample), run_sql(plain_sql(query), sample))
     assert repeated
