@@ -2,12 +2,13 @@
 
 Texts and benchmark items are normalized alike: A to Z are lowered, and each run of other ASCII characters than
 letters and digits becomes one space. Every window of every item is a pattern of one automaton, which reads each
-text once. The documents are never shuffled.
+text once, where it lies.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import chain, pairwise
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import between_spaces, list_sizes, owners, starts_character, to_bytes, translate
 from halfstar.llm.documents import whole_text
 from halfstar.llm.tasks import Columns, describe_texts, once_per_worker
+from halfstar.operators.joins import lookup, stack
 from halfstar.operators.sizing import use_all_cores
 from halfstar.storage.scratch import materialize, release
 
@@ -54,20 +56,17 @@ def find_contamination(
 
     An automaton holds about `automaton_bytes` of benchmark text and takes some 500 times that in each worker. A
     larger benchmark takes one scan per automaton, with the same result, so set this as high as memory allows.
+    Only the hits are stored between scans, never the texts.
     """
     texts = F.explode(F.array(*map(whole_text, fields)))
     items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
     n_scans = max(1, math.ceil(size / automaton_bytes))
+    *earlier, last = (items.where(f"pmod(xxhash64(item_id, text), {n_scans}) = {scan}") for scan in range(n_scans))
 
     nothing = {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
-    found, stored = use_all_cores(docs).withColumns({"n_words": F.lit(0), "n_hit": F.lit(0)} | nothing), []
-    for scan in range(n_scans):
-        if scan:
-            stored.append(found := materialize(found))
-            release(*stored[:-1])
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_scans)) == scan)
-        found = _scan(found, some.toArrow(), window_words)
+    rows = use_all_cores(docs).withColumns({"n_words": F.lit(0), "n_hit": F.lit(0)} | nothing)
+    found = _scan(_with_hits_of(rows, earlier, window_words) if earlier else rows, last, window_words)
     return found.withColumn("contaminated", F.expr(f"n_hit > 0 AND {words_per_hit} * n_hit >= n_words"))
 
 
@@ -77,8 +76,20 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int | Se
     return found.where("NOT contaminated").select("row.*")
 
 
-def _scan(docs: DataFrame, items: pa.Table, window_words: int) -> DataFrame:
-    scanner = once_per_worker(docs.sparkSession, _Scanner, items, window_words)
+def _with_hits_of(docs: DataFrame, item_sets: list[DataFrame], window_words: int) -> DataFrame:
+    """Fill `item_ids` and `spans` with what a scan for each set of items finds, not yet sorted or merged."""
+    digest, lists, spare = F.sha2(whole_text(), 256).alias("digest"), ("item_ids", "spans"), f"_{uuid.uuid4().hex}"
+    scans = (_scan(docs.select("text", *lists), items, window_words) for items in item_sets)
+    hits = [materialize(scan.where("n_hit > 0").select(digest, *lists).distinct()) for scan in scans]
+    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
+    by_text = materialize(stack(*hits).groupBy("digest").agg(gathered.alias(spare)))
+    release(*hits)
+    rows = lookup(docs.select(digest, F.struct("*").alias("row")), by_text, "digest").select("row.*", spare)
+    return rows.withColumns({name: F.coalesce(F.col(spare)[name], name) for name in lists}).drop(spare)
+
+
+def _scan(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    scanner = once_per_worker(docs.sparkSession, _Scanner, items.toArrow(), window_words)
     return describe_texts(docs, lambda *columns: scanner().scan(*columns), _FINDINGS, "item_ids", "spans")
 
 

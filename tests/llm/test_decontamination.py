@@ -6,9 +6,11 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import queries
+from halfstar.llm import decontamination, queries
 from halfstar.llm.decontamination import drop_contaminated, find_contamination
-from tests.helpers import assert_same_rows, physical_plan, rows, run_sql
+from halfstar.session import settings
+from halfstar.storage.scratch import materialize
+from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, rows, run_sql
 from tests.llm.corpus import CLASHING, DOCUMENTS, prose
 
 ITEMS = "item_id bigint, text string"
@@ -50,6 +52,18 @@ def test_odd_documents_and_items_with_one_automaton_or_several(docs, table, auto
         assert row[2:] == (*CLASHING, *findings_by_hand(row.text, items))
 
 
+def test_several_scans_store_no_text_and_need_no_broadcast(spark, table, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "materialize", lambda found: stored.append(found) or materialize(found))
+    items = list(enumerate(["one two", "two three", "four", "five", "six seven", "eight"]))
+    docs = table(DOCUMENTS, [(1, "one two three, and four eight")] * 50 + [(None, "six seven five"), (2, None)])
+    with settings(spark, NO_BROADCAST):
+        found = find_contamination(docs, table(ITEMS, items), automaton_bytes=18).collect()
+    assert len(found) == docs.count()
+    assert all(row[2:] == findings_by_hand(row.text, items) for row in found)
+    assert stored and not any("text" in hits.schema.toDDL() for hits in stored)
+
+
 def test_questions_and_answers_are_located_in_the_original_text(table):
     item = ("q1", "What is six times seven?", "Forty-two")
     benchmark = table("item_id string, question string, answer string", [item])
