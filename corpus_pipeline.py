@@ -1,11 +1,15 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given.
+return the columns that they were given. As a job that keeps every stage's result and resumes after a stop:
+
+    spark-submit corpus_pipeline.py CORPUS OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,9 @@ from halfstar.llm.packing import PRETRAINING_LIMITS, list_pieces, pack_documents
 from halfstar.llm.queries import read_corpus_table
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.tokens import BYTE_TOKENIZER, tokenizer_file
-from halfstar.storage.scratch import materialize, release
+from halfstar.session import build_session
+from halfstar.storage.publish import OutputFolder, Version
+from halfstar.storage.scratch import materialize, release, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +76,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output: OutputFolder) -> dict[str, Version]:
+    """Like `run`, but each stage's result is published as the table `rows` in a subfolder of the stage's name.
+
+    A stage is skipped if its current version was made from the same input, so a stopped run resumes at the stage
+    that it stopped in. If a file of the documents or the benchmark has changed, all stages run again.
+    """
+    docs, versions = read_corpus_table(spark, sf_dir, "documents"), {}
+    made_from = [_file_digest(read_corpus_table(spark, sf_dir, name)) for name in ("documents", "benchmark")]
+    for name, stage in STAGES:
+        version = (output / name).latest()
+        if version is None or version.notes["made_from"] != made_from:
+            with scratch_scope():
+                version = (output / name).publish({"rows": stage(spark, docs, sf_dir)}, {"made_from": made_from})
+        docs, made_from, versions[name] = version.table("rows"), [*made_from, version.name], version
+    return versions
+
+
+def _file_digest(table: DataFrame) -> int | None:
+    """A hash of the names, sizes and times of the files that hold a table's rows."""
+    stamps = table.selectExpr("xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)")
+    return stamps.toDF("stamp").distinct().agg(F.bit_xor("stamp")).first()[0]
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Publish all stages, and print how many rows each one left and where."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for each stage's result; name it again to resume")
+    options, spark = parser.parse_args(arguments), build_session()
+    for name, version in publish(spark, options.corpus, OutputFolder(spark, options.output)).items():
+        print(f"{name}: {version.row_counts['rows']} rows in {version.path}/rows")
+
+
+if __name__ == "__main__":
+    main()
