@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from halfstar.llm.tokens import BYTE_TOKENIZER
+from halfstar.storage.publish import OutputFolder
 from halfstar.storage.scratch import materialize
 from tests.helpers import rows
 from tests.llm.corpus import CLASHING, DOCUMENTS, plain_ids, prose
@@ -55,3 +56,31 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, docs, no_docs, data_
             assert row.n_chars == (None if row.text is None else len(row.text))
             assert all(row[own] == own for own in (*CLASHING, *RESULT_NAMES))
     assert rows(stage(spark, with_metadata(no_docs), data_dir)) == []
+
+
+def test_a_stopped_job_resumes_and_new_input_starts_it_over(spark, table, data_dir, tmp_path, monkeypatch):
+    calls, stops = [], ["second"]
+
+    def dropping(name, doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            if name in stops:
+                raise InterruptedError(stops.pop())
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return name, stage
+
+    def published_ids():
+        versions = corpus_pipeline.publish(spark, data_dir, OutputFolder(spark, str(tmp_path / "output")))
+        return sorted(row.doc_id for row in versions["second"].table("rows").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping("first", 1), dropping("second", 2)])
+    table(DOCUMENTS, [(1, "a"), (2, "b"), (3, "c")]).write.parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        published_ids()
+    assert published_ids() == published_ids() == [3]
+    assert calls == ["first", "second", "second"]
+
+    table(DOCUMENTS, [(4, "d")]).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    assert published_ids() == [3, 4]
+    assert calls[3:] == ["first", "second"]
