@@ -75,11 +75,23 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group of `near_duplicate_groups`: that with the smallest id, once even if it repeats."""
-    _, groups = _group_documents(docs, shingle_words, max_distance)
-    firsts = groups.groupBy("component").agg(F.min("first").alias("key"))
-    distinct = docs.select(document_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return distinct.join(firsts, "key", "semi").select("row.*")
+    """Exactly one row of each group of `near_duplicate_groups`: that with the smallest id, once even if it repeats.
+
+    Only the keys that lose a row are joined back, so no text is shuffled while those fit the broadcast bound.
+    """
+    prints, groups = _group_documents(docs, shingle_words, max_distance)
+    firsts = groups.groupBy("component").agg(F.min("first").alias("key")).select("key", F.lit(True).alias("is_first"))
+    keys = prints.groupBy("key").count().join(firsts, "key", "left")
+    losing, seen = materialize_and_measure(
+        keys.where("is_first IS NULL OR count > 1").drop("count"), n_repeated=F.count("is_first")
+    )
+    release(prints)
+
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    kept = lookup(rows, losing, "key", "anti")
+    if seen["n_repeated"]:
+        kept = kept.union(lookup(rows, losing.where("is_first"), "key", "semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def fingerprint_components(

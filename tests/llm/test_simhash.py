@@ -13,7 +13,7 @@ from halfstar.llm import queries, simhash
 from halfstar.llm.bk_trees import Forest, distances, grow_trees
 from halfstar.session import settings
 from tests.helpers import NO_BROADCAST, load, rows
-from tests.llm.corpus import CLASHING, odd_documents
+from tests.llm.corpus import CLASHING, DOCUMENTS, odd_documents, prose
 
 
 @cache
@@ -77,6 +77,21 @@ def test_exactly_one_row_of_each_group_stays(docs):
     assert Counter((row[0], row[2:]) for row in kept.collect()) == Counter((first, CLASHING) for first in firsts)
 
 
+def test_dropping_shuffles_no_text(table):
+    texts = [prose(seed, 40) for seed in range(5)]
+    kept = simhash.drop_near_duplicates(table(DOCUMENTS, enumerate(texts + texts)))
+    assert sorted(map(tuple, kept.collect())) == list(enumerate(texts))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_much_repeated_row_stays_once_without_broadcasts(spark, table):
+    first, second = prose(1, 40), prose(2, 40)
+    docs = table(DOCUMENTS, [(1, first)] * 300 + [(2, first), (2, first), (None, second), (None, second), (3, None)])
+    with settings(spark, NO_BROADCAST):
+        kept = simhash.drop_near_duplicates(docs).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, first), (None, second), (3, None)])
+
+
 def test_no_documents(no_docs):
     assert rows(simhash.near_duplicate_groups(no_docs)) == []
 
