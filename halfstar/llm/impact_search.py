@@ -26,7 +26,8 @@ from halfstar.storage.scratch import materialize, materialize_and_measure, relea
 
 SCALE = 64
 SHARD_COMPONENTS = 1 << 20
-BLOCK_COMPONENTS = 1 << 16
+# Every tile is sent a shard and a block, so the least is shuffled when both take about the same bytes.
+BLOCK_COMPONENTS = 1 << 19
 
 # Within this squared length, no score and no bound on one leaves the 64-bit range.
 _MAX_SQUARED_LENGTH = 2.0**61
@@ -64,6 +65,7 @@ def top_inner_products(
     """
     to_index, n_shards = _deal(vectors, shard_components)
     to_ask, n_blocks = _deal(queries, block_components)
+    n_blocks = max(n_blocks, math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / n_shards))
     shards = map_batches(to_index.repartition(n_shards), _build, _SHARD)
     index = materialize(shards.withColumn("shard", F.spark_partition_id()))
     blocks = materialize(
