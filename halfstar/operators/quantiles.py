@@ -39,17 +39,23 @@ class Quantile(NamedTuple):
 
 
 def select_ranks(
-    rows: DataFrame, extents: Mapping[str, Span], ranks: Callable[[int], Iterable[int]], weight: str = "1"
+    rows: DataFrame,
+    extents: Mapping[str, Span],
+    ranks: Callable[[int], Iterable[int]],
+    weight: str = "1",
+    likely: Mapping[str, tuple[float, float]] | None = None,
 ) -> dict[Target, Span]:
     """Find the values at given ranks of several columns at once, each as the span of the values equal to it.
 
     `extents` names the numeric columns, which must be free of NaN, and covers all their non-null values.
     `ranks` says which ranks are wanted of a column with that many values. `weight` may name a column that
-    says how many times each row counts.
+    says how many times each row counts. `likely` may give a range per column in which its ranks are expected. The
+    first pass then spends its buckets there, which saves a pass if the guess is right and costs one if it is wrong.
     """
     spans = {(name, rank): extent for name, extent in extents.items() for rank in ranks(extent.size)}
     while unsettled := {target: span for target, span in spans.items() if span.low < span.high}:
-        spans |= _narrow(rows, unsettled, weight)
+        spans |= _narrow(rows, unsettled, weight, likely or {})
+        likely = None
     return spans
 
 
@@ -72,7 +78,9 @@ def exact_quantiles(
     return {name: [interpolate(name, share * (span.size - 1)) for share in shares] for name, span in extents.items()}
 
 
-def _narrow(rows: DataFrame, spans: Mapping[Target, Span], weight: str) -> dict[Target, Span]:
+def _narrow(
+    rows: DataFrame, spans: Mapping[Target, Span], weight: str, likely: Mapping[str, tuple[float, float]]
+) -> dict[Target, Span]:
     """One pass over the rows, which replaces each target's span by the bucket that holds its rank."""
     searches = defaultdict(list)
     for (name, rank), span in spans.items():
@@ -81,7 +89,7 @@ def _narrow(rows: DataFrame, spans: Mapping[Target, Span], weight: str) -> dict[
     stride, branches, wanted = BUCKETS + 3, defaultdict(str), []
     for search, ((name, span), ranks) in enumerate(searches.items()):
         value = f"double(`{name}`)"
-        branches[value] += _bucket_branch(value, span, first_bucket=search * stride)
+        branches[value] += _bucket_branch(value, span, likely.get(name, span[:2]), first_bucket=search * stride)
         wanted += [f"search = {search} AND {rank - span.below} BETWEEN end - size AND end - 1" for rank in ranks]
     pairs = ", ".join(f"CASE {cases} END, {value}" for value, cases in branches.items())
     hits = (
@@ -105,12 +113,12 @@ def _narrow(rows: DataFrame, spans: Mapping[Target, Span], weight: str) -> dict[
     return narrowed
 
 
-def _bucket_branch(value: str, span: Span, first_bucket: int) -> str:
-    """Both ends of a span get a bucket of their own, so that every pass makes progress."""
-    low, high = f"double('{span.low}')", f"double('{span.high}')"
+def _bucket_branch(value: str, span: Span, divided: tuple[float, float], first_bucket: int) -> str:
+    """Both ends of the divided range get a bucket of their own, with all beyond them, so every pass makes progress."""
+    low, high, start, end = (f"double('{border}')" for border in (span.low, span.high, *divided))
     return f"""
-        WHEN {value} >= {low} AND {value} <= {high} THEN {first_bucket} + CASE {value}
-            WHEN {low} THEN 0
-            WHEN {high} THEN {BUCKETS + 2}
-            ELSE 1 + floor(({value} - {low}) / ({high} - {low}) * {BUCKETS})
+        WHEN {value} >= {low} AND {value} <= {high} THEN {first_bucket} + CASE
+            WHEN {value} <= {start} THEN 0
+            WHEN {value} >= {end} THEN {BUCKETS + 2}
+            ELSE 1 + floor(({value} - {start}) / ({end} - {start}) * {BUCKETS})
         END"""
