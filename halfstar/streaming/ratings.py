@@ -2,30 +2,14 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from halfstar.models.effects import FINAL_PENALTY
+from halfstar.models.effects import FINAL_PENALTY, Training, fit_movie
 from halfstar.plans.ledger import RatingLedger, latest_per_pair
-from halfstar.session import ship_with_tasks
-from halfstar.sources.tables import PAIR
-from halfstar.storage.keyed import SummedTable
 from halfstar.storage.publish import OutputFolder
 from halfstar.streaming.runner import StreamJob
 
-ship_with_tasks(__name__)
-
-# pandas has no null among plain numbers, so a missing time is the lowest one and a withdrawal is NaN.
-_NO_TIME = -(1 << 63)
-_LATEST = "ts bigint, event_id bigint, rating double"
-_CHANGE = "movie_id bigint, rating double, replaced_rating double"
-
 
 class CurrentRatings(StreamJob):
     """Each user's latest word on each movie. The state store decides, so a batch never reads the table."""
@@ -41,42 +25,16 @@ class CurrentRatings(StreamJob):
         return self.ledger.latest_events()
 
 
-class LiveMovieEffects(StreamJob):
+class LiveMovieEffects(CurrentRatings):
     """Shrunk movie effects over the ratings in force.
 
-    The state store keeps each pair's latest event. A change takes the replaced rating out of its movie's count
-    and sum and puts the new one in, so a batch reads nothing but the state of its own pairs. Every event moves
-    `mu` and with it all effects, so those are derived on reading and not stored.
+    A batch touches nothing but the state of its own pairs, and never leaves the JVM. Every event moves `mu` and
+    with it all effects, so those are not stored: a read sums the current ratings per movie.
     """
 
     def __init__(self, folder: OutputFolder, penalty: float = FINAL_PENALTY) -> None:
         super().__init__(folder)
         self.penalty = penalty
-        self.totals = SummedTable(folder / "totals", ["movie_id"], "movie_id bigint, n bigint, total double")
-
-    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        pairs = feed.select(*PAIR, F.coalesce("ts", F.lit(_NO_TIME)).alias("ts"), "event_id", "rating").groupBy(*PAIR)
-        changes = pairs.applyInPandasWithState(_track_pair, _CHANGE, _LATEST, "append", GroupStateTimeout.NoTimeout)
-        return [self._in_batches(changes, self._apply, self.totals)]
 
     def read(self) -> DataFrame:
-        rated = self.totals.read().where("n > 0")
-        (mu,) = rated.selectExpr("coalesce(sum(total) / sum(n), 0)").first()
-        return rated.selectExpr("movie_id", "n", f"(total - n * {mu}D) / (n + {self.penalty}D) AS effect")
-
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        net = changes.groupBy("movie_id").agg(
-            F.expr("count(rating) - count(replaced_rating) AS n"),
-            F.expr("sum(coalesce(rating, 0) - coalesce(replaced_rating, 0)) AS total"),
-        )
-        self.totals.upsert(net, batch_id)
-
-
-def _track_pair(pair: tuple[int, int], events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The pair's new and old rating, if one of its events is later than the stored one."""
-    latest = before = tuple(state.get) if state.exists else (_NO_TIME, -math.inf, math.nan)
-    for some in events:
-        latest = max(latest, *zip(some["ts"], some["event_id"], some["rating"], strict=True))
-    if latest[:2] > before[:2]:
-        state.update(latest)
-        yield pd.DataFrame({"movie_id": [pair[1]], "rating": [latest[2]], "replaced_rating": [before[2]]})
+        return fit_movie(Training.of(self.ledger.ratings()), self.penalty).effects["movie"]

@@ -24,7 +24,7 @@ STREAMS = {
     feeds.stream_ingest_lines: (["rating_lines"], None),
     feeds.stream_score_requests: (["prediction_requests"], None),
     feeds.stream_current_ratings: (["rating_feed"], "ratings"),
-    feeds.stream_movie_effects: (["rating_feed"], "totals"),
+    feeds.stream_movie_effects: (["rating_feed"], "ratings"),
     feeds.stream_genre_activity: (["rating_feed"], "days"),
     feeds.stream_daily_rmse: (["rating_feed"], "days"),
     feeds.stream_top_movies: (["rating_feed"], "charts"),
@@ -70,6 +70,7 @@ def test_effects_can_be_read_while_the_stream_runs(spark, tmp_path, folder):
     try:
         running.processAllAvailable()
         assert running.isActive
+        assert [state.operatorName for state in running.recentProgress[0].stateOperators] == ["stateStoreSave"]
         assert_same_rows(job.read(), run_sql(feeds.STREAM_MOVIE_EFFECTS_SQL, tmp_path))
     finally:
         running.stop()
@@ -95,7 +96,7 @@ def test_plain_text_files_can_be_streamed(spark, table, tmp_path, folder):
 
 def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, odd, folder):
     job = LiveMovieEffects(folder)
-    job.totals.upsert(job.totals.read(), batch_id=5)
+    job.ledger.table.upsert(job.ledger.table.read(), batch_id=5)
     with pytest.raises(Exception, match="checkpoint lost"):
         job.catch_up(stream_table(spark, odd, "rating_feed"))
 
