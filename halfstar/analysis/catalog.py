@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalog import genre_list, genre_pieces, release_year
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import join_evenly, lookup
 
 
 def describe_movies(movies: DataFrame) -> DataFrame:
@@ -35,4 +35,4 @@ def movie_totals(ratings: DataFrame, movies: DataFrame, *more: Column) -> DataFr
     Statistics by year or genre start from here, so the ratings themselves are neither joined nor exploded.
     """
     sums = [F.count("*").alias("n_ratings"), F.sum("rating").alias("total"), *more]
-    return ratings.groupBy("movie_id").agg(*sums).join(dated_catalog(movies), "movie_id", "left")
+    return join_evenly(ratings.groupBy("movie_id").agg(*sums), dated_catalog(movies), "movie_id")

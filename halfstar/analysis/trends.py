@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.analysis.catalog import dated_catalog, movie_totals, per_genre
 from halfstar.functions.dates import rating_year
+from halfstar.operators.joins import join_evenly
 from halfstar.operators.smoothing import loess
 from halfstar.storage.scratch import materialize_and_measure
 
@@ -69,7 +70,7 @@ def age_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     same_movie = Window.partitionBy("movie_id")
     expected = by_movie_and_year.withColumn("expected", F.col("n") * total.over(same_movie) / n.over(same_movie))
     return (
-        expected.join(dated_catalog(movies), "movie_id")
+        join_evenly(expected, dated_catalog(movies).select("movie_id", "release_year"), "movie_id", "inner")
         .withColumn("age_years", F.col("rated_in") - F.col("release_year"))
         .where(F.col("age_years").isNotNull())
         .groupBy("age_years")

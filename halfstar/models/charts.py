@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.catalog import genre_set
 from halfstar.functions.metrics import rank_key
 from halfstar.models.effects import EffectModel
-from halfstar.operators.joins import lookup, stack
+from halfstar.operators.joins import join_evenly, lookup, stack
 from halfstar.operators.ranking import number_rows, top_per_group
 from halfstar.operators.sizing import shuffle_partitions, with_known_size
 from halfstar.session import local_table, run_together
@@ -31,7 +31,7 @@ def best_per_genre(model: EffectModel, movies: DataFrame, k: int = 10) -> DataFr
     scored = model.effects["movie"].select(
         "movie_id", F.col("n").alias("n_ratings"), (F.col("effect") + F.lit(model.mu)).alias("score")
     )
-    labeled = scored.join(movies, "movie_id").withColumn("genre", F.explode(genre_set()))
+    labeled = join_evenly(scored, movies, "movie_id", "inner").withColumn("genre", F.explode(genre_set()))
     ranked = top_per_group(labeled, ["genre"], _chart_order(), k)
     return ranked.select("genre", "place", "movie_id", "title", "n_ratings", "score")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.analysis.catalog import dated_catalog, per_genre
 from halfstar.functions.catalog import genre_pieces
-from halfstar.operators.joins import lookup, stack
+from halfstar.operators.joins import join_evenly, lookup, stack
 from halfstar.session import local_table
 from halfstar.storage.publish import OutputFolder, Version
 from halfstar.storage.scratch import materialize, materialize_and_measure
@@ -47,7 +47,7 @@ class Training:
         """Sum up the ratings in one pass. The catalog is needed for year and genre effects only."""
         sums = ratings.groupBy("movie_id").agg(F.expr("count(*) AS n_movie"), F.expr("sum(rating) AS total"))
         if movies is not None:
-            sums = sums.join(dated_catalog(movies).drop("title"), "movie_id", "left")
+            sums = join_evenly(sums, dated_catalog(movies).drop("title"), "movie_id")
             sums = sums.withColumn("weight", F.size(genre_pieces()))
         stored, seen = materialize_and_measure(sums, n=F.sum("n_movie"), total=F.sum("total"))
         mu = seen["total"] / seen["n"] if seen["n"] else None
@@ -105,7 +105,7 @@ class EffectModel:
         if also_for is not None:
             unseen = also_for.select("movie_id").distinct().join(covered, "movie_id", "left").where("n IS NULL")
             covered = stack(covered, unseen)
-        pieces = per_genre(covered.join(dated_catalog(movies), "movie_id", "left"))
+        pieces = per_genre(join_evenly(covered, dated_catalog(movies).drop("title"), "movie_id"))
         folded = self.only("year", "genre").attach(pieces).groupBy("movie_id", "n").agg(
             F.expr("avg(coalesce(effect, 0) + coalesce(b_year, 0) + coalesce(b_genre, 0)) AS effect")
         )
@@ -176,7 +176,7 @@ def fit_four_effects(training: Training, penalty: float = FINAL_PENALTY) -> Effe
         lookup(training.ratings.select("user_id", "movie_id"), user.drop("n"), "user_id")
         .groupBy("movie_id")
         .agg(F.expr("sum(effect) AS of_raters"))
-        .join(by_movie, "movie_id", "left")
+        .transform(join_evenly, by_movie, "movie_id")
         .transform(per_genre)
         .groupBy("release_year", "genre")
         .agg(F.expr("sum(n_movie) AS n"), F.expr("sum(movie_gap - n_movie * b_movie - of_raters) AS leftover"))

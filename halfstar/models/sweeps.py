@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from halfstar.analysis.catalog import per_genre
 from halfstar.functions.metrics import rank_key
 from halfstar.models.effects import Training, fit_year_and_genre
-from halfstar.operators.joins import lookup, stack
+from halfstar.operators.joins import join_evenly, lookup, stack
 from halfstar.operators.sizing import fits_broadcast
 from halfstar.operators.skew import cluster_by
 from halfstar.storage.scratch import materialize
@@ -134,7 +134,7 @@ def four_effect_cells(
         .selectExpr("held_out", "movie_id", *(f"{error} AS e{index}" for index, error in enumerate(errors)))
         .groupBy("held_out", "movie_id")
         .agg(F.expr("count(*) AS n"), F.expr(f"array({sums}) AS sums"))
-        .join(training.by_movie.select("movie_id", "release_year", "genres"), "movie_id")
+        .transform(join_evenly, training.by_movie.select("movie_id", "release_year", "genres"), "movie_id", "inner")
         .transform(per_genre)
         .selectExpr("held_out", "release_year", "genre", "n", "inline(sums)")
         .groupBy("lam", "release_year", "genre")

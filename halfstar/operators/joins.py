@@ -1,4 +1,4 @@
-"""The join that all jobs use to attach a keyed table to a large, possibly skewed one."""
+"""The joins that all jobs use to attach a keyed table to a large, possibly skewed one."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.sizing import fits_broadcast
+from halfstar.operators.sizing import fits_broadcast, is_known_to_fit, looks_small
 from halfstar.operators.skew import SLICE, assign_slices, copy_to_slices, find_hot_keys
 
 
@@ -24,9 +24,9 @@ def lookup(
 ) -> DataFrame:
     """Join `table` to `facts` without letting a frequent key of `facts` land in a single task.
 
-    A table within the session's broadcast bound is broadcast. A larger one is joined by shuffle, with
-    the facts of each hot key cut into slices and the table's rows for that key repeated per slice. Hot
-    keys are looked for in `facts`; if those are costly to compute, name a cheaper frame in `keys_as_in`.
+    A table whose decoded rows are within the session's broadcast bound is broadcast. A larger one is joined by
+    shuffle, with the facts of each hot key cut into slices and the table's rows for that key repeated per slice.
+    Hot keys are looked for in `facts`; if those are costly to compute, name a cheaper frame in `keys_as_in`.
 
     `how` is `left`, `inner`, `semi` or `anti`. With `null_safe`, null is a key like any other. The
     result has the columns of `facts`, then the other columns of `table`.
@@ -36,11 +36,18 @@ def lookup(
         raise ValueError(f"A lookup can't be a {how} join")
     if fits_broadcast(table):
         return _join(facts, F.broadcast(table), keys, how, null_safe)
+    if how == "inner" and is_known_to_fit(facts):
+        return _join(F.broadcast(facts), table, keys, how, null_safe)
     hot_keys = find_hot_keys(facts if keys_as_in is None else keys_as_in, keys)
     if hot_keys is None:
-        return _join(facts, table, keys, how, null_safe)
+        return _join(facts, _by_shuffle(table, facts, how), keys, how, null_safe)
     sliced, copied = assign_slices(facts, keys, hot_keys), copy_to_slices(table, keys, hot_keys)
-    return _join(sliced, copied, [*keys, SLICE], how, null_safe).drop(SLICE)
+    return _join(sliced, _by_shuffle(copied, sliced, how), [*keys, SLICE], how, null_safe).drop(SLICE)
+
+
+def join_evenly(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """`rows.join(table, on, how)` for rows without a hot key, such as sums per key, with the size check of `lookup`."""
+    return rows.join(F.broadcast(table) if fits_broadcast(table) else _by_shuffle(table, rows, how), on, how)
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -48,6 +55,11 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def _by_shuffle(table: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """Insist on a shuffle if small files would lead Spark to broadcast a side that isn't known to fit."""
+    return table.hint("merge") if looks_small(table) or how == "inner" and looks_small(facts) else table
+
+
 def _join(facts: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
     renamed = {key: f"_table_{key}" for key in keys}
     sign = "<=>" if null_safe else "="

@@ -1,14 +1,52 @@
-"""Size checks that decide between the cheap and the general form of an operator."""
+"""Size checks that decide between the cheap and the general form of an operator.
+
+Spark plans a broadcast from the size of a table's files, which can be a thousandth of the memory that its rows take.
+Here that estimate only ever rules a broadcast out. To rule one in, the decoded size must be known:
+
+1. A table that this application wrote was measured during the write.
+2. Any other stored table is measured once, for as long as its files stay the same.
+3. Selecting, renaming, filtering and grouping add no rows and no contents, so the stored table bounds their result.
+4. Whatever is left, such as a join or a computed string, is measured in a pass of its own.
+"""
 
 from __future__ import annotations
 
-from typing import Any
+from collections import OrderedDict
+from collections.abc import Iterator
+from hashlib import sha256
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.storage.footprint import Footprint, quoted, row_bytes, varies
+from halfstar.storage.parquet import written_footprint
 from halfstar.storage.scratch import materialize
 
 _MIN_BYTES_PER_TASK = 1 << 19
+_REMEMBERED_TABLES = 256
+
+# The steps of a logical plan that return no row of their input more than once.
+_NEVER_REPEATING = {
+    "Aggregate",
+    "Filter",
+    "GlobalLimit",
+    "LocalLimit",
+    "Project",
+    "Repartition",
+    "RepartitionByExpression",
+    "Sort",
+    "Window",
+    "WindowGroupLimit",
+}
+
+_measured_files: OrderedDict[bytes, Footprint] = OrderedDict()
+
+
+class _Bound(NamedTuple):
+    """At most so many rows, whose strings and arrays take at most so many bytes."""
+
+    n_rows: int
+    content_bytes: int
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -21,21 +59,53 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _sql_settings(spark).numShufflePartitions()
 
 
+def looks_small(table: DataFrame) -> bool:
+    """Whether Spark, going by the files behind a table, would broadcast it unasked."""
+    return not table.isStreaming and _plan(table).stats().sizeInBytes() <= broadcast_limit(table.sparkSession)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, as derived from the files behind it, is within the session's bound."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= broadcast_limit(table.sparkSession)
+    """Whether the table's decoded rows are within the session's bound. One with large files isn't even read."""
+    return is_known_to_fit(table) or looks_small(table) and decoded_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
+def is_known_to_fit(table: DataFrame) -> bool:
+    """Whether the stored tables behind `table` prove it to be within the session's bound, without computing it."""
+    bound = size_bound(table) if looks_small(table) else None
+    return bound is not None and bound <= broadcast_limit(table.sparkSession)
 
 
 def with_known_size(table: DataFrame) -> DataFrame:
-    """Write out a table that Spark takes to be large but that may be small, so a join sees its true size."""
-    return table if fits_broadcast(table) else materialize(table)
+    """Write out a table that isn't known to be small but may be, so a join sees its true size."""
+    return table if is_known_to_fit(table) else materialize(table)
+
+
+def decoded_bytes(table: DataFrame) -> int:
+    """The memory that the table's rows take, measured in one pass."""
+    numbered = table.toDF(*map(str, range(len(table.columns))))
+    return Footprint.of(numbered).decoded_bytes(numbered.schema)
+
+
+def size_bound(table: DataFrame) -> int | None:
+    """An upper bound on `decoded_bytes` from the footprints of the stored tables, or None if they don't give one."""
+    plan = _plan(table)
+    varying = [_id(plan.output().apply(place)) for place, field in enumerate(table.schema) if varies(field.dataType)]
+    bound = _trace(table.sparkSession, plan, varying)
+    return bound and bound.n_rows * row_bytes(table.schema) + bound.content_bytes
+
+
+def require_size(table: DataFrame, max_bytes: int, what: str) -> DataFrame:
+    """Return a table that is about to be fetched or broadcast whole, or raise if its rows take over `max_bytes`."""
+    bound = size_bound(table)
+    if (bound is None or bound > max_bytes) and (size := decoded_bytes(table)) > max_bytes:
+        raise ValueError(f"{what} takes {size:,} bytes, and only {max_bytes:,} are allowed")
+    return table
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the largest table that `rows` is computed from."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(leaves.apply(index).computeStats().sizeInBytes() for index in range(leaves.size()))
+    return max(leaf.computeStats().sizeInBytes() for leaf in _each(leaves))
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -47,6 +117,92 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows if n_tasks < 2 or has_enough_splits else rows.repartition(n_tasks)
 
 
+def is_shuffled(rows: DataFrame) -> bool:
+    """Whether computing `rows` moves data between tasks, after which their order may differ from run to run."""
+
+    def moves_data(step: Any) -> bool:
+        if (name := step.nodeName()) == "AdaptiveSparkPlan":
+            return moves_data(step.initialPlan())
+        if name == "InMemoryTableScan":
+            return moves_data(step.relation().cachedPlan())
+        return name in ("Exchange", "BroadcastExchange") or any(map(moves_data, _each(step.children())))
+
+    return moves_data(rows._jdf.queryExecution().executedPlan())
+
+
+def _trace(spark: SparkSession, step: Any, columns: list[int]) -> _Bound | None:
+    """Follow the rows of a plan, and the columns with the given ids, back to the tables that they are taken from."""
+    name = step.nodeName()
+    if name == "LogicalRelation":
+        return _stored_bound(spark, step, columns)
+    if name in ("LocalRelation", "Range"):
+        return None if columns else _Bound(step.maxRows().get(), 0)
+    if name == "Union":
+        places = {column: place for place, column in enumerate(map(_id, _each(step.output())))}
+        if not places.keys() >= set(columns):
+            return None
+        parts = _each(step.children())
+        return _sum([_trace(spark, part, [_id(part.output().apply(places[c])) for c in columns]) for part in parts])
+    if name == "Join" and step.joinType().sql() in ("LEFT SEMI", "LEFT ANTI"):
+        return _trace(spark, step.left(), columns)
+    if name not in _NEVER_REPEATING:
+        return None
+    if columns and name in ("Project", "Aggregate"):
+        aliases = (expression for expression in _each(step.expressions()) if expression.nodeName() == "Alias")
+        renamed = {_id(new): _id(old) for new in aliases if (old := new.child()).nodeName() == "AttributeReference"}
+        columns = [renamed.get(column, column) for column in columns]
+    bound = _trace(spark, step.child(), columns)
+    # An aggregate over no rows still returns one.
+    return bound and bound._replace(n_rows=max(bound.n_rows, int(name == "Aggregate")))
+
+
+def _stored_bound(spark: SparkSession, relation: Any, columns: list[int]) -> _Bound | None:
+    names = {_id(column): column.name() for column in _each(relation.output())} if columns else {}
+    if not names.keys() >= set(columns):
+        return None
+    wanted = [names[column] for column in columns]
+    parts = _footprints(spark, relation, set(wanted))
+    return _sum([_Bound(part.n_rows, sum(part.contents[name] for name in wanted)) for part in parts])
+
+
+def _footprints(spark: SparkSession, relation: Any, columns: set[str]) -> list[Footprint]:
+    """Footprints with the given columns that together cover a table of listed files; none for any other source."""
+    source = relation.relation()
+    if _class_name(source) != "HadoopFsRelation" or _class_name(files := source.location()) != "InMemoryFileIndex":
+        return []
+    written = [written_footprint(path.toString()) for path in _each(files.rootPaths())]
+    if written and all(part and part.contents.keys() >= columns for part in written):
+        return written
+    # The listing names every file with its length and time.
+    version = sha256(f"{sorted(columns)} {source} {source.options()} {files.allFiles().mkString()}".encode()).digest()
+    if (footprint := _measured_files.get(version)) is None:
+        rows = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset").ofRows(spark._jsparkSession, relation)
+        footprint = _measured_files[version] = Footprint.of(DataFrame(rows, spark).select(*map(quoted, columns)))
+        if len(_measured_files) > _REMEMBERED_TABLES:
+            _measured_files.popitem(last=False)
+    return [footprint]
+
+
+def _sum(bounds: list[_Bound | None]) -> _Bound | None:
+    return _Bound(*map(sum, zip(*bounds, strict=True))) if bounds and all(bounds) else None
+
+
+def _plan(table: DataFrame) -> Any:
+    return table._jdf.queryExecution().optimizedPlan()
+
+
+def _each(sequence: Any) -> Iterator[Any]:
+    return map(sequence.apply, range(sequence.size()))
+
+
+def _id(column: Any) -> int:
+    return column.exprId().id()
+
+
+def _class_name(value: Any) -> str:
+    return value.getClass().getSimpleName()
+
+
 def _sql_settings(spark: SparkSession) -> Any:
     """The session's settings as Spark parses them, so that `10m` is a number of bytes."""
     return spark._jsparkSession.sessionState().conf()

@@ -14,6 +14,12 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path in the one spelling that Spark's readers give it, with its scheme."""
+    file_system, target = locate(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, target = locate(spark, path)

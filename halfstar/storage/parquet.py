@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import OrderedDict
 from collections.abc import Mapping
 from queue import Empty, SimpleQueue
 from threading import Thread
@@ -9,19 +10,34 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
+from halfstar.storage.files import full_path
+from halfstar.storage.footprint import Footprint, footprint_measures
+
 OBSERVATION_WAIT_SECONDS = 30
 
+_REMEMBERED_TABLES = 4096
+_footprints: OrderedDict[str, Footprint] = OrderedDict()
+
 
 def write_and_measure(
     rows: DataFrame, path: str, measures: Mapping[str, Column], partition_by: str | None = None
 ) -> dict[str, Any]:
-    """Write `rows` to a new path, and return the named aggregates over them."""
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    """Write `rows` to a new path, and return the named aggregates over them. Their footprint is noted as well."""
+    aggregates = [measure.alias(name) for name, measure in {**measures, **footprint_measures(rows.schema)}.items()]
     observation, observed = Observation(), SimpleQueue()
     rows.observe(observation, *aggregates).write.parquet(path, partitionBy=partition_by)
     # The figures arrive as an event, which a very busy application may drop. Don't wait for it forever.
     Thread(target=lambda: observed.put(observation.get), daemon=True).start()
     try:
-        return observed.get(timeout=OBSERVATION_WAIT_SECONDS)
+        figures = observed.get(timeout=OBSERVATION_WAIT_SECONDS)
     except Empty:
-        return rows.sparkSession.read.schema(rows.schema).parquet(path).agg(*aggregates).first().asDict()
+        figures = rows.sparkSession.read.schema(rows.schema).parquet(path).agg(*aggregates).first().asDict()
+    _footprints[full_path(rows.sparkSession, path)] = Footprint.from_figures(rows.schema, figures)
+    if len(_footprints) > _REMEMBERED_TABLES:
+        _footprints.popitem(last=False)
+    return {name: figures[name] for name in measures}
+
+
+def written_footprint(path: str) -> Footprint | None:
+    """The footprint of the table at a full path, if this application wrote it lately. Such tables never change."""
+    return _footprints.get(path)

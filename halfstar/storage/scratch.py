@@ -1,6 +1,6 @@
 """Intermediate tables in the shared folder that `spark.checkpoint.dir` names.
 
-Writing a table cuts its lineage, outlives any executor, and tells Spark its true size, which decides
+Writing a table cuts its lineage, outlives any executor, and measures its decoded size, which decides
 whether a later join may broadcast it.
 """
 
@@ -54,7 +54,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     It is read back through `reader`, by default the session of `rows`.
     """
     path = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
+    write_and_measure(rows, path, {})
     return _adopt(reader or rows.sparkSession, path, rows.schema)
 
 

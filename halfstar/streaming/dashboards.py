@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from halfstar.analysis.catalog import per_genre
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_date
 from halfstar.models.effects import EffectModel
-from halfstar.operators.joins import stack
+from halfstar.operators.joins import join_evenly, stack
 from halfstar.operators.ranking import top_per_group
 from halfstar.storage.keyed import KeyedTable, SummedTable
 from halfstar.storage.publish import OutputFolder
@@ -46,7 +46,7 @@ class GenreActivity(StreamJob):
             F.sum("rating").alias("total"),
             F.count_if(delay > LATE_AFTER_SECONDS).alias("n_late"),
         )
-        pieces = per_genre(by_movie.join(self.genres, "movie_id", "left"))
+        pieces = per_genre(join_evenly(by_movie, self.genres, "movie_id"))
         sums = (F.sum(name).alias(name) for name in ("n", "total", "n_late"))
         self.days.upsert(pieces.groupBy(*self.days.keys).agg(*sums), batch_id)
 
