@@ -82,12 +82,12 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    archives, folder = read_zip_files(spark, options.archives), OutputFolder(spark, options.output)
+    archives, folder = read_zip_files(spark, options.archives, options.whole), OutputFolder(spark, options.output)
     return Study.open(archives, folder, options.seed, Members(options.ratings_member, options.movies_member)).run_all()
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    archives, folder = read_zip_files(spark, options.archives), OutputFolder(spark, options.output)
+    archives, folder = read_zip_files(spark, options.archives, options.whole), OutputFolder(spark, options.output)
     return ingest(archives, folder, Members(options.ratings_member, options.movies_member))
 
 
@@ -105,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     zips = argparse.ArgumentParser(add_help=False)
     zips.add_argument("--archives", required=True, help="the folder with the zip files")
     zips.add_argument("--output", required=True, help="the job's folder; give it again to resume")
+    zips.add_argument("--whole", action="store_true", help="let Spark read each file whole, if Arrow can't reach it")
     zips.add_argument("--ratings-member", default=EXPORT_MEMBERS.ratings, help="default: %(default)s")
     zips.add_argument("--movies-member", default=EXPORT_MEMBERS.movies, help="default: %(default)s")
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.operators.joins import stack
 from halfstar.plans import ingest
 from halfstar.plans.study import Study
 from halfstar.queries import sql_parts as sql
+from halfstar.sources.archives import EXPORT_MEMBERS, list_members
 from halfstar.sources.lines import RATING_FIELDS, parse_movie_lines
 from halfstar.sources.tables import read_table
 from halfstar.storage.publish import OutputFolder
@@ -37,6 +39,12 @@ def archive_lines(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return ingest.extract_lines(read_table(spark, data_dir, "export_archives"), folder).drop("file_name")
 
 
+def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what the archives hold and which of it loading would use, from their directories alone."""
+    members = list_members(read_table(spark, data_dir, "export_archives")).drop("bytes_before")
+    return members.withColumn("is_wanted", F.col("member_name").isin(*EXPORT_MEMBERS).eqNullSafe(True))
+
+
 def ingest_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archives' ratings, each archive once, and join them to the archives' catalog."""
     folder = OutputFolder.given_or_new(spark, output_dir, "ingest")

@@ -1,19 +1,26 @@
 """Zip archives as text lines.
 
+An archive is either a row that holds its `zip_bytes`, or a stored file that is known by its `file_name` alone. A
+file is never read whole. One task reads the directory at its end, and its members are then dealt to tasks that
+each fetch just their range and inflate it as a stream. So a file may have any size, and a task holds a few MB.
+
 Python only inflates the members and cuts them into blocks of whole lines. The blocks can then be spread
-over the cluster, and are split and parsed in the JVM, so one huge archive doesn't hold up the rest.
+over the cluster, and are split and parsed in the JVM, so one huge member doesn't hold up the rest.
 """
 
 from __future__ import annotations
 
 import io
 import lzma
+import math
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
-from typing import IO, NamedTuple
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import IO, Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,19 +29,36 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.operators.joins import lookup, stack
-from halfstar.operators.sizing import with_known_size
-from halfstar.session import local_table, ship_with_tasks
-from halfstar.storage.scratch import materialize
+from halfstar.operators.ranking import number_rows
+from halfstar.session import ship_with_tasks
+from halfstar.sources.ranges import can_read_ranges, open_ranged
+from halfstar.storage.files import full_path
+from halfstar.storage.scratch import materialize, materialize_and_measure
 
 ship_with_tasks(__name__)
 
 # Spark reads Parquet 4,096 rows at a time, so that many blocks must fit in memory with ease.
 BLOCK_BYTES = 1 << 14
-_BATCH_BYTES = 1 << 22
-BLOCK_SCHEMA = (
-    "archive_id bigint, file_name string, member_name string, first_line_no bigint, text string, problem string"
+# A member that inflates to this much gets a task of its own. Smaller ones share tasks of about this size.
+TASK_BYTES = 32 << 20
+
+_ORIGIN = "archive_id bigint, file_name string, member_name string"
+BLOCK_SCHEMA = f"{_ORIGIN}, first_line_no bigint, text string, problem string"
+MEMBER_SCHEMA = (
+    f"{_ORIGIN}, method string, stored_bytes bigint, n_bytes bigint, bytes_before bigint, crc32 bigint, problem string"
 )
 
+_BATCH_BYTES = 1 << 22
+_BYTES_PER_ROW = 256
+_DIRECTORY_REQUEST_BYTES = 1 << 16
+# Opening a member takes about as long as inflating this much.
+_BYTES_PER_OPENING = 1 << 16
+# A directory that states more than this is damaged.
+_MAX_ARCHIVE_BYTES = 1 << 48
+
+# The zip format's numbers for the compression methods that can be read.
+_METHODS = {0: "stored", 8: "deflated", 12: "bzip2", 14: "lzma"}
+
 # Everything that the zip module raises on damaged, encrypted or unsupported input.
 _UNREADABLE = (
     zipfile.BadZipFile,
@@ -42,12 +66,15 @@ _UNREADABLE = (
     lzma.LZMAError,
     struct.error,
     EOFError,
+    KeyError,
     OSError,
     OverflowError,
     RuntimeError,
     ValueError,
 )
 
+_Row = dict[str, Any]
+
 
 class Members(NamedTuple):
     """The full names of the two members that an export consists of."""
@@ -66,45 +93,76 @@ class Unpacked(NamedTuple):
     unreadable: DataFrame
 
 
-def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `*.zip` files under a folder as `file_name` (the full path), `modified_at`, `length` and `zip_bytes`.
+def read_zip_files(spark: SparkSession, folder: str, whole: bool = False) -> DataFrame:
+    """The `*.zip` files under a folder as `file_name` (the full path), `modified_at` and `length`. None is opened.
 
-    Spark's reader takes files of up to 2 GB. It skips empty ones, so those are added from its listing, without a time.
+    Tasks later read them through Arrow's file systems. Where those can't reach the storage, or with `whole`, the rows
+    also have `zip_bytes` from Spark's own reader, which takes files of up to 2 GB. An empty file has no time.
     """
     stored = spark.read.format("binaryFile").options(pathGlobFilter="*.zip", recursiveFileLookup=True).load(folder)
     read = stored.selectExpr("path AS file_name", "modificationTime AS modified_at", "length", "content AS zip_bytes")
-    listed = [(unquote(uri).replace(":///", ":/", 1), 0, b"") for uri in stored.inputFiles()]
-    as_if_empty = local_table(spark, listed, "file_name string, length bigint, zip_bytes binary")
-    return stack(read, materialize(as_if_empty.join(read.select("file_name"), "file_name", "anti")))
+    if not whole and can_read_ranges(full_path(spark, folder)):
+        read = read.drop("zip_bytes")
+    # Spark's reader skips empty files, so those are taken from its listing.
+    empty = _listed_files(stored).join(read.select("file_name"), "file_name", "anti")
+    return stack(read, materialize(empty.selectExpr("file_name", "0L AS length")))
+
+
+def list_members(archives: DataFrame) -> DataFrame:
+    """One row per member, from the archives' directories alone; nothing is inflated or checked.
+
+    `n_bytes` is the inflated size, and `bytes_before` that of all members before it. An archive without a readable
+    directory gets one row with its `problem` instead.
+    """
+    return _map_rows(_sources(archives), _read_directories, MEMBER_SCHEMA)
 
 
 def unpack(archives: DataFrame, members: Sequence[str] = EXPORT_MEMBERS) -> Unpacked:
     """Inflate the named members of each archive, once, into stored blocks of lines.
 
-    An archive that is null or not an intact zip gives no block at all, even if the damage shows only at its end.
+    An archive that is null or not an intact zip gives no block at all, even if the damage shows only at the end of
+    another member. So the other members are read too, just for their checksums.
     """
-    schema, block_bytes = to_arrow_schema(StructType.fromDDL(BLOCK_SCHEMA)), BLOCK_BYTES
-
-    def to_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-
-    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pending, size = [], 0
-            for archive_id, file_name, content in zip(*batch.columns, strict=True):
-                for member, line_no, text, problem in _read_archive(content.as_py(), members, block_bytes):
-                    pending.append((archive_id.as_py(), file_name.as_py(), member, line_no, text, problem))
-                    size += len(text or "")
-                    if size >= _BATCH_BYTES:
-                        yield to_batch(pending)
-                        pending, size = [], 0
-            yield to_batch(pending)
-
-    found = materialize(archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(inflate, BLOCK_SCHEMA))
-    unreadable = with_known_size(found.dropna(subset="problem").select("archive_id", "file_name", "problem"))
+    options = {"wanted": tuple(members), "block_bytes": BLOCK_BYTES}
+    if "zip_bytes" in archives.columns:
+        found = _map_rows(_sources(archives), partial(_inflate_archives, **options), BLOCK_SCHEMA)
+    else:
+        dealt, unlisted = deal_members(list_members(archives))
+        found = stack(_map_rows(dealt, partial(_inflate_members, **options), BLOCK_SCHEMA), unlisted)
+    found = materialize(found)
+    problems = found.dropna(subset="problem").groupBy("archive_id", "file_name").agg(F.min("problem").alias("problem"))
+    unreadable = materialize(problems)
     return Unpacked(lookup(found.drop("problem"), unreadable.select("archive_id"), "archive_id", "anti"), unreadable)
 
 
+def deal_members(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `list_members` in one partition per task, and apart from them those that name a problem.
+
+    Every large member has a task of its own. Small ones stay with their neighbors in the file, so that a directory
+    is read once per task, while an archive of very many small members is still shared by many tasks.
+    """
+    is_large = F.col("n_bytes") >= TASK_BYTES
+    listed, seen = materialize_and_measure(
+        members,
+        n_large=F.count_if(is_large),
+        n_small=F.count_if(~is_large),
+        small_bytes=F.sum(F.when(~is_large, F.col("n_bytes") + _BYTES_PER_OPENING)),
+    )
+    n_cores = members.sparkSession.sparkContext.defaultParallelism
+    n_shared = max(1, min(n_cores, seen["n_small"]), math.ceil((seen["small_bytes"] or 0) / TASK_BYTES))
+    shared_task = F.expr(f"pmod(hash(archive_id) + bytes_before div {TASK_BYTES}, {n_shared})")
+    dealt = listed.where(~is_large).withColumn("task", shared_task)
+    if seen["n_large"]:
+        # The largest come first, as they take longest.
+        large = number_rows(listed.where(is_large), [F.desc("n_bytes"), "archive_id", "member_name"], "task")
+        own, shared = F.col("task") - 1, F.col("task") + seen["n_large"]
+        dealt = stack(large.withColumn("task", own), dealt.withColumn("task", shared))
+    dealt = dealt.repartitionById(seen["n_large"] + n_shared, F.col("task").cast("int"))
+    in_file_order = dealt.sortWithinPartitions("archive_id", "bytes_before")
+    unlisted = listed.dropna(subset="problem").select("archive_id", "file_name", "problem")
+    return in_file_order.select("archive_id", "file_name", "member_name"), unlisted
+
+
 def block_lines(blocks: DataFrame) -> DataFrame:
     """One row per line: `archive_id`, `file_name`, `member_name`, `line_no` from 1, and `raw_line`."""
     origin = ["archive_id", "file_name", "member_name"]
@@ -112,21 +170,101 @@ def block_lines(blocks: DataFrame) -> DataFrame:
     return lines.select(*origin, (F.col("first_line_no") + F.col("at")).alias("line_no"), "raw_line")
 
 
-def _read_archive(content: bytes | None, members: Sequence[str], block_bytes: int) -> Iterator[tuple]:
-    """The blocks of the wanted members, and last any problem. Other members are read just for their checksums."""
-    if not content:
-        yield None, None, None, "no content"
-        return
+def _listed_files(stored: DataFrame) -> DataFrame:
+    """Spark's listing of a table's files as `file_name`, without a Python object per file."""
+    spark = stored.sparkSession
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(stored._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    path = "regexp_replace(url_decode(replace(value, '+', '%2B')), '^([^:]+):///', '$1:/')"
+    return DataFrame(uris.toDF(), spark).selectExpr(f"{path} AS file_name")
+
+
+def _sources(archives: DataFrame) -> DataFrame:
+    return archives.select("archive_id", "file_name", *{"zip_bytes"}.intersection(archives.columns))
+
+
+def _map_rows(rows: DataFrame, work: Callable[[Iterator[_Row]], Iterator[_Row]], schema: str) -> DataFrame:
+    """The rows that `work` makes from those of each partition, taken one by one and passed on in bounded batches."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for row in work(row.as_py() for batch in batches for row in batch.to_struct_array()):
+            pending.append(row)
+            size += _BYTES_PER_ROW + len(row.get("text", ""))
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, fields)
+                pending, size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, fields)
+
+    return rows.mapInArrow(in_batches, schema)
+
+
+def _read_directories(archives: Iterator[_Row]) -> Iterator[_Row]:
+    for archive in archives:
+        yield from _read_archive(archive, _describe_members, _DIRECTORY_REQUEST_BYTES)
+
+
+def _inflate_archives(archives: Iterator[_Row], **options: Any) -> Iterator[_Row]:
+    for archive in archives:
+        yield from _read_archive(archive, lambda opened: _inflate(opened, dict.fromkeys(opened.namelist()), **options))
+
+
+def _inflate_members(members: Iterator[_Row], **options: Any) -> Iterator[_Row]:
+    for (archive_id, file_name), rows in groupby(members, itemgetter("archive_id", "file_name")):
+        inflate = partial(_inflate, names=map(itemgetter("member_name"), rows), **options)
+        yield from _read_archive({"archive_id": archive_id, "file_name": file_name}, inflate)
+
+
+def _read_archive(
+    archive: _Row, read: Callable[[zipfile.ZipFile], Iterable[_Row]], request_bytes: int = _BATCH_BYTES
+) -> Iterator[_Row]:
+    """The rows that `read` finds in an archive, with their origin, and last any problem."""
+    origin = {"archive_id": archive["archive_id"], "file_name": archive["file_name"]}
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in dict.fromkeys(archive.namelist()):
-                with archive.open(member) as stream:
-                    if member in members:
-                        yield from ((member, *block, None) for block in _read_blocks(stream, block_bytes))
-                    while stream.read(_BATCH_BYTES):
-                        continue
+        with _open_bytes(archive, request_bytes) as file:
+            if not file.seek(0, io.SEEK_END):
+                yield origin | {"problem": "no content"}
+                return
+            with zipfile.ZipFile(file) as opened:
+                yield from (origin | row for row in read(opened))
     except _UNREADABLE as error:
-        yield None, None, None, f"not a readable zip: {error}"
+        yield origin | {"problem": f"not a readable zip: {error}"}
+
+
+def _open_bytes(archive: _Row, request_bytes: int) -> IO[bytes]:
+    if "zip_bytes" in archive:
+        return io.BytesIO(archive["zip_bytes"])
+    return open_ranged(archive["file_name"], request_bytes)
+
+
+def _describe_members(archive: zipfile.ZipFile) -> list[_Row]:
+    described, bytes_before = [], 0
+    for entry in sorted(map(archive.getinfo, set(archive.namelist())), key=lambda entry: entry.header_offset):
+        if max(entry.compress_size, bytes_before + entry.file_size) > _MAX_ARCHIVE_BYTES:
+            raise zipfile.BadZipFile(f"Impossible size of {entry.filename!r}")
+        described.append(
+            {
+                "member_name": entry.filename,
+                "method": _METHODS.get(entry.compress_type, "unknown"),
+                "stored_bytes": entry.compress_size,
+                "n_bytes": entry.file_size,
+                "bytes_before": bytes_before,
+                "crc32": entry.CRC,
+            }
+        )
+        bytes_before += entry.file_size
+    return described
+
+
+def _inflate(archive: zipfile.ZipFile, names: Iterable[str], wanted: Sequence[str], block_bytes: int) -> Iterator[_Row]:
+    """The blocks of those named members that are wanted. Reading any member to its end checks its checksum."""
+    for name in names:
+        with archive.open(name) as stream:
+            for line_no, text in _read_blocks(stream, block_bytes) if name in wanted else ():
+                yield {"member_name": name, "first_line_no": line_no, "text": text}
+            while stream.read(_BATCH_BYTES):
+                continue
 
 
 def _read_blocks(stream: IO[bytes], block_bytes: int) -> Iterator[tuple[int, str]]:
