@@ -1,51 +1,39 @@
 """Exact top-k search by integer inner product, score-at-a-time over an impact-ordered index (Anh and Moffat, 2006).
 
-The index is cut into shards of bounded size. In a shard, a segment lists the vectors that have one value, the
-impact, in one dimension, and the segments are stored by descending absolute impact. A search adds them to its
-accumulators in that order. Whenever the impacts have halved, it bounds what the unread ones can still add, which
-proves most vectors out of the top. Once the others are few enough, it stops and scores them exactly.
+The index is cut into shards of bounded size, the longest vectors first, and each query's k-th score is carried from
+shard to shard. In a shard, a segment lists the vectors that have one value, the impact, in one dimension, and the
+segments are stored by descending absolute impact. A search adds them to its accumulators in that order, a tier at a
+time: all segments until the impacts have halved. It then bounds what the unread ones can still add, which proves
+most vectors out of the top. A query stops once the others are few enough, and those are scored exactly.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import bounds_of, list_sizes, owners, ranges
-from halfstar.llm.tasks import Columns, map_batches
-from halfstar.operators.ranking import top_per_group
-from halfstar.operators.sizing import shuffle_partitions
-from halfstar.storage.scratch import materialize, materialize_and_measure, release
-
-SCALE = 64
-SHARD_COMPONENTS = 1 << 20
-# Every tile is sent a shard and a block, so the least is shuffled when both take about the same bytes.
-BLOCK_COMPONENTS = 1 << 19
-
-# Within this squared length, no score and no bound on one leaves the 64-bit range.
-_MAX_SQUARED_LENGTH = 2.0**61
-_ACCUMULATORS = 1 << 21
+from halfstar.llm.tasks import Columns
+from halfstar.llm.vectors import MAX_SCORE, ROUNDING, dense, exact_scores, lengths
+from halfstar.llm.waves import BLOCK_COMPONENTS, SHARD_COMPONENTS, Found, Shards, StoredVectors, search_in_waves
+from halfstar.storage.scratch import release
+
+_ACCUMULATORS = 1 << 20
+_RESCORED_AT_ONCE = 1 << 16
 # Scoring one component of one pair exactly costs about as much as adding this many postings.
 _RESCORING_COST = 4
+# Impacts this many halvings below a shard's greatest all share the last tier.
+_TIERS = 12
+# Below this product of lengths, single precision sums exactly and rounds a bound by less than one.
+_SINGLE_PRECISION = 1 << 20
 
-_SHARD = "vec_ids array<bigint>, dimensions array<int>, impacts array<bigint>, sizes array<int>, postings array<int>"
-
-
-def quantize(embedding: Column | str, scale: int = SCALE) -> Column:
-    """`floor(scale * x)` of each component.
-
-    It is null if the embedding is null, holds a null or non-finite component, or is too long for 64-bit scores.
-    """
-    scaled = F.transform(embedding, lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
-    return F.when(squared_length < _MAX_SQUARED_LENGTH, F.transform(scaled, lambda component: F.floor(component)))
+_SHARD = "vec_ids array<bigint>, dimensions array<int>, impacts array<double>, sizes array<int>, postings array<int>"
 
 
 def top_inner_products(
@@ -57,35 +45,35 @@ def top_inner_products(
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of each query's `k` best vectors, or of all if there are fewer.
 
-    Both inputs have `vec_id` and a `vector` from `quantize`; a row that lacks either takes no part. A query never
-    finds its own id, and ties go to the smaller `vec_id`. Missing components count as zero. Vectors that share an
-    id are each a candidate, and queries that share one are ranked together.
+    Both inputs have `vec_id` and a `vector` from `quantize`. A row that lacks either takes no part, other columns
+    are ignored, and without queries or vectors the result is empty. A query never finds its own id, and ties go to
+    the smaller `vec_id`. Missing components count as zero. Vectors that share an id are each a candidate, and
+    queries that share one are ranked together. Vectors may have any length; a returned score beyond 64 bits raises.
 
-    Each block of queries meets each shard of the index in one task. The two sizes, in components, bound its memory.
+    The two sizes, in components, bound the memory of a task and change no result.
     """
-    to_index, n_shards = _deal(vectors, shard_components)
-    to_ask, n_blocks = _deal(queries, block_components)
-    n_blocks = max(n_blocks, math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / n_shards))
-    shards = map_batches(to_index.repartition(n_shards), _build, _SHARD)
-    index = materialize(shards.withColumn("shard", F.spark_partition_id()))
-    blocks = materialize(
-        to_ask.repartition(n_blocks)
-        .withColumn("block", F.spark_partition_id())
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    )
-    release(to_index, to_ask)
-
-    n_tasks = min(n_shards * n_blocks, shuffle_partitions(vectors.sparkSession))
-
-    def copied(side: DataFrame, other: str, count: int) -> DataFrame:
-        copies = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return copies.repartition(n_tasks, "shard", "block")
-
-    tiles = copied(index, "block", n_blocks).join(copied(blocks, "shard", n_shards).hint("merge"), ["shard", "block"])
-    found = map_batches(tiles, partial(_search_tiles, k=k), "query_id bigint, vec_id bigint, score bigint")
-    ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    index = build_impact_index(vectors, shard_components)
+    found = search_impact_index(index, queries, k, block_components)
+    release(index.rows)
+    return found.hits.withColumnRenamed("request", "query_id")
+
+
+def build_impact_index(vectors: DataFrame, shard_components: int = SHARD_COMPONENTS) -> Shards:
+    """The index of `top_inner_products`, to be searched any number of times."""
+    stored = StoredVectors.of(vectors.select(F.col("vec_id").cast("bigint"), "vector"))
+    index = Shards.build(stored.rows, stored.count_parts(shard_components), F.desc("length"), _index, _SHARD)
+    release(stored.rows)
+    return index
+
+
+def search_impact_index(index: Shards, queries: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS) -> Found:
+    """The search of `top_inner_products`, with the query's id as `request`."""
+    if k < 1:
+        raise ValueError("At least one result must be asked for")
+    asked = StoredVectors.of(queries.selectExpr("bigint(vec_id) AS request", "vector", f"{-MAX_SCORE} AS floor"))
+    found = search_in_waves(index, asked, partial(_search_tile, k=k), k, block_components)
+    release(asked.rows)
+    return found
 
 
 class Segments(NamedTuple):
@@ -99,109 +87,113 @@ class Segments(NamedTuple):
 
     @classmethod
     def of(cls, vec_ids: np.ndarray, vectors: pa.Array) -> Segments:
-        """Index lists of integers. Zeros get no posting."""
+        """Index lists of whole numbers. Zeros get no posting."""
         by_id = np.argsort(vec_ids)
         widths, values = list_sizes(vectors)[by_id], vectors.take(by_id).flatten().to_numpy()
         dimensions = ranges(np.zeros_like(widths), widths)
-        order = np.lexsort((dimensions, values, -np.abs(values)))[: np.count_nonzero(values)]
+        order = np.lexsort((2 * dimensions + (values > 0), -np.abs(values)))[: np.count_nonzero(values)]
         dimensions, values = dimensions[order], values[order]
-        starts = np.flatnonzero(np.diff(dimensions, prepend=-1) | np.diff(values, prepend=0))
+        starts = np.flatnonzero(np.logical_or(np.diff(dimensions, prepend=-1), np.diff(values, prepend=0)))
         sizes = np.diff(starts, append=len(order))
         return cls(vec_ids[by_id], dimensions[starts], values[starts], sizes, owners(widths)[order])
 
 
+class _Tier(NamedTuple):
+    """Consecutive segments as a matrix by dimension and vector, and what is still unread after them."""
+
+    impacts: np.ndarray
+    unread_lengths: np.ndarray
+    n_unread: int
+
+
 class ShardSearcher:
-    """Searches one shard. `postings_read` tells how far the last search had to go."""
+    """Searches one shard. `postings_read` sums up how far each query so far had to go."""
 
     def __init__(self, shard: Segments) -> None:
-        self.vec_ids, self.dimensions, self.impacts, sizes, self.postings = shard
-        self._bounds = bounds_of(sizes)
-        self._vectors = np.zeros((len(self.vec_ids), self.dimensions.max(initial=0) + 1), np.int64)
-        self._vectors[self.postings, np.repeat(self.dimensions, sizes)] = np.repeat(self.impacts, sizes)
-        self._squared_lengths = np.square(self._vectors).sum(axis=1)
-        self._tier_ends = [*(np.flatnonzero(np.diff(np.frexp(self.impacts)[1])) + 1), len(self.impacts)]
-        self.postings_read = 0
-
-    def search(self, query_ids: np.ndarray, queries: pa.Array, k: int) -> Columns:
-        """The `k` best vectors of the shard for each query, as `query_id`, `vec_id` and `score`."""
-        weights = _dense(queries, self._vectors.shape[1])
-        askers, members = self._possible_members(weights, query_ids[:, None] != self.vec_ids, k)
+        self.vec_ids, self.postings, self.postings_read = shard.vec_ids, shard.postings, 0
+        dimensions, impacts = (np.repeat(values, shard.sizes) for values in (shard.dimensions, shard.impacts))
+        self._vectors = np.zeros((len(self.vec_ids), dimensions.max(initial=0) + 1))
+        self._vectors[self.postings, dimensions] = impacts
+        self._lengths = lengths(self._vectors)
+
+        halvings = np.frexp(shard.impacts)[1]
+        tier_of_segment = np.maximum(halvings, halvings.max(initial=0) - _TIERS)
+        starts = bounds_of(shard.sizes)[[0, *np.flatnonzero(np.diff(tier_of_segment)) + 1]]
+        kind = np.float32 if self._lengths.max() < _SINGLE_PRECISION else np.float64
+        self._tiers, unread_squares, end = [], np.zeros(len(self.vec_ids)), len(impacts)
+        for start in reversed(starts):
+            matrix = np.zeros(self._vectors.T.shape, kind)
+            matrix[dimensions[start:end], self.postings[start:end]] = impacts[start:end]
+            self._tiers.insert(0, _Tier(matrix, np.sqrt(unread_squares) + ROUNDING * self._lengths, len(impacts) - end))
+            unread_squares += np.bincount(self.postings[start:end], impacts[start:end] ** 2.0, len(self.vec_ids))
+            end = start
+
+    def search(self, query_ids: np.ndarray, queries: pa.Array, floors: np.ndarray, k: int) -> Columns:
+        """Each query's `k` best vectors of the shard that reach its floor, as `request`, `vec_id` and `score`."""
+        weights = dense(queries, self._vectors.shape[1])
+        proven = self._possible_members(query_ids, weights, floors.copy(), k)
+        askers, members = np.concatenate([np.empty((2, 0), np.int64), *proven], axis=1)
         scores = self._rescore(weights, askers, members)
-        order = np.lexsort((members, -scores, askers))
-        best = order[np.arange(len(order)) - np.searchsorted(askers, askers) < k]
-        return {"query_id": query_ids[askers[best]], "vec_id": self.vec_ids[members[best]], "score": scores[best]}
-
-    def _possible_members(self, weights: np.ndarray, is_allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of query and vector that aren't proven to be outside the query's top `k`."""
-        query_lengths = np.linalg.norm(weights, axis=1) * (1 + 1e-9)
-        kind = np.int32 if query_lengths.max() * math.sqrt(self._squared_lengths.max() + 1) < 2**30 else np.int64
-        accumulators = np.zeros((len(self.vec_ids), len(weights)), kind)
-        unread, first = self._squared_lengths.copy(), 0
-        for end in self._tier_ends:
-            gains = (self.impacts[first:end, None] * weights.T[self.dimensions[first:end]]).astype(kind)
-            for segment, gain in enumerate(gains, first):
-                members = self.postings[self._bounds[segment] : self._bounds[segment + 1]]
-                accumulators[members] += gain
-                unread[members] -= self.impacts[segment] ** 2
-            first = end
+        order = np.flatnonzero(scores >= floors[askers])
+        order = order[np.lexsort((members[order], -scores[order], askers[order]))]
+        best = order[np.arange(len(order)) - np.searchsorted(askers[order], askers[order]) < k]
+        return {"request": query_ids[askers[best]], "vec_id": self.vec_ids[members[best]], "score": scores[best]}
+
+    def _possible_members(
+        self, query_ids: np.ndarray, weights: np.ndarray, floors: np.ndarray, k: int
+    ) -> Iterator[np.ndarray]:
+        """As queries stop, the pairs of query and vector that aren't proven to be outside the query's top `k`."""
+        query_lengths = lengths(weights)
+        best_cases = query_lengths * self._lengths.max()
+        kind = np.float32 if max(best_cases.max(), query_lengths.max()) < _SINGLE_PRECISION else np.float64
+        active = np.flatnonzero(best_cases >= floors)
+        is_allowed = query_ids[active, None] != self.vec_ids
+        accumulators = np.where(is_allowed, kind(0), kind(-np.inf))
+        for tier in self._tiers:
+            if not len(active):
+                return
+            accumulators += weights[active].astype(kind) @ tier.impacts
+            floors[active] = np.maximum(floors[active], self._assured_scores(weights[active], accumulators, k))
 
             # By Cauchy-Schwarz, the unread part of a vector adds at most its length times the query's.
-            so_far = np.ascontiguousarray(accumulators.T)
-            at_most = so_far + np.outer(query_lengths, np.sqrt(unread)).astype(kind)
-            is_possible = is_allowed & (at_most >= self._assured_score(weights, so_far, is_allowed, k)[:, None])
-            n_left = (len(self.postings) - self._bounds[end]) * len(weights)
-            if np.count_nonzero(is_possible) * weights.shape[1] * _RESCORING_COST <= n_left:
-                break
-        self.postings_read = int(self._bounds[first])
-        return np.nonzero(is_possible)
-
-    def _assured_score(self, weights: np.ndarray, so_far: np.ndarray, is_allowed: np.ndarray, k: int) -> np.ndarray:
+            at_most = np.outer(query_lengths[active].astype(kind), tier.unread_lengths.astype(kind))
+            at_most += accumulators
+            needed = np.where(floors[active] > -MAX_SCORE, floors[active] - 1.0, np.finfo(kind).min)
+            is_possible = at_most >= needed.astype(kind)[:, None]
+            n_possible = np.bitwise_count(np.packbits(is_possible, axis=1)).sum(axis=1)
+            stops = (n_possible * weights.shape[1] * _RESCORING_COST <= tier.n_unread) | (tier.n_unread == 0)
+            if stops.any():
+                askers, members = np.divmod(np.flatnonzero(is_possible[stops]), len(self.vec_ids))
+                yield np.stack([active[stops][askers], members])
+                self.postings_read += np.count_nonzero(stops) * (len(self.postings) - tier.n_unread)
+                active, accumulators = active[~stops], accumulators[~stops]
+
+    def _assured_scores(self, weights: np.ndarray, accumulators: np.ndarray, k: int) -> np.ndarray | int:
         """Per query, a score that `k` vectors are known to reach: the lowest exact one of the current leaders."""
-        lowest = np.iinfo(so_far.dtype).min
         if len(self.vec_ids) <= k:
-            return np.full(len(weights), lowest)
-        leaders = np.argpartition(np.where(is_allowed, so_far, lowest), -k, axis=1)[:, -k:].ravel()
-        askers = np.repeat(np.arange(len(weights)), k)
-        scores = np.where(is_allowed[askers, leaders], self._rescore(weights, askers, leaders), lowest)
-        return scores.reshape(-1, k).min(axis=1).astype(so_far.dtype)
+            return -MAX_SCORE
+        askers, members = np.repeat(np.arange(len(weights)), k), np.argpartition(accumulators, -k)[:, -k:].ravel()
+        scores = np.where(accumulators[askers, members] > -np.inf, self._rescore(weights, askers, members), -MAX_SCORE)
+        return scores.reshape(-1, k).min(axis=1)
 
     def _rescore(self, weights: np.ndarray, askers: np.ndarray, members: np.ndarray) -> np.ndarray:
-        scores, step = np.empty(len(askers), np.int64), max(1, (1 << 16) // weights.shape[1])
+        scores, step = np.empty(len(askers), np.int64), max(1, _RESCORED_AT_ONCE // weights.shape[1])
+        length_products = lengths(weights)[askers] * self._lengths[members]
         for start in range(0, len(askers), step):
             some = slice(start, start + step)
-            scores[some] = np.einsum("ij,ij->i", weights[askers[some]], self._vectors[members[some]])
+            scores[some] = exact_scores(weights[askers[some]], self._vectors[members[some]], length_products[some])
         return scores
 
 
-def _deal(vectors: DataFrame, components_each: int) -> tuple[DataFrame, int]:
-    """The rows that take part, and the number of equal hands that keeps each within `components_each`."""
-    usable = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")).dropna()
-    stored, seen = materialize_and_measure(usable, n=F.count("*"), width=F.max(F.size("vector")))
-    return stored, max(1, min(seen["n"], math.ceil(seen["n"] * (seen["width"] or 1) / components_each)))
-
-
-def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    if rows := list(batches):
-        table = pa.Table.from_batches(rows)
-        shard = Segments.of(table["vec_id"].to_numpy(), table["vector"].combine_chunks())
-        yield {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in shard._asdict().items()}
-
-
-def _search_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[Columns]:
-    for batch in batches:
-        for row in range(len(batch)):
-            stored = (batch[name][row].values.to_numpy().astype(np.int64) for name in Segments._fields)
-            shard = ShardSearcher(Segments(*stored))
-            block, step = batch["queries"][row].values, max(1, _ACCUMULATORS // len(shard.vec_ids))
-            for start in range(0, len(block), step):
-                query_ids, queries = block[start : start + step].flatten()
-                yield shard.search(query_ids.to_numpy(), queries, k)
+def _index(rows: pa.RecordBatch) -> Columns:
+    shard = Segments.of(rows["vec_id"].to_numpy(), rows["vector"])
+    lists = {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in shard._asdict().items()}
+    return lists | {"longest": [rows["length"].to_numpy().max()]}
 
 
-def _dense(vectors: pa.Array, width: int) -> np.ndarray:
-    """The first `width` components of each vector as a matrix, with zeros where a vector is shorter."""
-    sizes = list_sizes(vectors)
-    used = np.minimum(sizes, width)
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < used[:, None]] = vectors.flatten().to_numpy()[ranges(bounds_of(sizes)[:-1], used)]
-    return matrix
+def _search_tile(shard: pa.StructScalar, block: pa.RecordBatch, k: int) -> Iterator[Columns]:
+    searcher = ShardSearcher(Segments(*(shard[name].values.to_numpy() for name in Segments._fields)))
+    step = max(1, _ACCUMULATORS // len(searcher.vec_ids))
+    for start in range(0, len(block), step):
+        some = block[start : start + step]
+        yield searcher.search(some["request"].to_numpy(), some["vector"], some["floor"].to_numpy(), k)

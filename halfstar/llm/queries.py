@@ -6,12 +6,17 @@ a result, a constant beside the query does so in DuckDB's dialect, with no regar
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.decontamination import find_contamination
 from halfstar.llm.documents import is_held_out, whole_text
-from halfstar.llm.impact_search import quantize, top_inner_products
+from halfstar.llm.fill_in_middle import rearrange_texts, restore_texts
+from halfstar.llm.hard_negatives import mine_hard_negatives
+from halfstar.llm.impact_search import top_inner_products
+from halfstar.llm.jaccard_join import JaccardJoin
 from halfstar.llm.language import fit_language_model
 from halfstar.llm.line_dedup import remove_repeated_lines
 from halfstar.llm.packing import PRETRAINING_LIMITS, list_pieces, pack_documents
@@ -20,6 +25,7 @@ from halfstar.llm.sharding import document_size, shard_documents
 from halfstar.llm.simhash import near_duplicate_groups
 from halfstar.llm.token_files import read_token_files, write_token_files
 from halfstar.llm.tokens import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
+from halfstar.llm.vectors import quantize
 from halfstar.storage.publish import OutputFolder
 
 
@@ -145,7 +151,7 @@ NEAREST_EMBEDDINGS_SQL = """
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest quantized inner product."""
-    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding").alias("vector"))
+    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("vector", quantize("embedding", 64))
     return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
@@ -180,3 +186,117 @@ DEDUPLICATED_LINES_SQL = """
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one within one edit."""
     return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+HARD_NEGATIVES_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+        FROM embeddings WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    ),
+    scores AS MATERIALIZED (
+        SELECT a.vec_id AS anchor_id, v.vec_id, a.label = v.label AS is_alike,
+            list_inner_product(a.vector, v.vector)::BIGINT AS score
+        FROM vectors a JOIN vectors v ON a.vec_id <> v.vec_id WHERE a.vec_id % 100 = 0
+    ),
+    positives AS (
+        SELECT * FROM scores WHERE is_alike
+        QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+    )
+    SELECT anchor_id, p.vec_id AS positive_id,
+        (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+        n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+    FROM positives p JOIN scores n USING (anchor_id)
+    WHERE NOT n.is_alike AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score
+    QUALIFY rank <= 10
+"""
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `training_triples` of the folder's embeddings."""
+    return training_triples(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding, 5 positives, each with 10 negatives that score 30 to 90% of what it does."""
+    vectors = embeddings.withColumn("vector", quantize("embedding", 256))
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+JACCARD_GROUPS_SQL = r"""
+    WITH RECURSIVE split AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+'
+        ) AS words
+        FROM documents
+    ),
+    shingles AS MATERIALIZED (
+        SELECT DISTINCT doc_id,
+            unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 3, 1) + 1)]) AS shingle
+        FROM split WHERE len(words) > 0
+    ),
+    sizes AS MATERIALIZED (
+        SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    ),
+    links AS MATERIALIZED (
+        SELECT a, b
+        FROM (
+            SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+            FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+        )
+        JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+        WHERE 100 * shared >= 85 * (x.n_shingles + y.n_shingles - shared)
+    ),
+    reached AS (SELECT doc_id, doc_id AS a FROM documents UNION SELECT doc_id, b FROM reached JOIN links USING (a))
+    SELECT doc_id, n_shingles, min(a) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of distinct 4-word shingles, and the smallest id that 85% similar texts lead to."""
+    join = JaccardJoin(shingle_words=4, threshold=Fraction(85, 100))
+    return join.groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+INFILLING_DIGESTS_SQL = """
+    WITH drawn AS (
+        SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+            len(units) AS n, [('0x' || sha256('1:' || doc_id)[8 * i + 1:8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+        FROM documents
+    ),
+    cut AS (
+        SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+            CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+        FROM drawn
+    ),
+    pieces AS (
+        SELECT *, coalesce(array_to_string(units[:low], ''), '') AS prefix,
+            coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+            coalesce(array_to_string(units[high + 1:], ''), '') AS suffix
+        FROM cut
+    )
+    SELECT doc_id, n, form,
+        CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+        CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+        sha256(CASE form
+            WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+            WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+            ELSE whole
+        END) AS output_sha256,
+        sha256(whole) AS restored_sha256
+    FROM pieces
+"""
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training; list the cuts, and digests of output and round trip."""
+    rearranged = rearrange_texts(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return restore_texts(rearranged.drop("text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        *(F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")),
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from halfstar.llm.arrays import text_chunks
 from halfstar.llm.documents import whole_text
+from halfstar.operators.sizing import is_shuffled
+from halfstar.session import left_open, settings
 
 # Columns of equal length by name, each an Arrow array, a NumPy array or a list.
 Columns = Mapping[str, Any]
@@ -48,12 +51,18 @@ def in_repeatable_order(rows: DataFrame) -> DataFrame:
 
     Files are always read in one order and are left alone. A shuffle delivers its rows in any order, so they are sorted.
     """
-    is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
-    return rows.sortWithinPartitions(F.xxhash64(*rows.columns)) if is_shuffled else rows
+    return rows.sortWithinPartitions(F.xxhash64(*rows.columns)) if is_shuffled(rows) else rows
 
 
-def describe_texts(docs: DataFrame, describe: Callable[..., Columns], schema: str, *more: Column | str) -> DataFrame:
-    """Add the columns of `schema`, which `describe` computes from a few whole texts at a time.
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block whose steps each end in a written table, after which their shuffle files only take up disk."""
+    return settings(spark, left_open(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}))
+
+
+def describe_texts(
+    docs: DataFrame, describe: Callable[..., Columns], schema: str, *more: Column | str, column: str = "text"
+) -> DataFrame:
+    """Add the columns of `schema`, which `describe` computes from a few whole texts of `column` at a time.
 
     A null text is passed as an empty one. Any `more` columns follow the texts as further arguments.
     """
@@ -65,7 +74,7 @@ def describe_texts(docs: DataFrame, describe: Callable[..., Columns], schema: st
         return pa.concat_arrays([batch.to_struct_array() for batch in _as_batches(found, fields)])
 
     # Without the mark, a later filter on one of the new columns would make Spark describe each text twice.
-    result = F.arrow_udf(described, struct).asNondeterministic()(whole_text(), *more)
+    result = F.arrow_udf(described, struct).asNondeterministic()(whole_text(column), *more)
     spare = f"_{uuid.uuid4().hex}"
     return docs.withColumn(spare, result).withColumns({name: F.col(spare)[name] for name in struct.names}).drop(spare)
 

@@ -1,15 +1,14 @@
 """Fixtures for the corpus operators."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.llm.corpus import CLASHING, DOCUMENTS, odd_documents
+from tests.llm.corpus import DOCUMENTS, odd_documents, with_clashing_columns
 
 
 @pytest.fixture(scope="session")
 def docs(table):
     """The odd documents, with extra columns that each hold their own name."""
-    return table(DOCUMENTS, odd_documents()).withColumns({name: F.lit(name) for name in CLASHING})
+    return with_clashing_columns(table(DOCUMENTS, odd_documents()))
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from functools import cache
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from halfstar.llm.tokens import tokenizer_file
@@ -13,6 +15,12 @@ DOCUMENTS = "doc_id bigint, text string"
 
 # Names that the operators use for their own columns, and some that are hard to quote.
 CLASHING = ("key", "row", "rest", "line", "lines", "size", "keys", "file", "cut", "component", "_slice", "a.b", "c `d`")
+CLASHING += ("request", "floor", "length", "row_no", "rank", "cell", "digest", "prefix", "pivot", "set_id", "copy")
+
+
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
+    """The rows with extra columns that each hold their own name."""
+    return rows.withColumns({name: F.lit(name) for name in CLASHING})
 
 
 def prose(seed: int, n_words: int, syllables: str = "ka lo mi ne ru sa te vo") -> str:

@@ -1,12 +1,22 @@
 """The impact-ordered search against scoring every pair."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from halfstar.llm import queries
-from halfstar.llm.impact_search import Segments, ShardSearcher, quantize, top_inner_products
-from tests.helpers import assert_same_rows, rows, run_sql
+from halfstar.llm.impact_search import (
+    Segments,
+    ShardSearcher,
+    build_impact_index,
+    search_impact_index,
+    top_inner_products,
+)
+from halfstar.llm.vectors import MAX_SCORE, quantize
+from tests.helpers import assert_same_rows, load, rows, run_sql
+from tests.llm.corpus import with_clashing_columns
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -22,17 +32,20 @@ def search_by_hand(asked, stored, k):
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 
-def search_one_shard(vectors, n_queries, k):
-    ids, lists = np.arange(len(vectors)), pa.array(vectors.tolist())
-    searcher = ShardSearcher(Segments.of(ids, lists))
-    found, stored = searcher.search(ids[:n_queries], lists[:n_queries], k), list(enumerate(vectors.tolist()))
+def search_one_shard(vectors, n_queries, k, floor=-MAX_SCORE):
+    ids, lists = np.arange(len(vectors)), pa.array(vectors.astype(float).tolist())
+    searcher, stored = ShardSearcher(Segments.of(ids, lists)), list(enumerate(vectors.tolist()))
+    found = searcher.search(ids[:n_queries], lists[:n_queries], np.full_like(ids[:n_queries], floor), k)
     expected = [(query_id, *hit) for query_id, _, *hit in search_by_hand(stored[:n_queries], stored, k)]
-    assert list(zip(*found.values(), strict=True)) == expected
+    assert list(zip(*found.values(), strict=True)) == [hit for hit in expected if hit[2] >= floor]
     return searcher
 
 
-def test_sample_embeddings_match_the_sql(spark, sample):
-    assert_same_rows(queries.nearest_embeddings(spark, sample), run_sql(queries.NEAREST_EMBEDDINGS_SQL, sample))
+def test_sample_embeddings_match_the_sql_and_plain_python(spark, sample):
+    found, given = queries.nearest_embeddings(spark, sample), load(sample, "embeddings")
+    assert_same_rows(found, run_sql(queries.NEAREST_EMBEDDINGS_SQL, sample))
+    stored = [(row.vec_id, [math.floor(64 * float(x)) for x in row.embedding]) for row in given.itertuples()]
+    assert rows(found) == list(search_by_hand([row for row in stored if row[0] % 20 == 0], stored, 20))
 
 
 @pytest.mark.parametrize("spread", [0, 1, 30, 10**5, 10**8])
@@ -48,20 +61,52 @@ def test_the_search_stops_early_but_not_before_small_impacts_have_had_their_say(
     assert searcher.postings_read < len(searcher.postings) / 100
 
 
+def test_a_carried_floor_shortens_the_proof():
+    vectors = np.random.default_rng(0).normal(0, 8, (3000, 16)).astype(int)
+    from_nothing = search_one_shard(vectors, 3, 40)
+    assert search_one_shard(vectors, 3, 40, floor=1200).postings_read < from_nothing.postings_read / 2
+
+
+def test_tiles_of_short_vectors_are_skipped(table):
+    rng = np.random.default_rng(2)
+    stored = list(enumerate((rng.normal(size=(2000, 8)) * 30 * rng.lognormal(size=(2000, 1))).astype(int).tolist()))
+    asked = stored[::50]
+    found = search_impact_index(build_impact_index(table(VECTORS, stored), 800), table(VECTORS, asked), 5, 80)
+    assert rows(found.hits) == list(search_by_hand(asked, stored, 5))
+    assert found.n_skipped > 3 * found.n_searched
+
+
+def test_huge_finite_vectors_are_ranked_and_only_a_returned_overflow_raises(table):
+    def search(embeddings, k):
+        given = table("vec_id bigint, embedding array<float>", enumerate(embeddings))
+        vectors = given.withColumn("vector", quantize("embedding", 64))
+        stored = [(n, [math.floor(64 * float(np.float32(x))) for x in own]) for n, own in enumerate(embeddings)]
+        found = top_inner_products(vectors.where("vec_id < 2"), vectors, k)
+        assert rows(found) == list(search_by_hand(stored[:2], stored, k))
+
+    embeddings = [[3e7, 0.02, 0], [0.5, -0.3, 0], [2.9e7, 0.05, 0], [0.1, 0.7, 1e38], [-1e30, 0, 0]]
+    search(embeddings, 3)
+    with pytest.raises(Exception, match="overflows 64 bits"):
+        search(embeddings, 4)
+
+
 def test_odd_vectors_over_many_shards_and_blocks(table):
     rng = np.random.default_rng(1)
     stored = [(n - 20, [2, 2, -1] if n % 3 == 0 else rng.integers(-4, 5, rng.integers(6)).tolist()) for n in range(150)]
     stored += [stored[5], (stored[10][0], [9, 9])]
     asked, unusable = stored[::5], [(None, [50]), (500, None)]
-    found = top_inner_products(table(VECTORS, asked + unusable), table(VECTORS, stored + unusable), 7, 100, 40)
+    given = (with_clashing_columns(table(VECTORS, records + unusable)) for records in (asked, stored))
+    found = top_inner_products(*given, 7, 100, 40)
     assert rows(found) == list(search_by_hand(asked, stored, 7))
 
 
 def test_quantizing_rounds_down_and_leaves_out_what_has_no_score(table):
-    cases = [([0.5, -0.01, 0.999], [32, -1, 63]), ([], []), (None, None), ([0.5, None], None), ([1e30], None)]
+    cases = [([0.5, -0.01, 0.999], [32, -1, 63]), ([], []), (None, None), ([0.5, None], None)]
+    cases += [([2.0**100, -1e-30], [2**106, -1])]
     cases += [([0.1, float(value)], None) for value in ("nan", "inf", "-inf")]
     embeddings = table("n int, embedding array<float>", enumerate(given for given, _ in cases))
-    assert [row[1] for row in rows(embeddings.select("n", quantize("embedding")))] == [result for _, result in cases]
+    quantized = embeddings.select("n", quantize("embedding", 64))
+    assert [row[1] for row in rows(quantized)] == [result for _, result in cases]
 
 
 def test_empty_tables(table):
