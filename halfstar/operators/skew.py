@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import math
 from collections import OrderedDict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from halfstar.operators.sizing import broadcast_limit, input_bytes, shuffle_partitions
+from halfstar.operators.sizing import broadcast_limit, fits_broadcast, input_bytes, shuffle_partitions
 from halfstar.session import local_table
+from halfstar.storage.scratch import materialize
 
 SLICE = "_slice"
 
+AddTotals = Callable[..., DataFrame]
+
 _SAMPLED_ROWS_PER_PARTITION = 2_000
 _BYTES_PER_STORED_ROW = 8
 _MIN_SIGHTINGS = 20
@@ -78,6 +81,29 @@ def cluster_by(rows: DataFrame, keys: Sequence[str], keys_as_in: DataFrame) -> D
     return assign_slices(rows, keys, hot_keys).repartition(*keys, SLICE).drop(SLICE)
 
 
+def with_key_totals(rows: DataFrame, key: str, work: Callable[[DataFrame, AddTotals], DataFrame]) -> DataFrame:
+    """The result of `work(rows, add_totals)`, for work that needs aggregates over each key beside the key's rows.
+
+    `add_totals(rows, *finer_keys, name=aggregate)` adds them. For ordinary keys it is a window, so that any number of
+    calls take one shuffle. The rows of hot keys are aggregated instead, and the few results are joined back.
+    """
+
+    def by_window(some: DataFrame, *finer: str, **totals: Column) -> DataFrame:
+        return some.withColumns({name: total.over(Window.partitionBy(key, *finer)) for name, total in totals.items()})
+
+    def by_join(some: DataFrame, *finer: str, **totals: Column) -> DataFrame:
+        keyed = some.withColumn("_group", F.struct(key, *finer))
+        sums = materialize(keyed.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items())))
+        return keyed.join(F.broadcast(sums) if fits_broadcast(sums) else sums.hint("merge"), "_group").drop("_group")
+
+    hot_keys = find_hot_keys(rows, [key])
+    if hot_keys is None:
+        return work(rows, by_window)
+    marked = _with_slice_count(rows, [key], hot_keys)
+    ordinary, hot = (marked.where(test).drop("_slices") for test in ("_slices = 1", "_slices > 1"))
+    return work(ordinary, by_window).unionByName(work(hot, by_join))
+
+
 def _sample_hot_keys(key_rows: DataFrame, size: int, partitions: int) -> list[tuple]:
     keys = key_rows.columns
     fraction = min(1.0, partitions * _SAMPLED_ROWS_PER_PARTITION * _BYTES_PER_STORED_ROW / size)

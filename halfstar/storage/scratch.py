@@ -90,6 +90,13 @@ def scratch_scope() -> Iterator[None]:
         release(*tables)
 
 
+def outlive_scope(table: DataFrame) -> DataFrame:
+    """Exempt a scratch table from the surrounding `scratch_scope`, as the result of that block."""
+    tables = _in_scope.get([])
+    tables[:] = [other for other in tables if other is not table]
+    return table
+
+
 def _adopt(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that was just written here, and note it as one that may be removed again."""
     file_system, target = locate(spark, path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.asof import next_event
 from halfstar.operators.joins import lookup
-from halfstar.operators.skew import cluster_by, find_hot_keys
+from halfstar.operators.skew import cluster_by, find_hot_keys, with_key_totals
 from halfstar.session import settings
 from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, rows
 
@@ -58,6 +58,18 @@ def test_hot_keys_are_spread_even_if_their_rows_are_identical(spark, facts, labe
         assert largest_share(cluster_by(facts, ["key"], keys_as_in=facts)) < 0.2
 
 
+def test_totals_beside_the_rows_equal_plain_windows_but_leave_no_hot_key_in_one_task(spark, facts):
+    def work(some, add_totals):
+        return add_totals(add_totals(some, n=F.count("*")), "kind", last=F.max("row_id"))
+
+    given = facts.selectExpr("*", "nullif(row_id % 7, 1) AS kind")
+    windows = ["count(*) OVER (PARTITION BY key) AS n", "max(row_id) OVER (PARTITION BY key, kind) AS last"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        found = with_key_totals(given, "key", work)
+        assert largest_share(found.where("key = 7")) < 0.1
+        assert_same_rows(found, given.selectExpr("*", *windows))
+
+
 def test_joins_that_would_repeat_table_rows_are_refused(facts, labels):
     with pytest.raises(ValueError, match="full"):
         lookup(facts, labels, "key", "full")
