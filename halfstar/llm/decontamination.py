@@ -1,34 +1,30 @@
 """Finding benchmark passages in documents with an Aho-Corasick automaton.
 
-Texts and benchmark items are normalized alike: A to Z are lowered, and each run of other ASCII characters than
-letters and digits becomes one space. Every window of every item is a pattern of one automaton, which reads each
-text once, where it lies.
+Texts and benchmark items are normalized alike: A to Z are lowered, and words end at other ASCII characters than
+letters and digits. Every window of every item is a pattern of one automaton, which reads each text once, where it
+lies.
 """
 
 from __future__ import annotations
 
-import math
-import uuid
-from collections import defaultdict
 from collections.abc import Sequence
-from itertools import chain, pairwise
+from itertools import count, repeat
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import between_spaces, list_sizes, owners, starts_character, to_bytes, translate
+from halfstar.llm import arrays
+from halfstar.llm.automaton import NO_WORD, WindowAutomaton
 from halfstar.llm.documents import whole_text
 from halfstar.llm.tasks import Columns, describe_texts, once_per_worker
-from halfstar.operators.joins import lookup, stack
-from halfstar.operators.sizing import use_all_cores
-from halfstar.storage.scratch import materialize, release
+from halfstar.operators.sizing import require_size, use_all_cores
 
 WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
-AUTOMATON_BYTES = 1 << 20
+MAX_BENCHMARK_BYTES = 128 << 20
 
 _SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, n_words: bigint>>"
 _FINDINGS = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}"
@@ -41,7 +37,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
     words_per_hit: int = WORDS_PER_HIT,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids`, `spans` and `contaminated` to every row.
 
@@ -52,21 +48,18 @@ def find_contamination(
     the original text, counted in code points.
 
     A null or empty text has no words and is clean. An item without words finds nothing, one without an id hits but
-    isn't listed, and items that share an id count as one. Repeated rows are each returned.
+    isn't listed, and items that share an id count as one. Repeated rows are each returned, no rows give no rows, and
+    without items all are clean. Columns with the names of the added ones are replaced. A text of any length is handled
+    whole, in about fifteen times its bytes.
 
-    An automaton holds about `automaton_bytes` of benchmark text and takes some 500 times that in each worker. A
-    larger benchmark takes one scan per automaton, with the same result, so set this as high as memory allows.
-    Only the hits are stored between scans, never the texts.
+    The benchmark is broadcast, and each worker builds the automaton, which takes about 8 bytes per byte of text and
+    20 while it is built. A benchmark beyond `max_benchmark_bytes` raises; set that to what the workers can bear.
     """
     texts = F.explode(F.array(*map(whole_text, fields)))
     items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    n_scans = max(1, math.ceil(size / automaton_bytes))
-    *earlier, last = (items.where(f"pmod(xxhash64(item_id, text), {n_scans}) = {scan}") for scan in range(n_scans))
-
-    nothing = {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
-    rows = use_all_cores(docs).withColumns({"n_words": F.lit(0), "n_hit": F.lit(0)} | nothing)
-    found = _scan(_with_hits_of(rows, earlier, window_words) if earlier else rows, last, window_words)
+    patterns = require_size(items, max_benchmark_bytes, "The benchmark").toArrow()
+    scanner = once_per_worker(docs.sparkSession, _Scanner, patterns, window_words)
+    found = describe_texts(use_all_cores(docs), lambda some: scanner().scan(some), _FINDINGS)
     return found.withColumn("contaminated", F.expr(f"n_hit > 0 AND {words_per_hit} * n_hit >= n_words"))
 
 
@@ -76,91 +69,61 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int | Se
     return found.where("NOT contaminated").select("row.*")
 
 
-def _with_hits_of(docs: DataFrame, item_sets: list[DataFrame], window_words: int) -> DataFrame:
-    """Fill `item_ids` and `spans` with what a scan for each set of items finds, not yet sorted or merged."""
-    digest, lists, spare = F.sha2(whole_text(), 256).alias("digest"), ("item_ids", "spans"), f"_{uuid.uuid4().hex}"
-    scans = (_scan(docs.select("text", *lists), items, window_words) for items in item_sets)
-    hits = [materialize(scan.where("n_hit > 0").select(digest, *lists).distinct()) for scan in scans]
-    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
-    by_text = materialize(stack(*hits).groupBy("digest").agg(gathered.alias(spare)))
-    release(*hits)
-    rows = lookup(docs.select(digest, F.struct("*").alias("row")), by_text, "digest").select("row.*", spare)
-    return rows.withColumns({name: F.coalesce(F.col(spare)[name], name) for name in lists}).drop(spare)
-
-
-def _scan(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
-    scanner = once_per_worker(docs.sparkSession, _Scanner, items.toArrow(), window_words)
-    return describe_texts(docs, lambda *columns: scanner().scan(*columns), _FINDINGS, "item_ids", "spans")
-
-
 class _Normalized:
-    """Texts as one string of the form ` a b  c d `, and where its words lie in that and in the original bytes.
-
-    Two spaces part the texts, so no pattern matches across them. Each character stands for one UTF-8 byte.
-    """
+    """The words of some texts: the distinct ones, which of them each word is, and where it lies in the original."""
 
     def __init__(self, texts: pa.Array) -> None:
-        self._original, self._text_bounds = to_bytes(between_spaces(texts))
-        data = translate(self._original, _NORMALIZED)
+        self._original, self._text_bounds = arrays.to_bytes(arrays.between_spaces(texts))
+        data = arrays.translate(self._original, _NORMALIZED)
         in_word = data != ord(" ")
-        after_word = np.roll(in_word, 1)
-        self.original_starts, self.original_ends = np.flatnonzero(in_word != after_word).reshape(-1, 2).T
+        self.original_starts, self.original_ends = np.flatnonzero(in_word != np.roll(in_word, 1)).reshape(-1, 2).T
         self.word_bounds = np.searchsorted(self.original_starts, self._text_bounds)
-        self.text_of_word = owners(np.diff(self.word_bounds))
-
-        is_kept = in_word | after_word
-        is_kept[self._text_bounds[:-1]] = True
-        self.string = data[is_kept].tobytes().decode("latin-1")
-        widths = self.original_ends - self.original_starts + 1
-        self.space_after = np.cumsum(widths) + self.text_of_word
-        self.space_before = self.space_after - widths
+        self.text_of_word = arrays.owners(np.diff(self.word_bounds))
+        words = arrays.from_bytes(data[in_word], arrays.bounds_of(self.original_ends - self.original_starts))
+        coded = pc.dictionary_encode(words.view(pa.large_binary()))
+        self.spellings, self.word_nos = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
 
     def code_point_offsets(self, byte_offsets: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Offsets into the original bytes, as offsets into the given texts."""
-        continuations = np.flatnonzero(~starts_character(self._original))
+        continuations = np.flatnonzero(~arrays.starts_character(self._original))
         here, origin = (at - np.searchsorted(continuations, at) for at in (byte_offsets, self._text_bounds[texts] + 1))
         return here - origin
 
 
 class _Scanner:
-    """The automaton of all windows of some benchmark items. Spaces around each window keep it to whole words."""
+    """The automaton of all windows of the benchmark, with the benchmark's words and the names of its items."""
 
     def __init__(self, items: pa.Table, window_words: int) -> None:
-        normal, items_by_window = _Normalized(items["text"].combine_chunks()), defaultdict(set)
-        for item_id, (first, end) in zip(items["item_id"].to_pylist(), pairwise(normal.word_bounds), strict=True):
-            width = min(window_words, end - first)
-            for word in range(first, end - width + 1) if width else ():
-                window = normal.string[normal.space_before[word] : normal.space_after[word + width - 1] + 1]
-                items_by_window[window].add(item_id)
-        self._items = [ids - {None} for ids in items_by_window.values()]
-        self._widths = np.array([window.count(" ") - 1 for window in items_by_window], np.int64)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(items_by_window):
-            self._automaton.add_word(window, number)
-        self._automaton.make_automaton()
-
-    def scan(self, texts: pa.Array, known_items: pa.Array, known_spans: pa.Array) -> Columns:
-        """What is found in the texts, merged with what earlier scans found."""
+        self._item_ids = pc.unique(items["item_id"]).drop_null().sort()
+        self._item_of_text = pc.index_in(items["item_id"], self._item_ids).fill_null(-1).to_numpy()
+        self.automaton = WindowAutomaton(*self._learn_words(items["text"].combine_chunks()), window_words)
+
+    def scan(self, texts: pa.Array) -> Columns:
         normal = _Normalized(texts)
-        matches = self._automaton.iter(normal.string) if self._items else ()
-        positions, windows = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-        last_words = np.searchsorted(normal.space_after, positions)
-
-        item_ids = [set(ids) for ids in known_items.to_pylist()]
-        for text, window in set(zip(normal.text_of_word[last_words].tolist(), windows.tolist(), strict=True)):
-            item_ids[text] |= self._items[window]
-
-        known, origins = known_spans.flatten(), np.repeat(normal.word_bounds[:-1], list_sizes(known_spans))
-        known_firsts, known_widths = origins + known.field("first_word").to_numpy(), known.field("n_words").to_numpy()
-        firsts = np.concatenate([last_words + 1 - self._widths[windows], known_firsts])
-        hit = _covered(firsts, np.concatenate([last_words + 1, known_firsts + known_widths]))
+        known = np.fromiter(map(self._word_ids.get, normal.spellings, repeat(NO_WORD)), np.int32)
+        ends = normal.word_bounds[1:]
+        places, lengths, patterns = self.automaton.scan(np.insert(known[normal.word_nos], ends, NO_WORD))
+        text_nos = np.searchsorted(ends + np.arange(len(ends)), places)
+        hit = _covered(places - text_nos + 1 - lengths, places - text_nos + 1)
         return {
             "n_words": np.diff(normal.word_bounds),
             "n_hit": np.diff(np.searchsorted(hit, normal.word_bounds)),
-            "item_ids": [sorted(ids) for ids in item_ids],
+            "item_ids": self._items_found(text_nos, patterns, len(texts)),
             "spans": _spans(hit, normal),
         }
 
+    def _learn_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        normal = _Normalized(texts)
+        self._word_ids = dict(zip(normal.spellings, count()))
+        return normal.word_nos, np.diff(normal.word_bounds)
+
+    def _items_found(self, text_nos: np.ndarray, patterns: np.ndarray, n_texts: int) -> pa.Array:
+        text_nos, patterns = np.divmod(np.unique(text_nos << 32 | patterns), 1 << 32)
+        counts, sources = self.automaton.texts_of(patterns)
+        text_nos, items = np.repeat(text_nos, counts), self._item_of_text[sources]
+        text_nos, items = np.divmod(np.unique((text_nos << 32 | items)[items >= 0]), 1 << 32)
+        return pa.ListArray.from_arrays(np.searchsorted(text_nos, np.arange(n_texts + 1)), self._item_ids.take(items))
+
 
 def _covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The numbers that lie in any of the half-open ranges."""

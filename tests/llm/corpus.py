@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from functools import cache
 
@@ -39,6 +40,11 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
     return [*plain, *copies, *repeats, *enumerate(extremes, 60), (2**63 - 1, prose(52, 30_000))]
 
 
+def sha256(text: str) -> str:
+    """A text's digest in hex."""
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 @cache
 def plain_tokenizer(name: str) -> Tokenizer:
     """The tokenizer of a file, without the library's memo."""

@@ -1,17 +1,22 @@
 """Benchmark passages against comparing every window. The benchmark items are made up for the tests."""
 
+import random
 import re
 import string
+import tracemalloc
+from collections import defaultdict
+from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import decontamination, queries
+from halfstar.llm.automaton import NO_WORD, WindowAutomaton
 from halfstar.llm.decontamination import drop_contaminated, find_contamination
-from halfstar.session import settings
-from halfstar.storage.scratch import materialize
-from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, rows, run_sql
-from tests.llm.corpus import CLASHING, DOCUMENTS, prose
+from tests.helpers import assert_same_rows, load, physical_plan, rows, run_sql
+from tests.llm.corpus import CLASHING, DOCUMENTS, prose, sha256
 
 ITEMS = "item_id bigint, text string"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -21,16 +26,26 @@ def words_of(text):
     return list(re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER)))
 
 
-def findings_by_hand(text, items):
-    matches, hit, found = words_of(text), set(), set()
-    words = [match[0] for match in matches]
+@cache
+def windows_by_hand(items):
+    """Per number of words, each window with the ids of its items."""
+    windows = defaultdict(lambda: defaultdict(set))
     for item_id, item in items:
         wanted = [match[0] for match in words_of(item)]
         width = min(13, len(wanted))
-        windows = {tuple(wanted[at : at + width]) for at in range(len(wanted) - width + 1)} - {()}
-        for at in (at for at in range(len(words)) if tuple(words[at : at + width]) in windows):
-            hit.update(range(at, at + width))
-            found.add(item_id)
+        for at in range(len(wanted) - width + bool(wanted)):
+            windows[width][tuple(wanted[at : at + width])].add(item_id)
+    return windows
+
+
+def findings_by_hand(text, items):
+    matches, hit, found = words_of(text), set(), set()
+    words = [match[0] for match in matches]
+    for width, windows in windows_by_hand(tuple(items)).items():
+        for at in range(len(words)):
+            if item_ids := windows.get(tuple(words[at : at + width])):
+                hit.update(range(at, at + width))
+                found |= item_ids
     runs = zip(sorted(hit - {at + 1 for at in hit}), sorted(hit - {at - 1 for at in hit}), strict=True)
     spans = [(matches[first].start(), matches[last].end(), first, last - first + 1) for first, last in runs]
     return len(words), len(hit), sorted(map(str, found - {None})), spans, bool(hit) and 20 * len(hit) >= len(words)
@@ -42,26 +57,65 @@ def test_sample_documents_match_the_sql(spark, sample):
     assert set(expected["contaminated"].to_pylist()) == {False, True}
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 400])
-def test_odd_documents_and_items_with_one_automaton_or_several(docs, table, automaton_bytes):
+def test_sample_documents_match_plain_python(spark, sample):
+    items, expected = list(load(sample, "benchmark").itertuples(index=False)), []
+    for doc_id, text in sorted(load(sample, "documents")[["doc_id", "text"]].itertuples(index=False)):
+        n_words, n_hit, item_ids, _, is_contaminated = findings_by_hand(text, items)
+        expected.append((doc_id, n_words, n_hit, len(item_ids), sha256(",".join(item_ids)), is_contaminated))
+    assert rows(queries.contamination(spark, sample)) == expected
+
+
+def test_odd_documents_and_items(docs, table):
     items = [(10, prose(20, 200)[300:600]), (9, prose(20, 200)[450:800].upper()), (9, prose(52, 30_000)[-200:])]
     items += [(None, "ONE"), (3, "🎬, 日本語 x"), (3, "drei"), (4, None), (5, "?!"), (6, "ünï"), (7, "ka lo")] * 2
-    found = find_contamination(docs, table(ITEMS, items), automaton_bytes=automaton_bytes).collect()
+    found = find_contamination(docs, table(ITEMS, items)).collect()
     assert len(found) == docs.count()
     for row in found:
         assert row[2:] == (*CLASHING, *findings_by_hand(row.text, items))
 
 
-def test_several_scans_store_no_text_and_need_no_broadcast(spark, table, monkeypatch):
-    stored = []
-    monkeypatch.setattr(decontamination, "materialize", lambda found: stored.append(found) or materialize(found))
-    items = list(enumerate(["one two", "two three", "four", "five", "six seven", "eight"]))
-    docs = table(DOCUMENTS, [(1, "one two three, and four eight")] * 50 + [(None, "six seven five"), (2, None)])
-    with settings(spark, NO_BROADCAST):
-        found = find_contamination(docs, table(ITEMS, items), automaton_bytes=18).collect()
-    assert len(found) == docs.count()
-    assert all(row[2:] == findings_by_hand(row.text, items) for row in found)
-    assert stored and not any("text" in hits.schema.toDDL() for hits in stored)
+@pytest.mark.parametrize(("n_ids", "width"), [(1, 4), (2, 1), (2, 6), (3, 13), (9, 3)])
+def test_the_automaton_finds_every_window_among_few_and_repetitive_words(n_ids, width):
+    rng = random.Random(width)
+    texts = [list(range(n_ids)), *(rng.choices(range(n_ids), k=rng.randrange(25)) for _ in range(25))]
+    words = [word for _ in range(100) for word in rng.choice([*texts, [NO_WORD]])[rng.randrange(3) :]]
+    expected = [
+        (end - 1, size, number)
+        for number, text in enumerate(texts)
+        if (size := min(width, len(text)))
+        for at in range(len(text) - size + 1)
+        for end in range(size, len(words) + 1)
+        if words[end - size : end] == text[at : at + size]
+    ]
+    automaton = WindowAutomaton(np.array(sum(texts, [])), np.array(list(map(len, texts))), width)
+    places, sizes, patterns = automaton.scan(np.array(words, np.int32))
+    counts, numbers = automaton.texts_of(patterns)
+    assert sorted(zip(np.repeat(places, counts), np.repeat(sizes, counts), numbers, strict=True)) == sorted(expected)
+
+
+def test_a_benchmark_of_20_mb_is_one_small_automaton():
+    vocabulary = np.array([f"w{number:04x}" for number in range(100_000)], object)
+    texts = list(map(" ".join, vocabulary[np.random.default_rng(0).zipf(1.1, (70_000, 50)) % len(vocabulary)]))
+    items = pa.table({"item_id": list(map(str, range(len(texts)))), "text": texts})
+    tracemalloc.start()
+    try:
+        scanner = decontamination._Scanner(items, 13)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    size = sum(map(len, texts))
+    assert size > 20e6 and scanner.automaton.n_bytes < 8 * size and peak < 20 * size
+
+    quoted = list(enumerate(texts))[::997]
+    documents = [f"é {text[6 * (number % 45) :]} unknown {text[:77]}" for number, text in quoted]
+    found = pa.table(scanner.scan(pa.array(documents))).select(["n_words", "n_hit", "item_ids"])
+    expected = [findings_by_hand(document, quoted)[:3] for document in documents]
+    assert [tuple(row.values()) for row in found.to_pylist()] == expected
+
+
+def test_a_benchmark_beyond_the_bound_is_refused(docs, table):
+    with pytest.raises(ValueError, match="The benchmark takes"):
+        find_contamination(docs, table(ITEMS, [(1, prose(1, 500))]), max_benchmark_bytes=1_000)
 
 
 def test_questions_and_answers_are_located_in_the_original_text(table):
