@@ -3,10 +3,15 @@
 A word that any language knows scores its log frequency in each language. Any other word scores the mean over its
 known character n-grams of the longest length that has some. What a language lacks gets a fixed, low frequency
 (Jauhiainen, Lindén and Jauhiainen, 2016).
+
+That only ranks the learned languages. To tell whether a text is in the winner at all, the share of it that the winner
+knows is held against the share that it should know of a new text of its own, as estimated from what it saw only once
+(Good, 1953).
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,55 +26,65 @@ from halfstar.llm.documents import whole_text
 from halfstar.llm.tasks import Columns, describe_texts, map_batches, once_per_worker
 from halfstar.operators.joins import lookup, stack
 from halfstar.operators.ranking import top_per_group
-from halfstar.operators.sizing import use_all_cores
-from halfstar.storage.scratch import materialize, materialize_and_measure, scratch_scope
+from halfstar.operators.sizing import require_size, use_all_cores
+from halfstar.storage.scratch import materialize, scratch_scope
+
+log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 MAX_NGRAM = 5
 EXAMPLES_PER_LANGUAGE = 1_000
-MAX_FEATURES = 2_000_000
+MAX_MODEL_BYTES = 512 << 20
 MIN_SCORE = 0.5
+MIN_FIT = 0.5
 
 # Features are told apart by their `order`: the length of an n-gram, or this for a word.
 _WORD = 0
-_MAX_WORD_CHARS = 40
 # How much rarer a feature that a language lacks is taken to be than the rarest that the model could hold.
 _UNSEEN_DISCOUNT = 10
+# Every text is credited with this many well-fitting words, so that a few rare ones don't condemn a short text.
+_CREDITED_WORDS = 2
 _COUNTS = "lang string, order int, feature string, count bigint"
 _LETTERS_ONLY = bytes(byte if byte > 0x7F or bytes([byte]).isalpha() else ord(" ") for byte in range(256)).lower()
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`features` has `order`, `feature`, `lang`, and as `gain` the log of its frequency over that of an unseen one."""
+    """`features` has `order`, `feature`, `lang` and `count`, for every word and n-gram that was learned from."""
 
     features: pa.Table
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Add `lang_pred`, the best language for the whole text, and a confidence from 0 to 1 as `score`.
+        """Add `lang_pred`, the best language for the whole text, and `score` and `fit`, both from 0 to 1.
+
+        The score compares the languages: it is the softmax of the summed word scores over the root of their number,
+        or 0 if nothing in the text is known. The fit is near 1 if the best language knows as much of the text as it
+        usually does of its own: a known word counts in full, and any other by its share of known 5-grams.
 
-        Only the text is looked at. One that is null or has no letter is `und` with score 0, as is every text if
-        the model knows no language. Ties go to the first language by name. The score is the softmax of the summed
-        word scores over the root of their number, or 0 if nothing in the text is known.
+        Only the text is looked at. One that is null or has no letter is `und` with score and fit 0, as is every text
+        if the model knows no language. Ties go to the first language by name. Repeated rows are each returned, and no
+        rows give no rows. Columns with the names of the added ones are replaced. A text of any length is handled
+        whole, in about fifteen times its bytes.
         """
         scorer = once_per_worker(docs.sparkSession, _Scorer, self.features)
-        return describe_texts(use_all_cores(docs), lambda texts: scorer().rate(texts), "lang_pred string, score double")
+        rated = "lang_pred string, score double, fit double"
+        return describe_texts(use_all_cores(docs), lambda texts: scorer().rate(texts), rated)
 
-    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows whose language is identified with at least `min_score`, unchanged."""
+    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE, min_fit: float = MIN_FIT) -> DataFrame:
+        """The rows whose language is identified with at least `min_score` and `min_fit`, unchanged."""
         rated = self.identify(docs.select("text", F.struct("*").alias("row")))
-        return rated.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+        is_sure = (F.col("score") >= min_score) & (F.col("fit") >= min_fit)
+        return rated.where((F.col("lang_pred") != UNDETERMINED) & is_sure).select("row.*")
 
 
 @scratch_scope()
 def fit_language_model(
-    docs: DataFrame, examples_per_language: int | None = EXAMPLES_PER_LANGUAGE, max_features: int = MAX_FEATURES
+    docs: DataFrame, examples_per_language: int | None = EXAMPLES_PER_LANGUAGE, max_model_bytes: int = MAX_MODEL_BYTES
 ) -> LanguageModel:
-    """Learn from the `text` and `lang` of the rows that have both.
+    """Learn from the `text` and `lang` of the rows that have both, with a warning if there are none.
 
     Per language, the whole texts of the `examples_per_language` ids with the smallest hashes are used; with None,
-    all texts. Each language and order gets an equal share `n` of `max_features`, and keeps the features with a
-    relative frequency of at least `1 / n`. That bounds the model whatever the data.
+    all texts. The model keeps every word and n-gram of those. It is broadcast, so beyond `max_model_bytes` this raises.
     """
     labelled = docs.where("lang IS NOT NULL").select("doc_id", "lang", whole_text().alias("text"))
     if examples_per_language is not None:
@@ -77,17 +92,10 @@ def fit_language_model(
 
     words = _sum_counts(map_batches(use_all_cores(labelled.select("lang", "text")), _count_words, _COUNTS))
     counts = stack(words, _sum_counts(map_batches(use_all_cores(words), _count_ngrams, _COUNTS)))
-    totals, seen = materialize_and_measure(
-        counts.groupBy("lang", "order").agg(F.sum("count").alias("total")), n=F.count("*")
-    )
-    least_frequency = max(seen["n"], 1) / max_features
-    features = (
-        lookup(counts, totals, ["lang", "order"], "inner")
-        .withColumn("excess", F.col("count") / F.col("total") / least_frequency)
-        .where(f"excess >= 1 AND length(feature) <= {_MAX_WORD_CHARS}")
-        .select("order", "feature", "lang", F.log(F.col("excess") * _UNSEEN_DISCOUNT).alias("gain"))
-    )
-    return LanguageModel(features.toArrow())
+    features = require_size(counts, max_model_bytes, "The language model").toArrow()
+    if not len(features):
+        log.warning("No labelled text has a word to learn from, so no language will be identified")
+    return LanguageModel(features)
 
 
 def _draw_examples(labelled: DataFrame, count: int) -> DataFrame:
@@ -163,25 +171,32 @@ def _ngrams(words: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
 
 
 class _Gains:
-    """The features of one order, each with its gain in the languages that have it."""
+    """The features of one order, each with the log of its frequency over that of an unseen one, per language."""
 
     def __init__(self, features: pa.Table, languages: pa.Array) -> None:
-        features = features.sort_by("feature")
         coded = pc.dictionary_encode(features["feature"].combine_chunks().cast(pa.large_string()))
+        by_feature = np.argsort(coded.indices.to_numpy())
         self._known, self._sizes = coded.dictionary, np.bincount(coded.indices.to_numpy())
         self._starts = arrays.bounds_of(self._sizes)
-        self._langs, self._n_langs = pc.index_in(features["lang"], languages).to_numpy(), len(languages)
-        self._gains = features["gain"].to_numpy()
+        self._langs, self._n_langs = pc.index_in(features["lang"], languages).to_numpy()[by_feature], len(languages)
+        counts = features["count"].to_numpy()[by_feature]
+        totals = np.maximum(np.bincount(self._langs, counts, self._n_langs), 1)
+        self._gains = np.log(counts / totals[self._langs] * totals.max(initial=1) * _UNSEEN_DISCOUNT)
+        self.usually_known = 1 - np.bincount(self._langs, counts == 1, self._n_langs) / totals
 
     def average(self, features: pa.Array, sources: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per word and language, the mean gain of the word's known features; and which words have any."""
+        """Per word and language, the mean gain of the word's known features, and the share that the language has."""
+        n_features = np.bincount(sources, minlength=n_words)
         places = pc.index_in(features, self._known).fill_null(-1).to_numpy()
         sources, places = sources[places >= 0], places[places >= 0]
         entries = arrays.ranges(self._starts[places], self._sizes[places])
         cells = np.repeat(sources * self._n_langs, self._sizes[places]) + self._langs[entries]
-        sums = np.bincount(cells, self._gains[entries], n_words * self._n_langs).reshape(n_words, self._n_langs)
-        n_known = np.bincount(sources, minlength=n_words)
-        return sums / np.maximum(n_known, 1)[:, None], n_known > 0
+
+        def mean(weights: np.ndarray | None, counts: np.ndarray) -> np.ndarray:
+            sums = np.bincount(cells, weights, n_words * self._n_langs).reshape(n_words, self._n_langs)
+            return sums / np.maximum(counts, 1)[:, None]
+
+        return mean(self._gains[entries], np.bincount(sources, minlength=n_words)), mean(None, n_features)
 
 
 class _Scorer:
@@ -192,23 +207,27 @@ class _Scorer:
 
     def rate(self, texts: pa.Array) -> Columns:
         if not len(self._languages):
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+            return {"lang_pred": [UNDETERMINED] * len(texts)} | dict.fromkeys(("score", "fit"), np.zeros(len(texts)))
         words, text_of_word = _words(texts)
         word_nos, n_words = words.indices.to_numpy(), np.bincount(text_of_word, minlength=len(texts))
-        by_language = self._rate_words(words.dictionary).T
-        sums = np.array([np.bincount(text_of_word, gains[word_nos], len(texts)) for gains in by_language])
-        odds = np.exp((sums - sums.max(axis=0)) / np.sqrt(np.maximum(n_words, 1)))
+        gains, known_shares = self._rate_words(words.dictionary)
+        sums = np.array([np.bincount(text_of_word, in_language[word_nos], len(texts)) for in_language in gains.T])
+        best, odds = sums.argmax(axis=0), np.exp((sums - sums.max(axis=0)) / np.sqrt(np.maximum(n_words, 1)))
+        n_known = np.bincount(text_of_word, known_shares[word_nos, best[text_of_word]], len(texts))
+        n_expected = n_words * self._gains[MAX_NGRAM].usually_known[best]
         return {
-            "lang_pred": pc.if_else(n_words > 0, self._languages.take(sums.argmax(axis=0)), UNDETERMINED),
+            "lang_pred": pc.if_else(n_words > 0, self._languages.take(best), UNDETERMINED),
             "score": sums.any(axis=0) / odds.sum(axis=0),
+            "fit": np.minimum((n_known + _CREDITED_WORDS) / (n_expected + _CREDITED_WORDS), n_words > 0),
         }
 
-    def _rate_words(self, words: pa.Array) -> np.ndarray:
-        """The gain of each word in each language."""
-        gains, is_known = self._gains[_WORD].average(words, np.arange(len(words)), len(words))
-        unseen = np.flatnonzero(~is_known)
+    def _rate_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The gain of each word in each language, and how much of the word the language knows."""
+        gains, known_shares = self._gains[_WORD].average(words, np.arange(len(words)), len(words))
+        unseen = np.flatnonzero(~known_shares.any(axis=1))
         for order in range(MAX_NGRAM, 0, -1):
-            ngrams, sources = _ngrams(words.take(unseen), order)
-            gains[unseen], is_known = self._gains[order].average(ngrams, sources, len(unseen))
-            unseen = unseen[~is_known]
-        return gains
+            gains[unseen], shares = self._gains[order].average(*_ngrams(words.take(unseen), order), len(unseen))
+            if order == MAX_NGRAM:
+                known_shares[unseen] = shares
+            unseen = unseen[~shares.any(axis=1)]
+        return gains, known_shares

@@ -1,6 +1,8 @@
 """Language identification by held-out accuracy, and against scoring word by word. The languages are made up."""
 
 import math
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -16,6 +18,7 @@ from tests.llm.corpus import CLASHING, DOCUMENTS, odd_documents, prose
 LABELLED = f"{DOCUMENTS}, lang string"
 SYLLABLES = {"ka": "ka lo mi ne ru sa te vo", "ün": "ün zw ei dr çö dé ka", "ja": "日 本 語 lo"}
 EXAMPLES = [(10 * n + len(parts), prose(n, 150, parts), lang) for lang, parts in SYLLABLES.items() for n in range(3)]
+EXAMPLES += [(99, "kalo" * 20, "ka")]
 
 
 def words_of(text):
@@ -44,19 +47,20 @@ def rate_by_hand(text, gains):
 @pytest.fixture(scope="module")
 def model(table):
     unusable = [(1, None, "ka"), (2, "qq xx", None), (3, "12", "none")]
-    return fit_language_model(table(LABELLED, EXAMPLES + unusable), max_features=9_000)
+    return fit_language_model(table(LABELLED, EXAMPLES + unusable))
 
 
 def test_scores_follow_words_first_and_then_shorter_ngrams(model, docs, table):
-    gains, least = {}, len(SYLLABLES) * 6 / 9_000
-    for lang in SYLLABLES:
-        words = [word for _, text, label in EXAMPLES if label == lang for word in words_of(text)]
-        for order in range(6):
-            counts = Counter(feature for word in words for feature in features_of(word, order))
-            for feature, count in counts.items():
-                if (excess := count / counts.total() / least) >= 1:
-                    gains.setdefault((order, feature), {})[lang] = math.log(10 * excess)
-    assert len(model.features) == sum(map(len, gains.values())) <= 9_000
+    gains = {}
+    for order in range(6):
+        counts = {lang: Counter() for lang in SYLLABLES}
+        for _, text, lang in EXAMPLES:
+            counts[lang].update(feature for word in words_of(text) for feature in features_of(word, order))
+        unseen = 0.1 / max(map(Counter.total, counts.values()))
+        for lang, own in counts.items():
+            for feature, count in own.items():
+                gains.setdefault((order, feature), {})[lang] = math.log(count / own.total() / unseen)
+    assert len(model.features) == sum(map(len, gains.values()))
 
     short = table(DOCUMENTS, enumerate(["ka", "KA—lo", "xkax", "qzq", "qq xx", "́ ½", "本lo本ka"]))
     for given in (docs, short):
@@ -80,13 +84,29 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample, tmp_pa
     assert rated.score.between(0, 1).all()
 
 
+def test_unlearned_languages_in_a_learned_script_are_rejected_and_all_sample_documents_stay(spark, sample, table):
+    docs, rng = queries.read_corpus_table(spark, sample, "documents"), random.Random(0)
+    foreign = ["".join(rng.choices(string.ascii_lowercase + " " * 5, k=300)) for _ in range(100)]
+    foreign += ["Tänään on kaunis päivä ja menemme yhdessä järvelle uimaan, koska aurinko paistaa lämpimästi."]
+    foreign += ["Dzisiaj jest piękny dzień, więc pójdziemy razem nad jezioro, ponieważ słońce mocno grzeje."]
+    given = docs.select("doc_id", "text").union(table(DOCUMENTS, [(None, text) for text in foreign]))
+    kept = fit_language_model(docs.where(~is_held_out())).keep_identified(given)
+    assert rows(kept.select("doc_id")) == rows(docs.select("doc_id"))
+
+
+def test_a_model_beyond_the_bound_is_refused(table):
+    with pytest.raises(ValueError, match="The language model takes"):
+        fit_language_model(table(LABELLED, EXAMPLES), max_model_bytes=10_000)
+
+
 def test_the_bound_on_examples_holds_per_language(table):
     records = [(n, "abcdefghij"[n], "common") for n in range(10)] + [(None, "z", "rare")]
     features = fit_language_model(table(LABELLED, records), examples_per_language=3).features.to_pandas()
     assert features[features.order == 0].lang.value_counts().to_dict() == {"common": 3, "rare": 1}
 
 
-def test_empty_tables(model, table, no_docs):
+def test_empty_tables(model, table, no_docs, caplog):
     assert rows(model.identify(no_docs)) == []
     blank = fit_language_model(table(LABELLED, []))
-    assert rows(blank.identify(table(DOCUMENTS, [(1, "ka")]))) == [(1, "ka", "und", 0.0)]
+    assert rows(blank.identify(table(DOCUMENTS, [(1, "ka")]))) == [(1, "ka", "und", 0.0, 0.0)]
+    assert "No labelled text" in caplog.text
