@@ -11,40 +11,36 @@ segments of a line intact, so a line that shares no segment with another one has
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.documents import document_key
-from halfstar.operators.joins import lookup
+from halfstar.llm.tasks import freeing_shuffles
+from halfstar.operators.joins import join_evenly, lookup
 from halfstar.operators.ranking import number_rows
 from halfstar.operators.sizing import shuffle_partitions, use_all_cores
-from halfstar.session import left_open, settings
 from halfstar.storage.scratch import materialize, release
 
 MAX_EDITS = 1
-MIN_NEAR_CHARS = 10
 
-# A line is taken apart in runs of this length, as an array of all its characters might not fit in memory.
+# A line is taken apart in runs of this length, which different tasks share if there are several.
 _RUN_CHARS = 4096
-# Each step ends in a written table, after which its shuffle files only take up disk.
-_FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Rewrite `text` without its repeated lines, and add `n_lines` (before) and `n_removed`.
 
     A line goes if an earlier one anywhere in `docs`, kept or not, equals it or is within `max_edits` inserted,
-    deleted or replaced characters. Lines under `min_near_chars` characters match only their equals, as one edit
-    turns them into something else. Lines end at LF, and are compared without the spaces, tabs and CR around them.
-    A line of `n` characters has about `(2n) ** max_edits` variants, so bounds above 1 suit only short lines.
+    deleted or replaced characters, however short or long the two are. Lines end at LF, and are compared without the
+    spaces, tabs and CR around them. A line of `n` characters has about `(2n) ** max_edits` variants, so bounds above
+    1 suit only short lines.
 
     Earlier means by `doc_id`, null last, and then by place in the text. Blank lines stay and aren't counted, a null
     text stays null, and every row is returned. Rows with the same id and text are one document and get one result.
+    No rows give no rows. Columns with the names of the added ones are replaced. A text of any length is handled whole.
     """
-    with settings(docs.sparkSession, left_open(docs.sparkSession, _FREE_SHUFFLES_EARLY)):
-        kept = _lines_to_keep(docs.select(document_key().alias("key"), "text"), max_edits, min_near_chars)
+    with freeing_shuffles(docs.sparkSession):
+        kept = _lines_to_keep(docs.select(document_key().alias("key"), "text"), max_edits)
 
     # Through a generator, the text is split once per row instead of once per use.
     rows = lookup(docs.select(document_key().alias("key"), F.struct("*").alias("row")), kept, "key").select(
@@ -61,10 +57,9 @@ def remove_repeated_lines(
     return rows.select(*columns, *(result.alias(name) for name, result in results.items()))
 
 
-def _lines_to_keep(texts: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
+def _lines_to_keep(texts: DataFrame, max_edits: int) -> DataFrame:
     """Per document `key`, the `line_nos` that repeat nothing earlier."""
-    line = F.col("line")
-    segments = F.when(F.length(line) >= min_near_chars, _segment_keys(max_edits))
+    line, segments = F.col("line"), _segment_keys(max_edits)
     distinct = materialize(
         use_all_cores(texts)
         .select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -77,7 +72,7 @@ def _lines_to_keep(texts: DataFrame, max_edits: int, min_near_chars: int) -> Dat
         .select("place.*", "segments")
     )
     suspects = _lines_sharing_a_segment(distinct, texts)
-    variants = materialize(_deletion_variants(suspects, max_edits))
+    variants = _deletion_variants(suspects, max_edits)
     repeats = materialize(_verified_repeats(variants, suspects, max_edits))
     release(variants, suspects)
     firsts = distinct.join(repeats, ["key", "line_no"], "anti")
@@ -130,25 +125,44 @@ def _deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:
 
     A text's hash is the XOR of a hash of each character with its position. A deletion moves all later characters
     one position forward, so one running XOR from the line's end prices every deletion, and no variant is ever
-    spelled out. A line break is appended, to stand for the gap after the last character.
+    spelled out. A line break is appended, to stand for the gap after the last character. A long line's runs are
+    worked on apart, and each is told the XOR of the others.
     """
 
-    def placed(n_deleted: int) -> Column:
-        return F.xxhash64(F.col("position") - n_deleted, "character")
-
-    from_end = Window.partitionBy("line_id").orderBy(F.desc("position"))
-    onward = from_end.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_line = from_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    changes = [
-        F.bit_xor(placed(n).bitwiseXOR(placed(n + 1))).over(onward).bitwiseXOR(placed(n + 1)) for n in range(max_edits)
-    ]
-    gaps = (
-        lines.repartition(shuffle_partitions(lines.sparkSession), "line_id")
-        .select("line_id", F.length("line").alias("length"), F.concat("line", F.lit("\n")).alias("line"))
-        .select("line_id", "length", F.posexplode(F.regexp_extract_all("line", F.lit(f"(?s).{{1,{_RUN_CHARS}}}"), 0)))
-        .selectExpr("line_id", "length", "pos", "posexplode(split(col, '')) AS (in_run, character)")
-        .selectExpr("line_id", "length", f"pos * {_RUN_CHARS} + in_run AS position", "character")
-        .withColumns({"variant": F.bit_xor(placed(0)).over(whole_line), "changes": F.array(*changes)})
+    def placed(n_deleted: int) -> str:
+        return f"xxhash64(position - {n_deleted}, character)"
+
+    def characters(some_runs: DataFrame) -> DataFrame:
+        spread = some_runs.repartition(shuffle_partitions(lines.sparkSession), *run)
+        each = spread.selectExpr("*", "posexplode(split(run, '')) AS (in_run, character)")
+        return each.selectExpr("*", f"run_no * {_RUN_CHARS} + in_run AS position").drop("run", "in_run")
+
+    run, steps = ["line_id", "run_no"], [f"{placed(n)} ^ {placed(n + 1)}" for n in range(max_edits)]
+    cut = F.regexp_extract_all(F.concat("line", F.lit("\n")), F.lit(f"(?s).{{1,{_RUN_CHARS}}}"), 0)
+    runs = lines.withColumn("length", F.length("line")).select("line_id", "length", F.posexplode(cut))
+    runs = runs.toDF("line_id", "length", "run_no", "run")
+    in_line, in_run = "PARTITION BY line_id ORDER BY run_no DESC", "PARTITION BY line_id, run_no ORDER BY position DESC"
+    onward, whole = "ROWS UNBOUNDED PRECEDING", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    elsewhere = materialize(
+        characters(runs.where(f"length >= {_RUN_CHARS}"))
+        .groupBy(*run)
+        .agg(*(F.expr(f"bit_xor({term}) AS own{n}") for n, term in enumerate([*steps, placed(0)])))
+        .selectExpr(
+            *run,
+            f"bit_xor(own{max_edits}) OVER ({in_line} {whole}) ^ own{max_edits} AS other_runs",
+            *(f"bit_xor(own{n}) OVER ({in_line} {onward}) ^ own{n} AS later_runs{n}" for n in range(max_edits)),
+        )
+    )
+    changes = (
+        f"bit_xor({step}) OVER ({in_run} {onward}) ^ {placed(n + 1)} ^ nvl(later_runs{n}, 0)"
+        for n, step in enumerate(steps)
+    )
+    gaps = characters(join_evenly(runs, elsewhere, run)).selectExpr(
+        "line_id",
+        "length",
+        "position",
+        f"bit_xor({placed(0)}) OVER ({in_run} {whole}) ^ nvl(other_runs, 0) AS variant",
+        f"array({', '.join(changes)}) AS changes",
     )
     variants = gaps.selectExpr("*", "0 AS n_deleted", "position AS head", "length - position AS tail")
     for n_gaps in range(max_edits):
@@ -165,7 +179,9 @@ def _deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:
                 "length - position - deletes AS tail",
             )
         )
-    return variants.select("line_id", "variant", "head", "tail")
+    stored = materialize(variants.select("line_id", "variant", "head", "tail"))
+    release(elsewhere)
+    return stored
 
 
 def _verified_repeats(variants: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
@@ -190,7 +206,7 @@ def _verified_repeats(variants: DataFrame, lines: DataFrame, max_edits: int) ->
     pairs = lookup(pairs, lines.selectExpr("line_id AS earliest_id", "line AS earlier"), "earliest_id", "inner")
     inside = ", ".join(f"substring({name}, head + 1, length({name}) - head - tail)" for name in ("line", "earlier"))
     return (
-        pairs.join(lines, "line_id")
+        join_evenly(pairs, lines, "line_id", "inner")
         .where("left(line, head) = left(earlier, head) AND right(line, tail) = right(earlier, tail)")
         .where(f"length(earlier) >= head + tail AND levenshtein({inside}, {max_edits}) >= 0")
         .select("key", "line_no")

@@ -1,15 +1,15 @@
 """Line removal against the edit distance of every pair of lines."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from halfstar.llm import queries
+from halfstar.llm import line_dedup, queries
 from halfstar.llm.documents import document_key
 from halfstar.llm.line_dedup import remove_repeated_lines
 from halfstar.session import settings
-from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, recorded_plans, rows, run_sql
+from tests.helpers import NO_BROADCAST, assert_same_rows, load, physical_plan, recorded_plans, rows, run_sql
 from tests.llm.corpus import CLASHING, DOCUMENTS, odd_documents, prose
 
 
@@ -20,28 +20,29 @@ def is_within(a, b, edits):
     return same is None or any(is_within(a[same + i :], b[same + j :], edits - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
 
 
-def clean_by_hand(texts, edits=1, min_chars=10):
+def clean_by_hand(texts, edits=1):
     """Per text, in the order given: what is left of it, its lines, and how many of them went."""
-    seen, results = set(), []
+    seen, results = defaultdict(set), []
     for text in texts:
         kept, n_lines, n_removed = [], 0, 0
         for raw in (text or "").split("\n"):
             line = raw.strip(" \t\r")
-            near = (other for other in seen if min(len(line), len(other)) >= min_chars)
-            if line and (line in seen or any(is_within(line, other, edits) for other in near)):
+            lengths = range(max(len(line) - edits, 1), len(line) + edits + 1)
+            if line and any(is_within(line, other, edits) for length in lengths for other in seen[length]):
                 n_removed += 1
             else:
                 kept.append(raw)
             n_lines += bool(line)
-            seen.add(line)
+            seen[len(line)].add(line)
         results.append((text and "\n".join(kept), n_lines, n_removed))
     return results
 
 
-def test_sample_documents_match_the_sql_and_need_no_python(spark, sample):
+def test_sample_documents_match_the_sql_and_a_direct_comparison_and_need_no_python(spark, sample):
     with recorded_plans() as plans:
         cleaned = queries.deduplicated_lines(spark, sample)
     assert_same_rows(cleaned, run_sql(queries.DEDUPLICATED_LINES_SQL, sample))
+    assert [row[1:] for row in rows(cleaned)] == clean_by_hand(load(sample, "documents").sort_values("doc_id").text)
     for foreign in ("Python", "Arrow", "Pandas", "RDD", "CartesianProduct", "NestedLoop"):
         assert not any(foreign in plan for plan in [*plans, physical_plan(cleaned)])
 
@@ -51,7 +52,7 @@ def test_each_kind_of_edit_on_lines_of_any_length(table):
     cases = [
         ("Page 1 of 100\n\nshort", "Page 1 of 100\n\nshort"),
         ("Page 2 of 100\nPage 12 of 100\nPage 1 of 10\n\nPage 34 of 100", "\nPage 34 of 100"),
-        (" short\r\nshirt\n🎬age 1 of 100\nPgae 1 of 100", "shirt\nPgae 1 of 100"),
+        (" short\r\nshirt\na\nb\n🎬age 1 of 100\nPgae 1 of 100", "a\nPgae 1 of 100"),
         (f"{long}\n{long[:70_000]}é{long[70_001:]}\n?{long}!", f"{long}\n?{long}!"),
         (f"{run}\n{run}x", run),
     ]
@@ -67,13 +68,14 @@ def test_odd_documents(docs):
 
 
 @pytest.mark.parametrize(("edits", "alphabet"), [(0, "ab"), (1, "abé"), (2, "abcdé🎬")])
-def test_dense_neighborhoods_and_a_hot_line(spark, table, edits, alphabet):
+def test_dense_neighborhoods_and_a_hot_line(spark, table, monkeypatch, edits, alphabet):
+    monkeypatch.setattr(line_dedup, "_RUN_CHARS", 4)
     rng = random.Random(edits)
     lines = ["".join(rng.choices(alphabet, k=rng.randrange(10))) if n % 3 else "abba" for n in range(600)]
     texts = ["\n".join(lines[first : first + 5]) for first in range(0, len(lines), 5)]
     with settings(spark, NO_BROADCAST if edits == 1 else {}):
-        cleaned = rows(remove_repeated_lines(table(DOCUMENTS, enumerate(texts)), edits, min_near_chars=1))
-    assert [row[1:] for row in cleaned] == clean_by_hand(texts, edits, 1)
+        cleaned = rows(remove_repeated_lines(table(DOCUMENTS, enumerate(texts)), edits))
+    assert [row[1:] for row in cleaned] == clean_by_hand(texts, edits)
 
 
 def test_no_documents(no_docs):
