@@ -7,10 +7,13 @@ Control strings inside roles and texts are escaped as well, which keeps the read
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +26,20 @@ from halfstar.llm.arrays import bounds_of, chunks, list_sizes, ranges
 from halfstar.llm.documents import whole_text
 from halfstar.llm.tasks import Columns, map_batches
 from halfstar.llm.tokens import Encoder, shared_encoder
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import join_evenly, lookup
 from halfstar.operators.ranking import number_rows
 from halfstar.storage.scratch import materialize, materialize_and_measure
 
 MARKERS = ("<turn>", "<says>", "</turn>")
-MAX_TURNS = 512
+PART_TURNS = 512
 
 _CHUNK_SIZE = 1 << 20
 _PART = "conv_id bigint, part int, n_parts int"
 _PART_COLUMNS = ("conv_id", "part", "n_parts")
+_PARTS_PER_STRETCH = 4096
+_DIGESTS = """
+    conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint
+"""
 
 
 @dataclass(frozen=True)
@@ -72,16 +79,20 @@ def format_conversations(
     template: ChatTemplate,
     loss_role: str = "assistant",
     loss_on_end: bool = True,
-    max_turns: int = MAX_TURNS,
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """From rows with `conv_id`, `turn`, `role` and `text`, one row per conversation with `input_ids` and `loss_mask`.
 
     The mask covers the texts of `loss_role` and, with `loss_on_end`, the marker after each, which teaches a model
-    to stop. A conversation of over `max_turns` turns comes as `n_parts` rows, numbered by `part` from 0, so that no
-    task ever holds all of it.
+    to stop.
+
+    A conversation is one example of `example_tokens` ids, however long. So that no task ever holds all of it, one of
+    over `part_turns` turns is stored as `n_parts` rows, numbered by `part` from 0, each with the ids from its `start`
+    on. `pack_examples` joins them again, so where they were parted changes no result.
 
     A null role or text is empty. Turns are ordered by `turn`, null last, and ties by role and text. Repeated rows
-    are each a turn, and the rows without a `conv_id` form one conversation.
+    are each a turn, and the rows without a `conv_id` form one conversation. Other columns are ignored, and no rows
+    give no rows. A text of any length is encoded whole.
     """
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
@@ -92,14 +103,25 @@ def format_conversations(
         role, text = (template.escape(turn[name]).alias(name) for name in ("role", "text"))
         return F.struct(role, text, (turn["role"] == loss_role).alias("bears_loss"))
 
-    parts = (
-        _with_parts(rows, max_turns)
-        .groupBy(*_PART_COLUMNS)
-        .agg(F.transform(F.sort_array(F.collect_list("turn")), escaped).alias("turns"))
-    )
+    def assembled(parted: DataFrame) -> DataFrame:
+        in_order = F.transform(F.sort_array(F.collect_list("turn")), escaped)
+        parts = parted.groupBy(*_PART_COLUMNS).agg(in_order.alias("turns"))
+        return map_batches(parts, assemble, f"{_PART}, n_turns bigint, input_ids array<int>, loss_mask array<boolean>")
+
+    def whole(some: DataFrame) -> DataFrame:
+        one_part = {"part": F.lit(0), "n_parts": F.lit(1)}
+        extent = {"start": F.expr("0L"), "example_tokens": F.expr("bigint(size(input_ids))")}
+        # As constants again, these let Spark skip the whole branch when only parted conversations are asked for.
+        return assembled(some.withColumns(one_part)).withColumns(one_part | extent)
+
     encoder = shared_encoder(turns.sparkSession, template.tokenizer_path)
     assemble = partial(_assemble, encoder=encoder, marker_ids=template.marker_ids, loss_on_end=loss_on_end)
-    return map_batches(parts, assemble, f"{_PART}, n_turns bigint, input_ids array<int>, loss_mask array<boolean>")
+    sizes = rows.groupBy("conv_id").agg(F.ceil(F.count("*") / part_turns).cast("int").alias("n_parts"))
+    long, seen = materialize_and_measure(sizes.where("n_parts > 1"), n=F.count("*"))
+    if not seen["n"]:
+        return whole(rows)
+    parted = _with_parts(lookup(rows, long, "conv_id", "inner", null_safe=True), part_turns)
+    return whole(lookup(rows, long, "conv_id", "anti", null_safe=True)).unionByName(_with_starts(assembled(parted)))
 
 
 def read_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -128,19 +150,63 @@ def read_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFram
     )
 
 
-def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add `part` and `n_parts`. Only the turns of long conversations need numbering, which many tasks share."""
-    sizes = rows.groupBy("conv_id").agg(F.ceil(F.count("*") / max_turns).cast("int").alias("n_parts"))
-    long, seen = materialize_and_measure(sizes.where("n_parts > 1"), n=F.count("*"))
-    whole = {"part": F.lit(0), "n_parts": F.lit(1)}
-    if not seen["n"]:
-        return rows.withColumns(whole)
-    numbered = number_rows(lookup(rows, long, "conv_id", "inner", null_safe=True), ["conv_id", "turn"])
+def digest_conversations(decoded: DataFrame) -> DataFrame:
+    """One row per conversation of `read_conversations`, by which a round trip can be checked without its texts.
+
+    `turns_sha256` covers each turn's role and text, each followed by a line break, and `loss_sha256` the `loss_text`.
+    `n_turns`, `loss_chars` and `formatted_chars` are the sizes.
+    """
+    transcript = "array_join(transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n')), '')"
+    parts = materialize(
+        decoded.withColumn("transcript", F.expr(transcript)).selectExpr(
+            "conv_id",
+            "bigint(size(turns)) AS n_turns",
+            "sha2(transcript, 256) AS turns_sha256",
+            "bigint(length(loss_text)) AS loss_chars",
+            "sha2(loss_text, 256) AS loss_sha256",
+            "bigint(length(formatted_text)) AS formatted_chars",
+            "IF(n_parts > 1, struct(part, transcript, loss_text), NULL) AS unfinished",
+        )
+    )
+    # SHA-256 can't be computed in pieces, so the parts of a long conversation stream through one task in order.
+    long = parts.dropna(subset="unfinished").repartition("conv_id").sortWithinPartitions("conv_id", "unfinished.part")
+    return parts.where("unfinished IS NULL").drop("unfinished").unionByName(map_batches(long, _digest_parts, _DIGESTS))
+
+
+def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add `part`. Many tasks share the numbering of one conversation's turns."""
+    numbered = number_rows(turns, ["conv_id", "turn"])
     firsts = materialize(numbered.groupBy("conv_id").agg(F.min("place").alias("first_place")))
-    parted = lookup(numbered, firsts, "conv_id", null_safe=True).selectExpr(
-        "conv_id", "turn", f"int((place - first_place) div {max_turns}) AS part", "n_parts"
+    part = f"int((place - first_place) div {part_turns}) AS part"
+    return lookup(numbered, firsts, "conv_id", null_safe=True).selectExpr("conv_id", "turn", part, "n_parts")
+
+
+def _with_starts(parts: DataFrame) -> DataFrame:
+    """Add `start` and `example_tokens`, summed within stretches of parts and then over the stretches."""
+    stored = materialize(parts.withColumn("n_ids", F.size("input_ids")).withColumn("owner", F.struct("conv_id")))
+    sizes = stored.selectExpr("owner", "part", "n_ids", f"part div {_PARTS_PER_STRETCH} AS stretch")
+    stretches = sizes.groupBy("owner", "stretch").agg(F.sum("n_ids").alias("n")).selectExpr(
+        "owner",
+        "stretch",
+        "sum(n) OVER (PARTITION BY owner ORDER BY stretch) - n AS n_before",
+        "sum(n) OVER (PARTITION BY owner) AS example_tokens",
     )
-    return lookup(rows, long, "conv_id", "anti", null_safe=True).withColumns(whole).unionByName(parted)
+    start = "n_before + sum(n_ids) OVER (PARTITION BY owner, stretch ORDER BY part) - n_ids AS start"
+    starts = sizes.join(stretches, ["owner", "stretch"]).selectExpr("owner", "part", start, "example_tokens")
+    return join_evenly(stored, materialize(starts), ["owner", "part"]).drop("owner", "n_ids")
+
+
+def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+        sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+        for part in parts:
+            sums = {name: total + part[name] for name, total in sums.items()}
+            of_turns.update(part["unfinished"]["transcript"].encode())
+            of_loss.update(part["unfinished"]["loss_text"].encode())
+        row = sums | {"conv_id": conv_id, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+        yield {name: [value] for name, value in row.items()}
 
 
 def _assemble(

@@ -79,21 +79,34 @@ def pack_examples(examples: DataFrame, limits: Limits, id_column: str, pad_id: i
     which `start` of which example the ids at each `offset` are. `input_ids` (little-endian unsigned 32 bits) and
     `loss_mask` (a byte per id) are binary and padded to the token limit. Every id lies in exactly one piece.
 
+    Rows that also have `n_parts`, `start` and `example_tokens` may be the parts of one example. Those alone are
+    shuffled, and joined again in stretches of a sequence's length. A repeated part counts once.
+
     A null or empty example has no piece. A null id becomes `pad_id`, and ids that the mask doesn't mark bear no
     loss. Repeated rows are each packed. Which examples share a sequence depends on how the input is partitioned.
+    Of equally good pieces, that in the pool's first place is taken; a newcomer fills the place of the piece just
+    taken. Other columns are ignored, and no rows give no sequences.
     """
     ids = F.coalesce(F.col("input_ids").cast("array<bigint>"), F.array())
     marks = F.coalesce(F.col("loss_mask").cast("array<boolean>"), F.array())
     mask = F.slice(F.concat(marks, F.array_repeat(F.lit(False), F.size(ids) - F.size(marks))), 1, F.size(ids))
-    rows = examples.select(F.col(id_column).cast("bigint").alias("id"), ids.alias("ids"), mask.alias("mask"))
+    given = [F.col(id_column).cast("bigint").alias("id"), ids.alias("ids"), mask.alias("mask")]
+    whole = [*given, F.expr("0L AS start"), F.size(ids).cast("bigint").alias("example_tokens")]
+    if {"n_parts", "start", "example_tokens"} <= set(examples.columns):
+        is_part = F.expr("try_cast(n_parts AS int) > 1").eqNullSafe(True)
+        parts = examples.where(is_part).select(*given, F.expr("bigint(start)"), F.expr("bigint(example_tokens)"))
+        rows = examples.where(~is_part).select(whole).unionByName(_rejoin(parts, limits.tokens))
+    else:
+        rows = examples.select(whole)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
             all_ids = batch["ids"].flatten().fill_null(pad_id).cast(pa.uint32()).to_numpy()
             masks = batch["mask"].flatten().fill_null(False).to_numpy(zero_copy_only=False)
             spans = pairwise(bounds_of(list_sizes(batch["ids"])).tolist())
-            for example_id, (start, end) in zip(batch["id"].to_pylist(), spans, strict=True):
-                yield Piece(example_id, end - start, 0, all_ids[start:end], masks[start:end])
+            origins = (batch[name].to_pylist() for name in ("id", "example_tokens", "start"))
+            for *origin, (start, end) in zip(*origins, spans, strict=True):
+                yield Piece(*origin, all_ids[start:end], masks[start:end])
 
     return _pack(rows, read, limits, pad_id)
 
@@ -103,7 +116,8 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize every whole text, append `end_id`, and pack as `pack_examples` does, with loss on every id.
 
-    A null or empty text is just the end id. `example_id` is the `doc_id`, also where that is null or repeats.
+    A null or empty text is just the end id. `example_id` is the `doc_id`, also where that is null or repeats. A text
+    of any length is tokenized whole, and then cut.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
@@ -147,6 +161,22 @@ def fill_sequences(examples: Iterable[Piece], limits: Limits) -> Iterator[list[P
         yield sequence
 
 
+def _rejoin(parts: DataFrame, n_tokens: int) -> DataFrame:
+    """The same examples, parted only where a multiple of `n_tokens` is reached."""
+    first = f"greatest(start, stretch * {n_tokens})"
+    cut = f"int({first} - start) + 1, int((stretch + 1) * {n_tokens} - {first})"
+    piece = f"struct({first} AS start, slice(ids, {cut}) AS ids, slice(mask, {cut}) AS mask)"
+    stretches = f"sequence(start div {n_tokens}, (start + size(ids) - 1) div {n_tokens})"
+    return (
+        parts.where("size(ids) > 0")
+        .selectExpr("id", "example_tokens", f"explode(transform({stretches}, stretch -> {piece})) AS piece")
+        .groupBy("id", "example_tokens", F.expr(f"piece.start div {n_tokens}"))
+        .agg(F.sort_array(F.collect_set("piece")).alias("own"))
+        .selectExpr("id", "flatten(own.ids) AS ids", "flatten(own.mask) AS mask", "own[0].start", "example_tokens")
+        .toDF(*parts.columns)
+    )
+
+
 def _cut_to_size(example: Piece, limits: Limits) -> Iterator[Piece]:
     """Pieces that each fit an empty sequence. They are copies, so that none keeps its whole batch in memory."""
     while len(example.ids):

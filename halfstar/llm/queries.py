@@ -1,7 +1,7 @@
 """Each corpus operator applied to the whole tables of a data folder, with digests in place of bulky outputs.
 
-The folder holds `documents`, `benchmark`, `labels` and `embeddings` as `<name>.parquet`. Where plain SQL can state
-a result, a constant beside the query does so in DuckDB's dialect, with no regard for cost.
+The folder holds `documents`, `benchmark`, `labels`, `conversations` and `embeddings` as `<name>.parquet`. Where plain
+SQL can state a result, a constant beside the query does so in DuckDB's dialect, with no regard for cost.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.chat import ChatTemplate, digest_conversations, format_conversations, read_conversations
 from halfstar.llm.decontamination import find_contamination
 from halfstar.llm.documents import is_held_out, whole_text
 from halfstar.llm.fill_in_middle import rearrange_texts, restore_texts
@@ -128,6 +129,33 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+CHAT_DIGESTS_SQL = r"""
+    WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+    joined AS (
+        SELECT conv_id, count(*) AS n_turns,
+            string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS transcript,
+            coalesce(string_agg(text, '' ORDER BY turn NULLS LAST, text) FILTER (role = 'assistant'), '') AS loss_text
+        FROM turns GROUP BY conv_id
+    )
+    SELECT conv_id, n_turns, sha256(transcript) AS turns_sha256,
+        length(loss_text) AS loss_chars, sha256(loss_text) AS loss_sha256,
+        length(transcript) + n_turns * (length('<turn><says></turn>') - 2)
+            + len(regexp_extract_all(transcript, '\\|<turn>|<says>|</turn>|<\|endoftext\|>')) AS formatted_chars
+    FROM joined
+"""
+
+
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `chat_round_trip` of the folder's conversations."""
+    return chat_round_trip(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Per conversation, digests of the turns and of the text under the loss mask, decoded from the token ids."""
+    template = ChatTemplate.for_tokenizer(tokenizer_file(BYTE_TOKENIZER))
+    return digest_conversations(read_conversations(format_conversations(turns, template, loss_on_end=False), template))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good, by a model that hasn't seen the labels of the held-out third."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -167,7 +195,7 @@ DEDUPLICATED_LINES_SQL = """
         SELECT DISTINCT a.doc_id, a.line_no, true AS goes
         FROM (SELECT *, unnest([size - 1, size, size + 1]) AS near_size FROM lines WHERE size > 0) a
         JOIN lines b ON b.size = a.near_size AND (b.doc_id, b.line_no) < (a.doc_id, a.line_no)
-        WHERE a.line = b.line OR least(a.size, b.size) >= 10 AND list_bool_or([
+        WHERE a.line = b.line OR list_bool_or([
             left(a.line, head) = left(b.line, head)
             AND right(a.line, greatest(a.size, b.size) - head - 1) = right(b.line, greatest(a.size, b.size) - head - 1)
             FOR head IN range(greatest(a.size, b.size))

@@ -1,18 +1,19 @@
 """Conversations survive the trip through token ids. All turns are made up for the tests."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.llm import chat, queries
 from halfstar.llm.chat import ChatTemplate, format_conversations, read_conversations
 from halfstar.llm.packing import Limits, pack_examples
 from halfstar.llm.queries import read_corpus_table
 from halfstar.llm.tokens import BYTE_TOKENIZER, tokenizer_file
-from tests.helpers import rows
-from tests.llm.corpus import plain_ids
+from tests.helpers import assert_same_rows, load, rows, run_sql
+from tests.llm.corpus import plain_ids, sha256
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FRAGMENTS = ["<turn>", "<says>", "</turn>", "<|endoftext|>", "\\", "<", r"<\/turn>", "$0", "\n", " ", "é🎬", "ok", "#"]
@@ -32,7 +33,7 @@ def test_ids_mask_and_readable_form(table, template, loss_on_end):
     user, question, assistant, answer = (plain_ids(BYTE_TOKENIZER, segment) for segment in segments)
     prompt = [opening, *user, middle, *question, closing, opening, *assistant, middle]
     mask = [False] * len(prompt) + [True] * len(answer) + [loss_on_end]
-    assert rows(formatted) == [(1, 0, 1, 2, [*prompt, *answer, closing], mask)]
+    assert rows(formatted) == [(1, 0, 1, 2, [*prompt, *answer, closing], mask, 0, len(mask))]
     decoded = read_conversations(formatted, template).first()
     assert decoded.formatted_text == r"<turn>user<says>Hi</turn><turn>assistant<says>a\\b <\/turn></turn>"
     assert decoded.loss_text == r"a\b </turn>"
@@ -55,7 +56,7 @@ def test_hostile_and_odd_turns_come_back_also_from_long_conversations(table, tem
         expected[conv_id].append((turn is None, turn, role or "", text or ""))
 
     turns = table(TURNS, records).withColumns({name: F.lit("mine") for name in ("part", "n_parts", "place", "turns")})
-    formatted = format_conversations(turns, template, max_turns=16)
+    formatted = format_conversations(turns, template, part_turns=16)
     found, losses = defaultdict(list), defaultdict(str)
     for part in sorted(read_conversations(formatted, template).collect(), key=lambda row: row.part):
         assert (len(found[part.conv_id]), part.n_parts) == (16 * part.part, -(-len(expected[part.conv_id]) // 16))
@@ -87,5 +88,41 @@ def test_sample_conversations_can_be_packed_under_a_loss_limit(spark, sample, te
     assert packed.n_loss_tokens.max() <= 600
 
 
+def test_a_long_conversation_is_packed_as_one_example_wherever_it_was_parted(table, template, monkeypatch):
+    monkeypatch.setattr(chat, "_PARTS_PER_STRETCH", 5)
+    records = [(conv_id, n, ("user", "assistant")[n % 2], f"line {n}") for conv_id in (1, None) for n in range(513)]
+    turns = table(TURNS, [*records, (2, 0, "user", "short")])
+    whole = {row.conv_id: row for row in format_conversations(turns, template, part_turns=513).collect()}
+    for part_turns, width in ((512, 8192), (7, 1000)):
+        formatted, found = format_conversations(turns, template, part_turns=part_turns), []
+        for sequence in pack_examples(formatted, Limits(width, 4, width), "conv_id").collect():
+            ids = np.frombuffer(sequence.input_ids, "<u4").tolist()
+            for conv_id, start, length, n_tokens, offset in sequence.pieces:
+                assert n_tokens == len(whole[conv_id].input_ids)
+                assert ids[offset:][:length] == whole[conv_id].input_ids[start:][:width]
+                assert list(sequence.loss_mask[offset:][:length]) == whole[conv_id].loss_mask[start:][:width]
+                found.append((conv_id, start))
+        expected = [(key, start) for key, row in whole.items() for start in range(0, row.example_tokens, width)]
+        assert Counter(found) == Counter(expected)
+
+
+def test_digests_of_sample_and_long_conversations_match_the_sql_and_plain_python(spark, sample, table, tmp_path):
+    roles, texts = ["user", "assistant", None], [None, "", "é\\<says>\n", "<|endoftext|>", "plain"]
+    records = list(load(sample, "conversations").itertuples(index=False))
+    records += [(-1, n % 997 or None, roles[n % 3], texts[n % 5]) for n in range(1_200)]
+    table(TURNS, records).write.parquet(f"{tmp_path}/conversations.parquet")
+    found = queries.chat_digests(spark, str(tmp_path))
+    assert_same_rows(found, run_sql(queries.CHAT_DIGESTS_SQL, tmp_path))
+
+    by_conversation, expected = defaultdict(list), []
+    for conv_id, turn, role, text in records:
+        by_conversation[conv_id].append((turn is None, turn, role or "", text or ""))
+    for conv_id, own in sorted(by_conversation.items()):
+        transcript = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
+        loss_text = "".join(text for *_, role, text in sorted(own) if role == "assistant")
+        expected.append((conv_id, len(own), sha256(transcript), len(loss_text), sha256(loss_text)))
+    assert rows(found.drop("formatted_chars")) == expected
+
+
 def test_no_turns(table, template):
     assert rows(read_conversations(format_conversations(table(TURNS, []), template), template)) == []

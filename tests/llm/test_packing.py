@@ -1,7 +1,11 @@
 """Packed sequences hold every id once, keep all three limits, and waste little."""
 
+import math
+import operator
+import random
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -62,6 +66,27 @@ def test_all_limits_hold_and_nothing_is_lost(limits):
             assert len(pieces) <= 1
 
 
+def pack_by_hand(demands, limits):
+    """The examples of each sequence, found by trying all that wait against the free room, and the room left."""
+    waiting = {number: (size, 1, loss) for number, (size, loss) in enumerate(demands)}
+    while waiting:
+        taken, room = [], limits
+        while fitting := [number for number, own in waiting.items() if all(map(operator.le, own, room))]:
+            weights = [Fraction(free, limit**2) for free, limit in zip(room, limits, strict=True)]
+            taken.append(max((math.sumprod(waiting[number], weights), number) for number in fitting)[1])
+            room = tuple(map(operator.sub, room, waiting.pop(taken[-1])))
+        yield taken, room
+
+
+def test_sequences_equal_those_of_a_naive_dot_product_packer_under_three_binding_limits():
+    rng, limits = random.Random(0), (1009, 5, 401)
+    demands = [(size, rng.randrange(min(size, 400) + 1)) for size in rng.sample(range(1, 600), 400)]
+    expected, rooms = zip(*pack_by_hand(demands, limits), strict=True)
+    packed = fill_sequences(examples_of(demands), Limits(*limits))
+    assert [[piece.example_id for piece in sequence] for sequence in packed] == list(expected)
+    assert np.min(rooms, axis=0).tolist() == [0, 0, 0]
+
+
 def test_long_prompts_are_paired_with_long_answers():
     """By length alone, two prompts would share a sequence and each answer would need its own: 75 in all."""
     sequences = list(fill_sequences(examples_of([(50, 1)] * 50 + [(45, 39)] * 50), Limits(100, 8, 40)))
