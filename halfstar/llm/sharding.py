@@ -3,6 +3,7 @@
 Every node is split along the metadata dimension in which its documents are spread widest, at the median weighted
 by bytes. All medians of a level are found together, by summing bytes in buckets and narrowing to the one that holds
 the median. That works on a narrow copy of the metadata; the texts are shuffled just once, into their shards.
+Each split aims at a multiple of the target among all bytes, so the errors of the levels don't add up.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -17,16 +20,20 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.documents import document_key
 from halfstar.operators.joins import lookup
+from halfstar.operators.ranking import number_rows
 from halfstar.session import local_table
+from halfstar.storage.footprint import quoted
 from halfstar.storage.scratch import materialize, materialize_and_measure, release
 
 TARGET_BYTES = 1 << 30
 FILE_BYTES = 64 << 20
-TOLERANCE = 0.002
-GROUP_TOLERANCE = 0.15
+MAX_IMBALANCE = 0.25
 
-# A document's key in a dimension is its scaled coordinate, then a hash of its text, then a hash of its id. So ties
-# in a hot value can be split, and equal texts lie side by side.
+# A median is searched until it is known to this share of a shard.
+_PRECISION = 0.002
+
+# A document's key in a dimension is its scaled coordinate, then a hash of its text, then a hash of its id and its
+# number among copies. So ties in a hot value can be split, and equal texts lie side by side.
 _COORDINATE_BITS, _TEXT_BITS, _ID_BITS = 16, 24, 22
 _BUCKET_BITS = 8
 
@@ -83,22 +90,25 @@ def shard_documents(
     target_bytes: int = TARGET_BYTES,
     n_shards: int | None = None,
     file_bytes: int = FILE_BYTES,
+    max_imbalance: float = MAX_IMBALANCE,
 ) -> Sharding:
     """Split until the leaves have `target_bytes`; given `n_shards`, the target is that share of all bytes.
 
     `dimensions` are numbers, times or strings. Widths are compared as shares of the whole table's range, and ties
     go to the earlier dimension. Strings are placed by their hash, and null, NaN and infinite values come first. A
-    node with an odd number of shards is split in proportion. Each split is exact to `TOLERANCE` of the target, or
-    as far as whole documents allow.
+    node with an odd number of shards is split in proportion.
 
-    Equal texts with equal metadata share a shard, unless that would move a split by over `GROUP_TOLERANCE` of the
-    target. Rows that also share their id always do. `slot` numbers a shard's rows from 0 in a repeatable, hashed
-    order. Every row is kept, and with few documents some shards stay empty.
+    No finished shard differs from the target by more than `max_imbalance` of it, or by more than the largest
+    document if that is more. The leeway is used only to keep equal texts with equal metadata in one shard; a group
+    too large for that is split, even if its rows are identical. `slot` numbers a shard's rows from 0 in a repeatable,
+    hashed order. Every row is kept whole, with a null text counted as empty and any `shard` or `slot` replaced. With
+    few documents some shards stay empty, and with none all do.
     """
-    point = _point(docs, dimensions)
+    row = F.struct(*map(quoted, docs.drop("shard", "slot").columns))
+    rows = docs.select(*_point(docs, dimensions), document_size().alias("size"), row.alias("row"))
     axes = range(len(dimensions))
-    points, seen = materialize_and_measure(
-        docs.select(*point, document_size().alias("size")),
+    unnumbered, seen = materialize_and_measure(
+        rows.drop("row"),
         total=F.sum("size"),
         **{f"{end.__name__}{axis}": end(F.col("coordinates")[axis]) for axis in axes for end in (F.min, F.max)},
     )
@@ -106,23 +116,32 @@ def shard_documents(
     shard_bytes = (seen["total"] or 0) / n_shards
     keys = F.array(*(_key(axis, seen[f"min{axis}"] or 0.0, seen[f"max{axis}"] or 0.0) for axis in axes))
     n_files = max(1, math.ceil(shard_bytes / file_bytes))
-    placing = {"keys": keys, "file": F.pmod(F.xxhash64("key"), F.lit(n_files)).cast("int")}
-
-    levels = _grow(points.withColumns(placing), len(axes), n_shards, shard_bytes)
-    first_slots = materialize(
-        _descend(points.withColumns(placing), levels)
-        .groupBy("shard", "file")
-        .count()
-        .selectExpr("shard", "file", "sum(count) OVER (PARTITION BY shard ORDER BY file) - count AS first_slot")
-    )
-    release(points)
+    placing = {"keys": keys, "file": F.pmod(F.xxhash64("key", "copy"), F.lit(n_files)).cast("int")}
+    # Always 0, the root. Given a constant, Spark would plan the first join as a nested loop.
+    placing["shard"] = F.expr("int(least(size, 0))")
+    rows, points = (numbered.withColumns(placing) for numbered in _number_copies(rows, unnumbered))
+
+    levels, leaves = _grow(points.select(*placing, "size"), len(axes), n_shards, shard_bytes, max_imbalance)
+    first_slot = "sum(count) OVER (PARTITION BY shard ORDER BY file) - count AS first_slot"
+    first_slots = materialize(leaves.groupBy("shard", "file").count().selectExpr("shard", "file", first_slot))
+    release(unnumbered, leaves)
 
-    row = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("shard", "slot").columns))
-    rows = _descend(docs.select(*point, row.alias("row")).withColumns(placing), levels)
-    rows = lookup(rows, first_slots, ["shard", "file"]).withColumn("task", F.col("shard") * n_files + F.col("file"))
-    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("task").orderBy(F.xxhash64("key"), "key")) - 1
-    placed = rows.repartitionById(n_shards * n_files, "task").select("row.*", "shard", slot.alias("slot"))
-    return Sharding(n_shards, levels, placed)
+    rows = lookup(reduce(_descend, levels, rows), first_slots, ["shard", "file"])
+    rows = rows.withColumn("task", F.col("shard") * n_files + F.col("file")).repartitionById(n_shards * n_files, "task")
+    in_file = F.row_number().over(Window.partitionBy("task").orderBy(F.xxhash64("key", "copy"), "key", "copy"))
+    return Sharding(n_shards, levels, rows.select("row.*", "shard", (F.col("first_slot") + in_file - 1).alias("slot")))
+
+
+def _number_copies(rows: DataFrame, points: DataFrame) -> list[DataFrame]:
+    """The rows and their points with `copy`, which tells apart those of one `key`. Only such rows are stored for it."""
+    repeated, seen = materialize_and_measure(points.groupBy("key").count().where("count > 1"), n=F.count("*"))
+    both = [side.withColumn("copy", F.expr("0L")) for side in (rows, points)]
+    if not seen["n"]:
+        return both
+    stored = materialize(lookup(rows, repeated, "key", "semi").withColumn("row_no", F.monotonically_increasing_id()))
+    copies = number_rows(stored, ["key", "coordinates", "row_no"], "copy")
+    release(stored)
+    return [lookup(side, repeated, "key", "anti").union(copies.select(*side.columns)) for side in both]
 
 
 def _point(docs: DataFrame, dimensions: Sequence[Column | str]) -> list[Column]:
@@ -142,44 +161,47 @@ def _key(axis: int, low: float, high: float) -> Column:
     share = (F.col("coordinates")[axis] / 2 - low / 2) / (high / 2 - low / 2 or 1.0)
     scaled = F.coalesce(1 + F.floor(share * ((1 << _COORDINATE_BITS) - 2)), F.lit(0))
     text_bits = F.shiftrightunsigned("key.text_hash", 64 - _TEXT_BITS)
-    id_bits = F.shiftrightunsigned(F.xxhash64("key"), 64 - _ID_BITS)
+    id_bits = F.shiftrightunsigned(F.xxhash64("key", "copy"), 64 - _ID_BITS)
     return F.shiftleft(F.shiftleft(scaled, _TEXT_BITS) + text_bits, _ID_BITS) + id_bits
 
 
-def _descend(rows: DataFrame, levels: list[list[Split]]) -> DataFrame:
-    """Add as `shard` the node that the rows' `keys` lead to."""
-    # Always 0, the root. Given a constant, Spark would plan the first join as a nested loop.
-    rows = rows.withColumn("shard", F.expr("int(least(keys[0], 0))"))
-    for splits in levels:
-        table = local_table(rows.sparkSession, splits, "shard int, axis int, cut bigint, right int")
-        below = F.expr("IF(keys[coalesce(axis, 0)] >= cut, right, shard)")
-        rows = lookup(rows, table, "shard").withColumn("shard", below).drop("axis", "cut", "right")
-    return rows
-
-
-def _grow(points: DataFrame, n_axes: int, n_shards: int, shard_bytes: float) -> list[list[Split]]:
-    levels, shards_below = [], {0: n_shards}
-    while any(count > 1 for count in shards_below.values()):
-        placed = _descend(points, levels)
-        extents = F.array(*(F.array(F.min(F.col("keys")[n]), F.max(F.col("keys")[n])) for n in range(n_axes)))
-        nodes = placed.groupBy("shard").agg(F.sum("size").alias("size"), extents.alias("extents")).collect()
-        searches = [_start_search(node, count) for node in nodes if (count := shards_below.get(node.shard, 1)) > 1]
-        splits = _find_medians(placed, searches, shard_bytes)
-        ends = {split.shard: split.shard + shards_below[split.shard] for split in splits}
-        shards_below = {split.shard: split.right - split.shard for split in splits}
-        shards_below |= {split.right: ends[split.shard] - split.right for split in splits}
-        levels += [splits] if splits else []
-    return levels
-
-
-def _start_search(node: Row, n_shards: int) -> _Search:
+def _descend(rows: DataFrame, splits: list[Split]) -> DataFrame:
+    """Move each row's `shard` down to the node of the next level that its `keys` lead to."""
+    table = local_table(rows.sparkSession, splits, "shard int, axis int, cut bigint, right int")
+    below = F.expr("IF(keys[coalesce(axis, 0)] >= cut, right, shard)")
+    return lookup(rows, table, "shard").withColumn("shard", below).drop("axis", "cut", "right")
+
+
+def _grow(
+    points: DataFrame, n_axes: int, n_shards: int, shard_bytes: float, max_imbalance: float
+) -> tuple[list[list[Split]], DataFrame]:
+    """The splits of each level, and the points in their leaves. Each level's nodes are stored for its passes."""
+    levels, ends, points = [], {0: n_shards}, materialize(points)
+    extents = F.array(*(F.array(F.min(F.col("keys")[n]), F.max(F.col("keys")[n])) for n in range(n_axes)))
+    while open_ends := {shard: end for shard, end in ends.items() if end - shard > 1}:
+        nodes = sorted(points.groupBy("shard").agg(F.sum("size").alias("size"), extents.alias("extents")).collect())
+        searches = [
+            _start_search(node, (node.shard + open_ends[node.shard]) // 2, shard_bytes, bytes_up_to - node.size)
+            for node, bytes_up_to in zip(nodes, accumulate(node.size for node in nodes), strict=True)
+            if node.shard in open_ends
+        ]
+        splits = _find_medians(points, searches, shard_bytes * _PRECISION, shard_bytes * max_imbalance / 2)
+        ends = {split.shard: split.right for split in splits} | {split.right: ends[split.shard] for split in splits}
+        if splits:
+            levels.append(splits)
+            above, points = points, materialize(_descend(points, splits))
+            release(above)
+    return levels, points
+
+
+def _start_search(node: Row, right: int, shard_bytes: float, bytes_before: int) -> _Search:
     widths = [(high >> _TEXT_BITS + _ID_BITS) - (low >> _TEXT_BITS + _ID_BITS) for low, high in node.extents]
-    axis, n_left = widths.index(max(widths)), n_shards // 2
-    return _Search(node.shard, axis, node.shard + n_left, *node.extents[axis], node.size * n_left / n_shards)
+    axis, wanted = widths.index(max(widths)), right * shard_bytes - bytes_before
+    return _Search(node.shard, axis, right, *node.extents[axis], min(max(wanted, 0), node.size - 0.25))
 
 
-def _find_medians(points: DataFrame, searches: list[_Search], shard_bytes: float) -> list[Split]:
-    """Narrow each search until the nearer end of its range is close enough to the median."""
+def _find_medians(points: DataFrame, searches: list[_Search], precision: float, leeway: float) -> list[Split]:
+    """Narrow each search until the nearer end of its range is within `precision`, or `leeway` to spare a group."""
     splits = []
     while searches:
         cutting_a_group = {search.shard for search in searches if search.is_one_group}
@@ -187,7 +209,7 @@ def _find_medians(points: DataFrame, searches: list[_Search], shard_bytes: float
         for search, size in narrowed:
             error, cut = min((search.wanted, search.low), (size - search.wanted, search.high + 1))
             spares_a_group = search.is_one_group and search.shard not in cutting_a_group
-            if search.low == search.high or error <= shard_bytes * (GROUP_TOLERANCE if spares_a_group else TOLERANCE):
+            if search.low == search.high or error <= (leeway if spares_a_group else min(precision, leeway)):
                 splits.append(Split(search.shard, search.axis, cut, search.right))
             else:
                 searches.append(search)

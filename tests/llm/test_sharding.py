@@ -1,14 +1,16 @@
 """Shards are whole, balanced boxes of the metadata space, however the input is skewed or laid out."""
 
+import random
 import zlib
 from collections import Counter
 from datetime import date
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import queries
-from halfstar.llm.sharding import GROUP_TOLERANCE, document_size, shard_documents
+from halfstar.llm.sharding import MAX_IMBALANCE, document_size, shard_documents
 from tests.helpers import load, rows
 from tests.llm.corpus import DOCUMENTS
 
@@ -25,7 +27,7 @@ def test_sample_documents_are_written_whole_and_evenly(spark, sample, tmp_path):
     assert sorted(placed[["doc_id", "size", "text_crc32"]].to_numpy().tolist()) == expected
     assert {path.name for path in tmp_path.glob("shards/shard=*")} == {f"shard={n}" for n in range(16)}
     loads = placed.groupby("shard")["size"].sum()
-    assert (loads - loads.mean()).abs().max() <= max(placed["size"].max(), 2 * GROUP_TOLERANCE * loads.mean())
+    assert (loads - loads.mean()).abs().max() <= max(placed["size"].max(), MAX_IMBALANCE * loads.mean())
     assert_gapless(placed)
 
 
@@ -37,15 +39,48 @@ def test_splits_follow_the_widest_dimension_at_the_weighted_median(table):
     assert rows(sharding.docs.select("doc_id", "shard")) == [(0, 0), (1, 1), (2, 0), (3, 2), (4, 3), (5, 2)]
 
 
+def tree_by_sorting(points, shards, shard_bytes, bytes_before=0):
+    """The id and shard of points with an id, a size and two coordinates of equal range."""
+    if len(shards) == 1:
+        return [(point[0], shards[0]) for point in points]
+    axis = max((2, 3), key=lambda at: max(point[at] for point in points) - min(point[at] for point in points))
+    points, half = sorted(points, key=lambda point: point[axis]), len(shards) // 2
+    borders = list(accumulate((point[1] for point in points), initial=bytes_before))
+    cut = min(range(len(borders)), key=lambda at: abs(borders[at] - shards[half] * shard_bytes))
+    left = tree_by_sorting(points[:cut], shards[:half], shard_bytes, bytes_before)
+    return left + tree_by_sorting(points[cut:], shards[half:], shard_bytes, borders[cut])
+
+
+def test_the_tree_equals_one_built_by_sorting(table):
+    rng = random.Random(0)
+    sizes = [rng.randrange(5, 300) for _ in range(600)]
+    xs, ys = ([value**2 for value in rng.sample(range(600), 600)] for _ in range(2))
+    points = list(zip(range(600), sizes, xs, ys, strict=True))
+    docs = table(f"{DOCUMENTS}, x int, y int", [(n, str(n).ljust(size - 1), x, y) for n, size, x, y in points])
+    placed = shard_documents(docs, ["x", "y"], n_shards=7, max_imbalance=0).docs
+    assert rows(placed.select("doc_id", "shard")) == sorted(tree_by_sorting(points, range(7), sum(sizes) / 7))
+
+
+def test_identical_rows_are_spread_over_shards_and_tasks(spark):
+    docs = spark.range(48_000).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "string(100000 + doc_id) AS text")
+    placed = shard_documents(docs, ["doc_id"], n_shards=16, file_bytes=7_000, max_imbalance=0.02).docs
+    placed = placed.withColumn("task", F.spark_partition_id()).toPandas()
+    assert (len(placed), (placed.doc_id == 0).sum()) == (48_000, 16_000)
+    assert placed.groupby("shard").size().tolist() == pytest.approx([3_000] * 16, rel=0.02)
+    assert placed.groupby("task").size().max() < 1_150
+    assert_gapless(placed)
+
+
 def test_a_hot_group_is_cut_and_small_ones_are_not_whatever_the_layout(spark):
     text = "IF(id % 3 = 0, 'copied', string(100000 + id div 6)) AS text"
     docs = spark.range(9_000).selectExpr("id AS doc_id", text, "IF(hash(text) % 4 = 0, NULL, left(text, 4)) AS source")
+    options = {"n_shards": 5, "file_bytes": 4_000, "max_imbalance": 0.05}
     first, second = (
-        shard_documents(layout, ["source", document_size()], n_shards=5, file_bytes=4_000).docs.toPandas()
+        shard_documents(layout, ["source", document_size()], **options).docs.toPandas()
         for layout in (docs, docs.repartition(3))
     )
     assert first.set_index("doc_id").sort_index().equals(second.set_index("doc_id").sort_index())
-    assert first.groupby("shard").size().tolist() == pytest.approx([1_800] * 5, rel=0.01 + GROUP_TOLERANCE)
+    assert first.groupby("shard").size().tolist() == pytest.approx([1_800] * 5, rel=0.05)
     spread = first.groupby("text").shard.nunique()
     assert spread[spread > 1].index.tolist() == ["copied"]
     assert_gapless(first)
@@ -62,4 +97,5 @@ def test_odd_documents_and_coordinates(docs, tmp_path):
 @pytest.mark.parametrize("records", [[], [(1, "same")] * 3])
 def test_fewer_documents_than_shards(table, tmp_path, records):
     placed = shard_documents(table(DOCUMENTS, records), ["doc_id"], n_shards=4).write(str(tmp_path / "out"))
-    assert rows(placed.select("doc_id", "text", "slot")) == [(*row, slot) for slot, row in enumerate(records)]
+    assert rows(placed.select("doc_id", "text", "slot")) == [(*row, 0) for row in records]
+    assert placed.select("shard").distinct().count() == len(records)
