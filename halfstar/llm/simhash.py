@@ -2,11 +2,11 @@
 
 Equal fingerprints are merged first, so a group of copies is one point however large it is. The distinct ones are
 dealt into buckets such that any two within the distance share a bucket (Manku, Jain and Das Sarma, 2007). Buckets
-are cut into shards of bounded size, each shard becomes a BK-tree, and each tree is sent to the fingerprints that
-probe it: by broadcast while all trees are within the session's broadcast bound, and by shuffle beyond it.
+are cut into shards of bounded size, and each shard becomes a BK-tree.
 
-Every fingerprint first probes its own tree. A bucket of several shards is crowded by near copies, and that step
-already joins nearly all of them. Only the rest go on to probe the other trees, which loses no link.
+Every fingerprint first probes its own tree, where that lies. A bucket of several shards is crowded by near copies,
+and that step already joins nearly all of them. Only the rest go on to probe the bucket's other trees, which loses no
+link. Those trees are broadcast to them while within the session's broadcast bound, and shuffled beyond it.
 """
 
 from __future__ import annotations
@@ -64,7 +64,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most `max_distance` bits are linked, and a group is all that links reach. Texts
     without words are linked like any others. Repeated rows are each returned. A group in which no row has an id
-    gets null.
+    gets null. Other columns are ignored, and no rows give no rows. A text of any length is handled whole, in about
+    twelve times its bytes.
     """
     prints, groups = _group_documents(docs, shingle_words, max_distance)
     firsts = groups.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
@@ -106,20 +107,17 @@ def fingerprint_components(
         map_batches(shards, _grow, f"{shards.schema.toNullable().toDDL()}, parents array<int>"),
         n_crowded=F.count_if(F.col("shard") != _WHOLE_BUCKET),
     )
-    own_members = trees.selectExpr("bucket", "shard", "nodes AS probes")
-    links = _search(own_members.where(f"shard = {_WHOLE_BUCKET}"), trees, max_distance)
-    spent = [trees]
+    links = _search(trees.where(f"shard = {_WHOLE_BUCKET}").withColumn("probes", F.col("nodes")), max_distance)
+    crowded, spent = trees.where(f"shard != {_WHOLE_BUCKET}"), [trees]
     if seen["n_crowded"]:
         # These trees are small on disk but costly to search, so their bytes must not decide the number of tasks.
         n_tasks = min(seen["n_crowded"], shuffle_partitions(trees.sparkSession))
-
-        def search_crowded(visits: DataFrame) -> DataFrame:
-            return _search(visits.repartition(n_tasks, "bucket", "shard"), trees, max_distance)
-
-        so_far = connected_components(stack(links, search_crowded(own_members.where(f"shard != {_WHOLE_BUCKET}"))))
+        at_home = crowded.repartition(n_tasks, "bucket", "shard").withColumn("probes", F.col("nodes"))
+        so_far = connected_components(stack(links, _search(at_home, max_distance)))
         outsiders = _outsiders(trees, so_far, tree_size)
         visits = outsiders.selectExpr("bucket", "explode(sequence(first_shard, last_shard)) AS shard", "probes")
-        links = stack(so_far.toDF("a", "b"), search_crowded(visits))
+        away = lookup(visits.repartition(n_tasks, "bucket", "shard"), crowded, ["bucket", "shard"])
+        links = stack(so_far.toDF("a", "b"), _search(away, max_distance))
         spent += [so_far, outsiders]
     components = connected_components(links)
     release(*spent)
@@ -168,10 +166,9 @@ def _deal_into_shards(fingerprints: DataFrame, masks: list[int], shard_size: int
     return shards.where(f"shard != {_WHOLE_BUCKET} OR size(nodes) > 1")
 
 
-def _search(visits: DataFrame, trees: DataFrame, radius: int) -> DataFrame:
-    """Links `a` and `b` between each row's `probes` and what is near them in the tree of its `bucket` and `shard`."""
-    with_trees = lookup(visits, trees, ["bucket", "shard"], "inner").select("probes", "nodes", "parents")
-    return map_batches(with_trees, partial(_link, radius=radius), "a bigint, b bigint")
+def _search(visits: DataFrame, radius: int) -> DataFrame:
+    """Links `a` and `b` between each row's `probes` and what is near them in its tree of `nodes` and `parents`."""
+    return map_batches(visits.select("probes", "nodes", "parents"), partial(_link, radius=radius), "a bigint, b bigint")
 
 
 def _outsiders(trees: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
