@@ -84,8 +84,9 @@ class QualityModel:
     good: Gaussian
 
     def probability(self, statistics: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row of statistics."""
-        return np.exp(-np.logaddexp(0, self.bad.log_density(statistics) - self.good.log_density(statistics)))
+        """The probability of label 1 for each row of statistics. It is 0 for a text without words."""
+        log_odds = self.good.log_density(statistics) - self.bad.log_density(statistics)
+        return np.exp(-np.logaddexp(0, -log_odds)) * (statistics[:, 0] != 0)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """To rows with `statistics`, add `score`, the probability of label 1, and `predicted`, 1 from 0.5 on."""
@@ -129,9 +130,10 @@ def fit_quality_model(examples: DataFrame, shrinkage: float = SHRINKAGE, pooling
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per row of `docs`: `doc_id`, `score` and `predicted`, learned from the `quality` of `labels`, joined by id.
 
-    The texts are read once, and a score depends on nothing but the text. Null and empty texts are scored alike.
+    The texts are read once, and a score depends on nothing but the text. A null, empty or blank text scores 0.
     Labels that are null or lack a document are ignored, a repeated label counts once, and a document with both
-    labels counts for both classes. Repeated documents are each scored.
+    labels counts for both classes. Repeated documents are each scored, other columns are ignored, and no rows give
+    no rows. A text of any length is handled whole, in about twenty times its bytes.
     """
     described = materialize(with_statistics(docs.select("doc_id", "text")).drop("text"))
     examples = lookup(described, labels.select("doc_id", "quality").distinct(), "doc_id", "inner")

@@ -61,7 +61,8 @@ def write_token_files(
     """Tokenize every whole text, append `end_id`, and write all ids to the new folder `path` in `doc_id` order.
 
     A null or empty text is just the end id. Rows without an id come last, rows that share one are ordered by the
-    hash of their text, and repeated rows are each written. A block ends with the document that fills it.
+    hash of their text, and repeated rows are each written. A block ends with the document that fills it, so a text of
+    any length is held and coded whole. Other columns are ignored, and no rows give files that read back as no rows.
     """
     spark = docs.sparkSession
     ordered = (

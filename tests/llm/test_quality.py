@@ -57,14 +57,14 @@ def test_odd_documents_and_labels(docs, table):
     assert len(scored) == docs.count()
     assert all(0 <= row.score <= 1 for row in scored)
     by_id = {row.doc_id: row for row in scored}
-    assert by_id[60].score == pytest.approx(by_id[61].score)
+    assert [by_id[blank][1:] for blank in (60, 61, 62)] == [(0, 0)] * 3
     assert (by_id[40].predicted, by_id[41].predicted) == (1, 0)
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_classes_every_score_is_the_prior(table, labels, score):
-    scored = quality.score_quality(table(DOCUMENTS, [(1, "ka lo"), (2, None)]), table(LABELS, labels))
-    assert [row.score for row in scored.collect()] == pytest.approx([score, score])
+    scored = quality.score_quality(table(DOCUMENTS, [(1, "ka lo"), (2, "?"), (3, None)]), table(LABELS, labels))
+    assert [row.score for row in scored.collect()] == pytest.approx([score, score, 0])
 
 
 def test_no_documents(no_docs, table):
