@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given. As a job that keeps every stage's result and resumes after a stop:
+return the columns that they were given, whatever their names. Every stage reads texts of any length whole, and makes
+no rows of no rows. As a job that keeps every stage's result and resumes after a stop:
 
     spark-submit corpus_pipeline.py CORPUS OUTPUT
 """
@@ -9,6 +10,8 @@ return the columns that they were given. As a job that keeps every stage's resul
 from __future__ import annotations
 
 import argparse
+import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,19 +26,24 @@ from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.tokens import BYTE_TOKENIZER, tokenizer_file
 from halfstar.session import build_session
 from halfstar.storage.publish import OutputFolder, Version
-from halfstar.storage.scratch import materialize, release, scratch_scope
+from halfstar.storage.scratch import materialize, outlive_scope, release, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the texts that are in none of them.
 
-    Null texts and those without a letter go. So do all texts if there is no label to learn from.
+    Null and empty texts and those without a letter go, as do those that fit their best language badly. If there is no
+    label to learn from, all texts go, with a warning. Repeated rows stay or go together.
     """
     return fit_language_model(docs.where(~is_held_out())).keep_identified(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and bring `n_chars` up to date. A document that loses every line goes."""
+    """Remove repeated lines and bring `n_chars` up to date. A document that loses every line goes.
+
+    A null, empty or blank text has no line to lose and stays. Of lines that match, that of the smallest id stays, with
+    null last. Repeated rows are one document, and stay or go together.
+    """
     rest = F.struct("*").dropFields("text")
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", rest.alias("rest")))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
@@ -45,17 +53,26 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
+    """Keep the document with the smallest id of each group of near duplicates, once.
+
+    Texts are compared as this stage receives them. Null, empty and blank texts form one group, and a null id is last.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark passages."""
+    """Drop the documents of which a twentieth or more is benchmark passages.
+
+    A null or empty text is clean, as is every text if the benchmark is empty. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and their place in a sequence of 2,048."""
+    """One row per piece of a document, with its token ids and their place in a sequence of 2,048.
+
+    A null or empty text is just the end id, a long one is cut into many pieces, and repeated rows are each packed.
+    """
     return list_pieces(pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), PRETRAINING_LIMITS))
 
 
@@ -72,7 +89,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        result = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            result = outlive_scope(materialize(stage(spark, docs, sf_dir)))
         release(docs)
         docs = result
     return docs
@@ -82,10 +100,11 @@ def publish(spark: SparkSession, sf_dir: str, output: OutputFolder) -> dict[str,
     """Like `run`, but each stage's result is published as the table `rows` in a subfolder of the stage's name.
 
     A stage is skipped if its current version was made from the same input, so a stopped run resumes at the stage
-    that it stopped in. If a file of the documents or the benchmark has changed, all stages run again.
+    that it stopped in. If the documents, the benchmark or the tokenizer have changed, all stages run again.
     """
     docs, versions = read_corpus_table(spark, sf_dir, "documents"), {}
     made_from = [_file_digest(read_corpus_table(spark, sf_dir, name)) for name in ("documents", "benchmark")]
+    made_from.append(hashlib.sha256(Path(tokenizer_file(BYTE_TOKENIZER)).read_bytes()).hexdigest())
     for name, stage in STAGES:
         version = (output / name).latest()
         if version is None or version.notes["made_from"] != made_from:
