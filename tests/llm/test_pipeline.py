@@ -31,6 +31,7 @@ def test_planted_cases_go_and_clean_documents_are_packed(spark, table, data_dir)
     planted = {
         20: "12 34 !!",
         21: None,
+        28: "xq zzv wqj fhp ygb cdx jjw qpz hfv bgy",
         22: clean[0],
         23: f"{clean[1]}!\nkalo mine rusa tevo",
         24: clean[2].upper(),
@@ -84,3 +85,8 @@ def test_a_stopped_job_resumes_and_new_input_starts_it_over(spark, table, data_d
     table(DOCUMENTS, [(4, "d")]).write.mode("append").parquet(f"{data_dir}/documents.parquet")
     assert published_ids() == [3, 4]
     assert calls[3:] == ["first", "second"]
+
+    (tmp_path / BYTE_TOKENIZER).write_text("another tokenizer")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    assert published_ids() == [3, 4]
+    assert calls[5:] == ["first", "second"]

@@ -1,4 +1,4 @@
-"""Offsets, slots, groups and kept lines are the same when shuffle output is lost along the way."""
+"""Offsets, slots, groups, kept lines and mined triples are the same when shuffle output is lost along the way."""
 
 from halfstar.llm import queries
 from tests.helpers import assert_same_rows, losing_shuffles
@@ -6,6 +6,7 @@ from tests.helpers import assert_same_rows, losing_shuffles
 
 def test_lost_shuffles_change_no_result(spark, sample):
     shuffling = (queries.token_files, queries.balanced_shards, queries.simhash_groups, queries.deduplicated_lines)
+    shuffling += (queries.jaccard_groups, queries.hard_negatives)
     undisturbed = {query: query(spark, sample).toArrow() for query in shuffling}
     with losing_shuffles(spark) as repeated:
         for query, expected in undisturbed.items():
