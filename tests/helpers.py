@@ -171,7 +171,9 @@ def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
 def _in_order(table: pa.Table) -> pa.Table:
     columns = dict(zip(table.column_names, table.columns, strict=True))
     doubles = [name for name in columns if pa.types.is_floating(columns[name].type)]
-    keys = {name: column for name, column in columns.items() if name not in doubles and not column.type.num_fields}
+    keys = {name: column for name, column in columns.items() if name not in doubles}
+    nested = {name: map(str, column.to_pylist()) for name, column in keys.items() if column.type.num_fields}
+    keys |= {name: pa.array(spellings, pa.string()) for name, spellings in nested.items()}
     # The odd shift keeps simple fractions away from the points where rounding could go either way.
     keys |= {name: np.round(columns[name].to_numpy() + np.pi * 1e-8, 7) for name in doubles}
     order = pa.table(keys | {"_row": np.arange(len(table))}).sort_by([(name, "ascending") for name in keys])
