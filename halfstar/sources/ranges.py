@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import logging
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -11,6 +12,8 @@ from halfstar.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 # Hadoop's names of the file systems that Arrow reaches too, with Arrow's name for each.
 ARROW_SCHEMES = {
     "file": "file",
@@ -29,8 +32,17 @@ class StorageError(Exception):
 
 
 def can_read_ranges(path: str) -> bool:
-    """Whether `open_ranged` knows the file system of a full path."""
-    return path.partition(":")[0] in ARROW_SCHEMES
+    """Whether `open_ranged` reaches the file system of a full path.
+
+    Knowing its name isn't enough: Arrow may lack a native library, a mount table or the credentials that Spark has.
+    """
+    try:
+        store, name = _locate(path)
+        store.get_file_info(name)
+    except (KeyError, OSError, ValueError, NotImplementedError) as error:
+        log.warning("Files under %s can't be read by range: %r", path, error)
+        return False
+    return True
 
 
 def open_ranged(path: str, request_bytes: int) -> io.BufferedReader:
@@ -38,16 +50,20 @@ def open_ranged(path: str, request_bytes: int) -> io.BufferedReader:
     return io.BufferedReader(_RangedFile(path), request_bytes)
 
 
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    scheme, _, rest = path.partition(":")
+    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES[scheme]}://{quote(rest.removeprefix('//'), '/:@')}")
+
+
 class _RangedFile(io.RawIOBase):
     """Keeps the position itself, so that a seek to a nonsensical place is never taken for a storage failure."""
 
     _file = None
 
     def __init__(self, path: str) -> None:
-        scheme, _, rest = path.partition(":")
         self._path, self._position = path, 0
         try:
-            store, name = fs.FileSystem.from_uri(f"{ARROW_SCHEMES[scheme]}://{quote(rest.removeprefix('//'), '/:@')}")
+            store, name = _locate(path)
             self._file = store.open_input_file(name)
             self._length = self._file.size()
         except (OSError, ValueError) as error:

@@ -163,5 +163,13 @@ def test_storage_that_arrow_does_not_know_is_read_by_spark(as_files, monkeypatch
     assert (rows(lines), unreadable) == ([(1, RATINGS, 1, "1::2::3::4")], [(2,)])
 
 
+def test_a_mount_that_only_spark_reaches_is_read_by_spark(spark, tmp_path):
+    (tmp_path / "a.zip").write_bytes(zip_bytes({RATINGS: "1::2::3::4"}))
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./zips", tmp_path.as_uri())
+    zips = archives.read_zip_files(spark, "viewfs://exports/zips").withColumn("archive_id", F.expr("1L"))
+    lines, unreadable = unpacked(zips)
+    assert (rows(lines), unreadable) == ([(1, RATINGS, 1, "1::2::3::4")], [])
+
+
 def test_a_folder_without_archives_loads_nothing(as_files, folder):
     assert ingest.ingest(as_files({}).drop("archive_id"), folder).count() == 0
