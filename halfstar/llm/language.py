@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ class LanguageModel:
         rows give no rows. Columns with the names of the added ones are replaced. A text of any length is handled
         whole, in about fifteen times its bytes.
         """
-        scorer = once_per_worker(docs.sparkSession, _Scorer, self.features)
+        scorer = once_per_worker(docs.sparkSession, _Scorer, *_lay_out(self.features))
         rated = "lang_pred string, score double, fit double"
         return describe_texts(use_all_cores(docs), lambda texts: scorer().rate(texts), rated)
 
@@ -170,40 +171,54 @@ def _ngrams(words: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays(ngrams), np.concatenate(sources)
 
 
-class _Gains:
-    """The features of one order, each with the log of its frequency over that of an unseen one, per language."""
+class _Gains(NamedTuple):
+    """The features of one order, each with the log of its frequency over that of an unseen one, per language.
 
-    def __init__(self, features: pa.Table, languages: pa.Array) -> None:
+    The `langs` and `gains` of each `known` feature lie between its `bounds`.
+    """
+
+    known: pa.Array
+    bounds: np.ndarray
+    langs: np.ndarray
+    gains: np.ndarray
+    usually_known: np.ndarray
+
+    @classmethod
+    def of(cls, features: pa.Table, languages: pa.Array) -> _Gains:
         coded = pc.dictionary_encode(features["feature"].combine_chunks().cast(pa.large_string()))
-        by_feature = np.argsort(coded.indices.to_numpy())
-        self._known, self._sizes = coded.dictionary, np.bincount(coded.indices.to_numpy())
-        self._starts = arrays.bounds_of(self._sizes)
-        self._langs, self._n_langs = pc.index_in(features["lang"], languages).to_numpy()[by_feature], len(languages)
+        by_feature, bounds = np.argsort(coded.indices.to_numpy()), arrays.bounds_of(np.bincount(coded.indices))
+        langs = pc.index_in(features["lang"], languages).to_numpy()[by_feature]
         counts = features["count"].to_numpy()[by_feature]
-        totals = np.maximum(np.bincount(self._langs, counts, self._n_langs), 1)
-        self._gains = np.log(counts / totals[self._langs] * totals.max(initial=1) * _UNSEEN_DISCOUNT)
-        self.usually_known = 1 - np.bincount(self._langs, counts == 1, self._n_langs) / totals
+        totals = np.maximum(np.bincount(langs, counts, len(languages)), 1)
+        gains = np.log(counts / totals[langs] * totals.max(initial=1) * _UNSEEN_DISCOUNT)
+        return cls(coded.dictionary, bounds, langs, gains, 1 - np.bincount(langs, counts == 1, len(languages)) / totals)
 
     def average(self, features: pa.Array, sources: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
         """Per word and language, the mean gain of the word's known features, and the share that the language has."""
-        n_features = np.bincount(sources, minlength=n_words)
-        places = pc.index_in(features, self._known).fill_null(-1).to_numpy()
+        n_features, n_langs = np.bincount(sources, minlength=n_words), len(self.usually_known)
+        places = pc.index_in(features, self.known).fill_null(-1).to_numpy()
         sources, places = sources[places >= 0], places[places >= 0]
-        entries = arrays.ranges(self._starts[places], self._sizes[places])
-        cells = np.repeat(sources * self._n_langs, self._sizes[places]) + self._langs[entries]
+        sizes = self.bounds[places + 1] - self.bounds[places]
+        entries = arrays.ranges(self.bounds[places], sizes)
+        cells = np.repeat(sources * n_langs, sizes) + self.langs[entries]
 
         def mean(weights: np.ndarray | None, counts: np.ndarray) -> np.ndarray:
-            sums = np.bincount(cells, weights, n_words * self._n_langs).reshape(n_words, self._n_langs)
+            sums = np.bincount(cells, weights, n_words * n_langs).reshape(n_words, n_langs)
             return sums / np.maximum(counts, 1)[:, None]
 
-        return mean(self._gains[entries], np.bincount(sources, minlength=n_words)), mean(None, n_features)
+        return mean(self.gains[entries], np.bincount(sources, minlength=n_words)), mean(None, n_features)
+
+
+def _lay_out(features: pa.Table) -> tuple[pa.Array, list[tuple]]:
+    """The languages and each order's gains as plain arrays, so that no worker needs the memory to work them out."""
+    languages = pc.unique(features["lang"]).sort()
+    by_order = (features.filter(pc.equal(features["order"], order)) for order in range(MAX_NGRAM + 1))
+    return languages, [tuple(_Gains.of(some, languages)) for some in by_order]
 
 
 class _Scorer:
-    def __init__(self, features: pa.Table) -> None:
-        self._languages = pc.unique(features["lang"]).sort()
-        orders = range(MAX_NGRAM + 1)
-        self._gains = [_Gains(features.filter(pc.equal(features["order"], n)), self._languages) for n in orders]
+    def __init__(self, languages: pa.Array, gains: list[tuple]) -> None:
+        self._languages, self._gains = languages, list(map(_Gains._make, gains))
 
     def rate(self, texts: pa.Array) -> Columns:
         if not len(self._languages):
