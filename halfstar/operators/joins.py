@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.bloom import likely_matches
 from halfstar.operators.sizing import fits_broadcast, is_known_to_fit, looks_small
 from halfstar.operators.skew import SLICE, assign_slices, copy_to_slices, find_hot_keys
 
@@ -45,6 +46,16 @@ def lookup(
     return _join(sliced, _by_shuffle(copied, sliced, how), [*keys, SLICE], how, null_safe).drop(SLICE)
 
 
+def lookup_few(facts: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """An inner `lookup` of a stored table for wide facts, such as texts, of which only a few have a match.
+
+    If the table is beyond the broadcast bound, a Bloom filter of its keys within that bound keeps most of the other
+    facts out of the shuffle.
+    """
+    likely = facts if fits_broadcast(table) else likely_matches(facts, table, keys)
+    return lookup(likely, table, keys, "inner", keys_as_in=facts)
+
+
 def join_evenly(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """`rows.join(table, on, how)` for rows without a hot key, such as sums per key, with the size check of `lookup`."""
     return rows.join(F.broadcast(table) if fits_broadcast(table) else _by_shuffle(table, rows, how), on, how)
