@@ -33,7 +33,7 @@ from halfstar.llm.documents import document_key, whole_text
 from halfstar.llm.shingle_sets import Pack, is_near
 from halfstar.llm.tasks import Columns, describe_texts, freeing_shuffles, map_batches, once_per_worker
 from halfstar.operators.components import connected_components
-from halfstar.operators.joins import join_evenly, lookup, stack
+from halfstar.operators.joins import join_evenly, lookup, lookup_few, stack
 from halfstar.operators.sizing import shuffle_partitions, use_all_cores
 from halfstar.storage.scratch import materialize, materialize_and_measure, release
 
@@ -274,7 +274,7 @@ class JaccardJoin:
             return {"shingles": [own.tobytes() for own in kernels.shingle_sets(some, self.shingle_words)]}
 
         keys = materialize(join_evenly(sets.select("set_id", "key"), wanted, "set_id", "semi"))
-        firsts = lookup(texts, keys, "key", "inner").select("set_id", "text").dropDuplicates(["set_id"])
+        firsts = lookup_few(texts, keys, "key").select("set_id", "text").dropDuplicates(["set_id"])
         stored = materialize(describe_texts(firsts, shingles, "shingles binary").drop("text"))
         release(keys)
         return stored
