@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.documents import document_key
 from halfstar.llm.tasks import freeing_shuffles
-from halfstar.operators.joins import join_evenly, lookup
+from halfstar.operators.joins import join_evenly, lookup, lookup_few
 from halfstar.operators.ranking import number_rows
 from halfstar.operators.sizing import shuffle_partitions, use_all_cores
 from halfstar.storage.scratch import materialize, release
@@ -109,7 +109,7 @@ def _lines_sharing_a_segment(distinct: DataFrame, texts: DataFrame) -> DataFrame
     places = lookup(segments, shared, "segment", "semi")
     wanted = materialize(places.groupBy("key").agg(F.collect_set("line_no").alias("line_nos")))
     lines = (
-        lookup(texts, wanted, "key", "inner")
+        lookup_few(texts, wanted, "key")
         .select("key", "line_nos", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
         .selectExpr("key", "inline(transform(line_nos, line_no -> struct(line_no, lines[line_no]))) AS (line_no, line)")
         .withColumn("line", _trimmed(F.col("line")))
