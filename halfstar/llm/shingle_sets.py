@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from halfstar.llm.arrays import bounds_of, chunks, list_sizes, owners, ranges, split_words, to_bytes
+from halfstar.llm.arrays import bounds_of, chunks, list_sizes, owners, ranges, to_bytes, translate
 from halfstar.llm.tasks import Columns
 
 PROFILE = "size bigint, digest binary, prefix array<bigint>, bitmap binary, centrality double"
@@ -25,6 +25,11 @@ MAX_SIZE = (1 << 31) - 1
 _ORDER_BITS = 56
 _PAIRS_AT_ONCE = 1 << 19
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# The shifts and multipliers of the SplitMix64 finalizer.
+_SCRAMBLE_STEPS = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB)))
+_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
+_LANE = 8
+_LANE_MASKS = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(_LANE + 1)], np.uint64)
 
 
 def is_near(distance: Any, summed_sizes: Any, threshold: Fraction) -> Any:
@@ -33,20 +38,43 @@ def is_near(distance: Any, summed_sizes: Any, threshold: Fraction) -> Any:
     return distance * (below + above) <= summed_sizes * (below - above)
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word with A to Z lowered, and each text's number of words.
+
+    No word is made as a string. Its bytes are read where they lie, in lanes of eight. Each lane is scrambled together
+    with its distance from the word's end, and the word's hash is the sum of its lanes.
+    """
+    data, bounds = to_bytes(texts)
+    in_word = translate(data, _IN_WORD).view(bool)
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[bounds] = False
+    starts = np.flatnonzero(in_word & ~continues[:-1])
+    sizes = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
+    lanes = np.ndarray(len(data), "<u8", data.tobytes().lower() + bytes(_LANE), strides=1)
+
+    def hash_lanes(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        own_bytes = lanes[places] & _LANE_MASKS.take(n_left, mode="clip")
+        return _scramble(_scramble(own_bytes) + n_left.view(np.uint64) * _ODD_MULTIPLIER)
+
+    hashes, long = hash_lanes(starts, sizes), np.flatnonzero(sizes > _LANE)
+    n_more = (sizes[long] - 1) // _LANE
+    words, skipped = np.repeat(long, n_more), ranges(np.ones_like(long), n_more) * _LANE
+    np.add.at(hashes, words, hash_lanes(starts[words] + skipped, sizes[words] - skipped))
+    return hashes, np.diff(np.searchsorted(starts, bounds))
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """Each text's set. A text of fewer words than a shingle is one shingle, and one without words has none."""
-    words, text_of_word = split_words(pc.ascii_lower(texts))
-    coded, gap = pc.dictionary_encode(words.cast(pa.large_binary())), shingle_words - 1
-    word_hashes = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    (words, n_words), gap = hash_words(texts), shingle_words - 1
     # Zeros after each text fill up the shingle of a short one.
     padded = np.zeros(len(words) + (len(texts) + 1) * gap, np.uint64)
-    padded[np.arange(len(words)) + text_of_word * gap] = word_hashes[coded.indices.to_numpy()]
+    padded[np.arange(len(words)) + owners(n_words) * gap] = words
     hashes = np.zeros(len(padded) - gap, np.uint64)
     for offset in range(shingle_words):
         hashes += padded[offset : offset + len(hashes)]
         hashes *= _ODD_MULTIPLIER
         hashes ^= hashes >> 32
-    n_words = np.bincount(text_of_word, minlength=len(texts))
     starts, counts = bounds_of(n_words + gap)[:-1].tolist(), np.maximum(n_words - gap, n_words > 0).tolist()
     return [_distinct(hashes[start : start + count]) for start, count in zip(starts, counts, strict=True)]
 
@@ -162,6 +190,14 @@ class Pack:
         return np.flatnonzero(is_near(distances, size + self.sizes, self._threshold))
 
 
+def _scramble(values: np.ndarray) -> np.ndarray:
+    for shift, multiplier in _SCRAMBLE_STEPS:
+        values ^= values >> shift
+        values *= multiplier
+    values ^= values >> 31
+    return values
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values.sort()
     is_new = np.ones(len(values), bool)
