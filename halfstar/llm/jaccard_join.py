@@ -139,7 +139,7 @@ class JaccardJoin:
         postings = sets.select("set_id", "size", "centrality", F.posexplode("prefix").alias("position", "shingle"))
         shared = materialize(postings.groupBy("shingle").count().where("count > 1").select("shingle"))
         reach = F.expr(f"least((size - position) * {below + above} div {above} - size, {kernels.MAX_SIZE})")
-        kept = materialize(lookup(postings, shared, "shingle", "semi").withColumn("reach", reach).drop("position"))
+        kept = materialize(lookup_few(postings, shared, "shingle").withColumn("reach", reach).drop("position"))
         release(shared)
         return kept
 
