@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup, stack
+from halfstar.operators.joins import join_evenly, lookup, stack
 from halfstar.operators.ranking import number_rows
 from halfstar.operators.sizing import use_all_cores
 from halfstar.sources.archives import EXPORT_MEMBERS, Members, block_lines, unpack
@@ -118,7 +118,7 @@ def load_archives(archives: DataFrame, folder: OutputFolder, members: Members =
     rating_blocks, movie_blocks = (blocks.where(F.col("member_name") == member) for member in members)
     movie_lines = parse_movie_lines(block_lines(movie_blocks))
     tables = {
-        "archives": due.drop("load_no", "is_retry").join(unreadable.drop("file_name"), "archive_id", "left"),
+        "archives": join_evenly(due.drop("load_no", "is_retry"), unreadable.drop("file_name"), "archive_id"),
         "rating_lines": _parse_compactly(block_lines(use_all_cores(rating_blocks))),
         "movie_lines": movie_lines.withColumn("problem", F.when(F.isnull("movie_id"), "bad_id")).drop(*MOVIE_FIELDS),
     }
@@ -190,7 +190,7 @@ def _list_due(archives: DataFrame, earlier: Export) -> DataFrame:
     listed = archives.select(*dict.fromkeys([identity, "file_name"]), *stamp)
     if earlier.loads:
         known = earlier.archives().select(identity, F.struct("*").alias("known"))
-        listed = listed.join(known, identity, "left")
+        listed = join_evenly(listed, known, identity)
     else:
         listed = listed.withColumn("known", F.lit(None).cast(f"struct<{_ARCHIVE}>"))
     is_unchanged = " AND ".join(["known IS NOT NULL", *(f"{name} <=> known.{name}" for name in stamp)])

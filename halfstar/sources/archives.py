@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.operators.joins import lookup, stack
+from halfstar.operators.joins import join_evenly, lookup, stack
 from halfstar.operators.ranking import number_rows
 from halfstar.session import ship_with_tasks
 from halfstar.sources.ranges import can_read_ranges, open_ranged
@@ -104,7 +104,7 @@ def read_zip_files(spark: SparkSession, folder: str, whole: bool = False) -> Dat
     if not whole and can_read_ranges(full_path(spark, folder)):
         read = read.drop("zip_bytes")
     # Spark's reader skips empty files, so those are taken from its listing.
-    empty = _listed_files(stored).join(read.select("file_name"), "file_name", "anti")
+    empty = join_evenly(_listed_files(stored), read.select("file_name"), "file_name", "anti")
     return stack(read, materialize(empty.selectExpr("file_name", "0L AS length")))
 
 

@@ -1,6 +1,7 @@
 """Only tables whose decoded rows fit the bound are broadcast, however well their files are compressed."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from halfstar.operators.sizing import (
     require_size,
     size_bound,
 )
+from halfstar.plans import ingest
 from halfstar.queries import effects, exploration, preparation
 from halfstar.session import settings
 from halfstar.sources.tables import read_table
@@ -92,6 +94,16 @@ def test_hot_keys_are_sliced_when_a_compressible_table_is_refused(spark, compres
         assert joined.agg(F.count("*"), F.count("line")).collect() == [(300_000, 300_000)]
 
 
+def test_a_compressible_list_of_loaded_archives_is_not_broadcast(spark):
+    known = materialize(lines(spark)).selectExpr("key AS archive_id", "IF(key % 2 = 0, line, NULL) AS problem")
+    earlier = SimpleNamespace(loads=["first"], archives=lambda: known.withColumn("load_no", F.lit(0)))
+    archives = spark.range(2_500).selectExpr("id AS archive_id", "string(id) AS file_name")
+    with settings(spark, ONE_MB):
+        due = ingest._list_due(archives, earlier)
+        assert looks_small(known) and "Broadcast" not in physical_plan(due)
+        assert due.agg(F.count("*"), F.count_if("is_retry")).collect() == [(1_500, 1_000)]
+
+
 def test_steps_that_add_nothing_are_bounded_without_a_pass(spark):
     stored = materialize(spark.range(500).selectExpr("id AS key", "repeat('y', int(id)) AS line", "id % 7 AS kind"))
     derived = [
