@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -78,6 +78,22 @@ def cluster_by(rows: DataFrame, keys: Sequence[str], keys_as_in: DataFrame) -> D
     return assign_slices(rows, keys, hot_keys).repartition(*keys, SLICE).drop(SLICE)
 
 
+def sharing_a_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key another row has too, in one shuffle. Null is a key like any other.
+
+    A hot key was seen many times in the sample, so its rows stay without being shuffled at all.
+    """
+
+    def in_company(some: DataFrame) -> DataFrame:
+        return some.withColumn("_n", F.count("*").over(Window.partitionBy(*keys))).where("_n > 1").drop("_n")
+
+    hot_keys = find_hot_keys(rows, keys)
+    if hot_keys is None:
+        return in_company(rows)
+    marked = _with_slice_count(rows, keys, hot_keys)
+    return marked.where("_slices > 1").drop("_slices").union(in_company(marked.where("_slices = 1").drop("_slices")))
+
+
 def _sample_hot_keys(key_rows: DataFrame, size: int, partitions: int) -> list[tuple]:
     keys = key_rows.columns
     fraction = min(1.0, partitions * _SAMPLED_ROWS_PER_PARTITION * _BYTES_PER_STORED_ROW / size)
