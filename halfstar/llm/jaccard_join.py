@@ -35,6 +35,7 @@ from halfstar.llm.tasks import Columns, describe_texts, freeing_shuffles, map_ba
 from halfstar.operators.components import connected_components
 from halfstar.operators.joins import join_evenly, lookup, lookup_few, stack
 from halfstar.operators.sizing import shuffle_partitions, use_all_cores
+from halfstar.operators.skew import sharing_a_key
 from halfstar.storage.scratch import materialize, materialize_and_measure, release
 
 _CELLS_PER_SLAB = 1 << 13
@@ -137,11 +138,8 @@ class JaccardJoin:
         """One row per set and shingle of its prefix that another prefix has too, with the `reach` of its position."""
         above, below = self.threshold.as_integer_ratio()
         postings = sets.select("set_id", "size", "centrality", F.posexplode("prefix").alias("position", "shingle"))
-        shared = materialize(postings.groupBy("shingle").count().where("count > 1").select("shingle"))
         reach = F.expr(f"least((size - position) * {below + above} div {above} - size, {kernels.MAX_SIZE})")
-        kept = materialize(lookup_few(postings, shared, "shingle").withColumn("reach", reach).drop("position"))
-        release(shared)
-        return kept
+        return materialize(sharing_a_key(postings, ["shingle"]).withColumn("reach", reach).drop("position"))
 
     def _form_families(self, sets: DataFrame, postings: DataFrame) -> DataFrame:
         """Every set with its `pivot`, by default itself, and the `bits` in which their bitmaps differ.
