@@ -79,14 +79,13 @@ class FactorModel:
         """Each user's `k` best movies of the whole model among those without a row in `ratings`."""
         vector = _vector_columns(self.rank)
         best = top_inner_products(
-            self.users.select("user_id", F.array(F.lit(1.0), *vector)).toDF("query", "vector"),
+            self.users.select("user_id", F.array(F.lit(1.0), *vector), "bias").toDF("query", "vector", "bias"),
             self.movies.select("movie_id", F.array("bias", *vector).cast("array<double>")).toDF("item", "vector"),
             ratings.select("user_id", "movie_id").toDF("query", "item"),
             k,
-        ).toDF("user_id", "place", "movie_id", "score")
+        ).toDF("user_id", "place", "movie_id", "score", "bias")
         pred = clamp_rating(self.mu + F.col("bias") + F.col("score"))
-        with_bias = lookup(best, self.users.select("user_id", "bias"), "user_id")
-        return with_bias.select("user_id", "place", "movie_id", pred.alias("pred"))
+        return best.select("user_id", "place", "movie_id", pred.alias("pred"))
 
     def save(self, folder: OutputFolder) -> FactorModel:
         """Publish the model, and return it as read back."""

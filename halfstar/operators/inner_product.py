@@ -3,11 +3,15 @@
 The items are cut into pages by falling vector length. A product is at most the two lengths multiplied, so
 a query is finished once its k-th best score beats that bound for the next page (Teflioudi, Gemulla and
 Mykytiuk, 2015). Pages are searched in waves of growing size, and only unfinished queries go on.
+
+Length alone rules out too little of a large catalog. So within a page, the queries are halved by direction again
+and again, and each part keeps only the items that could still enter the list of one of its queries.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +21,21 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup, stack
 from halfstar.operators.ranking import number_rows
-from halfstar.operators.sizing import shuffle_partitions, with_known_size
+from halfstar.operators.sizing import with_known_size
 from halfstar.session import ship_with_tasks
 from halfstar.storage.scratch import materialize_and_measure
 
 ship_with_tasks(__name__)
 
-ITEMS_PER_PAGE = 2_048
+ITEMS_PER_PAGE = 65_536
 QUERIES_PER_SHARD = 50_000
 MAX_PAGES_PER_WAVE = 1_024
 
-_QUERIES_PER_PRODUCT = 64
+_QUERIES_PER_PRODUCT = 256
+_ITEMS_PER_PRODUCT = 2_048
+_FIRST_ITEMS = 128
+# Keeps rounding from ruling out an item that lies right on a bound.
+_SLACK = 1e-9
 # A hit's cost is its negated score, so that sorting puts the best first, and then the lower id.
 _HITS = "array<struct<cost: double, item: bigint>>"
 _LENGTH = "sqrt(aggregate(vector, 0D, (total, value) -> total + value * value))"
@@ -36,7 +44,8 @@ _LENGTH = "sqrt(aggregate(vector, 0D, (total, value) -> total + value * value))"
 def top_inner_products(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
     """`query`, `place`, `item` and `score` of each query's `k` best items that aren't excluded for it.
 
-    The inputs are (`query`, `vector`), (`item`, `vector`) and (`query`, `item`), with bigint ids.
+    The inputs are (`query`, `vector`), (`item`, `vector`) and (`query`, `item`), with bigint ids. Any further columns
+    of the queries follow in the result.
     """
     paged = number_rows(items.withColumn("length", F.expr(_LENGTH)), [F.desc("length"), "item"], "rank").selectExpr(
         "*", f"(rank - 1) div {ITEMS_PER_PAGE} AS page", f"int((rank - 1) % {ITEMS_PER_PAGE}) AS slot"
@@ -48,17 +57,21 @@ def top_inner_products(queries: DataFrame, items: DataFrame, excluded: DataFrame
         pages = range(start, min(4 * start + 1, start + MAX_PAGES_PER_WAVE, n_pages))
         (longest_left,) = paged.where(F.col("page") == pages.stop).agg(F.max("length")).first()
         settled = F.lit(True) if longest_left is None else -_cost_to_beat(k) >= F.expr(_LENGTH) * longest_left
-        found = _search_pages(waiting, n_waiting, paged, pages, excluded, k)
-        merged = (
-            waiting.join(found.groupBy("query").agg(F.expr("flatten(collect_list(hits)) AS more")), "query", "left")
-            .selectExpr("query", "vector", f"coalesce(slice(sort_array(hits || more), 1, {k}), hits) AS hits")
-            .withColumn("settled", settled)
+        if start == 0:
+            merged = _search_pages(waiting, n_waiting, paged, pages, excluded, k, queries.columns)
+        else:
+            found = _search_pages(waiting, n_waiting, paged, pages, excluded, k, ["query"]).where("size(hits) > 0")
+            more = found.groupBy("query").agg(F.expr("flatten(collect_list(hits)) AS more"))
+            best = f"coalesce(slice(sort_array(hits || more), 1, {k}), hits) AS hits"
+            merged = waiting.join(more, "query", "left").select(*queries.columns, F.expr(best))
+        state, seen = materialize_and_measure(
+            merged.withColumn("settled", settled), n_waiting=F.count_if(~F.col("settled"))
         )
-        state, seen = materialize_and_measure(merged, n_waiting=F.count_if(~F.col("settled")))
         finished.append(state.where("settled"))
         waiting, n_waiting, start = state.where("NOT settled"), seen["n_waiting"], pages.stop
-    listed = stack(*finished).select("query", F.posexplode("hits").alias("at", "hit"))
-    return listed.selectExpr("query", "at + 1 AS place", "hit.item", "-hit.cost AS score")
+    further = queries.drop("query", "vector").columns
+    listed = stack(*finished).select("query", *further, F.posexplode("hits").alias("at", "hit"))
+    return listed.select("query", F.expr("at + 1 AS place"), "hit.item", F.expr("-hit.cost AS score"), *further)
 
 
 def _cost_to_beat(k: int) -> Column:
@@ -66,54 +79,118 @@ def _cost_to_beat(k: int) -> Column:
 
 
 def _search_pages(
-    queries: DataFrame, n_queries: int, paged: DataFrame, pages: range, excluded: DataFrame, k: int
+    queries: DataFrame, n_queries: int, paged: DataFrame, pages: range, excluded: DataFrame, k: int, keep: list[str]
 ) -> DataFrame:
-    """The new `hits` per query and page. A task holds one page and one bounded shard of the queries."""
+    """The new `hits` per query and page, and the columns to `keep`. A task holds a page and a shard of the queries."""
     cores = queries.sparkSession.sparkContext.defaultParallelism
     n_shards = math.ceil(max(n_queries / QUERIES_PER_SHARD, cores / len(pages)))
-    n_tasks = min(n_shards * len(pages), max(cores, shuffle_partitions(queries.sparkSession)))
+    shard = F.expr(f"pmod(xxhash64(query), {n_shards}) AS shard")
     items = with_known_size(paged.where(F.col("page").between(pages[0], pages[-1])))
-    blocked = (
-        lookup(excluded, items.select("item", "page", "slot"), "item", "inner")
-        .groupBy("query", "page")
-        .agg(F.collect_set("slot").alias("blocked"))
-    )
+    blocked = lookup(excluded.dropna(subset="query"), items.select("item", "page", "slot"), "item", "inner")
     visits = queries.select(
-        "query",
-        "vector",
+        *dict.fromkeys([*keep, "vector"]),
         _cost_to_beat(k).alias("to_beat"),
-        F.expr(f"pmod(xxhash64(query), {n_shards}) AS shard"),
+        shard,
         F.expr(f"explode(sequence({pages[0]}L, {pages[-1]}L)) AS page"),
     )
     copies = items.selectExpr("page", "slot", "item", "vector", f"explode(sequence(0L, {n_shards - 1}L)) AS shard")
 
     def dealt_out(rows: DataFrame) -> GroupedData:
-        cell = F.col("page") * n_shards + F.col("shard")
-        placed = rows.withColumns({"cell": cell, "task": (cell % n_tasks).cast("int")}).drop("page", "shard")
-        return placed.repartitionById(n_tasks, "task").groupBy("cell", "task")
-
-    def search(visitors: pa.Table, page: pa.Table) -> pa.Table:
-        return _best_on_page(visitors, page.sort_by("slot"), k) if len(visitors) else pa.table({})
-
-    grouped = dealt_out(visits.join(blocked, ["query", "page"], "left")).cogroup(dealt_out(copies))
-    return grouped.applyInArrow(search, f"query bigint, hits {_HITS}")
-
-
-def _best_on_page(visitors: pa.Table, page: pa.Table, k: int) -> pa.Table:
-    """For the visitors that have any, up to `k` items that cost less than their `to_beat`."""
-    vectors = pc.list_flatten(visitors["vector"]).to_numpy().reshape(len(visitors), -1)
-    against = -pc.list_flatten(page["vector"]).to_numpy().reshape(len(page), -1).T
-    blocked, to_beat = visitors["blocked"].combine_chunks(), visitors["to_beat"].to_numpy()
-    depth = min(k, len(page))
-    slots, costs = np.zeros((len(visitors), depth), int), np.full((len(visitors), depth), np.inf)
-    for start in range(0, len(visitors), _QUERIES_PER_PRODUCT):
-        part = slice(start, start + _QUERIES_PER_PRODUCT)
-        cost = vectors[part] @ against
-        cost[pc.list_parent_indices(blocked[part]).to_numpy(), pc.list_flatten(blocked[part]).to_numpy()] = np.inf
-        improved = np.flatnonzero(cost.min(axis=1) < to_beat[part])
-        best = np.argpartition(cost[improved], depth - 1, axis=1)[:, :depth]
-        slots[start + improved], costs[start + improved] = best, cost[improved[:, None], best]
-    is_hit = costs < to_beat[:, None]
-    hits = pa.StructArray.from_arrays([costs[is_hit], page["item"].to_numpy()[slots[is_hit]]], ["cost", "item"])
-    by_visitor = pa.ListArray.from_arrays(np.r_[0, np.cumsum(is_hit.sum(axis=1))], hits)
-    return pa.table({"query": visitors["query"], "hits": by_visitor}).filter(is_hit.any(axis=1))
+        task = ((F.col("page") - pages[0]) * n_shards + F.col("shard")).cast("int")
+        placed = rows.withColumn("task", task).drop("page", "shard")
+        return placed.repartitionById(n_shards * len(pages), "task").groupBy("task")
+
+    def search(arrivals: pa.Table, page: pa.Table) -> pa.Table:
+        is_visitor = arrivals["slot"].is_null()
+        visitors, barred = arrivals.filter(is_visitor), arrivals.select(["query", "slot"]).filter(pc.invert(is_visitor))
+        if not len(visitors):
+            return pa.table({})
+        return visitors.select(keep).append_column("hits", _best_on_page(visitors, barred, page.sort_by("slot"), k))
+
+    # The exclusions get an empty vector, because Spark is very slow to hand a long run of null arrays to Arrow.
+    exclusions = blocked.select("query", "page", "slot", shard, F.array().alias("vector"))
+    grouped = dealt_out(stack(visits, exclusions)).cogroup(dealt_out(copies))
+    return grouped.applyInArrow(search, queries.select(*keep, "hits").schema.toNullable())
+
+
+def _best_on_page(visitors: pa.Table, barred: pa.Table, page: pa.Table, k: int) -> pa.ListArray:
+    """Per visitor, up to `k` items that cost less than its `to_beat` and aren't `barred` for it, the best first."""
+    vectors = pc.list_flatten(visitors["vector"]).to_numpy().reshape(len(visitors), -1).astype(float)
+    items = pc.list_flatten(page["vector"]).to_numpy().reshape(len(page), -1).astype(float)
+    lengths = np.linalg.norm(vectors, axis=1)
+    scales = np.where(lengths > 0, lengths, 1)
+    directions, to_beat = vectors / scales[:, None], visitors["to_beat"].to_numpy().copy()
+    lists = barred.group_by("query", use_threads=False).aggregate([("slot", "list")])
+    blocked = lists["slot_list"].take(pc.index_in(visitors["query"], lists["query"])).combine_chunks()
+
+    slots, costs = np.zeros((len(visitors), k), int), np.full((len(visitors), k), np.inf)
+    searching, start = _by_direction(directions, np.arange(len(visitors))), 0
+    while start < len(page):
+        # The longest items go first, and what they yield tightens the bounds for the many that follow.
+        stretch = np.arange(start, min(max(8 * start, _FIRST_ITEMS), len(page)))
+        searching = searching[~(-to_beat[searching] > lengths[searching] * np.linalg.norm(items[start]) * (1 + _SLACK))]
+        for who, offered in _worth_scoring(directions, -to_beat / scales, items, searching, stretch):
+            cost = -vectors[who] @ items[offered].T
+            own = blocked.take(who)
+            owners, barred_slots = pc.list_parent_indices(own).to_numpy(), pc.list_flatten(own).to_numpy()
+            at = np.searchsorted(offered, barred_slots) % len(offered)
+            is_offered = offered[at] == barred_slots
+            cost[owners[is_offered], at[is_offered]] = np.inf
+            is_better = cost < to_beat[who, None]
+            improved = is_better.any(axis=1)
+            who, cost = who[improved], np.where(is_better[improved], cost[improved], np.inf)
+            costs[who], slots[who] = _cheapest(
+                np.hstack([costs[who], cost]), np.hstack([slots[who], np.broadcast_to(offered, cost.shape)]), k
+            )
+            to_beat[who] = np.minimum(to_beat[who], costs[who].max(axis=1))
+        start += len(stretch)
+
+    ids = page["item"].to_numpy()[slots]
+    order = np.lexsort((ids, costs))
+    costs, slots = np.take_along_axis(costs, order, 1), np.take_along_axis(slots, order, 1)
+    is_hit = costs < np.inf
+    found = page["item"].take(slots[is_hit]).combine_chunks()
+    hits = pa.StructArray.from_arrays([costs[is_hit], found], ["cost", "item"])
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(is_hit.sum(axis=1))], hits)
+
+
+def _by_direction(directions: np.ndarray, who: np.ndarray) -> np.ndarray:
+    """The queries `who` in an order in which each half, each half of that, and so on, points in a similar direction."""
+    if len(who) <= _QUERIES_PER_PRODUCT:
+        return who
+    widest = np.ptp(directions[who], axis=0).argmax()
+    halves = np.array_split(who[np.argsort(directions[who, widest])], 2)
+    return np.concatenate([_by_direction(directions, half) for half in halves])
+
+
+def _worth_scoring(
+    directions: np.ndarray, floors: np.ndarray, items: np.ndarray, who: np.ndarray, slots: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Small groups of the queries `who`, each with those `slots` whose product with a direction may exceed its floor.
+
+    Around any `pivot`, `direction · item - floor` is `direction · (item - pivot) + (direction · pivot - floor)`. The
+    box around the directions bounds the first term, and the pivot is fitted so that the second hardly varies.
+    """
+    if not len(who):
+        return
+    units, levels = directions[who], floors[who]
+    if np.isfinite(levels).all() and np.isfinite(units).all():
+        low, high = units.min(axis=0), units.max(axis=0)
+        pivot = np.linalg.solve(units.T @ units + 1e-3 * np.eye(len(low)), units.T @ levels)
+        offsets = items[slots] - pivot
+        bounds = offsets @ ((high + low) / 2) + np.abs(offsets) @ ((high - low) / 2 + _SLACK)
+        slots = slots[~(bounds + (units @ pivot - levels).max() < -_SLACK * np.abs(pivot).sum())]
+    if len(who) <= _QUERIES_PER_PRODUCT:
+        for first in range(0, len(slots), _ITEMS_PER_PRODUCT):
+            yield who, slots[first : first + _ITEMS_PER_PRODUCT]
+    elif len(slots):
+        for half in np.array_split(who, 2):
+            yield from _worth_scoring(directions, floors, items, half, slots)
+
+
+def _cheapest(costs: np.ndarray, slots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `k` lowest costs of each row with their slots, in the given order. Of equal ones the first are kept."""
+    last = np.partition(costs, k - 1, axis=1)[:, k - 1, None]
+    is_below, is_tied = costs < last, costs == last
+    kept = is_below | is_tied & (is_tied.cumsum(axis=1, dtype=np.int32) <= k - is_below.sum(axis=1, keepdims=True))
+    return costs[kept].reshape(-1, k), slots[kept].reshape(-1, k)
