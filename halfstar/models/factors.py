@@ -6,12 +6,17 @@ matters here, since most users have only a handful of ratings.
 
 A key's normal equations are plain sums. So a movie with a third of all ratings is added up by many tasks,
 where MLlib's ALS would give it to one, and ids may use all 64 bits.
+
+The ratings are cut once into blocks of whole users. In each iteration a block receives its movies' vectors, solves
+its users, and sends back what they add to the movies' equations. No vector is joined to the single ratings, except
+for the users that no block takes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +25,20 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.stars import clamp_rating
 from halfstar.models.effects import Training, fit_movie
+from halfstar.operators.blocks import Block, RowBlocks
 from halfstar.operators.inner_product import top_inner_products
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, stack
+from halfstar.operators.parcels import Columns, by_label, pack, unpack
 from halfstar.session import ship_with_tasks
 from halfstar.storage.publish import OutputFolder, Version
 from halfstar.storage.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
+_KEYS_PER_SOLVE = 16_384
+# An odd number near 2 ** 64 over the golden ratio, which scatters ids that follow a pattern.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -52,19 +63,25 @@ class FactorModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame, settings: FactorSettings | None = None) -> FactorModel:
-        """Learn from all ratings. Every half step is written down, so a lost executor repeats only that."""
+        """Learn from all ratings. Every iteration is written down, so a lost executor repeats only that."""
         settings = settings or FactorSettings()
         training = Training.of(ratings)
         if training.mu is None or settings.iterations < 1:
             raise ValueError("A factor model needs ratings and at least one iteration")
-        sides = {"movie_id": _starting_movies(training, settings)}
+        blocks = RowBlocks.of(training.centered(), training.n_ratings)
+        movies, previous = _starting_movies(training, settings), []
         for _ in range(settings.iterations):
-            for key, other in (("user_id", "movie_id"), ("movie_id", "user_id")):
-                solved = _solve_side(lookup(training.centered(), sides[other], other), key, settings)
-                if key in sides:
-                    release(sides[key])
-                sides[key] = solved
-        return cls(training.mu, settings.rank, sides["user_id"], sides["movie_id"])
+            release(*previous)
+            previous, equations = [movies], _movie_equations(blocks, movies, settings)
+            if blocks.rest is not None:
+                others = _equations(lookup(blocks.rest, movies, "movie_id"), "user_id", settings)
+                previous.append(_solve_side(others, settings))
+                more = _equations(lookup(blocks.rest, previous[1], "user_id"), "movie_id", settings)
+                equations = equations.union(more).groupBy("movie_id").sum(*more.columns[1:])
+            movies = _solve_side(equations, settings)
+        users = materialize(stack(_users_of_blocks(blocks, previous[0], settings), *previous[1:]))
+        release(*previous, *blocks.tables)
+        return cls(training.mu, settings.rank, users, movies)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `pred`, limited to the scale. An unknown user or movie has no bias and a zero vector."""
@@ -113,30 +130,120 @@ def _starting_movies(training: Training, settings: FactorSettings) -> DataFrame:
     return means.selectExpr("movie_id", "float(effect) AS bias", *vector, "float(0) AS variance")
 
 
-def _solve_side(rows: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
-    """The best bias and vector per `key`, for centered ratings that carry the other side's values."""
-    vector = _vector_columns(settings.rank)
-    inputs = ["1D", *(f"double({name})" for name in vector)]
-    upper = np.triu_indices(len(inputs))
-    sums = [
-        *(f"{inputs[i]} * {inputs[j]}" for i, j in zip(*upper, strict=True)),
+def _value_columns(rank: int) -> list[str]:
+    return ["bias", *_vector_columns(rank), "variance"]
+
+
+def _side_schema(key: str, rank: int) -> str:
+    return ", ".join([f"{key} bigint", *(f"{name} float" for name in _value_columns(rank))])
+
+
+def _sum_columns(rank: int) -> list[str]:
+    """A key's equations: the upper half of their matrix, their right side, and the other side's variance."""
+    return [f"s{index}" for index in range((rank + 1) * (rank + 2) // 2 + rank + 2)]
+
+
+def _equations(rows: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
+    """The `_sum_columns` per `key`, for centered ratings that carry the other side's values."""
+    inputs = ["1D", *(f"double({name})" for name in _vector_columns(settings.rank))]
+    terms = [
+        *(f"{left} * {right}" for left, right in combinations_with_replacement(inputs, 2)),
         *(f"{name} * (gap - bias)" for name in inputs),
         "variance",
     ]
+    return rows.groupBy(key).agg(*(F.expr(f"sum({term})") for term in terms)).toDF(key, *_sum_columns(settings.rank))
+
+
+def _add_up(keys: np.ndarray, n_keys: int, gaps: np.ndarray, other: Columns, rank: int) -> np.ndarray:
+    """Like `_equations`, within a task and for keys numbered from 0. There is a row per sum and a column per key."""
+    inputs = [np.ones(len(keys)), *(other[name].astype(float) for name in _vector_columns(rank))]
+    targets = gaps - other["bias"]
+    factors = [*combinations_with_replacement(inputs, 2), *((x, targets) for x in inputs), (1, other["variance"])]
+    return np.array([np.bincount(keys, left * right, n_keys) for left, right in factors], float)
+
+
+def _solve(sums: np.ndarray, settings: FactorSettings) -> np.ndarray:
+    """The best `_value_columns` for the equations `sums`, again with a column per key."""
     penalties = np.diag([settings.bias_penalty] + [settings.vector_penalty] * settings.rank)
-    on_vector, noise = np.diag([0.0] + [1.0] * settings.rank), settings.noise
-    names = ["bias", *vector, "variance"]
+    on_vector, upper = np.diag([0.0] + [1.0] * settings.rank), np.triu_indices(settings.rank + 1)
+    products, targets, uncertainty = np.split(sums.T, [len(upper[0]), -1], axis=1)
+    gram = np.empty((len(products), *penalties.shape))
+    gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = products
+    inverse = np.linalg.inv(gram + penalties + uncertainty[:, :, None] * on_vector)
+    solution = np.einsum("kij,kj->ik", inverse, targets)
+    variance = settings.noise * np.einsum("kii->k", inverse[:, 1:, 1:]) / settings.rank
+    return np.float32([*solution, variance])
+
+
+def _solve_side(equations: DataFrame, settings: FactorSettings) -> DataFrame:
+    """The stored solutions of a table with a key and its `_sum_columns`."""
+    key = equations.columns[0]
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.stack([column.to_numpy() for column in batch.columns[1:]], axis=1)
-            products, targets, uncertainty = np.split(values, [len(upper[0]), -1], axis=1)
-            gram = np.empty((len(batch), *penalties.shape))
-            gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = products
-            inverse = np.linalg.inv(gram + penalties + uncertainty[:, :, None] * on_vector)
-            solution = np.einsum("kij,kj->ik", inverse, targets)
-            variance = noise * np.einsum("kii->k", inverse[:, 1:, 1:]) / (len(solution) - 1)
-            yield pa.record_batch([batch[0], *np.float32([*solution, variance])], [key, *names])
-
-    equations = rows.groupBy(key).agg(*(F.expr(f"sum({term}) AS s{index}") for index, term in enumerate(sums)))
-    return materialize(equations.mapInArrow(solve, ", ".join([f"{key} bigint", *(f"{name} float" for name in names)])))
+            sums = np.stack([column.to_numpy() for column in batch.columns[1:]])
+            yield pa.record_batch([batch[0], *_solve(sums, settings)], [key, *_value_columns(settings.rank)])
+
+    return materialize(equations.mapInArrow(solve, _side_schema(key, settings.rank)))
+
+
+def _solve_users(block: Block, movies: Columns, settings: FactorSettings) -> Columns:
+    """The `_value_columns` of a block's users."""
+    names, parts = _value_columns(settings.rank), []
+    for first in range(0, len(block.row_ids), _KEYS_PER_SOLVE):
+        some = slice(*np.searchsorted(block.rows, [first, first + _KEYS_PER_SOLVE]))
+        keys, rated = block.rows[some] - first, {name: movies[name][block.cols[some]] for name in names}
+        parts.append(_solve(_add_up(keys, keys[-1] + 1, block.x[some], rated, settings.rank), settings))
+    return dict(zip(names, np.hstack(parts), strict=True))
+
+
+def _users_of_blocks(blocks: RowBlocks, movies: DataFrame, settings: FactorSettings) -> DataFrame:
+    def solve(block: Block, rated: Columns) -> pa.Table:
+        return pa.table({"user_id": block.row_ids} | _solve_users(block, rated, settings))
+
+    return blocks.visit(movies, solve, _side_schema("user_id", settings.rank))
+
+
+def _movie_equations(blocks: RowBlocks, movies: DataFrame, settings: FactorSettings) -> DataFrame:
+    """The `_sum_columns` per movie, over the blocks' users as solved for `movies`.
+
+    A block sends for each of its movies whichever is shorter: the `sums`, or the `single` ratings with their users'
+    values.
+    """
+    rank, n_tasks, names = settings.rank, blocks.n_blocks, _sum_columns(settings.rank)
+
+    def send(block: Block, rated: Columns) -> pa.Table:
+        users, ids = _solve_users(block, rated, settings), rated["movie_id"]
+        is_summed = np.bincount(block.cols) * (len(users) + 1) > 2 * len(names)
+        many, few = np.flatnonzero(is_summed[block.cols]), np.flatnonzero(~is_summed[block.cols])
+        few = few[np.argsort(block.cols[few], kind="stable")]
+
+        def raters(entries: np.ndarray) -> Columns:
+            return {name: values[block.rows[entries]] for name, values in users.items()}
+
+        sums = _add_up((np.cumsum(is_summed) - 1)[block.cols[many]], is_summed.sum(), block.x[many], raters(many), rank)
+        return pa.table(
+            {
+                "task": np.arange(n_tasks, dtype=np.int32),
+                "sums": _deal({"movie_id": ids[is_summed]} | dict(zip(names, sums, strict=True)), n_tasks),
+                "single": _deal({"movie_id": ids[block.cols[few]], "gap": block.x[few]} | raters(few), n_tasks),
+            }
+        )
+
+    def gather(parcels: pa.Table) -> pa.Table:
+        summed, single = unpack(parcels["sums"]), unpack(parcels["single"])
+        ids, keys = np.unique(np.r_[single["movie_id"], summed["movie_id"]], return_inverse=True)
+        of_single, of_summed = np.split(keys, [len(single["gap"])])
+        sums = zip(names, _add_up(of_single, len(ids), single["gap"], single, rank), strict=True)
+        totals = {name: part + np.bincount(of_summed, summed[name], len(ids)) for name, part in sums}
+        return pa.table({"movie_id": ids} | totals)
+
+    sent = blocks.visit(movies, send, "task int, sums binary, single binary")
+    schema = ", ".join(["movie_id bigint", *(f"{name} double" for name in names)])
+    return sent.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(gather, schema)
+
+
+def _deal(rows: Columns, n_tasks: int) -> list[bytes]:
+    """A parcel for each task, with the rows whose `movie_id` that task is in charge of."""
+    parts = dict(by_label((rows["movie_id"].astype(np.uint64) * _SCATTER >> 32) % n_tasks))
+    return [pack({name: values[parts.get(task, [])] for name, values in rows.items()}) for task in range(n_tasks)]
