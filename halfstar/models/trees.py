@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -12,9 +13,13 @@ from pyspark.sql import functions as F
 from halfstar.functions.stars import clamp_rating
 from halfstar.models.features import INPUTS, FeatureTables
 from halfstar.operators.sizing import use_all_cores
+from halfstar.session import settings
 from halfstar.storage.publish import OutputFolder, Version
 from halfstar.storage.scratch import materialize, release
 
+# MLlib caches an example as several objects, which are many times its stored size, and rereads them for each level.
+EXAMPLES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class ForestModel:
@@ -27,7 +32,9 @@ class ForestModel:
     def fit(cls, ratings: DataFrame, movies: DataFrame, trees: int = 4, depth: int = 7, seed: int = 1) -> ForestModel:
         """Every tree learns from all ratings. They differ in the features that each split may choose from."""
         features = FeatureTables.fit(ratings, movies)
-        examples = materialize(features.for_training(use_all_cores(ratings)))
+        spark = ratings.sparkSession
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": EXAMPLES_PER_TASK // 2}):
+            examples = materialize(features.for_training(use_all_cores(ratings)))
         learner = RandomForestRegressor(
             labelCol="gap",
             numTrees=trees,
@@ -37,7 +44,9 @@ class ForestModel:
             bootstrap=False,
             seed=seed,
         )
-        forest = learner.fit(_assemble(examples))
+        n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(features.n_ratings / EXAMPLES_PER_TASK))
+        with settings(spark, {"spark.sql.files.minPartitionNum": n_tasks}):
+            forest = learner.fit(_assemble(examples))
         release(examples)
         return cls(features, forest)
 
