@@ -8,7 +8,7 @@ size of a shuffled rating, are the same for any grid.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from halfstar.analysis.catalog import per_genre
 from halfstar.functions.metrics import rank_key
 from halfstar.models.effects import Training, fit_year_and_genre
-from halfstar.operators.joins import join_evenly, lookup, stack
+from halfstar.operators.joins import lookup, stack
 from halfstar.operators.sizing import fits_broadcast
-from halfstar.operators.skew import cluster_by
+from halfstar.operators.skew import cluster_by, with_key_sums
 from halfstar.storage.scratch import materialize
 
 # The penalties searched: 0 to 10 in quarters for two effects, and 0 to 20 for four.
@@ -28,6 +28,7 @@ FOUR_EFFECT_GRID = tuple(float(penalty) for penalty in range(21))
 
 # With more sums per user than this, shuffling the ratings is cheaper than shuffling partial sums.
 _NARROW_SUMS = 4
+_CONTENT = ("release_year", "genres")
 
 PenaltyPairs = Sequence[tuple[float, float]]
 
@@ -41,11 +42,10 @@ class Side(NamedTuple):
 
 def meet_movies(training: Training, holdout: DataFrame, reused: bool = False) -> tuple[Side, Side]:
     """The training and the test side. If they are `reused`, a join that takes a shuffle is done once and stored."""
-    movie_sums = training.by_movie.drop("release_year", "genres")
 
     def side(ratings: DataFrame) -> Side:
-        rows = lookup(training.centered(ratings), movie_sums, "movie_id", "inner")
-        return Side(materialize(rows) if reused and not fits_broadcast(movie_sums) else rows, ratings)
+        rows = lookup(training.centered(ratings), training.by_movie, "movie_id", "inner")
+        return Side(materialize(rows) if reused and not fits_broadcast(training.by_movie) else rows, ratings)
 
     return side(training.ratings), side(holdout)
 
@@ -65,7 +65,7 @@ class GridFit:
     @classmethod
     def on_holdout(cls, training: Training, holdout: DataFrame, grid: PenaltyPairs) -> GridFit:
         """Fit on one training set, to be scored on its holdout."""
-        return cls.of(*meet_movies(training, holdout), grid)
+        return cls.of(*meet_movies(replace(training, by_movie=training.by_movie.drop(*_CONTENT)), holdout), grid)
 
     @classmethod
     def of(cls, train: Side, test: Side, grid: PenaltyPairs, per: Sequence[str] = ()) -> GridFit:
@@ -109,33 +109,30 @@ def sweep_movie_user(training: Training, holdout: DataFrame, penalties: Sequence
     return GridFit.on_holdout(training, holdout, shared(penalties)).curve()
 
 
-def four_effect_cells(
-    training: Training, train: Side, test: Side, penalties: Sequence[float] = FOUR_EFFECT_GRID
-) -> DataFrame:
+def four_effect_cells(train: Side, test: Side, penalties: Sequence[float] = FOUR_EFFECT_GRID) -> DataFrame:
     """What the movie and user effects at each `lam` leave over, summed per release year and genre.
 
     Year and genre effects are constant within such a cell. So this small table is all that
-    `four_effect_curve` needs to fit and score them, at any penalty of their own.
+    `four_effect_curve` needs to fit and score them, at any penalty of their own. The ratings carry their year and
+    genres and are summed straight into the cells, so no sums per user or movie are shuffled.
     """
     after_movie = [f"gap - weight * movie_gap / (weight * n_movie + {lam}D)" for lam in penalties]
-    user_sums = (F.expr(f"sum(weight * ({left})) AS user_gap_{index}") for index, left in enumerate(after_movie))
-    rows = _never_null(cluster_by(train.rows, ["user_id"], train.source))
-    by_user = rows.groupBy("user_id").agg(F.expr("sum(weight) AS n_user"), *user_sums)
+    terms = {"n_user": "weight"} | {f"user_gap_{index}": f"weight * ({left})" for index, left in enumerate(after_movie)}
+    in_training = {name: F.expr(f"IF(held_out, 0, {term})") for name, term in terms.items()}
 
     both = stack(train.rows.withColumn("held_out", F.lit(False)), test.rows.withColumn("held_out", F.lit(True)))
-    known = lookup(both, by_user, "user_id", "inner", keys_as_in=stack(train.source, test.source))
+    sources = stack(train.source, test.source)
+    known = with_key_sums(_never_null(both.drop("movie_id")), "user_id", in_training, sources).where("n_user > 0")
     errors = [f"{after_movie[index]} - user_gap_{index} / (n_user + {lam}D)" for index, lam in enumerate(penalties)]
     sums = ", ".join(
         f"struct({lam}D AS lam, sum(e{index}) AS total, sum(e{index} * e{index}) AS squares)"
         for index, lam in enumerate(penalties)
     )
     return materialize(
-        _never_null(known)
-        .selectExpr("held_out", "movie_id", *(f"{error} AS e{index}" for index, error in enumerate(errors)))
-        .groupBy("held_out", "movie_id")
-        .agg(F.expr("count(*) AS n"), F.expr(f"array({sums}) AS sums"))
-        .transform(join_evenly, training.by_movie.select("movie_id", "release_year", "genres"), "movie_id", "inner")
+        known.selectExpr("held_out", *_CONTENT, *(f"{error} AS e{index}" for index, error in enumerate(errors)))
         .transform(per_genre)
+        .groupBy("held_out", "release_year", "genre")
+        .agg(F.expr("count(*) AS n"), F.expr(f"array({sums}) AS sums"))
         .selectExpr("held_out", "release_year", "genre", "n", "inline(sums)")
         .groupBy("lam", "release_year", "genre")
         .agg(

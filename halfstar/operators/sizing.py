@@ -11,6 +11,7 @@ Here that estimate only ever rules a broadcast out. To rule one in, the decoded
 
 from __future__ import annotations
 
+import math
 from collections import OrderedDict
 from collections.abc import Iterator
 from hashlib import sha256
@@ -22,6 +23,9 @@ from halfstar.storage.footprint import Footprint, quoted, row_bytes, varies
 from halfstar.storage.parquet import written_footprint
 from halfstar.storage.scratch import materialize
 
+# About a million narrow rows, which take some twenty times that in a task's hash table or sort.
+STORED_BYTES_PER_TASK = 8 << 20
+
 _MIN_BYTES_PER_TASK = 1 << 19
 _REMEMBERED_TABLES = 256
 
@@ -108,6 +112,16 @@ def input_bytes(rows: DataFrame) -> int:
     return max(leaf.computeStats().sizeInBytes() for leaf in _each(leaves))
 
 
+def bounded_tasks(rows: DataFrame) -> int | None:
+    """How many tasks give each a bounded share of the table behind `rows`. None if one does, or if it has no size."""
+    spark = rows.sparkSession
+    size = 0 if rows.isStreaming else input_bytes(rows)
+    if not STORED_BYTES_PER_TASK < size < _sql_settings(spark).defaultSizeInBytes():
+        return None
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(size / (cores * STORED_BYTES_PER_TASK))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread an input of few file splits over the cores before costly work. Leave a tiny or large one alone."""
     spark = rows.sparkSession

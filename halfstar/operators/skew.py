@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import math
 from collections import OrderedDict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from halfstar.operators.sizing import broadcast_limit, input_bytes, shuffle_partitions
+from halfstar.operators.sizing import bounded_tasks, broadcast_limit, input_bytes, shuffle_partitions
 from halfstar.session import local_table
 
 SLICE = "_slice"
@@ -70,12 +70,33 @@ def cluster_by(rows: DataFrame, keys: Sequence[str], keys_as_in: DataFrame) -> D
     """Bring each key's rows together, those of a hot key in several slices.
 
     Use it before an aggregate with many more columns than its input: the narrow rows cross the network
-    instead of the wide partial sums. Hot keys are looked for in `keys_as_in`, usually the rows' source.
+    instead of the wide partial sums. Hot keys are looked for in `keys_as_in`, usually the rows' source, and
+    the number of tasks grows with its size.
     """
     hot_keys = find_hot_keys(keys_as_in, keys)
     if hot_keys is None:
-        return rows.repartition(*keys)
-    return assign_slices(rows, keys, hot_keys).repartition(*keys, SLICE).drop(SLICE)
+        return _deal(rows, keys, keys_as_in)
+    return _deal(assign_slices(rows, keys, hot_keys), [*keys, SLICE], keys_as_in).drop(SLICE)
+
+
+def with_key_sums(rows: DataFrame, key: str, terms: Mapping[str, Column], keys_as_in: DataFrame) -> DataFrame:
+    """The rows that have a `key`, each with the named sums of `terms` over all rows of that key.
+
+    That takes one shuffle of the rows and none of the sums. The rows of a hot key stay where they are instead, and
+    its sums are broadcast.
+    """
+
+    def in_window(some: DataFrame) -> DataFrame:
+        sums = (F.sum(term).over(Window.partitionBy(key)).alias(name) for name, term in terms.items())
+        return _deal(some.where(F.isnotnull(key)), [key], keys_as_in).select("*", *sums)
+
+    hot_keys = find_hot_keys(keys_as_in, [key])
+    if hot_keys is None:
+        return in_window(rows)
+    marked = _with_slice_count(rows, [key], hot_keys)
+    hot, ordinary = (marked.where(condition).drop("_slices") for condition in ("_slices > 1", "_slices = 1"))
+    totals = hot.groupBy(key).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    return in_window(ordinary).unionByName(hot.join(F.broadcast(totals), key))
 
 
 def sharing_a_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,6 +115,11 @@ def sharing_a_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return marked.where("_slices > 1").drop("_slices").union(in_company(marked.where("_slices = 1").drop("_slices")))
 
 
+def _deal(rows: DataFrame, keys: Sequence[str], source: DataFrame) -> DataFrame:
+    n_tasks = bounded_tasks(source)
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
+
+
 def _sample_hot_keys(key_rows: DataFrame, size: int, partitions: int) -> list[tuple]:
     keys = key_rows.columns
     fraction = min(1.0, partitions * _SAMPLED_ROWS_PER_PARTITION * _BYTES_PER_STORED_ROW / size)

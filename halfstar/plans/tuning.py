@@ -62,7 +62,7 @@ class ChainedSearch:
         first, cells = run_together(
             holdout.sparkSession,
             lambda: Search.over(GridFit.of(train, test, shared(TWO_EFFECT_GRID)).curve()),
-            lambda: four_effect_cells(training, train, test),
+            lambda: four_effect_cells(train, test),
         )
         return cls(first, Search.over(four_effect_curve(cells, first.penalty)), cells)
 
