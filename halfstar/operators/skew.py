@@ -79,6 +79,14 @@ def cluster_by(rows: DataFrame, keys: Sequence[str], keys_as_in: DataFrame) -> D
     return _deal(assign_slices(rows, keys, hot_keys), [*keys, SLICE], keys_as_in).drop(SLICE)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], keys_as_in: DataFrame) -> DataFrame:
+    """`cluster_by` for a large input of an aggregate with very many groups. A small one is left as it is.
+
+    Spark would first sum up each file split or join partition, whose groups are nearly as many as its rows.
+    """
+    return cluster_by(rows, keys, keys_as_in) if bounded_tasks(keys_as_in) else rows
+
+
 def with_key_sums(rows: DataFrame, key: str, terms: Mapping[str, Column], keys_as_in: DataFrame) -> DataFrame:
     """The rows that have a `key`, each with the named sums of `terms` over all rows of that key.
 
