@@ -16,6 +16,7 @@ from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, plain_s
     [
         tuning.tune_four_effect_model,
         tuning.model_leaderboard,
+        tuning.lambda_sweep_full,
     ],
 )
 def test_errors_per_penalty_are_summed_straight_into_cells(spark, odd, query):
