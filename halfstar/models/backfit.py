@@ -2,19 +2,24 @@
 
 Refitting the two in turn converges to the ridge solution, but crawls where users and movies are closely
 tied. Here the user effects are eliminated, and conjugate gradients solve for the movie effects. One
-iteration costs the same as one refit of both sides, and a few are enough.
+iteration is one pass over blocks of whole users, and a few are enough.
 """
 
 from __future__ import annotations
 
 import logging
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.effects import FINAL_PENALTY, EffectModel
+from halfstar.operators.blocks import Block, RowBlocks
 from halfstar.operators.joins import lookup
 from halfstar.operators.linear import Solution, conjugate_gradient
+from halfstar.operators.parcels import Columns
+from halfstar.operators.skew import in_bounded_tasks
 from halfstar.storage.scratch import materialize, materialize_and_measure, release
 
 log = logging.getLogger(__name__)
@@ -48,29 +53,33 @@ def fit_jointly(
             F.expr(f"{lam} + sum({lam} / (n_user + {lam})) AS scale"),
         )
     )
-    spent = [by_user]
+    blocks, spent = RowBlocks.of(rows, seen["n"] or 0), [by_user]
 
-    def user_means(movie_values: DataFrame, of: str) -> DataFrame:
-        attached = lookup(rows, movie_values.selectExpr("key AS movie_id", "value"), "movie_id")
-        return attached.groupBy("user_id").agg(
-            F.expr("count(*) AS n"), F.expr(f"sum({of}) / (count(*) + {lam}) AS effect")
-        )
+    def user_means(some: DataFrame, movie_values: DataFrame, of: str) -> DataFrame:
+        attached = lookup(some, movie_values.selectExpr("key AS movie_id", "value"), "movie_id")
+        terms = in_bounded_tasks(attached.selectExpr("user_id", "movie_id", f"{of} AS term"), ["user_id"], some)
+        effect = F.expr(f"sum(term) / (count(*) + {lam}) AS effect")
+        return terms.groupBy("user_id").agg(F.expr("count(*) AS n"), effect)
+
+    def echo(block: Block, movies: Columns) -> pa.Table:
+        means = np.bincount(block.rows, movies["value"][block.cols]) / (np.bincount(block.rows) + penalty)
+        echoes = np.bincount(block.cols, means[block.rows])
+        return pa.table({"key": movies["key"], "n": np.bincount(block.cols), "echo": echoes})
 
     def multiply(vector: DataFrame) -> DataFrame:
-        release(spent.pop())
-        spent.append(materialize(user_means(vector, "value").drop("n")))
-        echoes = (
-            lookup(rows, spent[0], "user_id")
-            .groupBy(F.col("movie_id").alias("key"))
-            .agg(F.expr("count(*) AS n"), F.expr("sum(effect) AS echo"))
-        )
+        parts = blocks.visit(vector, echo, "key bigint, n bigint, echo double")
+        if blocks.rest is not None:
+            release(spent.pop())
+            spent.append(materialize(user_means(blocks.rest, vector, "value").drop("n")))
+            parts = parts.union(lookup(blocks.rest, spent[0], "user_id").selectExpr("movie_id", "1L", "effect"))
+        echoes = parts.groupBy("key").agg(F.expr("sum(n) AS n"), F.expr("sum(echo) AS echo"))
         return echoes.join(vector, "key").selectExpr("key", f"(n + {lam}) * value - echo AS product")
 
     solution = conjugate_gradient(system, multiply, tolerance)
-    release(*spent)
+    release(*spent, *blocks.tables)
     log.info("Joint effects settled after %d iterations; last change %.2g", solution.iterations, solution.last_change)
     effects = {
         "movie": solution.rows.selectExpr("key AS movie_id", "n", "value AS effect"),
-        "user": user_means(solution.rows, "gap - value"),
+        "user": user_means(rows, solution.rows, "gap - value"),
     }
     return EffectModel(mu, seen["n"] or 0, penalty, effects), solution
