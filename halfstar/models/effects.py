@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from halfstar.analysis.catalog import dated_catalog, per_genre
 from halfstar.functions.catalog import genre_pieces
 from halfstar.operators.joins import join_evenly, lookup, stack
+from halfstar.operators.skew import in_bounded_tasks
 from halfstar.session import local_table
 from halfstar.storage.publish import OutputFolder, Version
 from halfstar.storage.scratch import materialize, materialize_and_measure
@@ -155,10 +156,11 @@ def fit_movie(training: Training, penalty: float = 0.0) -> EffectModel:
 def fit_movie_user(training: Training, penalty: float = 0.0) -> EffectModel:
     """The model with movie effects and then user effects."""
     model = fit_movie(training, penalty)
+    after_movie = model.attach(training.centered()).selectExpr("user_id", "movie_id", "gap - b_movie AS leftover")
     user = (
-        model.attach(training.centered())
+        in_bounded_tasks(after_movie, ["user_id"], training.ratings)
         .groupBy("user_id")
-        .agg(F.expr("count(*) AS n"), F.expr(f"sum(gap - b_movie) / (count(*) + {penalty}D) AS effect"))
+        .agg(F.expr("count(*) AS n"), F.expr(f"sum(leftover) / (count(*) + {penalty}D) AS effect"))
     )
     return replace(model, effects=model.effects | {"user": user})
 
