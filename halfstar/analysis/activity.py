@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.histogram import histogram
 from halfstar.operators.ranking import number_rows, top_rows
+from halfstar.operators.skew import in_bounded_tasks
 
 
 def rank_movies(by_movie: DataFrame, k: int | None = None) -> DataFrame:
@@ -19,7 +20,7 @@ def rank_movies(by_movie: DataFrame, k: int | None = None) -> DataFrame:
 
 def user_activity(ratings: DataFrame) -> DataFrame:
     """Each user's number of ratings and exact number of different movies."""
-    pairs = ratings.groupBy("user_id", "movie_id").count()
+    pairs = in_bounded_tasks(ratings, ["user_id"], ratings).groupBy("user_id", "movie_id").count()
     return pairs.groupBy("user_id").agg(F.sum("count").alias("n_ratings"), F.count("*").alias("n_movies"))
 
 

@@ -35,6 +35,7 @@ def test_the_tasks_grow_with_the_table(spark, sample, monkeypatch):
     [
         exploration.user_genre_affinity,
         effects.user_effects,
+        profiling.ratings_per_user,
     ],
 )
 def test_large_ratings_are_summed_in_bounded_tasks(spark, sample, query):
