@@ -21,6 +21,7 @@ from halfstar.functions.catalog import genre_set
 from halfstar.models.effects import FINAL_PENALTY
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import number_rows
+from halfstar.operators.skew import in_bounded_tasks
 from halfstar.storage.scratch import materialize, materialize_and_measure, release
 
 # The share of users that may still be nearer to another audience's center when the clustering ends.
@@ -46,7 +47,7 @@ def find_audiences(ratings: DataFrame, movies: DataFrame, k: int = 8, seed: int
     # A user's row without a genre becomes a zero on axis 0, so that no taste is empty.
     entry = "struct(int(coalesce(axis, 0)) AS axis, IF(axis IS NULL, 0D, affinity) AS affinity)"
     tastes, seen = materialize_and_measure(
-        lookup(affinities, genres, "genre")
+        in_bounded_tasks(lookup(affinities, genres, "genre"), ["user_id"], affinities)
         .groupBy("user_id")
         .agg(F.max("n").alias("n_ratings"), F.expr(f"sort_array(collect_list({entry})) AS taste")),
         n_tastes=F.approx_count_distinct(F.xxhash64(F.expr("filter(taste, entry -> entry.affinity != 0)"))),

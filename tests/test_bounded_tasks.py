@@ -42,3 +42,11 @@ def test_large_ratings_are_summed_in_bounded_tasks(spark, sample, query):
     with as_if_large(spark, sample) as dealing:
         assert_same_rows(query(spark, sample), run_sql(plain_sql(query), sample))
     assert dealing
+
+
+def test_tastes_are_gathered_in_bounded_tasks(spark, sample):
+    with as_if_large(spark, sample) as dealing:
+        members = learning.taste_clusters(spark, sample)
+    assert_same_rows(members.drop("cluster_no"), profiling.ratings_per_user(spark, sample).drop("n_movies"))
+    assert any("collect_list" in plan for plan in dealing)
+    assert any("Window" in plan for plan in dealing)
