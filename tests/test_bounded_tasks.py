@@ -34,6 +34,7 @@ def test_the_tasks_grow_with_the_table(spark, sample, monkeypatch):
     "query",
     [
         exploration.user_genre_affinity,
+        effects.effect_histograms,
         effects.user_effects,
         profiling.ratings_per_user,
     ],
