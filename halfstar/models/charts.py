@@ -14,6 +14,7 @@ from halfstar.models.effects import EffectModel
 from halfstar.operators.joins import join_evenly, lookup, stack
 from halfstar.operators.ranking import number_rows, top_per_group
 from halfstar.operators.sizing import shuffle_partitions, with_known_size
+from halfstar.operators.skew import in_bounded_tasks
 from halfstar.session import local_table, run_together
 from halfstar.sources.tables import PAIR
 from halfstar.storage.scratch import materialize, materialize_and_measure
@@ -88,7 +89,7 @@ def compare_rankers(ratings: DataFrame, holdout: DataFrame, rankers: Mapping[str
     """
     praised = holdout.where(F.col("rating") >= LIKED_FROM).select(*PAIR, F.lit(False).alias("is_rated"))
     rated = lookup(ratings.select(*PAIR), praised.select("user_id").distinct(), "user_id", "semi")
-    pooled = stack(praised, rated.withColumn("is_rated", F.lit(True)))
+    pooled = in_bounded_tasks(stack(praised, rated.withColumn("is_rated", F.lit(True))), ["user_id"], ratings)
     pairs = materialize(pooled.groupBy(*PAIR).agg(F.max("is_rated").alias("is_rated")))
     history = pairs.where("is_rated")
     liked = lookup(pairs.where("NOT is_rated"), history.select("user_id").distinct(), "user_id", "semi")

@@ -38,6 +38,7 @@ def test_the_tasks_grow_with_the_table(spark, sample, monkeypatch):
         effects.user_effects,
         profiling.ratings_per_user,
         feeds.stream_daily_rmse,
+        recommendation.recommendation_quality,
     ],
 )
 def test_large_ratings_are_summed_in_bounded_tasks(spark, sample, query):
