@@ -19,6 +19,7 @@ from halfstar.functions.metrics import rmse
 from halfstar.models.effects import FINAL_PENALTY, EffectModel, Training, fit_four_effects
 from halfstar.operators.digest import content_digest
 from halfstar.operators.joins import lookup, stack
+from halfstar.operators.skew import in_bounded_tasks
 from halfstar.plans.ledger import precedence
 from halfstar.session import local_table, run_together
 from halfstar.sources.tables import PAIR
@@ -84,8 +85,9 @@ class ModelRegistry:
 
 def _learned_pairs(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Every pair that either model learns from, with its latest `rating`, which is null after a withdrawal."""
+    events = stack(history.select(*PAIR, "rating", "ts"), feed)
     return (
-        stack(history.select(*PAIR, "rating", "ts"), feed)
+        in_bounded_tasks(events, ["user_id"], events)
         .groupBy(*PAIR)
         .agg(F.max(precedence())["rating"].alias("rating"), F.bool_or(F.isnull("event_id")).alias("in_history"))
         .where("in_history OR rating IS NOT NULL")

@@ -39,6 +39,7 @@ def test_the_tasks_grow_with_the_table(spark, sample, monkeypatch):
         profiling.ratings_per_user,
         feeds.stream_daily_rmse,
         recommendation.recommendation_quality,
+        feeds.retrain_and_promote,
     ],
 )
 def test_large_ratings_are_summed_in_bounded_tasks(spark, sample, query):
