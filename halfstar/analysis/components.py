@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.components import connected_components
 from halfstar.operators.joins import lookup
+from halfstar.operators.skew import in_bounded_tasks
 from halfstar.storage.scratch import materialize
 
 
@@ -17,8 +18,10 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     """
     rows = ratings.selectExpr("user_id", "movie_id AS node")
     movies = materialize(rows.groupBy("node").agg(F.expr("count(*) AS n_ratings")))
-    homes = materialize(lookup(rows, movies, "node").groupBy("user_id").agg(F.expr("max_by(node, n_ratings) AS home")))
-    components = connected_components(lookup(rows, homes, "user_id").selectExpr("node AS a", "home AS b"))
+    counted = in_bounded_tasks(lookup(rows, movies, "node"), ["user_id"], ratings)
+    homes = materialize(counted.groupBy("user_id").agg(F.expr("max_by(node, n_ratings) AS home")))
+    links = lookup(in_bounded_tasks(rows, ["user_id"], ratings), homes, "user_id", keys_as_in=ratings)
+    components = connected_components(links.selectExpr("node AS a", "home AS b"))
     return (
         movies.join(homes.groupBy(F.col("home").alias("node")).count(), "node", "left")
         .join(components, "node", "left")

@@ -54,3 +54,10 @@ def test_tastes_are_gathered_in_bounded_tasks(spark, sample):
     assert_same_rows(members.drop("cluster_no"), profiling.ratings_per_user(spark, sample).drop("n_movies"))
     assert any("collect_list" in plan for plan in dealing)
     assert any("Window" in plan for plan in dealing)
+
+
+def test_users_merge_into_their_movies_in_bounded_tasks(spark, odd):
+    with as_if_large(spark, odd) as dealing:
+        components = profiling.rating_components(spark, odd)
+    assert_same_rows(components, profiling.rating_components(spark, odd))
+    assert len(dealing) == 2
