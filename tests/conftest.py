@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
         {
             # On tables this small, the JVM's optimizing compiler costs far more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # One JVM serves all tests, on all cores and with texts of many megabytes. The default heap is 1 GB.
+            "spark.driver.memory": "3g",
+            "spark.sql.ui.retainedExecutions": "50",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.crossJoin.enabled": "false",
