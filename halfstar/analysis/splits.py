@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup, stack
 from halfstar.operators.sampling import stratified_holdout
-from halfstar.storage.scratch import materialize
+from halfstar.operators.skew import in_bounded_tasks
 
 
 def mark_unseen(holdout: DataFrame, train: DataFrame) -> DataFrame:
     """Add `unseen`: what `train` lacks of the row, `user`, `movie` or `both`, or null if nothing."""
     flagged = holdout
-    for key in ("user_id", "movie_id"):
-        known = train.select(key).distinct().withColumn(f"_known_{key}", F.lit(True))
+    # A file split holds most of its users only once or twice, so Spark gains nothing by first merging them there.
+    users = in_bounded_tasks(train.select("user_id"), ["user_id"], train)
+    for key, ids in (("user_id", users), ("movie_id", train.select("movie_id"))):
+        known = ids.distinct().withColumn(f"_known_{key}", F.lit(True))
         flagged = lookup(flagged, known, key, keys_as_in=holdout)
     user, movie = F.isnull("_known_user_id"), F.isnull("_known_movie_id")
     unseen = F.when(user & movie, "both").when(user, "user").when(movie, "movie")
@@ -34,7 +36,7 @@ def draw_holdout(
 ) -> tuple[DataFrame, DataFrame]:
     """The undrawn and the drawn rows of a draw stratified by rating, both with the flag `drawn`."""
     marked = stratified_holdout(ratings, "rating", share, seed)
-    marked = materialize(marked.drop("stratum").withColumnRenamed("is_holdout", "drawn"))
+    marked = marked.drop("stratum").withColumnRenamed("is_holdout", "drawn")
     return marked.where(~F.col("drawn")), marked.where("drawn")
 
 
