@@ -79,7 +79,8 @@ class EffectModel:
         source = rows if keys_as_in is None else keys_as_in
         for kind, table in self.effects.items():
             named = table.withColumnsRenamed({"n": f"n_{kind}", "effect": f"b_{kind}"})
-            rows = lookup(rows, named, KEY_COLUMNS[kind], null_safe=kind in ("year", "genre"), keys_as_in=source)
+            null_safe = kind in ("year", "genre")
+            rows = lookup(rows, named, KEY_COLUMNS[kind], null_safe=null_safe, keys_as_in=source, bounded=True)
         return rows
 
     def prediction(self, fall_back: bool = False) -> Column:

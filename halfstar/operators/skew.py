@@ -25,7 +25,7 @@ _REMEMBERED_SAMPLES = 64
 _known_hot_keys: OrderedDict[tuple, list[tuple]] = OrderedDict()
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> DataFrame | None:
     """The keys that fill over half of an average shuffle partition, with the slices each needs.
 
     There are fewer than two such keys per partition, whatever the size of the data. They are found in a
@@ -33,12 +33,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     none, or if the whole input is small enough for any one task. A stream can't be sampled; its batches
     are bounded in size, and Spark's adaptive execution splits their skewed partitions.
 
+    A shuffle with more partitions than the session's names them in `n_tasks`, as a smaller share overloads one.
     The same key columns of the same table are sampled only once, whatever else a caller selects from it.
     """
     spark = rows.sparkSession
     if rows.isStreaming or (size := input_bytes(rows)) <= max(broadcast_limit(spark), 0):
         return None
-    key_rows, partitions = rows.select(*keys), shuffle_partitions(spark)
+    key_rows, partitions = rows.select(*keys), max(shuffle_partitions(spark), n_tasks or 0)
     plan = key_rows._jdf.queryExecution().optimizedPlan()
     sample = (plan.semanticHash(), key_rows.schema.simpleString(), size, partitions)
     if (hot := _known_hot_keys.get(sample)) is None:
