@@ -44,7 +44,7 @@ def meet_movies(training: Training, holdout: DataFrame, reused: bool = False) ->
     """The training and the test side. If they are `reused`, a join that takes a shuffle is done once and stored."""
 
     def side(ratings: DataFrame) -> Side:
-        rows = lookup(training.centered(ratings), training.by_movie, "movie_id", "inner")
+        rows = lookup(training.centered(ratings), training.by_movie, "movie_id", "inner", bounded=True)
         return Side(materialize(rows) if reused and not fits_broadcast(training.by_movie) else rows, ratings)
 
     return side(training.ratings), side(holdout)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import sizing
 from halfstar.operators.joins import lookup
-from halfstar.queries import effects
+from halfstar.queries import effects, tuning
 from halfstar.session import settings
 from halfstar.sources.tables import read_table
 from tests.helpers import NO_BROADCAST, assert_same_rows, plain_sql, recorded_plans, run_sql
@@ -22,14 +22,14 @@ def large(spark, sample, monkeypatch):
         yield
 
 
-def assert_meets_movies_in_bounded_tasks(spark, sample, query):
+def assert_meets_movies_in_bounded_tasks(spark, sample, query, carrying):
     with recorded_plans() as plans:
         assert_same_rows(query(spark, sample), run_sql(plain_sql(query), sample))
-    assert any(re.search(r"partitioning\(movie_id#.*REPARTITION_BY_NUM", plan) for plan in plans)
+    assert any(re.search(r"partitioning\(movie_id#.*REPARTITION_BY_NUM", plan) for plan in plans if carrying in plan)
 
 
 def test_effects_are_fitted_in_bounded_joins(spark, sample, large):
-    assert_meets_movies_in_bounded_tasks(spark, sample, effects.effect_histograms)
+    assert_meets_movies_in_bounded_tasks(spark, sample, effects.effect_histograms, carrying="b_movie#")
 
 
 def test_a_key_is_sliced_once_it_would_overfill_one_of_the_many_tasks(spark, large, monkeypatch):
@@ -39,3 +39,7 @@ def test_a_key_is_sliced_once_it_would_overfill_one_of_the_many_tasks(spark, lar
     sizes = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert sizes.sum() == 60_000
     assert sizes.max() < 4_000
+
+
+def test_the_leaderboard_searches_penalties_in_bounded_joins(spark, sample, large):
+    assert_meets_movies_in_bounded_tasks(spark, sample, tuning.model_leaderboard, carrying="genres#")
