@@ -6,21 +6,28 @@ the baskets of its rarest item, and an item that most baskets hold is never expa
 No basket is gathered in one row or spelled out as its pairs: the frequent pairs come from sparse products in tiles.
 From there the sets grow by one item a round. Each keeps the list of its baskets, cut by hash into slices of bounded
 length. Sets with the same rarest item are cut alike, so two lists are intersected slice by slice, in many tasks.
+
+The sets multiply faster than the entries. So entries and lists are shuffled once, and are repeated for the sets that
+need them only inside the receiving task.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.cosine import column_similarities
 from halfstar.operators.joins import join_evenly, lookup, stack
+from halfstar.operators.sizing import size_bound
 from halfstar.storage.scratch import materialize, materialize_and_measure, outlive_scope, release, scratch_scope
 
 # Spark reads Parquet 4,096 rows at a time, so that many slices must fit in memory with ease.
 SLICE_BASKETS = 1024
+# The decoded entries or lists that one task holds in a hash table.
+HELD_BYTES_PER_TASK = 32 << 20
 
 
 @scratch_scope()
@@ -118,11 +125,19 @@ def _candidates(sets: DataFrame, pairs: DataFrame) -> DataFrame | None:
 def _lists_of_pairs(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     """The lists of the pairs that candidates are made of: the rarer item's baskets, each asked for the other item."""
     needed = candidates.selectExpr("explode(array(left, right)) AS items", "n_slices")
-    needed = materialize(needed.selectExpr("items[0] AS item", "items[1] AS other", "n_slices").distinct())
-    asked = lookup(entries, needed, "item", "inner")
+    partners = materialize(
+        needed.groupBy(F.expr("items[0] AS item"), "n_slices").agg(F.expr("collect_set(items[1]) AS others"))
+    )
+    n_tasks = _count_tasks(entries)
+    addressed = entries.withColumn("task", _task(n_tasks, "basket"))
+    copies = join_evenly(addressed.select("item", "task").distinct(), partners, "item", "inner")
+    dealt = addressed.repartitionById(n_tasks, "task")
     return materialize(
-        join_evenly(asked, entries.toDF("basket", "other"), ["basket", "other"], "semi")
-        .groupBy("item", "other", F.expr("pmod(xxhash64(basket), n_slices) AS slice"))
+        dealt.join(copies.repartitionById(n_tasks, "task").hint("shuffle_hash"), ["task", "item"])
+        .selectExpr("task", "basket", "item", "explode(others) AS other", "pmod(xxhash64(basket), n_slices) AS slice")
+        .join(dealt.toDF("basket", "other", "task").hint("shuffle_hash"), ["task", "basket", "other"], "semi")
+        .repartition(n_tasks, "item", "other", "slice")
+        .groupBy("item", "other", "slice")
         .agg(F.collect_list("basket").alias("baskets"))
         .selectExpr("array(item, other) AS items", "slice", "baskets")
     )
@@ -130,11 +145,27 @@ def _lists_of_pairs(candidates: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _intersect(candidates: DataFrame, lists: DataFrame) -> DataFrame:
     """The candidates' own lists, with the `n_baskets` of each slice. Empty slices are left out."""
-    work = candidates.selectExpr("*", "explode(sequence(0, n_slices - 1)) AS slice")
+    n_tasks = _count_tasks(lists)
+
+    def by_common_start(rows: DataFrame, items: str) -> DataFrame:
+        task = _task(n_tasks, F.expr(f"slice({items}, 1, size({items}) - 1)"), "slice")
+        return rows.withColumn("task", task).repartitionById(n_tasks, "task")
+
+    work = by_common_start(candidates.selectExpr("*", "explode(sequence(0L, n_slices - 1)) AS slice"), "left")
+    dealt = by_common_start(lists, "items")
     for side in ("left", "right"):
-        own = lists.selectExpr(f"items AS {side}", "slice", f"baskets AS {side}_baskets")
-        work = join_evenly(work, own, [side, "slice"], "inner")
+        own = dealt.selectExpr("task", f"items AS {side}", "slice", f"baskets AS {side}_baskets")
+        work = work.join(own.hint("shuffle_hash"), ["task", side, "slice"])
     # Through a generator, two lists are intersected once instead of once per use.
     shared = "explode(array(array_intersect(left_baskets, right_baskets))) AS baskets"
     both = work.selectExpr("array_union(left, right) AS items", "n_slices", "slice", shared)
     return materialize(both.withColumn("n_baskets", F.size("baskets")).where("n_baskets > 0"))
+
+
+def _count_tasks(stored: DataFrame) -> int:
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil((size_bound(stored) or 0) / (cores * HELD_BYTES_PER_TASK)))
+
+
+def _task(n_tasks: int, *keys: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(n_tasks)).cast("int")

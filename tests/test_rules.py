@@ -1,6 +1,7 @@
 """Frequent sets and their rules against counting every subset of every basket."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -15,7 +16,7 @@ from halfstar.operators.itemsets import association_rules, frequent_itemsets
 from halfstar.queries.recommendation import LIKED_TOGETHER_RULES_SQL, liked_together_rules
 from halfstar.session import settings
 from halfstar.storage.scratch import shared_folder
-from tests.helpers import NO_BROADCAST, assert_same_rows, rows, run_sql, sample_data
+from tests.helpers import NO_BROADCAST, assert_same_rows, recorded_plans, rows, run_sql, sample_data
 
 ENTRIES = "basket bigint, item bigint"
 
@@ -104,3 +105,12 @@ def test_senseless_bounds_are_refused(table):
         frequent_itemsets(table(ENTRIES, []), 0)
     with pytest.raises(ValueError, match="confidence"):
         association_rules(table("items array<bigint>, support bigint", []), 1, Fraction(3, 2))
+
+
+def test_entries_and_lists_are_repeated_only_after_their_shuffle(spark):
+    entries = spark.range(40).selectExpr("id div 4 AS basket", "id % 4 AS item")
+    with settings(spark, NO_BROADCAST), recorded_plans() as plans:
+        assert [support for _, support in rows(frequent_itemsets(entries, 10, slice_baskets=4))] == [10] * 15
+    listing = [plan for plan in plans if "collect_list" in plan or "array_intersect" in plan]
+    assert len(listing) == 3
+    assert not any(re.search(r"hashpartitioning\((basket|right)#", plan) for plan in listing)
