@@ -99,7 +99,7 @@ def with_key_sums(rows: DataFrame, key: str, terms: Mapping[str, Column], keys_a
         sums = (F.sum(term).over(Window.partitionBy(key)).alias(name) for name, term in terms.items())
         return _deal(some.where(F.isnotnull(key)), [key], keys_as_in).select("*", *sums)
 
-    hot_keys = find_hot_keys(keys_as_in, [key])
+    hot_keys = find_hot_keys(keys_as_in, [key], bounded_tasks(keys_as_in))
     if hot_keys is None:
         return in_window(rows)
     marked = _with_slice_count(rows, [key], hot_keys)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import sizing
 from halfstar.operators.joins import lookup
+from halfstar.operators.skew import with_key_sums
 from halfstar.queries import effects, tuning
 from halfstar.session import settings
 from halfstar.sources.tables import read_table
-from tests.helpers import NO_BROADCAST, assert_same_rows, plain_sql, recorded_plans, run_sql
+from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, plain_sql, recorded_plans, run_sql
 
 
 @pytest.fixture
@@ -43,3 +44,15 @@ def test_a_key_is_sliced_once_it_would_overfill_one_of_the_many_tasks(spark, lar
 
 def test_the_leaderboard_searches_penalties_in_bounded_joins(spark, sample, large):
     assert_meets_movies_in_bounded_tasks(spark, sample, tuning.model_leaderboard, carrying="genres#")
+
+
+def test_the_full_sweep_searches_penalties_in_bounded_joins(spark, sample, large):
+    assert_meets_movies_in_bounded_tasks(spark, sample, tuning.lambda_sweep_full, carrying="genres#")
+
+
+def test_a_key_that_would_overfill_one_of_the_many_tasks_is_summed_without_a_window(spark, large, monkeypatch):
+    facts = spark.range(5_000).selectExpr("IF(id % 10 = 0, 0, id) AS key")
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", sizing.input_bytes(facts) / 40)
+    summed = with_key_sums(facts, "key", {"n": F.lit(1)}, facts)
+    assert "Union" in physical_plan(summed)
+    assert_same_rows(summed, facts.selectExpr("key", "IF(key = 0, 500L, 1L) AS n"))
