@@ -29,7 +29,7 @@ def lookup(
     A table whose decoded rows are within the session's broadcast bound is broadcast. A larger one is joined by
     shuffle, with the facts of each hot key cut into slices and the table's rows for that key repeated per slice.
     Hot keys are looked for in `facts`; if those are costly to compute, name a cheaper frame in `keys_as_in`.
-    A `bounded` shuffle gets more tasks as the input behind that frame grows, so that no task's sort
+    A `bounded` shuffle gets more tasks as the input behind that frame or behind `table` grows, so that no task's sort
     grows with it. That suits sides that aren't yet partitioned by the key.
 
     `how` is `left`, `inner`, `semi` or `anti`. With `null_safe`, null is a key like any other. The
@@ -44,7 +44,7 @@ def lookup(
         return _join(F.broadcast(facts), table, keys, how, null_safe)
     source = facts if keys_as_in is None else keys_as_in
     # Spark partitions a null-safe join by expressions of its own, so it would shuffle a second time.
-    n_tasks = bounded_tasks(source) if bounded and not null_safe else None
+    n_tasks = max(bounded_tasks(side) or 0 for side in (source, table)) if bounded and not null_safe else None
     if (hot_keys := find_hot_keys(source, keys, n_tasks)) is not None:
         facts, table = assign_slices(facts, keys, hot_keys), copy_to_slices(table, keys, hot_keys)
         keys = [*keys, SLICE]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.operators import sizing
 from halfstar.operators.joins import lookup
 from halfstar.operators.skew import with_key_sums
-from halfstar.queries import effects, tuning
+from halfstar.queries import effects, feeds, tuning
 from halfstar.session import settings
 from halfstar.sources.tables import read_table
 from tests.helpers import NO_BROADCAST, assert_same_rows, physical_plan, plain_sql, recorded_plans, run_sql
@@ -56,3 +56,14 @@ def test_a_key_that_would_overfill_one_of_the_many_tasks_is_summed_without_a_win
     summed = with_key_sums(facts, "key", {"n": F.lit(1)}, facts)
     assert "Union" in physical_plan(summed)
     assert_same_rows(summed, facts.selectExpr("key", "IF(key = 0, 500L, 1L) AS n"))
+
+
+def test_a_small_batch_meets_a_large_model_in_bounded_tasks(spark, large, monkeypatch):
+    model = spark.range(5_000).toDF("user_id")
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", sizing.input_bytes(model) / 40)
+    scored = lookup(spark.range(10).toDF("user_id"), model, "user_id", bounded=True)
+    assert scored.rdd.getNumPartitions() >= 40
+
+
+def test_the_watched_model_is_fitted_in_bounded_joins(spark, sample, large):
+    assert_meets_movies_in_bounded_tasks(spark, sample, feeds.stream_daily_rmse, carrying="b_movie#")
